@@ -1,0 +1,67 @@
+"""A quantile grid over the signals, which makes the cost of the per-second models nearly independent of fleet size.
+
+Spark's trees only ever split an input at a few quantiles, so they cannot tell apart two readings in the same cell of
+that grid. Counting readings per cell therefore lets hundreds of training passes run over weighted cells instead of
+over all readings, and lets scoring evaluate the trees once per cell. Every reading still has its full weight.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from treadline.functions.stats import magnitude_band
+from treadline.models.specs import filled
+
+_BAND_STEPS = 256
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The ascending levels of each input. A reading belongs to the cell of its nearest levels."""
+
+    levels: dict[str, list[float]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, inputs: Sequence[str], count: int) -> "Grid":
+        """Place up to `count` levels per input at evenly spaced quantiles.
+
+        They come from an exact histogram with a bounded number of bands; a sketch would vary with the order of rows.
+        """
+        bands = F.posexplode(F.array(*(magnitude_band(filled(name), _BAND_STEPS) for name in inputs)))
+        counted = rows.select(bands.alias("input", "band")).groupBy("input", "band").count()
+        histogram = np.array(sorted(counted.collect()))
+        levels = {}
+        for place, name in enumerate(inputs):
+            _, band, size = histogram[histogram[:, 0] == place].T
+            chosen = np.unique(band[np.searchsorted(size.cumsum(), (np.arange(count) + 0.5) / count * size.sum())])
+            levels[name] = (np.sign(chosen) * np.expm1(np.abs(chosen) / _BAND_STEPS)).tolist()
+        return cls(levels)
+
+    def cell(self) -> Column:
+        """The number of a reading's cell."""
+        number = F.lit(0).cast("long")
+        for name, levels in self.levels.items():
+            borders = [(low + high) / 2 for low, high in pairwise(levels)]
+            number = number * len(levels) + _place(filled(name), borders, 0)
+        return number
+
+    def centre(self, cell: Column) -> dict[str, Column]:
+        """The levels, by input, that a cell number stands for."""
+        values = {}
+        for name, levels in reversed(self.levels.items()):
+            values[name] = F.get(F.lit(levels), (cell % len(levels)).cast("int"))
+            cell = F.call_function("div", cell, F.lit(len(levels)))
+        return values
+
+
+def _place(value: Column, borders: list[float], first: int) -> Column:
+    """`first` plus the number of ascending borders below the value, as a binary search."""
+    if not borders:
+        return F.lit(first)
+    middle = len(borders) // 2
+    lower, upper = _place(value, borders[:middle], first), _place(value, borders[middle + 1 :], first + middle + 1)
+    return F.when(value <= borders[middle], lower).otherwise(upper)

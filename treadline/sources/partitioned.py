@@ -1,0 +1,169 @@
+"""Partitioned Parquet tables that can be updated again after a crash without losing or doubling rows.
+
+The tables stay plain Parquet folders that any reader understands. Each allows one writer at a time.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+from treadline.errors import IntegrityError
+from treadline.sources import files
+from treadline.sources.tables import write_parquet
+from treadline.sources.workspace import Scratch
+
+VEHICLE_BUCKETS = 8
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def in_partitions_of(rows: DataFrame, partition: str) -> Column:
+    """A filter for the partitions that some rows belong to. Their number is bounded by the calendar or the buckets."""
+    values = [value for (value,) in rows.select(partition).distinct().collect()]
+    listed = F.col(partition).isin([value for value in values if value is not None])
+    return listed | F.col(partition).isNull() if None in values else listed
+
+
+def matching(rows: DataFrame, others: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
+    """A semi or anti join in which null keys match each other."""
+    wanted = others.select(*(F.col(key).alias(f"wanted_{key}") for key in keys)).distinct()
+    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys], how)
+
+
+def replacing(*keys: str) -> Combine:
+    """The merge rule under which incoming rows take the place of all stored rows with their key."""
+    return lambda stored, incoming: matching(stored, incoming, list(keys), "left_anti").unionByName(incoming)
+
+
+def overwrite_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Replace the partitions that the rows fall into and leave all others alone."""
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=partitions)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    if files.exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
+class MergeTable:
+    """A table that named changes are merged into, each exactly once, rewriting only the partitions they touch.
+
+    Merged partitions are written to a staging folder in full before any stored one is replaced. A change that
+    stopped before that point is computed again; one that stopped after it is finished from the staging folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: str):
+        self.spark, self.path, self.partition = spark, path, partition
+        self._journal = f"{path}/_changes"
+
+    def read(self) -> DataFrame:
+        """The table's rows, with the partition column. The table must exist."""
+        return _read_or_empty(self.spark, self.path, StructType.fromJson(self._note("schema")))
+
+    def create(self, like: DataFrame) -> None:
+        """Start an empty table with the frame's columns, unless the table exists."""
+        if self._note("schema") is None:
+            self._write_note("schema", self._placed(like).schema.toNullable().jsonValue())
+
+    def seed(self, rows: DataFrame) -> None:
+        """Start the table with its first rows, unless it exists."""
+        if self._note("schema") is None:
+            overwrite_partitions(self._placed(rows).hint("rebalance", self.partition), self.path, self.partition)
+            self.create(rows)
+
+    def has_applied(self, change: str) -> bool:
+        """Whether the change is in the table, once a change that stopped halfway has been finished."""
+        pending = self._note("pending")
+        if pending and not self._note(f"applied/{pending['change']}"):
+            self._publish(**pending)
+        return self._note(f"applied/{change}") is not None
+
+    def merge(self, change: str, incoming: DataFrame, combine: Combine) -> None:
+        """Replace the partitions that `incoming` touches by `combine(their stored rows, incoming)`."""
+        if self.has_applied(change):
+            return
+        self.create(incoming)
+        work = Scratch(self.spark, self._journal)
+        incoming = write_parquet(self._placed(incoming), f"{work.path}/incoming")
+        merged = combine(self.read().where(in_partitions_of(incoming, self.partition)), incoming)
+        pending = {"change": change, "staged": f"{work.path}/merged"}
+        merged.hint("rebalance", self.partition).write.parquet(pending["staged"])
+        self._write_note("pending", pending)
+        self._publish(**pending)
+        work.discard()
+
+    def _publish(self, change: str, staged: str) -> None:
+        rows = self.spark.read.schema(StructType.fromJson(self._note("schema"))).parquet(staged)
+        overwrite_partitions(rows, self.path, self.partition)
+        self._write_note(f"applied/{change}", {"change": change})
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _note(self, name: str) -> dict | None:
+        return files.read_note(self.spark, f"{self._journal}/{name}.json")
+
+    def _write_note(self, name: str, note: dict) -> None:
+        files.write_note(self.spark, f"{self._journal}/{name}.json", note)
+
+
+class VehicleTable(MergeTable):
+    """A `MergeTable` partitioned by a hash of the vehicle id. More buckets make a small change rewrite less."""
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = VEHICLE_BUCKETS):
+        super().__init__(spark, path, "bucket")
+        self.buckets = buckets
+
+    def rows(self) -> DataFrame:
+        """The table's rows without the partition column."""
+        return self.read().drop("bucket")
+
+    def rows_of(self, vehicles: DataFrame) -> DataFrame:
+        """The rows of the vehicles that occur in a frame, read from their buckets only."""
+        stored = self.read().where(in_partitions_of(self._placed(vehicles), "bucket"))
+        return matching(stored.drop("bucket"), vehicles, ["vehicle_id"])
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        layout = self._note("layout")
+        if layout is None:
+            self._write_note("layout", {"buckets": self.buckets})
+        elif layout["buckets"] != self.buckets:
+            raise IntegrityError(f"The table {self.path} has {layout['buckets']} buckets, not {self.buckets}.")
+        return rows.withColumn("bucket", F.pmod(F.hash("vehicle_id"), F.lit(self.buckets)))
+
+
+class BatchLog:
+    """An append-only table stored by `date` and batch number. Appending a batch again replaces it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Store the rows, which have a `date`, as the given batch."""
+        overwrite_partitions(rows.hint("rebalance", "date").withColumn("batch", F.lit(batch)), self.path, "date", "batch")
+
+    def read(self, columns: StructType) -> DataFrame:
+        """Some of the stored columns, and `batch`."""
+        wanted = StructType(list(columns)).add("batch", LongType())
+        return _read_or_empty(self.spark, self.path, wanted).select(*wanted.names)
+
+    def rows(self, columns: str) -> DataFrame:
+        """The stored rows, in columns given as names with types."""
+        return self.read(StructType.fromDDL(columns)).drop("batch")
+
+    def unseen(self, batch: int, messages: DataFrame) -> DataFrame:
+        """One copy of each message whose id no earlier batch stored.
+
+        Copies of a message share its `date`, so only the messages' own dates are searched, however late they come.
+        """
+        stored = self.read(messages.select("message_id", "date").schema)
+        earlier = stored.where(in_partitions_of(messages, "date") & (F.col("batch") < batch))
+        return messages.distinct().join(earlier, "message_id", "left_anti")
+
+    def append_unseen(self, batch: int, messages: DataFrame) -> DataFrame:
+        """Store the `unseen` messages as the given batch, and return them as stored."""
+        self.append(batch, self.unseen(batch, messages))
+        return self.read(messages.schema).where(F.col("batch") == batch).drop("batch")
