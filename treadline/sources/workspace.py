@@ -5,10 +5,13 @@ Intermediate results live there rather than on executors, so a job survives the
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from treadline.sources.files import resolve
+from treadline.sources.tables import write_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,8 +58,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a measured size. Spark broadcasts it in a join only if that size is within
     `spark.sql.autoBroadcastJoinThreshold`, and shuffles it otherwise.
     """
-    spark = frame.sparkSession
-    scratch = Scratch(spark, shared_folder(spark))
-    frame.write.parquet(scratch.path)
+    scratch = Scratch(frame.sparkSession, shared_folder(frame.sparkSession))
+    stored = write_parquet(frame, scratch.path)
     scratch.discard_at_exit()
-    return spark.read.schema(frame.schema).parquet(scratch.path)
+    return stored
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a job that runs for weeks leaves nothing behind."""
+    scratch = Scratch(frame.sparkSession, shared_folder(frame.sparkSession))
+    try:
+        yield write_parquet(frame, scratch.path)
+    finally:
+        scratch.discard()

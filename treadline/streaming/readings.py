@@ -17,6 +17,7 @@ from treadline.settings import Settings
 from treadline.sources import csv_files
 from treadline.sources.partitioned import replacing
 from treadline.sources.tables import read_feed, read_parquet, read_telemetry, read_uploads
+from treadline.sources.workspace import materialized
 from treadline.streaming.feed import ON_TIME_MESSAGES_SQL, is_on_time, messages, on_time_messages, replay_feed
 from treadline.streaming.runtime import LANDING_OPTIONS, StreamJob, replay, replay_job
 
@@ -84,19 +85,22 @@ def start_jerk(job: StreamJob) -> list[StreamingQuery]:
     """
     jerks, last_readings = job.log("jerk"), job.vehicle_table("last_readings")
 
-    def handle(readings: DataFrame, batch: int) -> None:
-        change = f"batch-{batch}"
-        if last_readings.has_applied(change) or readings.isEmpty():
-            return
+    def handle(settled: DataFrame, batch: int) -> None:
+        # Running a stateful batch commits its state, so it must run once and in full.
+        with materialized(settled) as readings:
+            if not last_readings.has_applied(f"batch-{batch}") and not readings.isEmpty():
+                publish(readings, batch)
+
+    def publish(readings: DataFrame, batch: int) -> None:
         last_readings.create(readings)
         earlier = last_readings.rows_of(readings).withColumn("published", F.lit(True))
         continued = with_jerk(readings.unionByName(earlier, allowMissingColumns=True)).where(F.isnull("published"))
         jerks.append(batch, continued.drop("published").withColumn("date", utc_date("ts")))
         latest = F.max("ts").alias("ts"), F.max_by("acceleration", "ts").alias("acceleration")
-        last_readings.merge(change, readings.groupBy("vehicle_id").agg(*latest), replacing("vehicle_id"))
+        last_readings.merge(f"batch-{batch}", readings.groupBy("vehicle_id").agg(*latest), replacing("vehicle_id"))
 
-    settled = earliest_per_key(on_time_messages(job).select(*READING_KEY, *ARRIVAL, "acceleration")).drop(*ARRIVAL)
-    return [job.each_batch(settled, "jerk", handle)]
+    firsts = earliest_per_key(on_time_messages(job).select(*READING_KEY, *ARRIVAL, "acceleration")).drop(*ARRIVAL)
+    return [job.each_batch(firsts, "jerk", handle)]
 
 
 def stream_jerk(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2) -> DataFrame:

@@ -72,16 +72,7 @@ class StreamJob:
 
     def each_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Pass every batch with its number to a function, which must cope with being given the last one again."""
-
-        def handle_cached(batch: DataFrame, number: int) -> None:
-            try:
-                # Counting runs every partition, which stateful operators need in order to commit.
-                batch.persist().count()
-                handle(batch, number)
-            finally:
-                batch.unpersist()
-
-        return self._start(rows.writeStream.foreachBatch(handle_cached), name)
+        return self._start(rows.writeStream.foreachBatch(handle), name)
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
