@@ -1,5 +1,7 @@
 """Comparing Spark results with each other and with DuckDB."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -18,7 +20,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         connection.sql("SET TimeZone = 'UTC'")
         for name in TABLES:
             if (path := Path(data_dir, f"{name}.parquet")).exists():
-                connection.read_parquet(str(path)).create_view(name)
+                # Parquet statistics leave out NaN, and DuckDB would conclude from them that there is none.
+                connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{path}', can_have_nan = true)")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -27,6 +30,18 @@ def to_pandas(frame: DataFrame) -> pd.DataFrame:
     return frame.toArrow().to_pandas()
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Collect some or all columns of a frame as tuples, in the frame's order and with timestamps in UTC."""
+    return [tuple(row.values()) for row in frame.select(*columns or frame.columns).toArrow().to_pylist()]
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that rounding error cannot reorder rows."""
     exact = {field.name: table[field.name] for field in table.schema if not pa.types.is_floating(field.type)}

@@ -1,5 +1,6 @@
-"""Every query that runs on a folder of tables, as the command line offers them."""
+"""The queries that run on a folder of tables and the live streams, as the command line offers them."""
 
+import inspect
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -29,6 +30,15 @@ class Query(NamedTuple):
     run: Callable[..., DataFrame]
     sql: str | None = None
 
+    @property
+    def purpose(self) -> str:
+        """What the query is for, in one line."""
+        return inspect.getdoc(self.run).splitlines()[0]
+
+    def takes(self, option: str) -> bool:
+        """Whether the function has an optional parameter, such as `output_dir` or `settings`."""
+        return option in inspect.signature(self.run).parameters
+
 
 _QUERIES = (
     Query(ingest.telemetry_csv_load, csv_files.UPLOADED_READINGS_SQL),
@@ -55,12 +65,16 @@ _QUERIES = (
     Query(fleet.fuel_economy, fleet.FUEL_ECONOMY_SQL),
     Query(fleet.vehicle_majority_labels, fleet.VEHICLE_MAJORITY_LABELS_SQL),
     Query(wear.vehicle_wear_scores, wear.VEHICLE_WEAR_SQL),
+    Query(wear.segment_wear_scores, wear.SEGMENT_WEAR_SQL),
     Query(wear.top_suspension_wear, wear.TOP_SUSPENSION_WEAR_SQL),
+    Query(wear.top_brake_wear, wear.TOP_BRAKE_WEAR_SQL),
     Query(wear.wear_by_predicted_archetype, wear.WEAR_BY_PREDICTED_ARCHETYPE_SQL),
     Query(wear.top_wear_per_archetype, wear.TOP_WEAR_PER_ARCHETYPE_SQL),
     Query(wear.wear_percentile_targets, wear.WEAR_PERCENTILE_TARGETS_SQL),
     Query(wear.daily_wear_trend, wear.DAILY_WEAR_TREND_SQL),
     Query(driving.jerk_and_event_flags, driving.JERK_AND_EVENT_FLAGS_SQL),
+    Query(driving.segment_trip_features, driving.SEGMENT_TRIP_FEATURES_SQL),
+    Query(driving.vehicle_event_features, driving.VEHICLE_EVENT_FEATURES_SQL),
     Query(driving.per_trip_features, driving.PER_TRIP_FEATURES_SQL),
     Query(driving.drive_event_episodes, driving.DRIVE_EVENT_EPISODES_SQL),
     Query(driving.hard_brake_context, driving.HARD_BRAKE_CONTEXT_SQL),
@@ -70,8 +84,10 @@ _QUERIES = (
     Query(vibration.peer_vibration_outliers, vibration.PEER_VIBRATION_OUTLIERS_SQL),
     Query(vibration.vibration_baseline_clipped),
     Query(vibration.vibration_rainflow_cycles),
+    Query(vibration.vibration_fatigue_damage),
     Query(quality.constraint_audit, quality.CONSTRAINT_AUDIT_SQL),
     Query(quality.duplicate_key_report, quality.DUPLICATE_KEY_REPORT_SQL),
+    Query(quality.daily_recording_volume, quality.DAILY_RECORDING_VOLUME_SQL),
     Query(quality.daily_signal_quality, quality.DAILY_SIGNAL_QUALITY_SQL),
     Query(quality.stuck_sensor_runs, quality.STUCK_SENSOR_RUNS_SQL),
     Query(quality.resample_to_one_hertz, quality.RESAMPLE_TO_ONE_HERTZ_SQL),
@@ -113,3 +129,17 @@ _QUERIES = (
 )
 
 QUERIES = {query.run.__name__: query for query in _QUERIES}
+
+STREAMS = {
+    "csv_ingest": readings.start_csv_ingest,
+    "deduplication": readings.start_deduplication,
+    "jerk": readings.start_jerk,
+    "surface_scoring": readings.start_surface_scoring,
+    "surface_style_windows": windows.start_surface_style_windows,
+    "brake_alerts": windows.start_brake_alerts,
+    "trip_detection": windows.start_trip_detection,
+    "manoeuvre_detection": windows.start_manoeuvre_detection,
+    "event_counting": vehicles.start_event_counting,
+    "wear_tracking": vehicles.start_wear_tracking,
+    "event_enrichment": vehicles.start_event_enrichment,
+}

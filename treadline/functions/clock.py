@@ -26,3 +26,10 @@ def utc_date(ts: Column | str) -> Column:
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """Microseconds from `earlier` to `later`."""
     return F.unix_micros(later) - F.unix_micros(earlier)
+
+
+def distinct_seconds(ts: Column) -> Column:
+    """An aggregate that counts the different whole seconds among times of one and the same minute."""
+    second = F.pmod(time_slot(ts, 1), F.lit(60)).cast("int")
+    seen = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), second))
+    return F.coalesce(F.bit_count(seen), F.lit(0))

@@ -21,12 +21,6 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
-def correlation(x: str, y: str) -> Column:
-    """Pearson's coefficient of two columns without nulls, or null if either is constant."""
-    spread = F.sqrt(F.var_pop(x)) * F.sqrt(F.var_pop(y))
-    return F.when(varies(x) & varies(y), clip(F.try_divide(F.covar_pop(x, y), spread), -1.0, 1.0))
-
-
 def magnitude_band(value: Column | str, steps: int) -> Column:
     """An order-preserving whole number for any finite value: linear near zero and logarithmic far from it.
 

@@ -22,7 +22,9 @@ log = logging.getLogger(__name__)
 
 _REPORTED_FEATURES = 8
 _ROWS_PER_PILE = 100_000
-_TRIALS = "trees int, fold int, labelled_rows long, test_rows long, accuracy double, mean_accuracy double, chosen boolean"
+_TRIALS = (
+    "trees int, fold int, labelled_rows long, test_rows long, accuracy double, mean_accuracy double, chosen boolean"
+)
 
 
 def rank_features(spark: SparkSession, model: Classifier) -> DataFrame:

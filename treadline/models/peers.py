@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treadline.models.classifier import repeatable_layout
+from treadline.models.ensembles import repeatable_layout
 from treadline.operators.neighbours import nearest_neighbours
 from treadline.operators.scaling import usage_profiles
 from treadline.parallel import side_by_side
@@ -44,6 +44,6 @@ def cluster_profiles(
     return members.withColumn("centre", centre).select("vehicle_id", "cluster_id", distance.alias("distance"))
 
 
-def usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_clusters(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Four usage groups found without labels, as a check on whether the four archetypes are natural ones."""
-    return cluster_profiles(usage_profiles(read_telemetry(spark, data_dir)))
+    return cluster_profiles(usage_profiles(read_telemetry(spark, data_dir)), seed=settings.seed)

@@ -17,7 +17,7 @@ def label_readings(spec: ModelSpec, readings: DataFrame, models_dir: str, settin
     marked = readings.withColumn("held_out", spec.held_out(settings))
     model = Classifier.fit(spec, marked.where(~F.col("held_out")), settings)
     saved = model.saved_and_reloaded(readings.sparkSession, models_dir)
-    return saved.predict_in_bulk(marked, probabilities=spec.boosted)
+    return saved.predict_in_bulk(marked)
 
 
 def road_surface_predictions(

@@ -1,6 +1,8 @@
 """Sigma clipping: a group's mean and spread after its outliers have been discarded, again and again."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treadline.sources.workspace import materialize
@@ -17,14 +19,14 @@ def sigma_clip(rows: DataFrame, keys: list[str], value: str, large_group_rows: i
     """Per group of non-null keys and values: `readings`, `kept`, `rounds`, `baseline_mean` and `baseline_std`.
 
     A pass discards all values more than three sample deviations from the mean of those left, and `rounds` counts the
-    passes that discarded something. Groups of ordinary size are shuffled once and clipped in place. Larger ones
-    are never brought together: each pass over them is an aggregation of its own.
+    passes that discarded something. Groups are counted first. Those of ordinary size are shuffled once and clipped as
+    arrays. Larger ones are never brought together: each pass over them is an aggregation of its own.
     """
     values = rows.select(*keys, F.col(value).alias("value"))
     large = materialize(values.groupBy(*keys).count().where(F.col("count") > large_group_rows).select(*keys))
     if large.isEmpty():
-        return _clip_in_place(values, keys)
-    ordinary = _clip_in_place(values.join(large, keys, "left_anti"), keys)
+        return _clip_as_arrays(values, keys)
+    ordinary = _clip_as_arrays(values.join(large, keys, "left_anti"), keys)
     return ordinary.unionByName(_clip_by_passes(materialize(values.join(large, keys, "left_semi")), keys))
 
 
@@ -33,47 +35,68 @@ def _limits(mean: Column, deviation: Column) -> tuple[Column, Column]:
     return mean - reach, mean + reach
 
 
-def _baseline() -> list[Column]:
-    return [F.count("value").alias("kept"), F.avg("value").alias("baseline_mean"), F.stddev("value").alias("baseline_std")]
-
+def _given_spread(values: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """`use(mean, sample deviation)` of an array. As arguments of `finish`, the two sums are computed only once."""
+    count = F.size(values)
 
-def _clip_in_place(values: DataFrame, keys: list[str]) -> DataFrame:
-    group = Window.partitionBy(*keys)
-    values = values.withColumn("discarded_in", F.lit(0))
-    for number in range(1, MOST_PASSES + 1):
-        outside = ~F.col("value").between(*_limits(F.col("mean"), F.col("deviation")))
-        values = values.select(
-            "*", F.avg("value").over(group).alias("mean"), F.stddev("value").over(group).alias("deviation")
-        ).select(
-            *keys,
-            F.when(~outside, F.col("value")).alias("value"),
-            F.when(outside, number).otherwise(F.col("discarded_in")).alias("discarded_in"),
+    def given_total(total: Column) -> Column:
+        mean = total / count
+        return F.aggregate(
+            values,
+            F.lit(0.0),
+            lambda squares, value: squares + (value - mean) * (value - mean),
+            finish=lambda squares: use(mean, F.sqrt(F.try_divide(squares, count - 1))),
         )
-    kept, mean, deviation = _baseline()
-    return values.groupBy(*keys).agg(
-        F.count("*").alias("readings"), kept, F.max("discarded_in").alias("rounds"), mean, deviation
+
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, finish=given_total)
+
+
+def _clip_as_arrays(values: DataFrame, keys: list[str]) -> DataFrame:
+    def one_pass(state: Column, number: Column) -> Column:
+        def discard(mean: Column, deviation: Column) -> Column:
+            low, high = _limits(mean, deviation)
+            shrinks = (F.array_min(state.left) < low) | (F.array_max(state.left) > high)
+            left = F.filter(state.left, lambda value: value.between(low, high))
+            return F.when(shrinks, F.struct(left.alias("left"), number.alias("rounds"))).otherwise(state)
+
+        return F.when(state.rounds == number - 1, _given_spread(state.left, discard)).otherwise(state)
+
+    def baseline(mean: Column, deviation: Column) -> Column:
+        return F.struct(mean.alias("baseline_mean"), deviation.alias("baseline_std"))
+
+    untouched = F.struct(F.col("values").alias("left"), F.lit(0).alias("rounds"))
+    return (
+        values.groupBy(*keys)
+        .agg(F.collect_list("value").alias("values"), F.count("*").alias("readings"))
+        .withColumn("state", F.aggregate(F.sequence(F.lit(1), F.lit(MOST_PASSES)), untouched, one_pass))
+        .withColumn("baseline", _given_spread(F.col("state.left"), baseline))
+        .select(*keys, "readings", F.size("state.left").cast("long").alias("kept"), "state.rounds", "baseline.*")
     )
 
 
 def _clip_by_passes(values: DataFrame, keys: list[str]) -> DataFrame:
     """The values left always form an interval, so a group's whole state is one row."""
-    state = materialize(
-        values.groupBy(*keys)
-        .agg(*_baseline(), F.count("*").alias("readings"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .withColumn("rounds", F.lit(0))
+    summary = (
+        F.count("*").alias("kept"),
+        F.avg("value").alias("baseline_mean"),
+        F.stddev("value").alias("baseline_std"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
     )
     low, high = _limits(F.col("baseline_mean"), F.col("baseline_std"))
-    shrinks = (low > F.col("low")) | (high < F.col("high"))
+    shrinks = (F.col("least") < low) | (F.col("greatest") > high)
+    interval = F.greatest(low, "least").alias("low"), F.least(high, "greatest").alias("high")
+
+    state = materialize(values.groupBy(*keys).agg(*summary, F.count("*").alias("readings"), F.lit(0).alias("rounds")))
     for number in range(1, MOST_PASSES + 1):
         shrinking = state.where(shrinks)
         if shrinking.isEmpty():
             break
-        intervals = shrinking.select(*keys, "readings", F.greatest(low, "low").alias("a"), F.least(high, "high").alias("b"))
         shrunk = (
-            values.join(intervals, keys)
-            .where(F.col("value").between(F.col("a"), F.col("b")))
+            values.join(shrinking.select(*keys, "readings", *interval), keys)
+            .where(F.col("value").between(F.col("low"), F.col("high")))
             .groupBy(*keys, "readings")
-            .agg(*_baseline(), F.min("value").alias("low"), F.max("value").alias("high"), F.lit(number).alias("rounds"))
+            .agg(*summary, F.lit(number).alias("rounds"))
         )
         state = materialize(state.where(~shrinks).unionByName(shrunk))
     return state.select(*keys, "readings", "kept", "rounds", "baseline_mean", "baseline_std")

@@ -6,23 +6,22 @@ neighbours; the point then visits just the other cells that reach into that radi
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from treadline.functions.stats import varies
 from treadline.sources.workspace import materialize
 
-CELL_POINTS = 2_048
+CELL_POINTS = 1_024
 
 _FOUND = "vehicle_id string, peer_id string, distance double"
+_SEEKERS_AT_ONCE = 256
 
 
-def nearest_neighbours(
-    points: DataFrame, dimensions: int, k: int, reach: float = 1.0, cell_points: int = CELL_POINTS
-) -> DataFrame:
-    """For each `vehicle_id` with a `point`, its `k` nearest others as `peer_rank`, `peer_id` and `distance`.
+def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_points: int = CELL_POINTS) -> DataFrame:
+    """For each `vehicle_id` with a `point`, its exact `k` nearest others as `peer_rank`, `peer_id` and `distance`.
 
-    Ties go to the smaller id. The result is exact for a `reach` of 1; a smaller one shrinks the radius, which visits
-    far fewer cells and may miss a neighbour.
+    Ties go to the smaller id.
     """
     # Vehicles with one and the same point search once, and only the first k + 1 of them can be anybody's neighbour.
     twin_no = F.row_number().over(Window.partitionBy("point").orderBy("vehicle_id"))
@@ -30,18 +29,20 @@ def nearest_neighbours(
     placed, levels = _partition(candidates, dimensions, max(cell_points, k + 1))
     seekers = placed.where(F.col("twin_no") == 1).drop("twin_no")
 
-    found = _search_cells(seekers, placed, k + 1)
+    found = _search_cells(seekers.withColumn("radius", F.lit(float("inf"))), placed, k + 1)
     if levels:
         found = materialize(found)
-        enough = F.count("*") > k
-        radii = found.groupBy("vehicle_id").agg(
-            F.when(enough, F.max("distance") * reach).otherwise(float("inf")).alias("radius")
-        )
+        radius = F.when(F.count("*") > k, F.max("distance")).otherwise(float("inf"))
+        radii = found.groupBy("vehicle_id").agg(radius.alias("radius"))
         visits = _cells_in_reach(seekers.join(radii, "vehicle_id"), levels, dimensions)
         found = found.unionByName(_search_cells(visits, placed, k + 1))
 
-    nearest = found.groupBy("vehicle_id").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("distance", "peer_id"))), 1, k + 1).alias("nearest")
+    place = F.row_number().over(Window.partitionBy("vehicle_id").orderBy("distance", "peer_id"))
+    nearest = (
+        found.withColumn("place", place)
+        .where(F.col("place") <= k + 1)
+        .groupBy("vehicle_id")
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "peer_id"))).alias("nearest"))
     )
     others = F.slice(F.filter("nearest", lambda peer: peer["peer_id"] != F.col("vehicle_id")), 1, k)
     return (
@@ -51,25 +52,22 @@ def nearest_neighbours(
     )
 
 
+def _cut_along(axis: int) -> Column:
+    """An aggregate that proposes a cut near a cell's median, with points on both sides if they differ on the axis."""
+    x = F.col("point")[axis]
+    median, middle = F.percentile_approx(x, 0.5, 100), (F.min(x) + F.max(x)) / 2
+    cut = F.when(median < F.max(x), median).when(middle < F.max(x), middle).otherwise(F.min(x))
+    return F.struct(
+        varies(x).alias("varies"), F.var_pop(x).alias("spread"), F.lit(axis).alias("axis"), cut.alias("cut")
+    )
+
+
 def _partition(points: DataFrame, dimensions: int, cell_points: int) -> tuple[DataFrame, list[DataFrame]]:
     """Halve every overfull cell along its widest axis until none is left; returns the points and each level's cuts.
 
     A cell is named by its path from the root: 0 for at or below a cut, 1 for above.
     """
-    options = []
-    for axis in range(dimensions):
-        x = F.col("point")[axis]
-        median, middle = F.percentile_approx(x, 0.5, 100), (F.min(x) + F.max(x)) / 2
-        cut = F.when(median < F.max(x), median).when(middle < F.max(x), middle).otherwise(F.min(x))
-        options.append(
-            F.struct(
-                (F.min(x) < F.max(x)).alias("varies"),
-                F.var_pop(x).alias("spread"),
-                F.lit(axis).alias("axis"),
-                cut.alias("cut"),
-            )
-        )
-    widest = F.array_max(F.array(*options)).alias("widest")
+    widest = F.array_max(F.array(*map(_cut_along, range(dimensions)))).alias("widest")
     side = (F.get("point", "axis") > F.col("cut")).cast("int")
 
     placed, levels = materialize(points.withColumn("cell", F.lit(""))), []
@@ -94,36 +92,30 @@ def _cells_in_reach(seekers: DataFrame, levels: list[DataFrame], dimensions: int
     near = F.struct(F.concat_ws("", "cell", (offset > 0).cast("int")).alias("cell"), "gaps")
     far = F.struct(F.concat_ws("", "cell", (offset <= 0).cast("int")).alias("cell"), F.col("far_gaps").alias("gaps"))
     crosses = F.col("cut").isNotNull() & (box_distance <= F.col("radius"))
+    next_cells = F.inline(F.when(crosses, F.array(near, far)).otherwise(F.array(near)))
 
-    visits = seekers.withColumnRenamed("cell", "home").withColumns({"cell": F.lit(""), "gaps": F.lit([0.0] * dimensions)})
+    visits = seekers.withColumns({"home": F.col("cell"), "cell": F.lit(""), "gaps": F.lit([0.0] * dimensions)})
     for cuts in levels:
-        visits = (
-            visits.join(cuts, "cell", "left")
-            .withColumn("far_gaps", far_gaps)
-            .select(
-                "vehicle_id", "point", "radius", "home", F.inline(F.when(crosses, F.array(near, far)).otherwise(F.array(near)))
-            )
-        )
+        at_cut = visits.join(cuts, "cell", "left").withColumn("far_gaps", far_gaps)
+        visits = at_cut.select("vehicle_id", "point", "radius", "home", next_cells)
     return visits.where(F.col("cell") != F.col("home")).drop("home", "gaps")
 
 
-def _search_cells(seekers: DataFrame, residents: DataFrame, k: int) -> DataFrame:
-    """Each seeker's `k` nearest residents of its `cell`, leaving out those beyond its `radius` if it has one."""
+def _search_cells(seekers: DataFrame, placed: DataFrame, k: int) -> DataFrame:
+    """Each seeker's `k` nearest points of its `cell`, with all that tie, leaving out those beyond its `radius`."""
 
-    def search(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"vehicle_id": [], "peer_id": [], "distance": []})][: int(visitors.empty)]
-        axes = np.stack(cell["point"]).T.copy()
-        last = min(k, len(cell)) - 1
-        for start in range(0, len(visitors), 256):
-            block = visitors.iloc[start : start + 256]
+    def search(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
+        axes = np.stack(residents["peer_point"]).T.copy()
+        last = min(k, len(residents)) - 1
+        found = []
+        for start in range(0, len(visitors), _SEEKERS_AT_ONCE):
+            block = visitors.iloc[start : start + _SEEKERS_AT_ONCE]
             distances = np.sqrt(sum((x[:, None] - axis) ** 2 for x, axis in zip(np.stack(block["point"]).T, axes)))
-            limits = np.partition(distances, last, axis=1)[:, last]
-            if "radius" in block:
-                limits = np.minimum(limits, block["radius"].to_numpy())
+            limits = np.minimum(np.partition(distances, last, axis=1)[:, last], block["radius"].to_numpy())
             who, whom = np.nonzero(distances <= limits[:, None])
-            ids, peers = block["vehicle_id"].to_numpy()[who], cell["peer_id"].to_numpy()[whom]
+            ids, peers = block["vehicle_id"].to_numpy()[who], residents["peer_id"].to_numpy()[whom]
             found.append(pd.DataFrame({"vehicle_id": ids, "peer_id": peers, "distance": distances[who, whom]}))
-        return pd.concat(found)
+        return pd.concat(found) if found else pd.DataFrame()
 
-    residents = residents.select(F.col("cell").alias("home"), F.col("vehicle_id").alias("peer_id"), "point")
-    return seekers.groupBy("cell").cogroup(residents.groupBy("home")).applyInPandas(search, _FOUND)
+    residents = placed.select("cell", "vehicle_id", "point").toDF("peer_cell", "peer_id", "peer_point")
+    return seekers.groupBy("cell").cogroup(residents.groupBy("peer_cell")).applyInPandas(search, _FOUND)

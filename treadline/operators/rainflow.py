@@ -5,6 +5,7 @@ residue, the few turning points that closed no cycle, goes on to be reduced with
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,49 +22,14 @@ _REDUCED = "vehicle_id string, micros long, value double, cycle_range double"
 Batches = Iterator[pa.RecordBatch]
 
 
-def _reducer() -> Callable[[Batches], Batches]:
-    """The task function, nested so that it travels by value and executors need not have this package."""
-
-    def emit(residue: list[tuple], cycles: list[tuple]) -> pa.RecordBatch:
-        rows = [(*point, None) for point in residue] + cycles
-        types = {"vehicle_id": pa.string(), "micros": pa.int64(), "value": pa.float64(), "cycle_range": pa.float64()}
-        columns = zip(*rows) if rows else [()] * len(types)
-        return pa.record_batch({name: pa.array(column, types[name]) for name, column in zip(types, columns)})
-
-    def reduce(batches: Batches) -> Batches:
-        stack: list[tuple] = []
-        for batch in batches:
-            residue, cycles = [], []
-            *columns, starts = (np.asarray(column).tolist() for column in batch.columns)
-            for point, starts_period in zip(zip(*columns), starts):
-                if starts_period:
-                    residue += stack
-                    stack = []
-                d = point[2]
-                if stack and stack[-1][2] == d:
-                    continue
-                if len(stack) > 1 and (stack[-2][2] < stack[-1][2]) == (stack[-1][2] < d):
-                    stack.pop()
-                while len(stack) > 2:
-                    a, b, c = stack[-3][2], stack[-2][2], stack[-1][2]
-                    if not (a <= c < b <= d or a >= c > b >= d):
-                        break
-                    cycles.append((point[0], None, None, abs(b - c)))
-                    del stack[-2:]
-                stack.append(point)
-            yield emit(residue, cycles)
-        yield emit(stack, [])
-
-    return reduce
-
-
 def rainflow_histogram(points: DataFrame, bin_width: float, decimals: int = 4) -> DataFrame:
     """Count the closed cycles of `value`, given once per `vehicle_id` and `ts`, by their range.
 
     Returns `cycles` and `max_range` per vehicle and `range_from`. Ranges are rounded before they are binned.
     """
     cycle_range = F.col("cycle_range")
-    histogram = None
+    in_residue = cycle_range.isNull()
+    histograms = []
     for seconds in _PERIOD_SECONDS:
         period = ["vehicle_id", time_slot("ts", seconds)] if seconds else ["vehicle_id"]
         # The window hands each task its periods one after the other and in time order.
@@ -72,12 +38,62 @@ def rainflow_histogram(points: DataFrame, bin_width: float, decimals: int = 4) -
             points.select("vehicle_id", F.unix_micros("ts").alias("micros"), "value", starts_period.alias("starts"))
             .mapInArrow(_reducer(), _REDUCED)
             .withColumn("cycle_range", F.round(cycle_range, decimals))
-            .groupBy("vehicle_id", "micros", "value", (cycle_range - cycle_range % bin_width).alias("range_from"))
+            .groupBy(
+                "vehicle_id",
+                F.when(in_residue, F.timestamp_micros("micros")).alias("ts"),
+                F.when(in_residue, F.col("value")).alias("value"),
+                (cycle_range - cycle_range % bin_width).alias("range_from"),
+            )
             .agg(F.count("*").alias("cycles"), F.max(cycle_range).alias("max_range"))
         )
-        found = reduced.where(F.col("micros").isNull())
-        histogram = found if histogram is None else histogram.unionByName(found)
-        points = reduced.where(F.col("micros").isNotNull()).withColumn("ts", F.timestamp_micros("micros"))
-    return histogram.groupBy("vehicle_id", "range_from").agg(
-        F.sum("cycles").alias("cycles"), F.max("max_range").alias("max_range")
+        histograms.append(reduced.where(F.col("ts").isNull()))
+        points = reduced.where(F.col("ts").isNotNull())
+    return (
+        reduce(DataFrame.unionByName, histograms)
+        .groupBy("vehicle_id", "range_from")
+        .agg(F.sum("cycles").alias("cycles"), F.max("max_range").alias("max_range"))
     )
+
+
+def _reducer() -> Callable[[Batches], Batches]:
+    """The task function, nested so that it travels by value and executors need not have this package.
+
+    It returns one point of each closed cycle with the `cycle_range`, and the points of the residue without one.
+    """
+
+    def close_cycles(values: list[float], starts: list[bool]) -> tuple[dict[int, float], list[int], list[int]]:
+        """By position: the ranges of closed cycles, the residue of finished periods, and that of the last period."""
+        ranges, finished, stack = {}, [], []
+        for position, (d, starts_period) in enumerate(zip(values, starts)):
+            if starts_period:
+                finished += stack
+                stack = []
+            elif values[stack[-1]] == d:
+                continue
+            elif len(stack) > 1 and (values[stack[-2]] < values[stack[-1]]) == (values[stack[-1]] < d):
+                stack.pop()
+            while len(stack) > 2:
+                a, b, c = values[stack[-3]], values[stack[-2]], values[stack[-1]]
+                if not (a <= c < b <= d or a >= c > b >= d):
+                    break
+                ranges[stack[-1]] = abs(b - c)
+                del stack[-2:]
+            stack.append(position)
+        return ranges, finished, stack
+
+    def rows(points: pa.RecordBatch, ranges: dict[int, float | None]) -> pa.RecordBatch:
+        chosen = points.drop_columns("starts").take(np.fromiter(ranges, np.int64))
+        return chosen.append_column("cycle_range", pa.array(ranges.values(), pa.float64()))
+
+    def reduce_periods(batches: Batches) -> Batches:
+        unfinished = []
+        for batch in batches:
+            points = pa.concat_batches([*unfinished, batch])
+            values, starts = (np.asarray(points[name]).tolist() for name in ("value", "starts"))
+            ranges, finished, stack = close_cycles(values, starts)
+            unfinished = [points.take(stack)]
+            yield rows(points, ranges | dict.fromkeys(finished))
+        for points in unfinished:
+            yield rows(points, dict.fromkeys(range(len(points))))
+
+    return reduce_periods

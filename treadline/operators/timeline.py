@@ -16,12 +16,20 @@ from treadline.schema import READING_KEY
 SLICE_SECONDS = 3600
 TRIP_GAP_SECONDS = 300
 
+# A slice number below that of any timestamp.
+_UNTIMED_SLICE = -(2**32)
+
 
 def has_key() -> Column:
     """Whether a reading says which vehicle and time it belongs to."""
     return F.col("vehicle_id").isNotNull() & F.col("ts").isNotNull()
 
 
+def slice_number() -> Column:
+    """The slice that a reading belongs to. Readings without a time have one of their own, ahead of all others."""
+    return F.coalesce(time_slot("ts", SLICE_SECONDS), F.lit(_UNTIMED_SLICE))
+
+
 def per_instant(readings: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per vehicle and time. Readings that share a key are combined before they are shuffled."""
     return readings.where(has_key()).groupBy(*READING_KEY).agg(*aggregates)
@@ -43,7 +51,7 @@ def slice_window() -> WindowSpec:
 
 def in_own_slice() -> Column:
     """False for the repeats that `sliced` added."""
-    return F.col("slice") == time_slot("ts", SLICE_SECONDS)
+    return F.col("slice") == slice_number()
 
 
 def _number_runs(spans: DataFrame, partition: Sequence[str], max_gap: int, name: str) -> DataFrame:

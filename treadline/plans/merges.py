@@ -12,6 +12,7 @@ from treadline.functions.clock import utc_date
 from treadline.functions.events import is_event
 from treadline.functions.stats import nan_to_null
 from treadline.operators.features import VEHICLE_FEATURES_SQL, vehicle_features
+from treadline.operators.joins import not_matching
 from treadline.operators.messages import ARRIVAL, earliest_per_key, greatest_per_key, latest_per_key
 from treadline.operators.timeline import has_key
 from treadline.operators.wear import VEHICLE_WEAR_SQL, vehicle_wear
@@ -25,9 +26,10 @@ from treadline.schema import (
     TARGETS,
     WEAR_INDICES,
 )
-from treadline.settings import Thresholds
+from treadline.settings import Settings, Thresholds
 from treadline.sources import files
-from treadline.sources.partitioned import MergeTable, VehicleTable, in_partitions_of, matching, overwrite_partitions
+from treadline.sources.merge_table import MergeTable, VehicleTable
+from treadline.sources.partitions import in_partitions, overwrite_partitions, partitions_of
 from treadline.sources.tables import read_feed, read_stored_features, read_stored_targets, read_telemetry, table_path
 from treadline.sources.workspace import materialize, output_folder
 
@@ -118,26 +120,31 @@ def daily_summary(readings: DataFrame, thresholds: Thresholds = Thresholds()) ->
     )
 
 
-def backfill_summary(table: MergeTable, change: str, readings: DataFrame, messages: DataFrame) -> DataFrame:
+def backfill_summary(
+    table: MergeTable, change: str, readings: DataFrame, messages: DataFrame, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Seed a summary table by date with the readings, then recompute the dates for which messages fill a gap."""
     columns = [*READING_KEY, "braking_force", "speed_kmh", utc_date("ts").alias("date")]
     known = readings.where(has_key()).select(*columns, F.lit(False).alias("is_late"))
-    first_summary = daily_summary(known)
+    first_summary = daily_summary(known, thresholds)
     table.seed(first_summary)
     if not table.has_applied(change):
         offered = earliest_per_key(messages.where(has_key()).select(*columns, *ARRIVAL)).drop(*ARRIVAL)
         missing = offered.join(known.select(*READING_KEY).distinct(), list(READING_KEY), "left_anti")
         late = materialize(missing.withColumn("is_late", F.lit(True)))
-        affected = known.where(in_partitions_of(late, "date")).unionByName(late)
-        table.merge(change, daily_summary(affected), lambda stored, incoming: incoming)
+        affected = known.where(in_partitions("date", partitions_of(late, "date"))).unionByName(late)
+        table.merge(change, daily_summary(affected, thresholds), lambda stored, incoming: incoming)
     return table.read().select(*first_summary.columns)
 
 
-def late_data_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def late_data_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """The daily fleet summary once readings that only the feed has are added; other days are left untouched."""
     table = MergeTable(spark, f"{output_folder(spark, output_dir, 'backfill')}/daily_summary", "date")
     change = _change_from(spark, data_dir, "telemetry_feed")
-    return backfill_summary(table, change, read_telemetry(spark, data_dir), read_feed(spark, data_dir))
+    readings, messages = read_telemetry(spark, data_dir), read_feed(spark, data_dir)
+    return backfill_summary(table, change, readings, messages, settings.thresholds)
 
 
 LATE_DATA_BACKFILL_SQL = """
@@ -161,17 +168,19 @@ def merge_features(table: VehicleTable, change: str, fresh: DataFrame) -> DataFr
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         seen = stored.select("vehicle_id", F.lit("replaced").alias("seen")).distinct()
         marked = incoming.join(seen, "vehicle_id", "left").withColumn("outcome", F.coalesce("seen", "outcome"))
-        return matching(stored, incoming, ["vehicle_id"], "left_anti").unionByName(marked.drop("seen"))
+        return not_matching(stored, incoming, ["vehicle_id"]).unionByName(marked.drop("seen"))
 
     table.merge(change, _stamped(_storable(fresh), change), combine)
     return _as_of(table.rows(), change, FEATURES.names)
 
 
-def feature_table_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_table_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """A copy of the stored feature table, brought up to date for every vehicle that drove in the current period."""
     table = VehicleTable(spark, f"{output_folder(spark, output_dir, 'feature-merge')}/vehicle_features")
     table.seed(_stamped(_storable(read_stored_features(spark, data_dir)), _FIRST_LOAD))
-    fresh = vehicle_features(read_telemetry(spark, data_dir))
+    fresh = vehicle_features(read_telemetry(spark, data_dir), settings.thresholds)
     return merge_features(table, _change_from(spark, data_dir, "telemetry"), fresh)
 
 
@@ -201,11 +210,14 @@ def upsert_wear(table: VehicleTable, change: str, wear: DataFrame) -> DataFrame:
     return _as_of(table.rows(), change, TARGETS.names)
 
 
-def durability_targets_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def durability_targets_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """A copy of the durability table with fresh wear indices; predictions stay until the models run again."""
     table = VehicleTable(spark, f"{output_folder(spark, output_dir, 'targets-upsert')}/durability_targets")
     table.seed(_stamped(read_stored_targets(spark, data_dir), _FIRST_LOAD))
-    return upsert_wear(table, _change_from(spark, data_dir, "telemetry"), vehicle_wear(read_telemetry(spark, data_dir)))
+    fresh = vehicle_wear(read_telemetry(spark, data_dir), settings.thresholds)
+    return upsert_wear(table, _change_from(spark, data_dir, "telemetry"), fresh)
 
 
 DURABILITY_TARGETS_UPSERT_SQL = f"""

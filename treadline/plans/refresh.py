@@ -5,58 +5,74 @@ from pyspark.sql import functions as F
 
 from treadline.functions.clock import utc_date
 from treadline.operators.features import FEATURES_OF_SQL, features_from_summaries, slice_summaries
-from treadline.operators.jerk import jerk_slice
+from treadline.operators.joins import matching
 from treadline.operators.messages import split_by_arrival
+from treadline.operators.timeline import slice_number
 from treadline.schema import DATED_TELEMETRY
-from treadline.settings import Thresholds
-from treadline.sources.partitioned import VEHICLE_BUCKETS, BatchLog, VehicleTable, in_partitions_of, matching, replacing
+from treadline.settings import Settings, Thresholds
+from treadline.sources.batch_log import BatchLog, VehicleLog
+from treadline.sources.merge_table import VehicleTable, replacing
+from treadline.sources.partitions import in_partitions, partitions_of
 from treadline.sources.tables import read_feed, read_telemetry
-from treadline.sources.workspace import materialize, output_folder
+from treadline.sources.workspace import materialized, output_folder
+
+# The history counts as the batch before the first.
+_HISTORY = -1
 
 
 class FeatureRefresher:
     """The feature table over a fixed history of readings plus all messages applied since.
 
-    Beside the features it stores their summaries per vehicle and hour. A batch recomputes only the hours that its
+    Beside the features it logs their summaries per vehicle and hour. A batch recomputes only the hours that its
     readings fall into, and rebuilds its vehicles' rows from the summaries, so no vehicle's history is sorted again.
     If the history is stored by `date`, as loaded CSV is, only the batch's dates are read.
     """
 
     def __init__(
-        self, history: DataFrame, output_dir: str, thresholds: Thresholds = Thresholds(), buckets: int = VEHICLE_BUCKETS
+        self, history: DataFrame, output_dir: str, thresholds: Thresholds = Thresholds(), buckets: int | None = None
     ):
         spark = history.sparkSession
         self.history = history if "date" in history.columns else history.withColumn("date", utc_date("ts"))
         self.thresholds = thresholds
         self.messages = BatchLog(spark, f"{output_dir}/applied_messages")
-        self.summaries = VehicleTable(spark, f"{output_dir}/slice_summaries", buckets)
+        self.summaries = VehicleLog(spark, f"{output_dir}/slice_summaries", "slice", buckets)
         self.features = VehicleTable(spark, f"{output_dir}/vehicle_features", buckets)
 
     def seed(self) -> None:
         """Write the features of the history, unless that has been done."""
-        self.summaries.seed(slice_summaries(self.history, self.thresholds))
-        self.features.seed(features_from_summaries(self.summaries.rows()).drop("readings"))
+        if self.features.exists():
+            return
+        summaries = slice_summaries(self.history, self.thresholds)
+        self.summaries.append(_HISTORY, summaries)
+        self.features.seed(features_from_summaries(self.summaries.read(summaries.schema)).drop("readings"))
 
     def apply(self, batch: int, messages: DataFrame) -> None:
-        """Add one reading per message that no lower batch number had. Applying a batch again changes nothing."""
+        """Add one reading per message that no earlier batch had. Batches count from 0; a repeat changes nothing."""
         change = f"batch-{batch}"
         if self.features.has_applied(change):
             return
-        fresh = self.messages.append_unseen(batch, messages.withColumn("date", utc_date("ts")))
-        logged = self.messages.read(DATED_TELEMETRY).where(F.col("batch") <= batch).drop("batch")
-        readings = self.history.select(*logged.columns).unionByName(logged).where(in_partitions_of(fresh, "date"))
-        hours = materialize(fresh.select("vehicle_id", jerk_slice().alias("slice")).distinct())
-        affected = materialize(matching(readings.withColumn("slice", jerk_slice()), hours, hours.columns))
-        self.summaries.merge(change, slice_summaries(affected, self.thresholds), replacing("vehicle_id", "slice"))
-        features = features_from_summaries(self.summaries.rows_of(hours)).drop("readings")
-        self.features.merge(change, features, replacing("vehicle_id"))
+        with materialized(self.messages.unseen(batch, messages.withColumn("date", utc_date("ts")))) as fresh:
+            self.messages.append(batch, fresh)
+            with materialized(self._readings_in_slices_of(fresh, batch)) as affected:
+                revised = slice_summaries(affected, self.thresholds)
+                self.summaries.append(batch, revised)
+            features = features_from_summaries(self.summaries.current(revised.schema, vehicles=fresh))
+            self.features.merge(change, features.drop("readings"), replacing("vehicle_id"))
+
+    def _readings_in_slices_of(self, fresh: DataFrame, batch: int) -> DataFrame:
+        dates = partitions_of(fresh, "date")
+        logged = self.messages.read(DATED_TELEMETRY, dates).where(F.col("batch") <= batch).drop("batch")
+        readings = self.history.where(in_partitions("date", dates)).select(*logged.columns).unionByName(logged)
+        sliced = (rows.withColumn("slice", slice_number()) for rows in (readings, fresh))
+        return matching(*sliced, ["vehicle_id", "slice"])
 
 
 def incremental_feature_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings(), batches: int = 2
 ) -> DataFrame:
     """The feature table of the telemetry after the feed has been applied to it batch by batch."""
-    refresher = FeatureRefresher(read_telemetry(spark, data_dir), output_folder(spark, output_dir, "feature-refresh"))
+    folder = output_folder(spark, output_dir, "feature-refresh")
+    refresher = FeatureRefresher(read_telemetry(spark, data_dir), folder, settings.thresholds)
     refresher.seed()
     for batch, messages in enumerate(split_by_arrival(read_feed(spark, data_dir), batches)):
         refresher.apply(batch, messages)

@@ -4,10 +4,11 @@ import hashlib
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from treadline.operators.skew import CROWDED_ROWS, crowded_filter
 from treadline.parallel import side_by_side
 from treadline.schema import FEATURES, LABELS, MAX_LENGTH, READING_KEY, SIGNALS, TARGETS, TELEMETRY
 from treadline.sources import files
@@ -16,6 +17,8 @@ from treadline.sources.workspace import materialize, output_folder
 
 TABLES = {"telemetry": TELEMETRY, "vehicle_features": FEATURES, "durability_targets": TARGETS}
 
+_HEATS = 10_007
+
 
 def _declaration(field: StructField) -> str:
     kind = f"VARCHAR({MAX_LENGTH[field.name]})" if field.name in MAX_LENGTH else field.dataType.simpleString()
@@ -39,19 +42,25 @@ def _judge_rows(rows: DataFrame, *key: str) -> DataFrame:
     return rows.withColumn("outcome", F.when(null_key, "null_key").when(too_long, "too_long").otherwise("loaded"))
 
 
-def judge_telemetry(readings: DataFrame) -> DataFrame:
+def judge_telemetry(readings: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """Add `outcome`. Of sound readings with one key the greatest is loaded, so every run picks the same.
 
-    Readings compete within their input split first, and only the winners meet, so a key with very many copies is
-    never sorted in one task.
+    In crowded slices readings compete in heats first and only the winners meet, so no task has to sort all the rows
+    of one key. Rows that are already rejected stay spread by their heat.
     """
     loaded = F.col("outcome") == "loaded"
     greatest_first = [F.desc(name) for name in (*LABELS, *SIGNALS)]
-    judged = _judge_rows(readings, *READING_KEY).withColumn("split", F.spark_partition_id())
-    for heat in (F.col("split"), F.when(~loaded, F.col("split"))):
+
+    def compete(rows: DataFrame, heat: Column) -> DataFrame:
         beaten = F.row_number().over(Window.partitionBy(*READING_KEY, "outcome", heat).orderBy(*greatest_first)) > 1
-        judged = judged.withColumn("outcome", F.when(loaded & beaten, "duplicate_key").otherwise(F.col("outcome")))
-    return judged.drop("split")
+        return rows.withColumn("outcome", F.when(loaded & beaten, "duplicate_key").otherwise(F.col("outcome")))
+
+    # A row's place in its input split is the same when a scan is retried.
+    judged = _judge_rows(readings, *READING_KEY).withColumn("heat", F.monotonically_increasing_id() % _HEATS)
+    crowded = crowded_filter(readings, crowded_rows)
+    if crowded is not None:
+        judged = judged.where(~crowded).unionByName(compete(judged.where(crowded), F.col("heat")))
+    return compete(judged, F.when(~loaded, F.col("heat"))).drop("heat")
 
 
 def judge_targets(targets: DataFrame, judged_features: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from treadline.functions.clock import time_slot
+from treadline.functions.clock import distinct_seconds, time_slot
 from treadline.functions.labels import is_known
 from treadline.functions.ranges import in_range
 from treadline.operators.timeline import has_key
 from treadline.operators.wear import WEAR_SIGNALS, WEAR_TOTALS, statistics_from_totals, wear_from_totals, wear_totals
 from treadline.schema import ROAD_SURFACES, WEAR_INDICES
-from treadline.settings import Thresholds
+from treadline.settings import Settings, Thresholds
 from treadline.sources.tables import read_telemetry
 from treadline.sources.workspace import materialize
 
@@ -38,7 +38,6 @@ def _time_bins() -> dict[str, Column]:
 
 def _minutes(readings: DataFrame, thresholds: Thresholds) -> DataFrame:
     sound = reduce(and_, map(in_range, WEAR_SIGNALS))
-    second_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(time_slot("ts", 1), F.lit(60)).cast("int"))
     return (
         readings.where(has_key() & is_known("archetype"))
         .withColumn("minute", time_slot("ts", 60))
@@ -46,7 +45,7 @@ def _minutes(readings: DataFrame, thresholds: Thresholds) -> DataFrame:
         .agg(
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
-            F.bit_count(F.bit_or(F.when(sound, second_bit))).alias("sound_seconds"),
+            distinct_seconds(F.when(sound, F.col("ts"))).alias("sound_seconds"),
             *wear_totals(thresholds),
             *(F.count_if(inside).alias(name) for name, inside in _time_bins().items()),
         )
@@ -74,7 +73,7 @@ def _herd(candidates: DataFrame, dimensions: int, steps: int) -> list[Row]:
     return picks
 
 
-def assemble_cycles(readings: DataFrame, minutes: int = 12, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def assemble_cycles(readings: DataFrame, thresholds: Thresholds = Thresholds(), minutes: int = 12) -> DataFrame:
     """Up to `minutes` real stretches per known archetype, in driving order; the first few make a fair shorter drive.
 
     Each row also gives the wear indices of the whole drive (`cycle_`) and of all the archetype's readings (`target_`),
@@ -119,6 +118,6 @@ def assemble_cycles(readings: DataFrame, minutes: int = 12, thresholds: Threshol
     )
 
 
-def durability_test_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def durability_test_cycle(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """A twelve-minute test drive for each archetype that loads a vehicle as its whole fleet does."""
-    return assemble_cycles(read_telemetry(spark, data_dir))
+    return assemble_cycles(read_telemetry(spark, data_dir), settings.thresholds)

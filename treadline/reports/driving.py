@@ -3,23 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from treadline.functions.clock import SECOND, time_slot
+from treadline.functions.clock import SECOND
 from treadline.functions.events import EVENT_SIGNAL, STRAIN_EVENTS, explode_events, is_any_event, is_event
 from treadline.functions.labels import decode, encode, is_known
-from treadline.operators.jerk import jerk_per_reading
+from treadline.operators.features import EVENT_FEATURES_OF_SQL, VEHICLE_FEATURES_SQL, event_features, segment_features
+from treadline.operators.jerk import with_jerk
 from treadline.operators.timeline import (
-    SLICE_SECONDS,
     TRIP_GAP_SECONDS,
     has_key,
     in_own_slice,
     merge_runs,
     number_trips,
     per_instant,
+    slice_number,
     slice_window,
     sliced,
 )
-from treadline.schema import READING_KEY, ROAD_SURFACES
-from treadline.settings import Thresholds
+from treadline.schema import READING_KEY, ROAD_SURFACES, SEGMENT, SEGMENT_FEATURES
+from treadline.settings import Settings, Thresholds
 from treadline.sources.tables import read_telemetry
 
 
@@ -28,25 +29,41 @@ def flag_readings(readings: DataFrame, thresholds: Thresholds = Thresholds()) ->
     flags = (is_event(event, thresholds).cast("int").alias(event) for event in STRAIN_EVENTS)
     flagged = readings.select(*READING_KEY, "acceleration", "braking_force", *flags)
     # Vibration is the last tie breaker and only shows as a flag, so the flag orders the rows just as well.
-    with_jerk = jerk_per_reading(flagged, tie_breakers=("braking_force", "high_vibration"))
-    return with_jerk.select(*READING_KEY, "acceleration", "jerk", *STRAIN_EVENTS)
+    ordered = with_jerk(flagged, tie_breakers=("braking_force", "high_vibration"))
+    return ordered.select(*READING_KEY, "acceleration", "jerk", *STRAIN_EVENTS)
 
 
-def jerk_and_event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def jerk_and_event_flags(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The per-second detail behind the feature table: jerk, hard braking, harsh acceleration and high vibration."""
-    return flag_readings(read_telemetry(spark, data_dir))
+    return flag_readings(read_telemetry(spark, data_dir), settings.thresholds)
 
 
 JERK_AND_EVENT_FLAGS_SQL = """
 SELECT vehicle_id, ts, acceleration,
-       acceleration - lag(acceleration) OVER (PARTITION BY vehicle_id
-           ORDER BY ts NULLS FIRST, acceleration NULLS FIRST, braking_force NULLS FIRST, vibration_g NULLS FIRST) AS jerk,
+       acceleration - lag(acceleration) OVER (PARTITION BY vehicle_id ORDER BY ts NULLS FIRST,
+           acceleration NULLS FIRST, braking_force NULLS FIRST, vibration_g NULLS FIRST) AS jerk,
        (braking_force > 3)::INT AS hard_brake, (acceleration > 2.5)::INT AS harsh_accel,
        (vibration_g > 2)::INT AS high_vibration
 FROM telemetry
 """
 
 
+def segment_trip_features(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """How each vehicle is driven on each surface and in each style, computed on demand without writing a table."""
+    return segment_features(read_telemetry(spark, data_dir), settings.thresholds)
+
+
+SEGMENT_TRIP_FEATURES_SQL = f"SELECT {', '.join((*SEGMENT, *SEGMENT_FEATURES))} FROM ({VEHICLE_FEATURES_SQL})"
+
+
+def vehicle_event_features(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """How often each vehicle brakes hard, accelerates harshly or is shaken; it needs one pass and no sorting."""
+    return event_features(read_telemetry(spark, data_dir), settings.thresholds)
+
+
+VEHICLE_EVENT_FEATURES_SQL = EVENT_FEATURES_OF_SQL.format(readings="telemetry")
+
+
 def trip_features(
     readings: DataFrame, thresholds: Thresholds = Thresholds(), max_gap: int = TRIP_GAP_SECONDS
 ) -> DataFrame:
@@ -72,9 +89,9 @@ def trip_features(
     )
 
 
-def per_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_trip_features(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The fleet's logbook: one row per trip, numbered per vehicle."""
-    return trip_features(read_telemetry(spark, data_dir))
+    return trip_features(read_telemetry(spark, data_dir), settings.thresholds)
 
 
 # Keyed rows of any relation of readings, named by the placeholder, with the number of their trip.
@@ -107,9 +124,9 @@ def event_episodes(readings: DataFrame, thresholds: Thresholds = Thresholds()) -
     return merge_runs(moments, ["vehicle_id", "event_type"], max_gap=1, measures={"seconds": F.sum, "peak": F.max})
 
 
-def drive_event_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def drive_event_episodes(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Hard braking, harsh acceleration, high vibration, speeding and idling as episodes rather than single seconds."""
-    return event_episodes(read_telemetry(spark, data_dir))
+    return event_episodes(read_telemetry(spark, data_dir), settings.thresholds)
 
 
 DRIVE_EVENT_EPISODES_SQL = """
@@ -166,7 +183,7 @@ def braking_in_context(readings: DataFrame, thresholds: Thresholds = Thresholds(
     earlier_slices = Window.partitionBy("vehicle_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     history = (
         readings.where(has_key() & is_any_event(("hard_brake", "harsh_accel"), thresholds))
-        .groupBy("vehicle_id", time_slot("ts", SLICE_SECONDS).alias("slice"))
+        .groupBy("vehicle_id", slice_number().alias("slice"))
         .agg(F.max(harsh_ts).alias("harsh_ts"))
         .select("vehicle_id", "slice", F.max("harsh_ts").over(earlier_slices).alias("harsh_earlier"))
     )
@@ -176,9 +193,9 @@ def braking_in_context(readings: DataFrame, thresholds: Thresholds = Thresholds(
     )
 
 
-def hard_brake_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def hard_brake_context(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """What led up to each hard braking and how much speed it took off, for coaching and incident review."""
-    return braking_in_context(read_telemetry(spark, data_dir))
+    return braking_in_context(read_telemetry(spark, data_dir), settings.thresholds)
 
 
 HARD_BRAKE_CONTEXT_SQL = """

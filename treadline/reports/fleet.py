@@ -1,10 +1,11 @@
 """How the fleet is used: signals, events and fuel by archetype, road surface and driving style."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from treadline.functions.events import is_event
@@ -12,7 +13,7 @@ from treadline.functions.labels import is_known
 from treadline.functions.ranges import in_range
 from treadline.operators.voting import majority
 from treadline.schema import KNOWN_VALUES, LABELS, SEGMENT
-from treadline.settings import Thresholds
+from treadline.settings import Settings, Thresholds
 from treadline.sources.tables import read_telemetry, read_threshold_sets
 
 _RATE_OF = {
@@ -66,9 +67,9 @@ def rank_hard_braking(readings: DataFrame, thresholds: Thresholds = Thresholds()
     )
 
 
-def hard_brake_by_archetype(spark: SparkSession, data_dir: str) -> DataFrame:
+def hard_brake_by_archetype(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Which kinds of use are hardest on the brakes."""
-    return rank_hard_braking(read_telemetry(spark, data_dir))
+    return rank_hard_braking(read_telemetry(spark, data_dir), settings.thresholds)
 
 
 HARD_BRAKE_BY_ARCHETYPE_SQL = """
@@ -78,28 +79,31 @@ FROM telemetry GROUP BY archetype
 """
 
 
-def rates_under_threshold_sets(readings: DataFrame, threshold_sets: DataFrame) -> DataFrame:
+def rates_under_threshold_sets(
+    readings: DataFrame, threshold_sets: DataFrame, defaults: Thresholds = Thresholds()
+) -> DataFrame:
     """Event rates and flagged vehicles per archetype under every named set of thresholds.
 
     The sets are configuration: they become constants of the aggregation, so no reading is copied once per set.
     """
-    groups = list(batched(threshold_sets.toLocalIterator(), _SETS_PER_SCAN))
-    if not groups:
-        return _rates_under(readings, (Row(set_name=""),)).limit(0)
-    return reduce(DataFrame.unionByName, (_rates_under(readings, sets) for sets in groups))
+    named = []
+    for row in threshold_sets.toLocalIterator():
+        limits = {name: limit for name, limit in row.asDict().items() if name != "set_name" and limit is not None}
+        named.append((row.set_name, replace(defaults, **limits)))
+    if not named:
+        return _rates_under(readings, [("", defaults)]).limit(0)
+    return reduce(DataFrame.unionByName, (_rates_under(readings, sets) for sets in batched(named, _SETS_PER_SCAN)))
 
 
-def _rates_under(readings: DataFrame, sets: tuple[Row, ...]) -> DataFrame:
+def _rates_under(readings: DataFrame, sets: Iterable[tuple[str, Thresholds]]) -> DataFrame:
     seconds = F.sum("seconds")
     counts, reports = [F.count("*").alias("seconds")], []
-    for number, row in enumerate(sets):
-        limits = {name: limit for name, limit in row.asDict().items() if name != "set_name" and limit is not None}
-        thresholds = replace(Thresholds(), **limits)
+    for number, (set_name, thresholds) in enumerate(sets):
         names = [f"{event}_{number}" for event in _RATE_OF]
         counts += [F.count_if(is_event(event, thresholds)).alias(name) for event, name in zip(_RATE_OF, names)]
         reports.append(
             F.struct(
-                F.lit(row.set_name).alias("set_name"),
+                F.lit(set_name).alias("set_name"),
                 "archetype",
                 seconds.alias("total_seconds"),
                 *((F.sum(name) / seconds).alias(rate) for name, rate in zip(names, _RATE_OF.values())),
@@ -110,9 +114,10 @@ def _rates_under(readings: DataFrame, sets: tuple[Row, ...]) -> DataFrame:
     return per_vehicle.groupBy("archetype").agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
-def event_rates_by_threshold_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_rates_by_threshold_set(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """What stricter or looser event thresholds would do to each archetype's event rates."""
-    return rates_under_threshold_sets(read_telemetry(spark, data_dir), read_threshold_sets(spark, data_dir))
+    threshold_sets = read_threshold_sets(spark, data_dir)
+    return rates_under_threshold_sets(read_telemetry(spark, data_dir), threshold_sets, settings.thresholds)
 
 
 EVENT_RATES_BY_THRESHOLD_SET_SQL = """
@@ -150,9 +155,9 @@ def usage_cube(readings: DataFrame, thresholds: Thresholds = Thresholds()) -> Da
     return cube.select("rollup_level", *LABELS, "readings", "vehicles", "hard_brake_count", *means)
 
 
-def fleet_usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_usage_cube(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Fleet usage by archetype, surface and style, with every subtotal and the grand total."""
-    return usage_cube(read_telemetry(spark, data_dir))
+    return usage_cube(read_telemetry(spark, data_dir), settings.thresholds)
 
 
 FLEET_USAGE_CUBE_SQL = """
@@ -203,13 +208,15 @@ def duty_profile(readings: DataFrame, speed_step: int = 10, rpm_step: int = 500)
     def band(signal: str, step: int) -> Column:
         return (F.col(signal) - F.col(signal) % step).cast("int")
 
+    bands = {"speed_from": band("speed_kmh", speed_step), "rpm_from": band("engine_rpm", rpm_step)}
     cells = (
         readings.where(in_range("speed_kmh") & in_range("engine_rpm"))
-        .groupBy("archetype", band("speed_kmh", speed_step).alias("speed_from"), band("engine_rpm", rpm_step).alias("rpm_from"))
+        .withColumns(bands)
+        .groupBy("archetype", *bands)
         .agg(F.count("*").alias("seconds"), F.avg("throttle_pct").alias("mean_throttle"))
     )
     time_share = F.col("seconds") / F.sum("seconds").over(Window.partitionBy("archetype"))
-    return cells.select("archetype", "speed_from", "rpm_from", "seconds", time_share.alias("time_share"), "mean_throttle")
+    return cells.select("archetype", *bands, "seconds", time_share.alias("time_share"), "mean_throttle")
 
 
 def speed_rpm_load_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,9 +248,9 @@ def fuel_totals(readings: DataFrame, thresholds: Thresholds = Thresholds()) -> D
     )
 
 
-def fuel_economy(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuel_economy(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each vehicle's consumption, and how much of it was burnt standing still."""
-    return fuel_totals(read_telemetry(spark, data_dir))
+    return fuel_totals(read_telemetry(spark, data_dir), settings.thresholds)
 
 
 FUEL_ECONOMY_SQL = """

@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from treadline.functions.clock import SECOND, time_slot, utc_date
+from treadline.functions.clock import SECOND, distinct_seconds, time_slot, utc_date
 from treadline.functions.ranges import in_range
+from treadline.operators.skew import CROWDED_ROWS, crowded_filter
 from treadline.operators.timeline import has_key, in_own_slice, merge_runs, per_instant, slice_window, sliced
 from treadline.schema import LABELS, MAX_LENGTH, READING_KEY, SEGMENT, SIGNALS
 from treadline.sources.tables import read_stored_features, read_stored_targets, read_telemetry
@@ -64,28 +65,33 @@ FROM stored_targets ANTI JOIN stored_features USING (vehicle_id)
 """
 
 
-def repeated_keys(readings: DataFrame) -> DataFrame:
+def repeated_keys(readings: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """Keys that occur more than once, with their number of different rows and the columns in which these differ.
 
-    Keys alone are counted first, so only the few repeated readings are compared column by column.
+    A count per key drops the many single readings, so only the rest are compared column by column. Crowded slices
+    skip that count, which would bring a key's rows together, and go straight into the aggregation.
     """
     compared = (*LABELS, *SIGNALS)
-    repeated = per_instant(readings, F.count("*").alias("copies")).where(F.col("copies") > 1)
-    # Grouping by one struct rather than by the join keys leaves Spark free to split a skewed key in the join.
-    versions = (
-        readings.join(repeated, list(READING_KEY), "left_semi")
-        .groupBy(F.struct(*READING_KEY, *compared).alias("reading"))
-        .count()
-        .select("reading.*", "count")
-    )
+    keyed = readings.where(has_key())
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("n", F.count("*").over(Window.partitionBy(*READING_KEY))).where(F.col("n") > 1).drop("n")
 
     def differs(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
-    return versions.groupBy(*READING_KEY).agg(
-        F.sum("count").alias("copies"),
-        F.count("*").alias("versions"),
-        F.concat_ws(",", *(F.when(differs(name), name) for name in compared)).alias("conflicting_columns"),
+    crowded = crowded_filter(keyed, crowded_rows)
+    suspects = repeated(keyed) if crowded is None else repeated(keyed.where(~crowded)).unionByName(keyed.where(crowded))
+    return (
+        suspects.groupBy(*READING_KEY, *compared)
+        .count()
+        .groupBy(*READING_KEY)
+        .agg(
+            F.sum("count").alias("copies"),
+            F.count("*").alias("versions"),
+            F.concat_ws(",", *(F.when(differs(name), name) for name in compared)).alias("conflicting_columns"),
+        )
+        .where(F.col("copies") > 1)
     )
 
 
@@ -102,6 +108,35 @@ FROM telemetry t WHERE vehicle_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL HA
 """
 
 
+def recording_coverage(readings: DataFrame) -> DataFrame:
+    """Per UTC date: `readings`, `vehicles`, the different `seconds` that vehicles recorded, and the `surplus` rest.
+
+    The seconds of a vehicle's minute are bits of one number, so they are counted without shuffling single readings.
+    """
+    minutes = readings.groupBy(utc_date("ts").alias("date"), "vehicle_id", time_slot("ts", 60)).agg(
+        F.count("*").alias("readings"), distinct_seconds(F.when(has_key(), F.col("ts"))).alias("seconds")
+    )
+    days = minutes.groupBy("date").agg(
+        F.sum("readings").alias("readings"),
+        F.count_distinct("vehicle_id").alias("vehicles"),
+        F.sum("seconds").alias("seconds"),
+    )
+    return days.withColumn("surplus", F.col("readings") - F.col("seconds"))
+
+
+def daily_recording_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the fleet recorded each day, and how far counting every reading as a second overstates it."""
+    return recording_coverage(read_telemetry(spark, data_dir))
+
+
+DAILY_RECORDING_VOLUME_SQL = """
+SELECT ts::DATE AS date, count(*) AS readings, count(DISTINCT vehicle_id) AS vehicles,
+       count(DISTINCT (vehicle_id, date_trunc('second', ts))) FILTER (vehicle_id IS NOT NULL AND ts IS NOT NULL)
+       AS seconds, readings - seconds AS surplus
+FROM telemetry GROUP BY 1
+"""
+
+
 def signal_quality(readings: DataFrame) -> DataFrame:
     """Per UTC date and signal: readings, missing values, physically impossible values and the extremes."""
     reports = (
@@ -160,10 +195,11 @@ def stuck_runs(readings: DataFrame, least_seconds: int = 10) -> DataFrame:
         .where(F.col("link").isNotNull())
         .select("vehicle_id", "signal_name", "link.*", F.col("ts").alias("end_ts"), F.lit(1).alias("links"))
     )
-    runs = merge_runs(chained, ["vehicle_id", "signal_name"], max_gap=0, measures={"links": F.sum, "stuck_value": F.max})
-    seconds = (F.col("links") + 1).alias("seconds")
-    return runs.select("vehicle_id", "signal_name", "start_ts", "end_ts", seconds, "stuck_value").where(
-        F.col("seconds") >= least_seconds
+    return (
+        merge_runs(chained, ["vehicle_id", "signal_name"], max_gap=0, measures={"links": F.sum, "stuck_value": F.max})
+        .withColumn("seconds", F.col("links") + 1)
+        .where(F.col("seconds") >= least_seconds)
+        .select("vehicle_id", "signal_name", "start_ts", "end_ts", "seconds", "stuck_value")
     )
 
 

@@ -6,13 +6,14 @@ from itertools import combinations, combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from treadline.functions.labels import decode, encode, is_known
-from treadline.functions.stats import clip, correlation, nan_to_null, varies
+from treadline.functions.labels import is_known
+from treadline.functions.stats import clip, nan_to_null, varies
+from treadline.operators.correlation import pairwise_correlations
 from treadline.operators.features import VEHICLE_FEATURES_SQL, vehicle_features
 from treadline.operators.wear import VEHICLE_WEAR_SQL, wear_from_totals, wear_totals
 from treadline.schema import DRIVING_STYLES, KNOWN_VALUES, MODEL_FEATURES, ROAD_SURFACES, SIGNALS, WEAR_INDICES
-from treadline.settings import Thresholds
-from treadline.sources.tables import read_stored_features, read_telemetry
+from treadline.settings import Settings, Thresholds
+from treadline.sources.tables import read_stored_features, read_telemetry, small_table
 
 _FUEL_INPUTS = {"coef_throttle": "throttle_pct", "coef_rpm": "engine_rpm", "coef_speed": "speed_kmh"}
 # Inputs whose correlation matrix has a smaller determinant are collinear up to rounding error.
@@ -29,7 +30,8 @@ def contingency(readings: DataFrame) -> DataFrame:
         # At most twelve rows are left.
         .repartition(1)
     )
-    table, surface, style = Window.partitionBy(), Window.partitionBy("road_surface"), Window.partitionBy("driving_style")
+    table = Window.partitionBy()
+    surface, style = Window.partitionBy("road_surface"), Window.partitionBy("driving_style")
     observed, expected, total = F.col("observed"), F.col("expected"), F.sum("observed")
     smaller_side = F.least(F.count("*").over(surface), F.count("*").over(style))
     return (
@@ -53,7 +55,8 @@ WITH known AS (
     SELECT road_surface, driving_style, coalesce(observed, 0) AS observed, s * d / n AS expected, n, k
     FROM (SELECT road_surface, count(*) AS s FROM known GROUP BY ALL)
     CROSS JOIN (SELECT driving_style, count(*) AS d FROM known GROUP BY ALL)
-    CROSS JOIN (SELECT count(*) AS n, least(count(DISTINCT road_surface), count(DISTINCT driving_style)) AS k FROM known)
+    CROSS JOIN (SELECT count(*) AS n, least(count(DISTINCT road_surface), count(DISTINCT driving_style)) AS k
+                FROM known)
     NATURAL LEFT JOIN (SELECT road_surface, driving_style, count(*) AS observed FROM known GROUP BY ALL)
 )
 SELECT road_surface, driving_style, observed, expected, observed / expected AS lift,
@@ -63,27 +66,11 @@ FROM cells
 """
 
 
-def _correlate_pairs(rows: DataFrame, keys: list[str], pairs: list[tuple[str, str]]) -> DataFrame:
-    """Per key and pair of columns `a` and `b`: the number `n` of rows that have both, and their `correlation`."""
-    aligned = []
-    for number, (a, b) in enumerate(pairs):
-        x, y = F.when(F.col(b).isNotNull(), F.col(a)), F.when(F.col(a).isNotNull(), F.col(b))
-        aligned.append(F.struct(F.lit(number).alias("pair"), x.cast("double").alias("x"), y.cast("double").alias("y")))
-    a, b = (F.get(F.lit(list(names)), "pair") for names in zip(*pairs))
-    return (
-        rows.select(*keys, F.inline(F.array(*aligned)))
-        .groupBy(*keys, "pair")
-        .agg(F.count("x").alias("n"), correlation("x", "y").alias("correlation"))
-        .select(*keys, a.alias("a"), b.alias("b"), "n", "correlation")
-    )
-
-
 def correlate_signals(readings: DataFrame) -> DataFrame:
     """Pearson's coefficient of every pair of signals per known surface, each over the readings that have both."""
-    coded = readings.where(is_known("road_surface")).withColumn("code", encode("road_surface"))
-    found = _correlate_pairs(coded, ["code"], list(combinations(sorted(SIGNALS), 2)))
-    named = found.withColumn("code", decode("road_surface", F.col("code")))
-    return named.toDF("road_surface", "signal_a", "signal_b", "pairs", "correlation")
+    pairs = list(combinations(sorted(SIGNALS), 2))
+    found = pairwise_correlations(readings.where(is_known("road_surface")), ["road_surface"], pairs)
+    return found.toDF("road_surface", "signal_a", "signal_b", "pairs", "correlation")
 
 
 def signal_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,13 +104,13 @@ def correlate_exposure_with_wear(readings: DataFrame, thresholds: Thresholds = T
     )
     # A row of nulls adds to no statistic, and makes every pair appear even for an empty fleet.
     padded = vehicles.unionByName(readings.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
-    found = _correlate_pairs(padded, [], list(product(_EXPOSURES, WEAR_INDICES)))
+    found = pairwise_correlations(padded, [], list(product(_EXPOSURES, WEAR_INDICES)))
     return found.toDF("exposure", "index_name", "vehicles", "correlation")
 
 
-def wear_exposure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def wear_exposure_correlations(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Which roads and ways of driving go with wear."""
-    return correlate_exposure_with_wear(read_telemetry(spark, data_dir))
+    return correlate_exposure_with_wear(read_telemetry(spark, data_dir), settings.thresholds)
 
 
 _EXPOSURE_SHARES_SQL = ", ".join(
@@ -133,7 +120,8 @@ _EXPOSURE_SHARES_SQL = ", ".join(
 
 WEAR_EXPOSURE_CORRELATIONS_SQL = f"""
 WITH fleet AS (
-    SELECT * FROM ({VEHICLE_WEAR_SQL}) NATURAL JOIN (SELECT vehicle_id, {_EXPOSURE_SHARES_SQL} FROM telemetry GROUP BY 1)
+    SELECT * FROM ({VEHICLE_WEAR_SQL})
+    NATURAL JOIN (SELECT vehicle_id, {_EXPOSURE_SHARES_SQL} FROM telemetry GROUP BY 1)
 )""" + " UNION ALL ".join(
     f"""
 SELECT '{a}' AS exposure, '{b}' AS index_name, count(*) AS vehicles,
@@ -197,12 +185,11 @@ def fuel_rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_features(old: DataFrame, new: DataFrame) -> DataFrame:
     """Count, mean and deviation of each model feature in two feature tables, and the `shift` in pooled deviations."""
     sides = {"old": old, "new": new}
-    old_values, new_values = (
-        table.unpivot([], [nan_to_null(F.col(name).cast("double")).alias(name) for name in MODEL_FEATURES], "feature", side)
-        for side, table in sides.items()
-    )
-    every_feature = old.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(MODEL_FEATURES))).alias("feature"))
-    values = every_feature.unionByName(old_values, allowMissingColumns=True).unionByName(new_values, allowMissingColumns=True)
+    columns = [nan_to_null(F.col(name).cast("double")).alias(name) for name in MODEL_FEATURES]
+    # Starting from the bare names makes every feature appear even if both tables are empty.
+    values = small_table(old.sparkSession, [(name,) for name in MODEL_FEATURES], "feature string")
+    for side, table in sides.items():
+        values = values.unionByName(table.unpivot([], columns, "feature", side), allowMissingColumns=True)
     statistics = values.groupBy("feature").agg(
         *(F.count(side).alias(f"{side}_count") for side in sides),
         *(F.avg(side).alias(f"{side}_mean") for side in sides),
@@ -212,9 +199,10 @@ def compare_features(old: DataFrame, new: DataFrame) -> DataFrame:
     return statistics.withColumn("shift", F.try_divide(F.col("new_mean") - F.col("old_mean"), pooled))
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """How far today's features have moved from those the archetype model learnt on, to tell when to retrain."""
-    return compare_features(read_stored_features(spark, data_dir), vehicle_features(read_telemetry(spark, data_dir)))
+    current = vehicle_features(read_telemetry(spark, data_dir), settings.thresholds)
+    return compare_features(read_stored_features(spark, data_dir), current)
 
 
 FEATURE_DRIFT_SQL = f"""

@@ -14,7 +14,7 @@ from treadline.functions.events import STRAIN_EVENTS, explode_events, is_any_eve
 from treadline.functions.labels import is_known
 from treadline.operators.timeline import has_key
 from treadline.schema import SIGNALS
-from treadline.settings import Thresholds
+from treadline.settings import Settings, Thresholds
 from treadline.sources.tables import read_telemetry
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
@@ -95,12 +95,11 @@ def estimate_frequent_offenders(
         .groupBy("event_type")
         .agg(F.sum("events").alias("total_events"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
     )
-    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")).alias("vehicle_id", "estimated_events")
-    return sketches.select("event_type", leaders, "total_events").where(
-        F.col("estimated_events") >= F.col("total_events") * (0.75 * share)
-    )
+    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})"))
+    estimates = sketches.select("event_type", leaders.alias("vehicle_id", "estimated_events"), "total_events")
+    return estimates.where(F.col("estimated_events") >= F.col("total_events") * (0.75 * share))
 
 
-def approx_frequent_event_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_event_vehicles(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The few vehicles behind a noticeable part of the fleet's hard braking, harsh acceleration or shaking."""
-    return estimate_frequent_offenders(read_telemetry(spark, data_dir))
+    return estimate_frequent_offenders(read_telemetry(spark, data_dir), settings.thresholds)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from treadline.functions.clock import SECOND
-from treadline.functions.labels import is_known
+from treadline.functions.labels import encode, is_known
 from treadline.operators.clipping import sigma_clip
 from treadline.operators.quantiles import exact_quantiles
 from treadline.operators.rainflow import rainflow_histogram
@@ -47,11 +47,10 @@ def roughest_windows(readings: DataFrame, seconds: int = 60, least_readings: int
         F.max("vibration_g").alias("peak"),
     )
     trailing = slice_window().rangeBetween(1 - seconds * SECOND, 0)
+    combined = {"n": F.sum, "total": F.sum, "peak": F.max}
     windows = (
         sliced(instants, look_back=seconds)
-        .withColumns(
-            {"n": F.sum("n").over(trailing), "total": F.sum("total").over(trailing), "peak": F.max("peak").over(trailing)}
-        )
+        .withColumns({name: combine(name).over(trailing) for name, combine in combined.items()})
         .where(in_own_slice() & (F.col("n") >= least_readings))
         .withColumn("mean", F.col("total") / F.col("n"))
     )
@@ -109,8 +108,9 @@ def compare_with_peers(readings: DataFrame, least_readings: int = 30, outlier_sc
     def with_median(rows: DataFrame, name: str, value: Column) -> DataFrame:
         medians = exact_quantiles(rows.withColumn("x", value), ["road_surface"], "x", {name: 0.5})
         # One row per known surface comes back.
-        entries = (F.lit(part) for row in medians.select("road_surface", name).collect() for part in row)
-        return rows.withColumn(name, F.create_map(*entries)[F.col("road_surface")].cast("double"))
+        found = dict(medians.select("road_surface", name).collect())
+        by_code = F.lit([found.get(surface) for surface in ROAD_SURFACES]).cast("array<double>")
+        return rows.withColumn(name, F.get(by_code, encode("road_surface")))
 
     excess = F.col("mean_vibration") - F.col("peer_median")
     compared = with_median(with_median(means, "peer_median", F.col("mean_vibration")), "peer_mad", F.abs(excess))
@@ -142,7 +142,29 @@ def vibration_baseline_clipped(spark: SparkSession, data_dir: str) -> DataFrame:
     return sigma_clip(readings, ["vehicle_id", "road_surface"], "vibration_g")
 
 
+def load_spectrum(readings: DataFrame, bin_width: float = 0.25) -> DataFrame:
+    """Each vehicle's closed vibration cycles by range. Of several values at one time, the greatest counts."""
+    measured = readings.where(F.col("vibration_g").isNotNull())
+    return rainflow_histogram(per_instant(measured, F.max("vibration_g").alias("value")), bin_width)
+
+
 def vibration_rainflow_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's load spectrum for fatigue analysis: closed vibration cycles in bins of a quarter g."""
-    readings = read_telemetry(spark, data_dir).where(F.col("vibration_g").isNotNull())
-    return rainflow_histogram(per_instant(readings, F.max("vibration_g").alias("value")), bin_width=0.25)
+    return load_spectrum(read_telemetry(spark, data_dir))
+
+
+def fatigue_damage(readings: DataFrame, exponent: float = 5.0, bin_width: float = 1 / 64) -> DataFrame:
+    """Each vehicle's vibration as a number of equally damaging 1 g cycles, by the Palmgren-Miner rule.
+
+    A cycle's damage grows with its range, taken as the middle of its bin, to the power of `exponent`; 5 is customary
+    for steel. Vehicles without a closed cycle have no row.
+    """
+    damage = F.col("cycles") * (F.col("range_from") + bin_width / 2) ** exponent
+    totals = F.sum("cycles").alias("cycles"), F.max("max_range").alias("max_range")
+    per_vehicle = load_spectrum(readings, bin_width).groupBy("vehicle_id")
+    return per_vehicle.agg(*totals, F.sum(damage).alias("equivalent_cycles"))
+
+
+def vibration_fatigue_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fatigue that each vehicle has built up, which, unlike the suspension index, a few hard hits dominate."""
+    return fatigue_damage(read_telemetry(spark, data_dir))

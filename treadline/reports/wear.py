@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from treadline.functions.clock import utc_date
+from treadline.functions.wear import segment_wear_indices
 from treadline.operators.quantiles import exact_quantiles
 from treadline.operators.timeline import has_key
 from treadline.operators.wear import (
@@ -14,15 +15,31 @@ from treadline.operators.wear import (
     wear_from_totals,
     wear_totals,
 )
-from treadline.schema import WEAR_INDICES
-from treadline.settings import Thresholds
-from treadline.sources.tables import read_stored_targets, read_telemetry
+from treadline.schema import SEGMENT, WEAR_INDICES
+from treadline.settings import Settings, Thresholds
+from treadline.sources.tables import read_stored_features, read_stored_targets, read_telemetry
 from treadline.sources.workspace import materialize
 
 
-def vehicle_wear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_wear_scores(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Every vehicle's suspension, brake and engine index over all its readings; no model is involved."""
-    return vehicle_wear(read_telemetry(spark, data_dir))
+    return vehicle_wear(read_telemetry(spark, data_dir), settings.thresholds)
+
+
+def segment_wear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three indices of every stored segment, to see on which roads and in which style a vehicle wears most."""
+    return read_stored_features(spark, data_dir).select(*SEGMENT, *segment_wear_indices())
+
+
+SEGMENT_WEAR_SQL = """
+SELECT vehicle_id, archetype, road_surface, driving_style,
+       CASE WHEN NOT isnan(COLUMNS('_idx')) THEN least(greatest(COLUMNS('_idx'), 0), 10) END
+FROM (SELECT *, 2 * mean_vibration + 5 * high_vib_rate
+                    + 1.5 * secs_over_100 / if(total_seconds < 1, 1, total_seconds) AS suspension_wear_idx,
+             1.5 * mean_brake + 8 * hard_brake_rate AS brake_wear_idx,
+             mean_rpm / 1000 + mean_throttle / 20 AS engine_stress_idx
+      FROM stored_features)
+"""
 
 
 def most_worn(targets: DataFrame, index: str = "suspension_wear_idx", count: int = 10) -> DataFrame:
@@ -37,11 +54,18 @@ def top_suspension_wear(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_worn(read_stored_targets(spark, data_dir))
 
 
-TOP_SUSPENSION_WEAR_SQL = """
+def top_brake_wear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vehicles whose brakes should be inspected first."""
+    return most_worn(read_stored_targets(spark, data_dir), "brake_wear_idx")
+
+
+_MOST_WORN_SQL = """
 SELECT vehicle_id, predicted_archetype, predicted_surface, round(suspension_wear_idx, 3) AS suspension_wear,
        round(brake_wear_idx, 3) AS brake_wear, round(engine_stress_idx, 3) AS engine_stress
-FROM stored_targets ORDER BY suspension_wear_idx DESC NULLS LAST, vehicle_id LIMIT 10
+FROM stored_targets ORDER BY {index} DESC NULLS LAST, vehicle_id LIMIT 10
 """
+TOP_SUSPENSION_WEAR_SQL = _MOST_WORN_SQL.format(index="suspension_wear_idx")
+TOP_BRAKE_WEAR_SQL = _MOST_WORN_SQL.format(index="brake_wear_idx")
 
 
 def mean_wear_by_prediction(scored: DataFrame) -> DataFrame:
@@ -71,9 +95,12 @@ def _one_row_per_index(scored: DataFrame) -> DataFrame:
 def most_worn_per_archetype(targets: DataFrame, count: int = 10) -> DataFrame:
     """The leading vehicles per predicted archetype and index. Spark keeps only `count` of each before it shuffles."""
     leaders = Window.partitionBy("predicted_archetype", "index_name").orderBy(F.desc("index_value"), "vehicle_id")
-    wear_rank = F.row_number().over(leaders).alias("wear_rank")
-    ranked = _one_row_per_index(targets).select("predicted_archetype", "index_name", wear_rank, "vehicle_id", "index_value")
-    return ranked.where(F.col("wear_rank") <= count)
+    return (
+        _one_row_per_index(targets)
+        .withColumn("wear_rank", F.row_number().over(leaders))
+        .where(F.col("wear_rank") <= count)
+        .select("predicted_archetype", "index_name", "wear_rank", "vehicle_id", "index_value")
+    )
 
 
 def top_wear_per_archetype(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +124,9 @@ def wear_percentiles(readings: DataFrame, targets: DataFrame, thresholds: Thresh
     return exact_quantiles(_one_row_per_index(scored), keys, "index_value", levels).withColumnRenamed("n", "vehicles")
 
 
-def wear_percentile_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def wear_percentile_targets(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The wear of each archetype's median, 90th and 95th percentile vehicle, which components are designed for."""
-    return wear_percentiles(read_telemetry(spark, data_dir), read_stored_targets(spark, data_dir))
+    return wear_percentiles(read_telemetry(spark, data_dir), read_stored_targets(spark, data_dir), settings.thresholds)
 
 
 WEAR_PERCENTILE_TARGETS_SQL = f"""
@@ -112,7 +139,7 @@ GROUP BY ALL
 
 
 def cumulative_wear(readings: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """Per vehicle and day of driving, its indices over all readings up to that day. The window sees days, not seconds."""
+    """Per vehicle and day of driving, its indices over all readings so far. The window sees days, not seconds."""
     by_date = Window.partitionBy("vehicle_id").orderBy("date")
     days = readings.where(has_key()).groupBy("vehicle_id", utc_date("ts").alias("date")).agg(*wear_totals(thresholds))
     return (
@@ -123,9 +150,9 @@ def cumulative_wear(readings: DataFrame, thresholds: Thresholds = Thresholds())
     )
 
 
-def daily_wear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_wear_trend(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """How each vehicle's wear indices move as its days of driving add up."""
-    return cumulative_wear(read_telemetry(spark, data_dir))
+    return cumulative_wear(read_telemetry(spark, data_dir), settings.thresholds)
 
 
 _READINGS_TO_DATE_SQL = """(

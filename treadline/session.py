@@ -8,6 +8,8 @@ _DEFAULTS = {
     # Unlike the default INT96, this type has row group statistics, so filters on time skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every expression takes longer than building a wide plan does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -25,6 +25,10 @@ class Ensemble:
     depth: int
     levels: int
 
+    def __post_init__(self) -> None:
+        if self.trees < 1 or not 1 <= self.depth <= 30 or not 2 <= self.levels <= 1024:
+            raise ValueError(f"{self} needs at least one tree, a depth of 1 to 30 and 2 to 1024 levels.")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -37,6 +41,10 @@ class Settings:
     seed: int = 42
     holdout_share: float = 0.2
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.holdout_share < 1:
+            raise ValueError(f"holdout_share must be at least 0 and below 1, not {self.holdout_share}.")
+
     @classmethod
     def from_toml(cls, path: str) -> "Settings":
         """Read settings from a local file. Missing keys keep their defaults; unknown keys are an error."""
@@ -47,8 +55,14 @@ def _override(defaults: Any, values: dict[str, Any]) -> Any:
     unknown = values.keys() - {field.name for field in fields(defaults)}
     if unknown:
         raise ValueError(f"Unknown settings: {', '.join(sorted(unknown))}")
-    changes = {}
-    for name, value in values.items():
-        current = getattr(defaults, name)
-        changes[name] = _override(current, value) if is_dataclass(current) else type(current)(value)
-    return replace(defaults, **changes)
+    return replace(defaults, **{name: _checked(name, value, getattr(defaults, name)) for name, value in values.items()})
+
+
+def _checked(name: str, value: Any, default: Any) -> Any:
+    if is_dataclass(default):
+        if not isinstance(value, dict):
+            raise ValueError(f"The setting {name} must be a table.")
+        return _override(default, value)
+    if type(value) not in (int, type(default)):
+        raise ValueError(f"The setting {name} must be of type {type(default).__name__}, not {value!r}.")
+    return type(default)(value)

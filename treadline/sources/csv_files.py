@@ -107,7 +107,9 @@ def unpack_uploads(numbered_lines: DataFrame, folder: str, lines_per_part: int =
     """Restore archived uploads as CSV in `upload=<file_id>` folders; a huge one gets parts, each with a header."""
     part = F.floor(F.col("line_no") / lines_per_part)
     named = body_lines(numbered_lines).withColumnRenamed("file_id", "upload")
-    ordered = named.repartition("upload", part).sortWithinPartitions("upload", "line_no")
+    # Making many small files takes far longer than their bytes suggest, so Spark would use too few tasks.
+    tasks = numbered_lines.sparkSession.sparkContext.defaultParallelism
+    ordered = named.repartition(tasks, "upload", part).sortWithinPartitions("upload", "line_no")
     writer = ordered.select("upload", F.col("line_text").alias(HEADER)).write.partitionBy("upload")
     writer.options(**(_EXACT_TEXT | _WHOLE_LINES), emptyValue="").csv(folder, mode="overwrite")
 

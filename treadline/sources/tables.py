@@ -14,10 +14,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """A Parquet table under its declared schema."""
+def _require(spark: SparkSession, path: str) -> None:
     if not files.exists(spark, path):
         raise MissingInputError(f"The table {path} does not exist.")
+
+
+def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """A Parquet table under its declared schema."""
+    _require(spark, path)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -35,6 +39,7 @@ def small_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFra
 
 def read_telemetry_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Parquet readings from any writer. The time may be called `ts` or, as in CSV headers, `timestamp`."""
+    _require(spark, path)
     stored = spark.read.parquet(path).withColumnRenamed("timestamp", "ts")
     if dict(stored.dtypes)["ts"] == "timestamp_ntz":
         stored = stored.withColumn("ts", F.concat(F.col("ts").cast("string"), F.lit("Z")))
@@ -69,3 +74,15 @@ def read_stored_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_threshold_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named sets of event thresholds; a null limit stands for its default."""
     return read_parquet(spark, table_path(data_dir, "threshold_sets"), schema.THRESHOLD_SETS)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Offer those tables that a data folder has to SQL, under the names that they have in the warehouse."""
+    views = {
+        "telemetry": ("telemetry", read_telemetry),
+        "vehicle_features": ("stored_features", read_stored_features),
+        "durability_targets": ("stored_targets", read_stored_targets),
+    }
+    for view, (table, read) in views.items():
+        if files.exists(spark, table_path(data_dir, table)):
+            read(spark, data_dir).createOrReplaceTempView(view)

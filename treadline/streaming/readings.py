@@ -10,12 +10,12 @@ from pyspark.sql.types import StructType
 from treadline.functions.clock import utc_date
 from treadline.models.classifier import Classifier
 from treadline.models.specs import ROAD_SURFACE
-from treadline.operators.jerk import with_jerk
+from treadline.operators.jerk import with_jerk_per_instant
 from treadline.operators.messages import ARRIVAL, earliest_per_key
 from treadline.schema import DATED_TELEMETRY, FEED, READING_COLUMNS, READING_KEY
 from treadline.settings import Settings
 from treadline.sources import csv_files
-from treadline.sources.partitioned import replacing
+from treadline.sources.merge_table import replacing
 from treadline.sources.tables import read_feed, read_parquet, read_telemetry, read_uploads
 from treadline.sources.workspace import materialized
 from treadline.streaming.feed import ON_TIME_MESSAGES_SQL, is_on_time, messages, on_time_messages, replay_feed
@@ -94,8 +94,8 @@ def start_jerk(job: StreamJob) -> list[StreamingQuery]:
     def publish(readings: DataFrame, batch: int) -> None:
         last_readings.create(readings)
         earlier = last_readings.rows_of(readings).withColumn("published", F.lit(True))
-        continued = with_jerk(readings.unionByName(earlier, allowMissingColumns=True)).where(F.isnull("published"))
-        jerks.append(batch, continued.drop("published").withColumn("date", utc_date("ts")))
+        continued = with_jerk_per_instant(readings.unionByName(earlier, allowMissingColumns=True))
+        jerks.append(batch, continued.where(F.isnull("published")).drop("published").withColumn("date", utc_date("ts")))
         latest = F.max("ts").alias("ts"), F.max_by("acceleration", "ts").alias("acceleration")
         last_readings.merge(f"batch-{batch}", readings.groupBy("vehicle_id").agg(*latest), replacing("vehicle_id"))
 
@@ -129,11 +129,14 @@ def start_surface_scoring(job: StreamJob, models_dir: str) -> list[StreamingQuer
 
 
 def stream_surface_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2, settings: Settings = Settings()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings(), batches: int = 2
 ) -> DataFrame:
     """Train the road surface model on all labelled telemetry, then label every message of the feed with it."""
     job = replay_job(spark, output_dir, "surface-scoring")
-    Classifier.fit(ROAD_SURFACE, read_telemetry(spark, data_dir), settings).save(spark, job.path("models"))
-    replay_feed(job, partial(start_surface_scoring, models_dir=job.path("models")), read_feed(spark, data_dir), batches)
+    models_dir = job.path("models")
+    # A resumed stream goes on with the model that it began with.
+    if not Classifier.is_saved(spark, models_dir, ROAD_SURFACE):
+        Classifier.fit(ROAD_SURFACE, read_telemetry(spark, data_dir), settings).save(spark, models_dir)
+    replay_feed(job, partial(start_surface_scoring, models_dir=models_dir), read_feed(spark, data_dir), batches)
     columns = "message_id long, vehicle_id string, ts timestamp, road_surface string, predicted_surface string"
     return job.log("surfaces").rows(columns)

@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from treadline.settings import Thresholds
 from treadline.sources import files
-from treadline.sources.partitioned import VEHICLE_BUCKETS, BatchLog, VehicleTable
+from treadline.sources.batch_log import BatchLog, VehicleLog
+from treadline.sources.merge_table import VehicleTable
 from treadline.sources.workspace import output_folder
 
 # By default Spark would silently skip a file whose modification time is a week older than the newest one's.
@@ -41,7 +43,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Where a streaming job reads and writes, and how often it runs.
+    """Where a streaming job reads and writes, what it takes for an event, and how often it runs.
 
     With `every` set, as in "30 seconds", it keeps running. Without, it works off what has landed and stops. Either
     way it resumes from the checkpoints under `output_dir`.
@@ -50,8 +52,9 @@ class StreamJob:
     spark: SparkSession
     landing: str
     output_dir: str
+    thresholds: Thresholds = Thresholds()
     every: str | None = None
-    buckets: int = VEHICLE_BUCKETS
+    buckets: int | None = None
 
     def path(self, table: str) -> str:
         """The folder of one of the job's tables."""
@@ -65,6 +68,10 @@ class StreamJob:
         """A table of the job that grows batch by batch."""
         return BatchLog(self.spark, self.path(table))
 
+    def vehicle_log(self, table: str, period: str) -> VehicleLog:
+        """A table of the job with totals per vehicle and period, which later batches revise."""
+        return VehicleLog(self.spark, self.path(table), period, self.buckets)
+
     def append(self, rows: DataFrame, table: str, *partitions: str) -> StreamingQuery:
         """Append a stream to a Parquet table through Spark's file sink, whose log shows each row exactly once."""
         writer = rows.writeStream.format("parquet").partitionBy(*partitions).option("path", self.path(table))
@@ -83,10 +90,12 @@ class StreamJob:
 Starter = Callable[[StreamJob], list[StreamingQuery]]
 
 
-def replay_job(spark: SparkSession, output_dir: str | None, name: str) -> StreamJob:
+def replay_job(
+    spark: SparkSession, output_dir: str | None, name: str, thresholds: Thresholds = Thresholds()
+) -> StreamJob:
     """A job whose landing folder lies in its output folder, for `replay` to fill."""
     folder = output_folder(spark, output_dir, name)
-    return StreamJob(spark, f"{folder}/landing", folder)
+    return StreamJob(spark, f"{folder}/landing", folder, thresholds)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from treadline.functions.clock import utc_date
-from treadline.functions.events import STRAIN_EVENTS, event_counts, event_rates, explode_events, is_any_event
+from treadline.functions.events import STRAIN_EVENTS, event_rates, explode_events, is_any_event
+from treadline.operators.features import EVENT_FEATURES_OF_SQL, event_features
+from treadline.operators.joins import matching
 from treadline.operators.messages import ARRIVAL, latest_per_key
 from treadline.operators.timeline import has_key
 from treadline.operators.wear import WEAR_OF_SQL, WEAR_SIGNALS, WEAR_TOTALS, wear_from_totals, wear_totals
 from treadline.schema import EVENT_COUNTS, READING_KEY
-from treadline.settings import Thresholds
-from treadline.sources.partitioned import in_partitions_of, matching, replacing
+from treadline.settings import Settings
+from treadline.sources.merge_table import replacing
+from treadline.sources.partitions import partitions_of
 from treadline.sources.tables import read_feed, read_stored_targets
+from treadline.sources.workspace import materialized
 from treadline.streaming.feed import messages, replay_feed
 from treadline.streaming.runtime import StreamJob, replay_job
 
@@ -35,7 +39,7 @@ def _by_arrival_date(job: StreamJob) -> DataFrame:
     return messages(job).select("message_id", *READING_KEY, *_EVENT_SIGNALS, utc_date("received_at").alias("date"))
 
 
-def start_event_counting(job: StreamJob, thresholds: Thresholds = Thresholds()) -> list[StreamingQuery]:
+def start_event_counting(job: StreamJob) -> list[StreamingQuery]:
     """Keep one row of event counts and rates per vehicle in `event_features`; each message counts once."""
     counted, features = job.log("counted_messages"), job.vehicle_table("event_features")
 
@@ -44,49 +48,47 @@ def start_event_counting(job: StreamJob, thresholds: Thresholds = Thresholds())
         return stored.unionByName(incoming).groupBy("bucket", "vehicle_id").agg(*totals).select("*", *event_rates())
 
     def handle(delivered: DataFrame, batch: int) -> None:
-        counts = counted.append_unseen(batch, delivered).groupBy("vehicle_id").agg(*event_counts(thresholds))
-        features.merge(f"batch-{batch}", counts.select("*", *event_rates()), add_up)
+        with materialized(counted.unseen(batch, delivered)) as fresh:
+            counted.append(batch, fresh.select("message_id", "date"))
+            features.merge(f"batch-{batch}", event_features(fresh, job.thresholds), add_up)
 
     return [job.each_batch(_by_arrival_date(job).where(F.col("vehicle_id").isNotNull()), "event_features", handle)]
 
 
 def stream_event_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings(), batches: int = 2
 ) -> DataFrame:
     """Each vehicle's running counts and rates of hard braking, harsh acceleration and high vibration."""
-    job = replay_job(spark, output_dir, "event-features")
+    job = replay_job(spark, output_dir, "event-features", settings.thresholds)
     replay_feed(job, start_event_counting, read_feed(spark, data_dir), batches)
     return job.vehicle_table("event_features").rows()
 
 
-LIVE_EVENT_FEATURES_SQL = """
-SELECT vehicle_id, sum((braking_force > 3)::INT)::BIGINT AS hard_brake_events,
-       sum((acceleration > 2.5)::INT)::BIGINT AS harsh_accel_events,
-       sum((vibration_g > 2)::INT)::BIGINT AS high_vibration_events, count(*) AS total_seconds,
-       hard_brake_events / total_seconds AS hard_brake_rate, harsh_accel_events / total_seconds AS harsh_accel_rate,
-       high_vibration_events / total_seconds AS high_vib_rate
-FROM (SELECT DISTINCT * FROM telemetry_feed) WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id
-"""
+LIVE_EVENT_FEATURES_SQL = EVENT_FEATURES_OF_SQL.format(
+    readings="(SELECT DISTINCT * FROM telemetry_feed WHERE vehicle_id IS NOT NULL)"
+)
 
 
-def start_wear_tracking(job: StreamJob, thresholds: Thresholds = Thresholds()) -> list[StreamingQuery]:
+def start_wear_tracking(job: StreamJob) -> list[StreamingQuery]:
     """Keep each vehicle's wear indices in `wear`, over the latest message for each of its times.
 
     A batch recomputes the totals of the vehicle-days that it touches, so a corrected reading leaves no rounding
     residue behind, and then adds up the days of its vehicles.
     """
-    versions, days, wear = job.log("reading_versions"), job.vehicle_table("daily_totals"), job.vehicle_table("wear")
-    day_key = ["vehicle_id", "date"]
+    versions, days = job.log("reading_versions"), job.vehicle_log("daily_totals", "date")
+    wear, day_key = job.vehicle_table("wear"), ["vehicle_id", "date"]
 
     def handle(delivered: DataFrame, batch: int) -> None:
         change = f"batch-{batch}"
         if wear.has_applied(change):
             return
         versions.append(batch, delivered)
-        on_dates = versions.read(delivered.schema).where(in_partitions_of(delivered, "date")).drop("batch")
+        on_dates = versions.read(delivered.schema, partitions_of(delivered, "date")).drop("batch")
         in_force = latest_per_key(matching(on_dates, delivered, day_key))
-        days.merge(change, in_force.groupBy(*day_key).agg(*wear_totals(thresholds)), replacing(*day_key))
-        totals = days.rows_of(delivered).groupBy("vehicle_id").agg(*(F.sum(name).alias(name) for name in WEAR_TOTALS))
+        revised = in_force.groupBy(*day_key).agg(*wear_totals(job.thresholds))
+        days.append(batch, revised)
+        all_days = days.current(revised.schema, vehicles=delivered)
+        totals = all_days.groupBy("vehicle_id").agg(*(F.sum(name).alias(name) for name in WEAR_TOTALS))
         wear.merge(change, totals.select("vehicle_id", "total_seconds", *wear_from_totals()), replacing("vehicle_id"))
 
     keyed = messages(job).where(has_key()).select(*READING_KEY, *ARRIVAL, *WEAR_SIGNALS, utc_date("ts").alias("date"))
@@ -94,10 +96,10 @@ def start_wear_tracking(job: StreamJob, thresholds: Thresholds = Thresholds()) -
 
 
 def stream_wear_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings(), batches: int = 2
 ) -> DataFrame:
     """Each vehicle's current wear indices from the feed, with corrections in place of what they correct."""
-    job = replay_job(spark, output_dir, "wear")
+    job = replay_job(spark, output_dir, "wear", settings.thresholds)
     replay_feed(job, start_wear_tracking, read_feed(spark, data_dir), batches)
     return job.vehicle_table("wear").rows()
 
@@ -109,9 +111,7 @@ LIVE_WEAR_SQL = WEAR_OF_SQL.format(
 )
 
 
-def start_event_enrichment(
-    job: StreamJob, targets: DataFrame, thresholds: Thresholds = Thresholds()
-) -> list[StreamingQuery]:
+def start_event_enrichment(job: StreamJob, targets: DataFrame) -> list[StreamingQuery]:
     """Append each message's strain events to `events`, with the stored archetype and wear of the part they strain."""
     published = job.log("events")
     indices = (F.when(F.col("event_type") == event, F.col(index)) for event, index in STRAINED_INDEX.items())
@@ -119,18 +119,18 @@ def start_event_enrichment(
 
     def handle(delivered: DataFrame, batch: int) -> None:
         fresh = published.unseen(batch, delivered)
-        events = fresh.select("message_id", *READING_KEY, "date", explode_events(STRAIN_EVENTS, thresholds))
+        events = fresh.select("message_id", *READING_KEY, "date", explode_events(STRAIN_EVENTS, job.thresholds))
         enriched = events.join(targets, "vehicle_id", "left")
         published.append(batch, enriched.select(*events.columns, "predicted_archetype", stored_wear))
 
-    return [job.each_batch(_by_arrival_date(job).where(is_any_event(STRAIN_EVENTS, thresholds)), "events", handle)]
+    return [job.each_batch(_by_arrival_date(job).where(is_any_event(STRAIN_EVENTS, job.thresholds)), "events", handle)]
 
 
 def stream_event_enrichment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings(), batches: int = 2
 ) -> DataFrame:
     """Live drive events with the wear of the strained component, so that events on worn parts can be seen to first."""
-    job = replay_job(spark, output_dir, "event-enrichment")
+    job = replay_job(spark, output_dir, "event-enrichment", settings.thresholds)
     start = partial(start_event_enrichment, targets=read_stored_targets(spark, data_dir))
     replay_feed(job, start, read_feed(spark, data_dir), batches)
     return job.log("events").rows(

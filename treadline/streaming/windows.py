@@ -12,18 +12,10 @@ from treadline.functions.events import EVENT_SIGNAL, is_event
 from treadline.operators.timeline import TRIP_GAP_SECONDS
 from treadline.reports.driving import NUMBERED_TRIPS_OF_SQL
 from treadline.schema import READING_KEY
-from treadline.settings import Thresholds
+from treadline.settings import Settings
 from treadline.sources.tables import read_feed
 from treadline.streaming.feed import ON_TIME_MESSAGES_SQL, on_time_messages, replay_feed
-from treadline.streaming.runtime import Starter, StreamJob, replay_job
-
-
-def _replayed(
-    spark: SparkSession, data_dir: str, output_dir: str | None, batches: int, start: Starter, table: str
-) -> DataFrame:
-    job = replay_job(spark, output_dir, table)
-    replay_feed(job, start, read_feed(spark, data_dir), batches)
-    return spark.read.parquet(job.path(table))
+from treadline.streaming.runtime import StreamJob, replay_job
 
 
 def _distinct_messages(job: StreamJob, *columns: str) -> DataFrame:
@@ -31,10 +23,11 @@ def _distinct_messages(job: StreamJob, *columns: str) -> DataFrame:
     return on_time_messages(job).select("message_id", *READING_KEY, *columns).dropDuplicates(["message_id", "ts"])
 
 
-def _event_times(job: StreamJob, event: str, thresholds: Thresholds) -> DataFrame:
+def _event_times(job: StreamJob, event: str) -> DataFrame:
     """One row per vehicle and time that shows the event, with the greatest value of its signal."""
     signal = EVENT_SIGNAL[event]
-    return on_time_messages(job, is_event(event, thresholds)).groupBy(*READING_KEY).agg(F.max(signal).alias(signal))
+    events = on_time_messages(job, is_event(event, job.thresholds))
+    return events.groupBy(*READING_KEY).agg(F.max(signal).alias(signal))
 
 
 def start_surface_style_windows(job: StreamJob, length: str = "5 minutes") -> list[StreamingQuery]:
@@ -67,7 +60,9 @@ def stream_surface_style_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """The surface and style summary for every five minutes of driving."""
-    return _replayed(spark, data_dir, output_dir, batches, start_surface_style_windows, "surface_style_windows")
+    job = replay_job(spark, output_dir, "surface-style-windows")
+    replay_feed(job, start_surface_style_windows, read_feed(spark, data_dir), batches)
+    return spark.read.parquet(job.path("surface_style_windows"))
 
 
 SURFACE_STYLE_WINDOWS_SQL = f"""
@@ -78,12 +73,10 @@ FROM {ON_TIME_MESSAGES_SQL} GROUP BY ALL
 """
 
 
-def start_brake_alerts(
-    job: StreamJob, thresholds: Thresholds = Thresholds(), least_seconds: int = 5
-) -> list[StreamingQuery]:
+def start_brake_alerts(job: StreamJob, least_seconds: int = 5) -> list[StreamingQuery]:
     """Append to `alerts` every minute, sliding by half a minute, in which a vehicle braked hard at enough times."""
     alerts = (
-        _event_times(job, "hard_brake", thresholds)
+        _event_times(job, "hard_brake")
         .groupBy("vehicle_id", F.window("ts", "60 seconds", "30 seconds"))
         .agg(F.count("*").alias("hard_brake_seconds"), F.max("braking_force").alias("max_brake"))
         .where(F.col("hard_brake_seconds") >= least_seconds)
@@ -93,10 +86,12 @@ def start_brake_alerts(
 
 
 def stream_hard_brake_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings(), batches: int = 2
 ) -> DataFrame:
     """Alerts for vehicles that brake hard in five or more seconds of one minute."""
-    return _replayed(spark, data_dir, output_dir, batches, start_brake_alerts, "alerts")
+    job = replay_job(spark, output_dir, "alerts", settings.thresholds)
+    replay_feed(job, start_brake_alerts, read_feed(spark, data_dir), batches)
+    return spark.read.parquet(job.path("alerts"))
 
 
 HARD_BRAKE_ALERTS_SQL = f"""
@@ -107,9 +102,7 @@ GROUP BY ALL HAVING hard_brake_seconds >= 5
 """
 
 
-def start_trip_detection(
-    job: StreamJob, thresholds: Thresholds = Thresholds(), max_gap: int = TRIP_GAP_SECONDS
-) -> list[StreamingQuery]:
+def start_trip_detection(job: StreamJob, max_gap: int = TRIP_GAP_SECONDS) -> list[StreamingQuery]:
     """Append a summary to `trips` whenever a vehicle has been silent for more than `max_gap` seconds."""
     trips = (
         _distinct_messages(job, "braking_force", "speed_kmh", "vibration_g")
@@ -118,7 +111,7 @@ def start_trip_detection(
             F.min("ts").alias("trip_start"),
             F.max("ts").alias("trip_end"),
             F.count("*").alias("readings"),
-            F.count_if(is_event("hard_brake", thresholds)).alias("hard_brake_events"),
+            F.count_if(is_event("hard_brake", job.thresholds)).alias("hard_brake_events"),
             F.avg("speed_kmh").alias("mean_speed"),
             F.max("vibration_g").alias("max_vibration"),
         )
@@ -127,10 +120,12 @@ def start_trip_detection(
 
 
 def stream_trip_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings(), batches: int = 2
 ) -> DataFrame:
     """The live logbook: one summary per trip, published when the trip is over."""
-    return _replayed(spark, data_dir, output_dir, batches, start_trip_detection, "trips")
+    job = replay_job(spark, output_dir, "trips", settings.thresholds)
+    replay_feed(job, start_trip_detection, read_feed(spark, data_dir), batches)
+    return spark.read.parquet(job.path("trips"))
 
 
 TRIP_SESSIONS_SQL = f"""
@@ -141,19 +136,17 @@ FROM ({NUMBERED_TRIPS_OF_SQL.format(readings=ON_TIME_MESSAGES_SQL)}) GROUP BY ve
 """
 
 
-def start_manoeuvre_detection(
-    job: StreamJob, thresholds: Thresholds = Thresholds(), seconds: int = 10
-) -> list[StreamingQuery]:
+def start_manoeuvre_detection(job: StreamJob, seconds: int = 10) -> list[StreamingQuery]:
     """Append to `manoeuvres` each pair of a harsh acceleration and a hard braking at most `seconds` later.
 
     The join key includes a slot of that length, so an event is compared only with its neighbours in time and a busy
     vehicle is spread over many tasks.
     """
     reached_slots = F.array(time_slot("ts", seconds), time_slot("ts", seconds) + 1)
-    accelerations = _event_times(job, "harsh_accel", thresholds).select(
+    accelerations = _event_times(job, "harsh_accel").select(
         "vehicle_id", F.col("ts").alias("accel_ts"), "acceleration", F.explode(reached_slots).alias("slot")
     )
-    brakes = _event_times(job, "hard_brake", thresholds).select(
+    brakes = _event_times(job, "hard_brake").select(
         F.col("vehicle_id").alias("braking_vehicle"), F.col("ts").alias("brake_ts"), "braking_force"
     )
     follows = [
@@ -166,10 +159,12 @@ def start_manoeuvre_detection(
 
 
 def stream_accel_then_brake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings(), batches: int = 2
 ) -> DataFrame:
     """Aggressive driving as it happens: flooring it and then braking hard within ten seconds."""
-    return _replayed(spark, data_dir, output_dir, batches, start_manoeuvre_detection, "manoeuvres")
+    job = replay_job(spark, output_dir, "manoeuvres", settings.thresholds)
+    replay_feed(job, start_manoeuvre_detection, read_feed(spark, data_dir), batches)
+    return spark.read.parquet(job.path("manoeuvres"))
 
 
 ACCEL_THEN_BRAKE_SQL = f"""
