@@ -74,6 +74,8 @@ def test_a_reloaded_model_predicts_in_bulk_what_the_fitted_one_does_row_by_row(s
     model = Classifier.fit(spec, rows, SMALL_MODELS)
     reloaded = model.saved_and_reloaded(spark, str(tmp_path))
     assert_same_rows(flat(reloaded.predict_in_bulk(rows), spec), flat(model.predict(rows), spec))
+    counted = model.predict(rows).groupBy(spec.label, spec.prediction).count()
+    assert_same_rows(reloaded.count_predictions(rows, spec.label), counted)
 
 
 @pytest.mark.parametrize("spec", [ARCHETYPE, DRIVING_STYLE], ids=lambda spec: spec.label)
@@ -110,8 +112,8 @@ def test_a_grid_cell_stands_for_the_nearest_levels(spark):
     rows = [{"x": random.gauss(0, 50), "y": random.choice((None, 0.0, 0.0, 3.0))} for _ in range(800)]
     values = frame(spark, rows, "x double, y double")
     grid = Grid.fit(values, ["x", "y"], 8)
-    centres = grid.centre(grid.cell())
-    placed = to_pandas(values.fillna(0).select("*", *(centre.alias(f"{name}_level") for name, centre in centres.items())))
+    centres = {f"{name}_level": centre for name, centre in grid.centre(F.col("cell")).items()}
+    placed = to_pandas(grid.place(values).fillna(0).withColumns(centres))
     assert [len(grid.levels[name]) for name in "xy"] == [8, 2]
     assert placed["x_level"].value_counts().between(50, 150).all()
     for name, levels in grid.levels.items():
@@ -119,6 +121,12 @@ def test_a_grid_cell_stands_for_the_nearest_levels(spark):
         assert placed[f"{name}_level"].tolist() == nearest
 
 
+def test_a_model_of_constant_signals_predicts_the_commonest_label(spark):
+    readings = frame(spark, [reading(n, road_surface="rural" if n % 4 else "urban") for n in range(20)])
+    predicted = Classifier.fit(ROAD_SURFACE, readings, SMALL_MODELS).predict(readings)
+    assert set(rows_of(predicted, "predicted_surface")) == {("rural",)}
+
+
 def test_the_report_by_hand(spark):
     a, b, c, _ = ARCHETYPES
     pairs = [(a, a), (a, a), (a, b), (b, b), (c, a), (None, a), (a, "unknown")]

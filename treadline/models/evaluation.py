@@ -1,58 +1,76 @@
 """How good predictions are: precision, recall and F1 per class, and confusion matrices."""
 
+from collections import Counter
 from itertools import product
+from statistics import fmean
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from treadline.functions.labels import is_known
 from treadline.operators.voting import majority
 from treadline.schema import ARCHETYPES, KNOWN_VALUES, LABELS, PREDICTION_OF
-from treadline.sources.tables import read_stored_features, read_stored_targets, read_telemetry
+from treadline.sources.tables import read_stored_features, read_stored_targets, read_telemetry, small_table
 
-_COUNTS = ("support", "predicted", "correct")
-_SCORES = ("precision", "recall", "f1")
+SCORE_COLUMNS = "support long, predicted long, correct long, precision double, recall double, f1 double"
 
 
-def _ratio(part: Column, whole: Column) -> Column:
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+class ReportLine(NamedTuple):
+    """How well one class is recognised, or an average over all classes. A score of 0 also stands for undefined."""
 
+    label: str
+    support: int
+    predicted: int
+    correct: int
+    precision: float
+    recall: float
+    f1: float
 
-def _line(label: str, *values: Column) -> Column:
-    return F.struct(F.lit(label).alias("label"), *(value.alias(name) for value, name in zip(values, _COUNTS + _SCORES)))
 
+def _ratio(part: float, whole: int) -> float:
+    return part / whole if whole else 0.0
 
-def classification_report(cases: DataFrame, label: str) -> DataFrame:
-    """Score a label's prediction column against it, over the rows where both are known values.
-
-    There is a row for each known value, present or not, and one each for `accuracy`, `macro_avg` and `weighted_avg`.
-    Columns are `label`, `support`, `predicted`, `correct`, `precision`, `recall` and `f1`; 0 stands for undefined.
-    """
-    classes, actual, guess = KNOWN_VALUES[label], F.col(label), F.col(PREDICTION_OF[label])
 
-    def class_line(name: str) -> Column:
-        support, predicted = F.count_if(actual == name), F.count_if(guess == name)
-        correct = F.count_if((actual == name) & (guess == name))
-        scores = _ratio(correct, predicted), _ratio(correct, support), _ratio(correct * 2, support + predicted)
-        return _line(name, support, predicted, correct, *scores).alias(name)
+def report_lines(counted: DataFrame, label: str) -> list[ReportLine]:
+    """Score a label's prediction column against it, given the `count` of cases per pair of the two.
 
-    lines = [F.col(name) for name in classes]
-    support, predicted, correct = (sum(line[count] for line in lines) for count in _COUNTS)
+    There is a line for each known value, present or not, and one each for `accuracy`, `macro_avg` and `weighted_avg`.
+    Both must be known values, so there are at most sixteen pairs to fetch.
+    """
+    classes, prediction = KNOWN_VALUES[label], PREDICTION_OF[label]
+    cases = Counter({(row[label], row[prediction]): row["count"] for row in counted.collect()})
+
+    lines = []
+    for name in classes:
+        support, predicted = sum(cases[name, other] for other in classes), sum(cases[other, name] for other in classes)
+        correct = cases[name, name]
+        scores = _ratio(correct, predicted), _ratio(correct, support), _ratio(2 * correct, support + predicted)
+        lines.append(ReportLine(name, support, predicted, correct, *scores))
+
+    _, supports, _, hits, *by_score = zip(*lines)
+    total, correct = sum(supports), sum(hits)
     averages = {
-        "accuracy": [_ratio(correct, support)] * len(_SCORES),
-        "macro_avg": [sum(line[score] for line in lines) / len(lines) for score in _SCORES],
-        "weighted_avg": [_ratio(sum(line[score] * line["support"] for line in lines), support) for score in _SCORES],
+        "accuracy": [_ratio(correct, total)] * len(by_score),
+        "macro_avg": [fmean(scores) for scores in by_score],
+        "weighted_avg": [fmean(scores, supports) if total else 0.0 for scores in by_score],
     }
-    overall = (_line(name, support, predicted, correct, *scores) for name, scores in averages.items())
-    per_class = cases.where(is_known(label) & guess.isin(*classes)).agg(*map(class_line, classes))
-    return per_class.select(F.inline(F.array(*lines, *overall)))
+    return lines + [ReportLine(name, total, total, correct, *scores) for name, scores in averages.items()]
+
+
+def classification_report(cases: DataFrame, label: str) -> DataFrame:
+    """The `report_lines` of those rows in which both the label and its prediction are known values."""
+    prediction = PREDICTION_OF[label]
+    known = cases.where(is_known(label) & F.col(prediction).isin(*KNOWN_VALUES[label]))
+    lines = report_lines(known.groupBy(label, prediction).count(), label)
+    return small_table(cases.sparkSession, lines, f"label string, {SCORE_COLUMNS}")
 
 
 def archetype_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stored archetype predictions match the labels of the stored segments."""
     predictions = read_stored_targets(spark, data_dir).select("vehicle_id", "predicted_archetype")
     cases = read_stored_features(spark, data_dir).join(predictions, "vehicle_id")
-    return classification_report(cases, "archetype").select("label", *_SCORES, "support")
+    return classification_report(cases, "archetype").select("label", "precision", "recall", "f1", "support")
 
 
 ARCHETYPE_CLASSIFICATION_REPORT_SQL = f"""
@@ -75,16 +93,19 @@ UNION ALL SELECT 'accuracy', x, x, x, n FROM (SELECT coalesce(avg((a = p)::INT),
 def confusion_with_majority(targets: DataFrame, readings: DataFrame) -> DataFrame:
     """Cross each of a vehicle's three predictions with its commonest known label; empty cells are included."""
     known = readings.withColumns({label: F.when(is_known(label), F.col(label)) for label in LABELS})
-    vehicles = majority(known, LABELS).join(targets, "vehicle_id")
-    cells = []
-    for label, classes in KNOWN_VALUES.items():
-        guess = F.col(PREDICTION_OF[label])
-        for actual, predicted in product(classes, classes):
-            in_cell = F.count_if((F.col(label) == actual) & (guess == predicted))
-            in_row = F.count_if((F.col(label) == actual) & guess.isin(*classes))
-            cells.append(F.struct(*map(F.lit, (label, actual, predicted)), in_cell, F.try_divide(in_cell, in_row)))
-    matrix = vehicles.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
-    return matrix.toDF("target", "actual", "predicted", "vehicles", "share_of_actual")
+    pairs = ", ".join(f"'{label}', {label}, {prediction}" for label, prediction in PREDICTION_OF.items())
+    cell = ["target", "actual", "predicted"]
+    counted = (
+        majority(known, LABELS)
+        .join(targets, "vehicle_id")
+        .selectExpr(f"stack({len(LABELS)}, {pairs}) AS (target, actual, predicted)")
+        .groupBy(*cell)
+        .agg(F.count("*").alias("vehicles"))
+    )
+    cells = [(label, *pair) for label, classes in KNOWN_VALUES.items() for pair in product(classes, classes)]
+    matrix = small_table(targets.sparkSession, cells, "target string, actual string, predicted string")
+    share = F.try_divide("vehicles", F.sum("vehicles").over(Window.partitionBy("target", "actual")))
+    return matrix.join(counted, cell, "left").fillna(0).withColumn("share_of_actual", share)
 
 
 def prediction_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,11 @@ over all readings, and lets scoring evaluate the trees once per cell. Every read
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from math import inf
+from statistics import fmean
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +44,17 @@ class Grid:
             levels[name] = (np.sign(chosen) * np.expm1(np.abs(chosen) / _BAND_STEPS)).tolist()
         return cls(levels)
 
-    def cell(self) -> Column:
-        """The number of a reading's cell."""
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add `cell`, the number of each reading's cell."""
+        varied = {name: levels for name, levels in self.levels.items() if len(levels) > 1}
+        values, places = ([f"{name}_{role}" for name in varied] for role in ("value", "place"))
+        borders = [[-inf, *map(fmean, pairwise(levels)), inf] for levels in varied.values()]
+        nearest = Bucketizer(splitsArray=borders, inputCols=values, outputCols=places)
         number = F.lit(0).cast("long")
-        for name, levels in self.levels.items():
-            borders = [(low + high) / 2 for low, high in pairwise(levels)]
-            number = number * len(levels) + _place(filled(name), borders, 0)
-        return number
+        for place, levels in zip(places, varied.values()):
+            number = number * len(levels) + F.col(place).cast("int")
+        placed = nearest.transform(rows.withColumns(dict(zip(values, map(filled, varied)))))
+        return placed.select(*rows.columns, number.alias("cell"))
 
     def centre(self, cell: Column) -> dict[str, Column]:
         """The levels, by input, that a cell number stands for."""
@@ -56,12 +63,3 @@ class Grid:
             values[name] = F.get(F.lit(levels), (cell % len(levels)).cast("int"))
             cell = F.call_function("div", cell, F.lit(len(levels)))
         return values
-
-
-def _place(value: Column, borders: list[float], first: int) -> Column:
-    """`first` plus the number of ascending borders below the value, as a binary search."""
-    if not borders:
-        return F.lit(first)
-    middle = len(borders) // 2
-    lower, upper = _place(value, borders[:middle], first), _place(value, borders[middle + 1 :], first + middle + 1)
-    return F.when(value <= borders[middle], lower).otherwise(upper)

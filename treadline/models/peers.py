@@ -26,11 +26,13 @@ def cluster_profiles(
     """Each vehicle's `cluster_id` under the tightest of several k-means runs, and its `distance` to that mean."""
     laid_out = repeatable_layout(profiles, "vehicle_id")
     points = checkpoint(laid_out.withColumn("features", array_to_vector(F.col("point"))))
-    if points.count() < 2:
+    # Spark's k-means fails if it is asked for more clusters than there are different points.
+    k = points.select("point").distinct().limit(clusters).count()
+    if k < 2:
         return points.select("vehicle_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed + start, initSteps=clusters, maxIter=100, tol=1e-3).fit(points)
+        return KMeans(k=k, seed=seed + start, initSteps=k, maxIter=100, tol=1e-3).fit(points)
 
     runs = side_by_side(profiles.sparkSession, fit, range(starts))
     # Runs that found the same groups differ in cost only by rounding error, which must not decide between them.

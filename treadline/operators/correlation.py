@@ -2,61 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treadline.functions.stats import clip
+from treadline.functions.stats import clip, varies
 
 
 def pairwise_correlations(rows: DataFrame, keys: Sequence[str], pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Per key and pair of columns `a` and `b`: the number `n` of rows that have both, and their `correlation`.
 
-    It is null where either column is constant. Rows that lack the same columns share their means and variances among
-    all pairs, so they are summed up together, and only these few summaries are repeated per pair.
+    It is null where either column is constant. The pairs are stacked into one narrow aggregation, which is combined
+    before the shuffle; side by side they would be too wide for Spark to compile.
     """
-    columns = sorted({name for pair in pairs for name in pair})
-    lacking = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(columns))
-    summaries = (
-        F.struct(
-            F.lit(a).alias("a"),
-            F.lit(b).alias("b"),
-            _summary(a).alias("x"),
-            _summary(b).alias("y"),
-            F.covar_pop(a, b).alias("covariance"),
-        )
-        for a, b in pairs
-    )
-    has_both = F.col("covariance").isNotNull()
-    parts = (
-        rows.withColumns({name: F.col(name).cast("double") for name in columns})
-        .groupBy(*keys, lacking)
-        .agg(F.count("*").alias("n"), F.array(*summaries).alias("pairs"))
-        .select(*keys, "n", F.inline("pairs"))
-        .withColumns({name: F.when(has_both, F.col(name)) for name in ("n", "x", "y")})
-    )
-    return _pool(parts, [*keys, "a", "b"])
-
-
-def _summary(name: str) -> Column:
-    statistics = {"mean": F.avg, "variance": F.var_pop, "least": F.min, "greatest": F.max}
-    return F.struct(*(statistic(name).alias(part) for part, statistic in statistics.items()))
-
-
-def _pool(parts: DataFrame, keys: list[str]) -> DataFrame:
-    """The laws of total variance and covariance: what lies within the parts, plus what lies between their means."""
-    pair, n, dx, dy = Window.partitionBy(*keys), F.col("n"), F.col("dx"), F.col("dy")
-
-    def offset(mean: Column) -> Column:
-        return mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair)
-
-    together = F.sum(n * (F.col("covariance") + dx * dy))
-    apart = F.sqrt(F.sum(n * (F.col("x.variance") + dx * dx))) * F.sqrt(F.sum(n * (F.col("y.variance") + dy * dy)))
-    both_vary = (F.min("x.least") < F.max("x.greatest")) & (F.min("y.least") < F.max("y.greatest"))
-    return (
-        parts.withColumns({"dx": offset(F.col("x.mean")), "dy": offset(F.col("y.mean"))})
-        .groupBy(*keys)
-        .agg(
-            F.coalesce(F.sum(n), F.lit(0)).alias("n"),
-            F.when(both_vary, clip(F.try_divide(together, apart), -1.0, 1.0)).alias("correlation"),
-        )
+    values = ", ".join(f"{place}, double({a}), double({b})" for place, (a, b) in enumerate(pairs))
+    stacked = rows.selectExpr(*keys, f"stack({len(pairs)}, {values}) AS (pair, x, y)")
+    complete = stacked.selectExpr(*keys, "pair", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y")
+    coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    found = complete.groupBy(*keys, "pair").agg(
+        F.count("x").alias("n"), F.when(varies("x") & varies("y"), clip(coefficient, -1.0, 1.0)).alias("correlation")
     )
+    names = (F.get(F.lit(list(side)), "pair").alias(name) for name, side in zip("ab", zip(*pairs)))
+    return found.select(*keys, *names, "n", "correlation")
