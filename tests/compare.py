@@ -3,6 +3,7 @@
 import io
 from contextlib import redirect_stdout
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import numpy as np
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame
 
 TABLES = ("telemetry", "telemetry_feed", "telemetry_csv", "stored_features", "stored_targets", "threshold_sets")
 
+_PRINTING = Lock()
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
@@ -37,7 +40,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def physical_plan(frame: DataFrame) -> str:
     """What `explain` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
 

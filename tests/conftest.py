@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # Dates and windows must be in UTC whatever the session's zone is.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # Jobs on so few rows are over before the optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = local_session(cores=4, memory="4g", options=options)
     session.sparkContext.setLogLevel("ERROR")

@@ -109,7 +109,8 @@ def clipped(values: np.ndarray) -> tuple:
 @ALL_FLEETS
 def test_vibration_baselines(spark, data_dir):
     measured = telemetry(data_dir).dropna(subset="vibration_g")
-    groups = measured[measured["road_surface"].isin(ROAD_SURFACES)].groupby(["vehicle_id", "road_surface"])["vibration_g"]
+    on_known_surfaces = measured[measured["road_surface"].isin(ROAD_SURFACES)]
+    groups = on_known_surfaces.groupby(["vehicle_id", "road_surface"])["vibration_g"]
     assert_rows_are(vibration_baseline_clipped(spark, data_dir), [(*key, *clipped(x.to_numpy())) for key, x in groups])
 
 

@@ -79,7 +79,8 @@ def test_queries_and_sql_run_on_a_data_folder(spark, treadline, settings_file, t
 def test_a_stream_works_off_what_has_landed(spark, treadline, settings_file, tmp_path):
     data_dir = write_tables(tmp_path / "data", stored_targets=[{"vehicle_id": "VH1", "brake_wear_idx": 7.0}])
     frame(spark, [message(1, 0, braking_force=2)] * 2, FEED).write.parquet(f"{tmp_path}/landing")
-    folders = ("--landing", tmp_path / "landing", "--output", tmp_path, "--targets", f"{data_dir}/stored_targets.parquet")
+    targets = f"{data_dir}/stored_targets.parquet"
+    folders = ("--landing", tmp_path / "landing", "--output", tmp_path, "--targets", targets)
     assert treadline("stream", "event_enrichment", *folders, "--settings", settings_file) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/events"), "event_type", "stored_wear") == [("hard_brake", 7)]
 

@@ -95,7 +95,8 @@ def test_screening_accounts_for_every_file(spark, tmp_path):
 
 
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
-    texts = [None, "", " ", " pad ", "a,b", '"', '""', "\\", 'x\\"', "two\nlines", "cr\rlf\r\n", "#", "null", "text", "é"]
+    texts = [None, "", " ", " pad ", "a,b", '"', '""', "\\", 'x\\"', "two\nlines", "cr\rlf\r\n"]
+    texts += ["#", "null", "text", "é"]
     numbers = [None, 0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308]
     rows = [{"text": text, "number": number} for text in texts for number in numbers]
     written = csv_files.write_csv(frame(spark, rows, "text string, number double"), str(tmp_path / "table"))

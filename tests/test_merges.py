@@ -18,7 +18,7 @@ from treadline.plans.warehouse import TABLES, create_and_load_tables
 from treadline.schema import FEATURES, FEED, READING_COLUMNS, TARGETS
 from treadline.sources import merge_table
 from treadline.sources.batch_log import BatchLog
-from treadline.sources.merge_table import MergeTable, VehicleTable, replacing
+from treadline.sources.merge_table import MergeTable, VehicleTable
 from treadline.sources.tables import read_feed, read_telemetry
 
 
@@ -90,7 +90,7 @@ def test_a_vehicle_table_keeps_the_buckets_that_it_began_with(spark, tmp_path):
 
     VehicleTable(spark, str(tmp_path), buckets=3).seed(vehicles(1))
     reopened = VehicleTable(spark, str(tmp_path), buckets=50)
-    reopened.merge("again", vehicles(2), replacing("vehicle_id"))
+    reopened.replace("again", vehicles(2).select("vehicle_id"), vehicles(2))
     assert_same_rows(reopened.rows(), vehicles(2))
 
 
@@ -151,7 +151,7 @@ def test_a_refresh_survives_a_crash_and_leaves_other_vehicles_alone(spark, tmp_p
 
     refresher = restart()
     (other_vehicle,) = refresher.features.rows().where("vehicle_id = 'VH2'").select(F.input_file_name()).first()
-    monkeypatch.setattr(refresher.features, "merge", crash)
+    monkeypatch.setattr(refresher.features, "replace", crash)
     with pytest.raises(Crash):
         refresher.apply(0, frame(spark, late, FEED))
     refresher = restart()

@@ -69,7 +69,7 @@ def test_a_stream_is_exact_across_batches_and_crashes(spark, tmp_path, crashing,
 def test_a_trip_is_published_once_it_is_over_and_not_before(spark, tmp_path):
     job = StreamJob(spark, str(tmp_path / "landing"), str(tmp_path))
     arrivals = [[message(1, 0), message(2, 10)], [message(3, 1_000, vehicle_id="VH2")]]
-    deliveries = [frame(spark, batch, FEED).write.parquet for batch in arrivals]
+    deliveries = [frame(spark, batch, FEED) for batch in arrivals]
     replay(job, windows.start_trip_detection, deliveries[:1])
     assert spark.read.parquet(job.path("trips")).isEmpty()
     replay(job, windows.start_trip_detection, deliveries)

@@ -64,7 +64,8 @@ def test_a_test_drive_mixes_its_minutes_as_the_archetype_does(spark):
 
 def test_test_drives_wear_a_vehicle_as_their_archetype_does(spark, small_dir):
     cycles = durability_test_cycle(spark, small_dir)
-    wear = WEAR_OF_SQL.format(keys="archetype", readings=f"(FROM telemetry WHERE archetype IN {ARCHETYPES} AND ts = ts)")
+    timed = f"(FROM telemetry WHERE archetype IN {ARCHETYPES} AND ts IS NOT NULL)"
+    wear = WEAR_OF_SQL.format(keys="archetype", readings=timed)
     targets = cycles.selectExpr("archetype", *(f"target_{name} AS {name}" for name in WEAR_INDICES)).distinct()
     assert_same_rows(targets, run_sql(wear, small_dir).drop_columns("total_seconds"))
     rows = to_pandas(cycles)

@@ -75,7 +75,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on a landing folder, resuming where it stopped."""
     job = StreamJob(spark, options.landing, options.output, options.settings.thresholds, options.every)
     inputs = []
-    if options.name == "surface_scoring":
+    if options.name == "csv_ingest":
+        inputs = [options.archived]
+    elif options.name == "surface_scoring":
         inputs = [options.models or job.path("models")]
     elif options.name == "event_enrichment":
         inputs = [read_parquet(spark, options.targets or job.path("durability_targets"), TARGETS)]
@@ -132,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="the folder in which files arrive")
     stream.add_argument("--every", help='keep running at an interval such as "30 seconds"; else stop when idle')
+    stream.add_argument("--archived", action="store_true", help="uploads land as Parquet of lines, for csv_ingest")
     stream.add_argument("--models", help="the models folder, for surface_scoring")
     stream.add_argument("--targets", help="the durability table, for event_enrichment")
     return parser

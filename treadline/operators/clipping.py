@@ -19,15 +19,25 @@ def sigma_clip(rows: DataFrame, keys: list[str], value: str, large_group_rows: i
     """Per group of non-null keys and values: `readings`, `kept`, `rounds`, `baseline_mean` and `baseline_std`.
 
     A pass discards all values more than three sample deviations from the mean of those left, and `rounds` counts the
-    passes that discarded something. Groups are counted first. Those of ordinary size are shuffled once and clipped as
-    arrays. Larger ones are never brought together: each pass over them is an aggregation of its own.
+    passes that discarded something. Groups of ordinary size are shuffled once and clipped as arrays. In larger ones
+    equal values are first counted, which makes them ordinary if the logger rounds its values. A group that is still
+    too large is never brought together: each pass over it is an aggregation of its own.
     """
-    values = rows.select(*keys, F.col(value).alias("value"))
-    large = materialize(values.groupBy(*keys).count().where(F.col("count") > large_group_rows).select(*keys))
+
+    def too_large(values: DataFrame) -> DataFrame:
+        return materialize(values.groupBy(*keys).count().where(F.col("count") > large_group_rows).select(*keys))
+
+    values = rows.select(*keys, F.col(value).alias("value"), F.lit(1).cast("long").alias("count"))
+    large = too_large(values)
     if large.isEmpty():
         return _clip_as_arrays(values, keys)
-    ordinary = _clip_as_arrays(values.join(large, keys, "left_anti"), keys)
-    return ordinary.unionByName(_clip_by_passes(materialize(values.join(large, keys, "left_semi")), keys))
+    counted = materialize(values.join(large, keys, "left_semi").groupBy(*keys, "value").count())
+    still_large = too_large(counted)
+    ordinary = values.join(large, keys, "left_anti").unionByName(counted.join(still_large, keys, "left_anti"))
+    clipped = _clip_as_arrays(ordinary, keys)
+    if still_large.isEmpty():
+        return clipped
+    return clipped.unionByName(_clip_by_passes(materialize(values.join(still_large, keys, "left_semi")), keys))
 
 
 def _limits(mean: Column, deviation: Column) -> tuple[Column, Column]:
@@ -35,42 +45,49 @@ def _limits(mean: Column, deviation: Column) -> tuple[Column, Column]:
     return mean - reach, mean + reach
 
 
-def _given_spread(values: Column, use: Callable[[Column, Column], Column]) -> Column:
-    """`use(mean, sample deviation)` of an array. As arguments of `finish`, the two sums are computed only once."""
-    count = F.size(values)
+def _given_spread(counted: Column, use: Callable[[Column, Column, Column], Column]) -> Column:
+    """`use(size, mean, sample deviation)` of an array of `value` and `count`.
+
+    Each sum is handed on as the argument of a `finish` function, so it is computed once however often it is used.
+    """
 
-    def given_total(total: Column) -> Column:
-        mean = total / count
-        return F.aggregate(
-            values,
-            F.lit(0.0),
-            lambda squares, value: squares + (value - mean) * (value - mean),
-            finish=lambda squares: use(mean, F.sqrt(F.try_divide(squares, count - 1))),
+    def summed(term: Callable[[Column], Column], finish: Callable[[Column], Column]) -> Column:
+        return F.aggregate(counted, F.lit(0.0), lambda total, item: total + item["count"] * term(item["value"]), finish)
+
+    def given_mean(size: Column, mean: Column) -> Column:
+        return summed(
+            lambda value: (value - mean) * (value - mean),
+            lambda squares: use(size, mean, F.sqrt(F.try_divide(squares, size - 1))),
         )
 
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, finish=given_total)
+    return summed(lambda _: 1, lambda size: summed(lambda value: value, lambda total: given_mean(size, total / size)))
 
 
 def _clip_as_arrays(values: DataFrame, keys: list[str]) -> DataFrame:
+    def after(passes: Column, before: Column, left: Column) -> Column:
+        return F.struct(passes.alias("passes"), before.alias("before"), left.alias("left"))
+
+    def has_shrunk(state: Column) -> Column:
+        return F.size(state.left) < state.before
+
     def one_pass(state: Column, number: Column) -> Column:
-        def discard(mean: Column, deviation: Column) -> Column:
-            low, high = _limits(mean, deviation)
-            shrinks = (F.array_min(state.left) < low) | (F.array_max(state.left) > high)
-            left = F.filter(state.left, lambda value: value.between(low, high))
-            return F.when(shrinks, F.struct(left.alias("left"), number.alias("rounds"))).otherwise(state)
+        def discard(_: Column, mean: Column, deviation: Column) -> Column:
+            return F.filter(state.left, lambda item: item["value"].between(*_limits(mean, deviation)))
 
-        return F.when(state.rounds == number - 1, _given_spread(state.left, discard)).otherwise(state)
+        clipped = after(number, F.size(state.left), _given_spread(state.left, discard))
+        return F.when(has_shrunk(state), clipped).otherwise(state)
 
-    def baseline(mean: Column, deviation: Column) -> Column:
-        return F.struct(mean.alias("baseline_mean"), deviation.alias("baseline_std"))
+    def baseline(size: Column, mean: Column, deviation: Column) -> Column:
+        rounds = F.col("state.passes") - (~has_shrunk(F.col("state"))).cast("int")
+        parts = {"kept": size.cast("long"), "rounds": rounds, "baseline_mean": mean, "baseline_std": deviation}
+        return F.array(F.struct(*(part.alias(name) for name, part in parts.items())))
 
-    untouched = F.struct(F.col("values").alias("left"), F.lit(0).alias("rounds"))
+    untouched = after(F.lit(0), F.size("counted") + 1, F.col("counted"))
     return (
         values.groupBy(*keys)
-        .agg(F.collect_list("value").alias("values"), F.count("*").alias("readings"))
+        .agg(F.collect_list(F.struct("value", "count")).alias("counted"), F.sum("count").alias("readings"))
         .withColumn("state", F.aggregate(F.sequence(F.lit(1), F.lit(MOST_PASSES)), untouched, one_pass))
-        .withColumn("baseline", _given_spread(F.col("state.left"), baseline))
-        .select(*keys, "readings", F.size("state.left").cast("long").alias("kept"), "state.rounds", "baseline.*")
+        .select(*keys, "readings", F.inline(_given_spread(F.col("state.left"), baseline)))
     )
 
 

@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from treadline.functions.clock import SECOND, micros_between, time_slot
+from treadline.functions.clock import SECOND, micros_between, time_slot, utc_date
+from treadline.operators.joins import matching
 from treadline.schema import READING_KEY
 
 SLICE_SECONDS = 3600
@@ -30,6 +31,16 @@ def slice_number() -> Column:
     return F.coalesce(time_slot("ts", SLICE_SECONDS), F.lit(_UNTIMED_SLICE))
 
 
+def slices_of(readings: DataFrame) -> DataFrame:
+    """The `vehicle_id`, `slice` and `date` of every slice that has readings."""
+    return readings.select("vehicle_id", slice_number().alias("slice"), utc_date("ts").alias("date")).distinct()
+
+
+def within_slices(readings: DataFrame, slices: DataFrame) -> DataFrame:
+    """The readings in the given slices. If those are stored and few, Spark picks the readings without a shuffle."""
+    return matching(readings.withColumn("slice", slice_number()), slices, ["vehicle_id", "slice"]).drop("slice")
+
+
 def per_instant(readings: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per vehicle and time. Readings that share a key are combined before they are shuffled."""
     return readings.where(has_key()).groupBy(*READING_KEY).agg(*aggregates)

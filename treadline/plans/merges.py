@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from treadline.functions.clock import utc_date
 from treadline.functions.events import is_event
@@ -14,7 +15,7 @@ from treadline.functions.stats import nan_to_null
 from treadline.operators.features import VEHICLE_FEATURES_SQL, vehicle_features
 from treadline.operators.joins import not_matching
 from treadline.operators.messages import ARRIVAL, earliest_per_key, greatest_per_key, latest_per_key
-from treadline.operators.timeline import has_key
+from treadline.operators.timeline import has_key, slices_of, within_slices
 from treadline.operators.wear import VEHICLE_WEAR_SQL, vehicle_wear
 from treadline.schema import (
     FEATURES,
@@ -29,8 +30,15 @@ from treadline.schema import (
 from treadline.settings import Settings, Thresholds
 from treadline.sources import files
 from treadline.sources.merge_table import MergeTable, VehicleTable
-from treadline.sources.partitions import in_partitions, overwrite_partitions, partitions_of
-from treadline.sources.tables import read_feed, read_stored_features, read_stored_targets, read_telemetry, table_path
+from treadline.sources.partitions import in_partitions, overwrite_partitions, partitions_of, read_partitions
+from treadline.sources.tables import (
+    read_feed,
+    read_stored_features,
+    read_stored_targets,
+    read_telemetry,
+    table_path,
+    write_parquet,
+)
 from treadline.sources.workspace import materialize, output_folder
 
 _FIRST_LOAD = "first-load"
@@ -121,19 +129,29 @@ def daily_summary(readings: DataFrame, thresholds: Thresholds = Thresholds()) ->
 
 
 def backfill_summary(
-    table: MergeTable, change: str, readings: DataFrame, messages: DataFrame, thresholds: Thresholds = Thresholds()
+    readings: DataFrame, messages: DataFrame, change: str, output_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Seed a summary table by date with the readings, then recompute the dates for which messages fill a gap."""
+    """Seed `daily_summary` with the readings, then recompute the dates for which the messages fill a gap.
+
+    What a backfill adds is kept in `late_readings`, so that later ones neither lose it nor add it again.
+    """
+    spark, late_dir = readings.sparkSession, f"{output_dir}/late_readings"
+    table = MergeTable(spark, f"{output_dir}/daily_summary", "date")
     columns = [*READING_KEY, "braking_force", "speed_kmh", utc_date("ts").alias("date")]
-    known = readings.where(has_key()).select(*columns, F.lit(False).alias("is_late"))
-    first_summary = daily_summary(known, thresholds)
+    recorded = readings.where(has_key()).select(*columns, F.lit(False).alias("is_late"))
+    first_summary = daily_summary(recorded, thresholds)
     table.seed(first_summary)
     if not table.has_applied(change):
+        added = read_partitions(spark, late_dir, StructType(list(recorded.schema)).add("change", "string"), "change")
+        known = recorded.unionByName(added.where(F.col("change") != change).drop("change"))
         offered = earliest_per_key(messages.where(has_key()).select(*columns, *ARRIVAL)).drop(*ARRIVAL)
-        missing = offered.join(known.select(*READING_KEY).distinct(), list(READING_KEY), "left_anti")
-        late = materialize(missing.withColumn("is_late", F.lit(True)))
-        affected = known.where(in_partitions("date", partitions_of(late, "date"))).unionByName(late)
-        table.merge(change, daily_summary(affected, thresholds), lambda stored, incoming: incoming)
+        # Only keys in the hours that the messages fall into can match, so no others are shuffled.
+        nearby = within_slices(known.select(*READING_KEY), materialize(slices_of(messages))).distinct()
+        missing = offered.join(nearby, list(READING_KEY), "left_anti").withColumn("is_late", F.lit(True))
+        late = write_parquet(missing, f"{late_dir}/change={change}")
+        dates = partitions_of(late, "date")
+        affected = known.where(in_partitions("date", dates)).unionByName(late)
+        table.rewrite(change, dates, lambda _: daily_summary(affected, thresholds))
     return table.read().select(*first_summary.columns)
 
 
@@ -141,10 +159,9 @@ def late_data_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """The daily fleet summary once readings that only the feed has are added; other days are left untouched."""
-    table = MergeTable(spark, f"{output_folder(spark, output_dir, 'backfill')}/daily_summary", "date")
-    change = _change_from(spark, data_dir, "telemetry_feed")
+    change, folder = _change_from(spark, data_dir, "telemetry_feed"), output_folder(spark, output_dir, "backfill")
     readings, messages = read_telemetry(spark, data_dir), read_feed(spark, data_dir)
-    return backfill_summary(table, change, readings, messages, settings.thresholds)
+    return backfill_summary(readings, messages, change, folder, settings.thresholds)
 
 
 LATE_DATA_BACKFILL_SQL = """

@@ -5,25 +5,21 @@ from pyspark.sql import functions as F
 
 from treadline.functions.clock import utc_date
 from treadline.operators.features import FEATURES_OF_SQL, features_from_summaries, slice_summaries
-from treadline.operators.joins import matching
 from treadline.operators.messages import split_by_arrival
-from treadline.operators.timeline import slice_number
+from treadline.operators.timeline import slices_of, within_slices
 from treadline.schema import DATED_TELEMETRY
 from treadline.settings import Settings, Thresholds
-from treadline.sources.batch_log import BatchLog, VehicleLog
-from treadline.sources.merge_table import VehicleTable, replacing
+from treadline.sources.batch_log import BatchLog
+from treadline.sources.merge_table import VehicleTable
 from treadline.sources.partitions import in_partitions, partitions_of
 from treadline.sources.tables import read_feed, read_telemetry
 from treadline.sources.workspace import materialized, output_folder
 
-# The history counts as the batch before the first.
-_HISTORY = -1
-
 
 class FeatureRefresher:
     """The feature table over a fixed history of readings plus all messages applied since.
 
-    Beside the features it logs their summaries per vehicle and hour. A batch recomputes only the hours that its
+    Beside the features it keeps their summaries per vehicle and hour. A batch recomputes only the hours that its
     readings fall into, and rebuilds its vehicles' rows from the summaries, so no vehicle's history is sorted again.
     If the history is stored by `date`, as loaded CSV is, only the batch's dates are read.
     """
@@ -35,36 +31,32 @@ class FeatureRefresher:
         self.history = history if "date" in history.columns else history.withColumn("date", utc_date("ts"))
         self.thresholds = thresholds
         self.messages = BatchLog(spark, f"{output_dir}/applied_messages")
-        self.summaries = VehicleLog(spark, f"{output_dir}/slice_summaries", "slice", buckets)
+        self.summaries = VehicleTable(spark, f"{output_dir}/slice_summaries", buckets)
         self.features = VehicleTable(spark, f"{output_dir}/vehicle_features", buckets)
 
     def seed(self) -> None:
         """Write the features of the history, unless that has been done."""
-        if self.features.exists():
-            return
-        summaries = slice_summaries(self.history, self.thresholds)
-        self.summaries.append(_HISTORY, summaries)
-        self.features.seed(features_from_summaries(self.summaries.read(summaries.schema)).drop("readings"))
+        if not self.features.exists():
+            self.summaries.seed(slice_summaries(self.history, self.thresholds))
+            self.features.seed(features_from_summaries(self.summaries.rows()).drop("readings"))
 
     def apply(self, batch: int, messages: DataFrame) -> None:
         """Add one reading per message that no earlier batch had. Batches count from 0; a repeat changes nothing."""
         change = f"batch-{batch}"
         if self.features.has_applied(change):
             return
-        with materialized(self.messages.unseen(batch, messages.withColumn("date", utc_date("ts")))) as fresh:
-            self.messages.append(batch, fresh)
-            with materialized(self._readings_in_slices_of(fresh, batch)) as affected:
-                revised = slice_summaries(affected, self.thresholds)
-                self.summaries.append(batch, revised)
-            features = features_from_summaries(self.summaries.current(revised.schema, vehicles=fresh))
-            self.features.merge(change, features.drop("readings"), replacing("vehicle_id"))
+        self.messages.append(batch, self.messages.unseen(batch, messages.withColumn("date", utc_date("ts"))))
+        with materialized(slices_of(messages)) as touched, materialized(self._readings_in(touched, batch)) as readings:
+            revised = slice_summaries(readings, self.thresholds)
+            self.summaries.replace(change, touched.select("vehicle_id", "slice"), revised)
+            features = features_from_summaries(self.summaries.rows_of(touched)).drop("readings")
+            self.features.replace(change, touched.select("vehicle_id"), features)
 
-    def _readings_in_slices_of(self, fresh: DataFrame, batch: int) -> DataFrame:
-        dates = partitions_of(fresh, "date")
+    def _readings_in(self, slices: DataFrame, batch: int) -> DataFrame:
+        dates = partitions_of(slices, "date")
         logged = self.messages.read(DATED_TELEMETRY, dates).where(F.col("batch") <= batch).drop("batch")
-        readings = self.history.where(in_partitions("date", dates)).select(*logged.columns).unionByName(logged)
-        sliced = (rows.withColumn("slice", slice_number()) for rows in (readings, fresh))
-        return matching(*sliced, ["vehicle_id", "slice"])
+        known = self.history.where(in_partitions("date", dates)).select(*logged.columns)
+        return within_slices(known.unionByName(logged), slices)
 
 
 def incremental_feature_refresh(

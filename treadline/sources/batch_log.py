@@ -1,31 +1,29 @@
 """Append-only Parquet tables that grow batch by batch. Appending a batch again replaces it, so a replay is harmless."""
 
-from collections.abc import Sequence
-from typing import Any
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from treadline.operators.joins import matching
-from treadline.sources.partitions import overwrite_partitions, partitions_of, read_partitions, vehicle_bucket
+from treadline.sources.partitions import overwrite_partitions, read_partitions
 
 
 class BatchLog:
-    """A table stored by one column, usually the date, and then by batch number."""
+    """A table stored by `date` and then by batch number."""
 
-    def __init__(self, spark: SparkSession, path: str, partition: str = "date"):
-        self.spark, self.path, self.partition = spark, path, partition
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store the rows as the given batch."""
-        numbered = rows.hint("rebalance", self.partition).withColumn("batch", F.lit(batch))
-        overwrite_partitions(numbered, self.path, self.partition, "batch")
+        numbered = rows.hint("rebalance", "date").withColumn("batch", F.lit(batch))
+        overwrite_partitions(numbered, self.path, "date", "batch")
 
-    def read(self, columns: StructType, partitions: list[Any] | None = None) -> DataFrame:
-        """Some of the stored columns, and `batch`, from some or all partitions."""
+    def read(self, columns: StructType, dates: list[date | None] | None = None) -> DataFrame:
+        """Some of the stored columns, and `batch`, from some or all dates."""
         schema = StructType(list(columns)).add("batch", LongType())
-        return read_partitions(self.spark, self.path, schema, self.partition, partitions)
+        return read_partitions(self.spark, self.path, schema, "date", dates)
 
     def rows(self, columns: str) -> DataFrame:
         """The stored rows, in columns given as names with types."""
@@ -34,36 +32,13 @@ class BatchLog:
     def unseen(self, batch: int, messages: DataFrame) -> DataFrame:
         """One copy of each message whose id no earlier batch stored.
 
-        Copies of a message share its partition, so only the messages' own partitions are searched, however late they
-        come. Ids roughly follow arrival, so their range lets the scan skip most of the files there too.
+        Copies of a message share its date, so only the messages' own dates are searched, however late they come. Ids
+        roughly follow arrival, so their range lets the scan skip most of the files there too.
         """
-        ranges = messages.groupBy(self.partition).agg(F.min("message_id"), F.max("message_id")).collect()
+        ranges = messages.groupBy("date").agg(F.min("message_id"), F.max("message_id")).collect()
         if not ranges:
             return messages
-        partitions, firsts, lasts = zip(*ranges)
-        stored = self.read(messages.select("message_id", self.partition).schema, list(partitions))
+        dates, firsts, lasts = zip(*ranges)
+        stored = self.read(messages.select("message_id", "date").schema, list(dates))
         earlier = stored.where((F.col("batch") < batch) & F.col("message_id").between(min(firsts), max(lasts)))
         return messages.distinct().join(earlier, "message_id", "left_anti")
-
-
-class VehicleLog(BatchLog):
-    """Partial totals per vehicle and `period`, which a batch revises by appending new ones; nothing is rewritten."""
-
-    def __init__(self, spark: SparkSession, path: str, period: str, buckets: int | None = None):
-        super().__init__(spark, path, "bucket")
-        self.period = period
-        self._bucket = vehicle_bucket(spark, path, buckets)
-
-    def append(self, batch: int, rows: DataFrame) -> None:
-        """Store the rows in place of all that earlier batches hold for their vehicles and periods."""
-        super().append(batch, rows.withColumn("bucket", self._bucket))
-
-    def current(self, columns: StructType, vehicles: DataFrame) -> DataFrame:
-        """The rows in force for the vehicles that occur in a frame, read from their buckets only."""
-        buckets = partitions_of(vehicles.withColumn("bucket", self._bucket), "bucket")
-        return _newest(matching(self.read(columns, buckets), vehicles, ["vehicle_id"]), ["vehicle_id", self.period])
-
-
-def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    newest = F.max("batch").over(Window.partitionBy(*keys))
-    return rows.withColumn("newest", newest).where(F.col("batch") == F.col("newest")).drop("batch", "newest")

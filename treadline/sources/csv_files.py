@@ -4,6 +4,9 @@ Spark's CSV reader takes `NaN`, `1d` or `0x1p3` for numbers and fails on a line
 such junk, so lines are read whole and their fields are checked against the declared types with SQL expressions.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -26,7 +29,6 @@ _WRITTEN_AS = {
 _FIELD_AND_COMMA = r'((?:"[^"]*+"|[^,"]++|")*+),'
 _ENCLOSED = r'(?s)\A".*"\z'
 
-_WHOLE_LINES = {"header": True, "sep": "\n", "quote": "", "recursiveFileLookup": True}
 _EXACT_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -78,9 +80,23 @@ def body_lines(numbered_lines: DataFrame) -> DataFrame:
 
 
 def read_body_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """`file_path` and `line_text` of the lines after the header of every CSV file under a path, in one pass."""
-    lines = reader.options(**_WHOLE_LINES).schema("line_text string").csv(path)
-    return lines.select(F.col("_metadata.file_path").alias("file_path"), "line_text")
+    """`line_text` of all lines but the first of each file under a path, with the file's path as `file_id`.
+
+    It takes one pass and no shuffle. Spark's own `header` option would drop a second line if the first is blank.
+    """
+
+    @F.pandas_udf("boolean")
+    def opens_block(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        previous = 0
+        for blocks in batches:
+            yield blocks != blocks.shift(fill_value=previous)
+            previous = blocks.iloc[-1]
+
+    file_id, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    # The function relies on the order of the scan, so no filter may be moved ahead of it.
+    is_first = opens_block.asNondeterministic()(F.xxhash64(file_id, offset)) & (offset == 0)
+    lines = reader.text(path, recursiveFileLookup=True)
+    return lines.where(~is_first).select(file_id.alias("file_id"), F.col("value").alias("line_text"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -103,17 +119,6 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(offsets, ["file_id", "block"]).select("file_id", line_no, "line_text")
 
 
-def unpack_uploads(numbered_lines: DataFrame, folder: str, lines_per_part: int = 1_000_000) -> None:
-    """Restore archived uploads as CSV in `upload=<file_id>` folders; a huge one gets parts, each with a header."""
-    part = F.floor(F.col("line_no") / lines_per_part)
-    named = body_lines(numbered_lines).withColumnRenamed("file_id", "upload")
-    # Making many small files takes far longer than their bytes suggest, so Spark would use too few tasks.
-    tasks = numbered_lines.sparkSession.sparkContext.defaultParallelism
-    ordered = named.repartition(tasks, "upload", part).sortWithinPartitions("upload", "line_no")
-    writer = ordered.select("upload", F.col("line_text").alias(HEADER)).write.partitionBy("upload")
-    writer.options(**(_EXACT_TEXT | _WHOLE_LINES), emptyValue="").csv(folder, mode="overwrite")
-
-
 def write_csv(frame: DataFrame, folder: str) -> DataFrame:
     """Write a folder of CSV files with headers in place of an earlier one, and return it as read back."""
     frame.write.options(**_EXACT_TEXT).csv(folder, mode="overwrite")

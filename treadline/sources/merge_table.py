@@ -7,20 +7,13 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from treadline.operators.joins import matching, not_matching
 from treadline.sources import files
-from treadline.sources.partitions import overwrite_partitions, partitions_of, read_partitions, vehicle_bucket
-from treadline.sources.tables import write_parquet
-from treadline.sources.workspace import Scratch
-
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def replacing(*keys: str) -> Combine:
-    """The merge rule under which incoming rows take the place of all stored rows with their key."""
-    return lambda stored, incoming: not_matching(stored, incoming, keys).unionByName(incoming)
+from treadline.sources.partitions import overwrite_partitions, partitions_of, read_partitions
+from treadline.sources.workspace import Scratch, materialized
 
 
 class MergeTable:
@@ -60,19 +53,23 @@ class MergeTable:
             self._publish(**pending)
         return self._note(f"applied/{change}") is not None
 
-    def merge(self, change: str, incoming: DataFrame, combine: Combine) -> None:
-        """Replace the partitions that `incoming` touches by `combine(their stored rows, incoming)`."""
+    def merge(self, change: str, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Compute `incoming` once, and replace the partitions it touches by `combine(their stored rows, incoming)`."""
         if self.has_applied(change):
             return
         self.create(incoming)
-        work = Scratch(self.spark, self._journal)
-        incoming = write_parquet(self.placed(incoming), f"{work.path}/incoming")
-        merged = combine(self.read(partitions_of(incoming, self.partition)), incoming)
-        pending = {"change": change, "staged": f"{work.path}/merged"}
-        merged.hint("rebalance", self.partition).write.parquet(pending["staged"])
-        self._write_note("pending", pending)
-        self._publish(**pending)
-        work.discard()
+        with materialized(self.placed(incoming)) as rows:
+            self.rewrite(change, partitions_of(rows, self.partition), lambda stored: combine(stored, rows))
+
+    def rewrite(self, change: str, partitions: list[Any], revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some partitions of an existing table by `revise(their stored rows)`, which must empty none."""
+        if self.has_applied(change) or not partitions:
+            return
+        staging = Scratch(self.spark, self._journal)
+        revise(self.read(partitions)).hint("rebalance", self.partition).write.parquet(staging.path)
+        self._write_note("pending", {"change": change, "staged": staging.path})
+        self._publish(change, staging.path)
+        staging.discard()
 
     def placed(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition column, which here they bring along."""
@@ -93,20 +90,38 @@ class MergeTable:
 
 
 class VehicleTable(MergeTable):
-    """A `MergeTable` with a few rows per vehicle, partitioned by a hash of the vehicle id."""
+    """A `MergeTable` of totals or features per vehicle, partitioned by a hash of the vehicle id.
+
+    More `buckets` make a small change read and rewrite less. Their number, by default that of the cluster's cores, is
+    settled at the table's first use and stored with it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         super().__init__(spark, path, "bucket")
-        self._bucket = vehicle_bucket(spark, path, buckets)
+        if self._note("layout") is None:
+            self._write_note("layout", {"buckets": buckets or spark.sparkContext.defaultParallelism})
+        self._bucket = F.pmod(F.xxhash64("vehicle_id"), F.lit(self._note("layout")["buckets"])).cast("int")
 
     def rows(self) -> DataFrame:
         """The table's rows without the partition column."""
         return self.read().drop("bucket")
 
+    def buckets_of(self, vehicles: DataFrame) -> list[int]:
+        """The buckets of the vehicles that occur in a frame."""
+        return partitions_of(self.placed(vehicles), "bucket")
+
     def rows_of(self, vehicles: DataFrame) -> DataFrame:
         """The rows of the vehicles that occur in a frame, read from their buckets only."""
-        stored = self.read(partitions_of(self.placed(vehicles), "bucket"))
-        return matching(stored.drop("bucket"), vehicles, ["vehicle_id"])
+        return matching(self.read(self.buckets_of(vehicles)).drop("bucket"), vehicles, ["vehicle_id"])
+
+    def replace(self, change: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Put the rows in place of all stored ones that match a row of `keys`, whose columns include `vehicle_id`."""
+
+        def revise(stored: DataFrame) -> DataFrame:
+            return not_matching(stored, keys, keys.columns).unionByName(self.placed(rows))
+
+        self.create(rows)
+        self.rewrite(change, self.buckets_of(keys), revise)
 
     def placed(self, rows: DataFrame) -> DataFrame:
         """The rows with their `bucket`."""

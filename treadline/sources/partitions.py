@@ -1,4 +1,4 @@
-"""Reading and replacing single partitions of a Parquet table, and the hash buckets of tables about vehicles."""
+"""Reading and replacing single partitions of a Parquet table."""
 
 from collections.abc import Iterable
 from typing import Any
@@ -42,15 +42,3 @@ def read_partitions(
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Replace the partitions that the rows fall into and leave all others alone."""
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=columns)
-
-
-def vehicle_bucket(spark: SparkSession, path: str, buckets: int | None = None) -> Column:
-    """A vehicle's partition in the table at `path`. More buckets make a small change read and rewrite less.
-
-    Their number is settled at the table's first use and stored with it. By default it is the cluster's cores.
-    """
-    layout = files.read_note(spark, f"{path}/_layout.json")
-    if layout is None:
-        layout = {"buckets": buckets or spark.sparkContext.defaultParallelism}
-        files.write_note(spark, f"{path}/_layout.json", layout)
-    return F.pmod(F.xxhash64("vehicle_id"), F.lit(layout["buckets"])).cast("int")

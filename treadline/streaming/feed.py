@@ -5,8 +5,6 @@ last results do not wait for the next vehicle, a gateway may send a heartbeat: a
 `vehicle_id` and the gateway's own time as `ts` and `received_at`.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +53,7 @@ def heartbeat_after(recording: DataFrame) -> DataFrame:
 def replay_feed(job: StreamJob, start: Starter, recording: DataFrame, batches: int) -> None:
     """Run a job over a recorded feed, delivered in order of arrival in the given number of batches."""
     *earlier, last = split_by_arrival(recording, batches)
-    deliveries = [*earlier, last.unionByName(heartbeat_after(recording))]
-    replay(job, start, (partial(delivery.write.parquet, mode="overwrite") for delivery in deliveries))
+    replay(job, start, [*earlier, last.unionByName(heartbeat_after(recording))])
 
 
 ON_TIME_MESSAGES_SQL = """(

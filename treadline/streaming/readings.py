@@ -12,33 +12,35 @@ from treadline.models.classifier import Classifier
 from treadline.models.specs import ROAD_SURFACE
 from treadline.operators.jerk import with_jerk_per_instant
 from treadline.operators.messages import ARRIVAL, earliest_per_key
-from treadline.schema import DATED_TELEMETRY, FEED, READING_COLUMNS, READING_KEY
+from treadline.schema import DATED_TELEMETRY, FEED, READING_COLUMNS, READING_KEY, UPLOAD_LINES
 from treadline.settings import Settings
 from treadline.sources import csv_files
-from treadline.sources.merge_table import replacing
 from treadline.sources.tables import read_feed, read_parquet, read_telemetry, read_uploads
 from treadline.sources.workspace import materialized
 from treadline.streaming.feed import ON_TIME_MESSAGES_SQL, is_on_time, messages, on_time_messages, replay_feed
 from treadline.streaming.runtime import LANDING_OPTIONS, StreamJob, replay, replay_job
 
 
-def start_csv_ingest(job: StreamJob) -> list[StreamingQuery]:
-    """Append each landed CSV file, once, to the table `readings`, stored by date.
+def start_csv_ingest(job: StreamJob, archived: bool = False) -> list[StreamingQuery]:
+    """Append each landed CSV file, once, to the table `readings`, stored by date and with its path as `file_id`.
 
-    A reading's `file_id` is the name of its upload if the file lies in a folder `upload=<name>`, and else its path.
+    Millions of small uploads are slow to list, so they can also land `archived`: bundled into Parquet files of
+    numbered lines, which bring their own `file_id`.
     """
-    lines = csv_files.read_body_lines(job.spark.readStream.options(**LANDING_OPTIONS), job.landing)
-    upload = F.substring_index(F.substring_index("file_path", "/upload=", -1), "/", 1)
-    file_id = F.when(F.col("file_path").contains("/upload="), upload).otherwise(F.col("file_path"))
-    return [job.append(csv_files.parse_readings(lines.withColumn("file_id", file_id), "file_id"), "readings", "date")]
+    reader = job.spark.readStream.options(**LANDING_OPTIONS)
+    if archived:
+        lines = csv_files.body_lines(reader.schema(UPLOAD_LINES).parquet(job.landing))
+    else:
+        lines = csv_files.read_body_lines(reader, job.landing)
+    readings = csv_files.parse_readings(lines.withColumn("file_id", F.col("file_id").cast("string")), "file_id")
+    return [job.append(readings, "readings", "date")]
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2) -> DataFrame:
-    """Ingest the uploaded files as they would land, and sum up the resulting table per date."""
+    """Ingest the uploaded files, landing whole and in no particular order, and sum up the resulting table per date."""
     job, lines = replay_job(spark, output_dir, "csv-ingest"), read_uploads(spark, data_dir)
     turn = F.pmod(F.xxhash64("file_id"), F.lit(batches))
-    deliveries = (partial(csv_files.unpack_uploads, lines.where(turn == batch)) for batch in range(batches))
-    replay(job, start_csv_ingest, deliveries)
+    replay(job, partial(start_csv_ingest, archived=True), [lines.where(turn == batch) for batch in range(batches)])
     readings = read_parquet(spark, job.path("readings"), StructType(list(DATED_TELEMETRY)).add("file_id", "string"))
     return readings.groupBy("date").agg(
         F.count("*").alias("readings"),
@@ -97,7 +99,8 @@ def start_jerk(job: StreamJob) -> list[StreamingQuery]:
         continued = with_jerk_per_instant(readings.unionByName(earlier, allowMissingColumns=True))
         jerks.append(batch, continued.where(F.isnull("published")).drop("published").withColumn("date", utc_date("ts")))
         latest = F.max("ts").alias("ts"), F.max_by("acceleration", "ts").alias("acceleration")
-        last_readings.merge(f"batch-{batch}", readings.groupBy("vehicle_id").agg(*latest), replacing("vehicle_id"))
+        lasts = readings.groupBy("vehicle_id").agg(*latest)
+        last_readings.replace(f"batch-{batch}", readings.select("vehicle_id"), lasts)
 
     firsts = earliest_per_key(on_time_messages(job).select(*READING_KEY, *ARRIVAL, "acceleration")).drop(*ARRIVAL)
     return [job.each_batch(firsts, "jerk", handle)]

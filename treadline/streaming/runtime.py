@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from treadline.settings import Thresholds
 from treadline.sources import files
-from treadline.sources.batch_log import BatchLog, VehicleLog
+from treadline.sources.batch_log import BatchLog
 from treadline.sources.merge_table import VehicleTable
 from treadline.sources.workspace import output_folder
 
@@ -68,10 +68,6 @@ class StreamJob:
         """A table of the job that grows batch by batch."""
         return BatchLog(self.spark, self.path(table))
 
-    def vehicle_log(self, table: str, period: str) -> VehicleLog:
-        """A table of the job with totals per vehicle and period, which later batches revise."""
-        return VehicleLog(self.spark, self.path(table), period, self.buckets)
-
     def append(self, rows: DataFrame, table: str, *partitions: str) -> StreamingQuery:
         """Append a stream to a Parquet table through Spark's file sink, whose log shows each row exactly once."""
         writer = rows.writeStream.format("parquet").partitionBy(*partitions).option("path", self.path(table))
@@ -108,15 +104,15 @@ def await_all(queries: list[StreamingQuery]) -> None:
             query.stop()
 
 
-def replay(job: StreamJob, start: Starter, deliveries: Iterable[Callable[[str], None]]) -> None:
-    """Let each delivery write itself to a folder of the landing zone, and after each one run the job until it is idle.
+def replay(job: StreamJob, start: Starter, deliveries: Iterable[DataFrame]) -> None:
+    """Land each delivery as a folder of Parquet files, and after each one run the job until it is idle.
 
     The job stops and resumes between deliveries, and a replay that is run again lands nothing twice.
     """
-    for number, deliver in enumerate(deliveries):
+    for number, delivery in enumerate(deliveries):
         folder = f"{job.landing}/delivery-{number:05d}"
         if not files.is_complete(job.spark, folder):
-            deliver(folder)
+            delivery.write.parquet(folder, mode="overwrite")
         elif files.exists(job.spark, f"{job.landing}/delivery-{number + 1:05d}"):
             continue
         await_all(start(job))

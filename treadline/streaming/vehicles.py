@@ -19,7 +19,6 @@ from treadline.operators.timeline import has_key
 from treadline.operators.wear import WEAR_OF_SQL, WEAR_SIGNALS, WEAR_TOTALS, wear_from_totals, wear_totals
 from treadline.schema import EVENT_COUNTS, READING_KEY
 from treadline.settings import Settings
-from treadline.sources.merge_table import replacing
 from treadline.sources.partitions import partitions_of
 from treadline.sources.tables import read_feed, read_stored_targets
 from treadline.sources.workspace import materialized
@@ -75,21 +74,19 @@ def start_wear_tracking(job: StreamJob) -> list[StreamingQuery]:
     A batch recomputes the totals of the vehicle-days that it touches, so a corrected reading leaves no rounding
     residue behind, and then adds up the days of its vehicles.
     """
-    versions, days = job.log("reading_versions"), job.vehicle_log("daily_totals", "date")
-    wear, day_key = job.vehicle_table("wear"), ["vehicle_id", "date"]
+    versions, days, wear = job.log("reading_versions"), job.vehicle_table("daily_totals"), job.vehicle_table("wear")
 
     def handle(delivered: DataFrame, batch: int) -> None:
-        change = f"batch-{batch}"
+        change, touched = f"batch-{batch}", delivered.select("vehicle_id", "date")
         if wear.has_applied(change):
             return
         versions.append(batch, delivered)
-        on_dates = versions.read(delivered.schema, partitions_of(delivered, "date")).drop("batch")
-        in_force = latest_per_key(matching(on_dates, delivered, day_key))
-        revised = in_force.groupBy(*day_key).agg(*wear_totals(job.thresholds))
-        days.append(batch, revised)
-        all_days = days.current(revised.schema, vehicles=delivered)
-        totals = all_days.groupBy("vehicle_id").agg(*(F.sum(name).alias(name) for name in WEAR_TOTALS))
-        wear.merge(change, totals.select("vehicle_id", "total_seconds", *wear_from_totals()), replacing("vehicle_id"))
+        on_dates = versions.read(delivered.schema, partitions_of(touched, "date")).drop("batch")
+        in_force = latest_per_key(matching(on_dates, touched, touched.columns))
+        days.replace(change, touched, in_force.groupBy(*touched.columns).agg(*wear_totals(job.thresholds)))
+        totals = days.rows_of(touched).groupBy("vehicle_id").agg(*(F.sum(name).alias(name) for name in WEAR_TOTALS))
+        scores = totals.select("vehicle_id", "total_seconds", *wear_from_totals())
+        wear.replace(change, touched.select("vehicle_id"), scores)
 
     keyed = messages(job).where(has_key()).select(*READING_KEY, *ARRIVAL, *WEAR_SIGNALS, utc_date("ts").alias("date"))
     return [job.each_batch(keyed, "wear", handle)]

@@ -19,8 +19,8 @@ from treadline.streaming.runtime import StreamJob, replay_job
 
 
 def _distinct_messages(job: StreamJob, *columns: str) -> DataFrame:
-    """Copies of a message share its `ts`, so the watermark can forget the message."""
-    return on_time_messages(job).select("message_id", *READING_KEY, *columns).dropDuplicates(["message_id", "ts"])
+    """One row per message. Unlike `dropDuplicates`, an aggregation drops a flood of copies before the shuffle."""
+    return on_time_messages(job).groupBy("message_id", *READING_KEY, *columns).count().drop("count")
 
 
 def _event_times(job: StreamJob, event: str) -> DataFrame:
