@@ -62,6 +62,12 @@ def test_a_test_drive_mixes_its_minutes_as_the_archetype_does(spark):
     assert cycle["profile_error"].max() == pytest.approx(0)
 
 
+def test_the_closest_drive_of_all_piles_wins(spark):
+    rows = [reading(60 * minute + second, throttle_pct=minute) for minute in range(41) for second in range(60)]
+    drive = assemble_cycles(frame(spark, rows), minutes=1, pile_minutes=8)
+    assert rows_of(drive, "position", "start_ts", "end_ts") == [(1, at(1_200), at(1_259))]
+
+
 def test_test_drives_wear_a_vehicle_as_their_archetype_does(spark, small_dir):
     cycles = durability_test_cycle(spark, small_dir)
     timed = f"(FROM telemetry WHERE archetype IN {ARCHETYPES} AND ts IS NOT NULL)"

@@ -1,15 +1,16 @@
 """Sigma clipping: a group's mean and spread after its outliers have been discarded, again and again."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treadline.sources.workspace import materialize
 
 SIGMAS = 3.0
 MOST_PASSES = 10
-LARGE_GROUP_ROWS = 100_000
+# An array of this many values and counts takes 4 MB.
+LARGE_GROUP_ROWS = 250_000
 
 # Keeps rounding error from discarding values of a constant group.
 _SLACK = 1e-9
@@ -40,55 +41,29 @@ def sigma_clip(rows: DataFrame, keys: list[str], value: str, large_group_rows: i
     return clipped.unionByName(_clip_by_passes(materialize(values.join(still_large, keys, "left_semi")), keys))
 
 
-def _limits(mean: Column, deviation: Column) -> tuple[Column, Column]:
-    reach = F.coalesce(deviation * SIGMAS + _SLACK, F.lit(float("inf")))
-    return mean - reach, mean + reach
-
-
-def _given_spread(counted: Column, use: Callable[[Column, Column, Column], Column]) -> Column:
-    """`use(size, mean, sample deviation)` of an array of `value` and `count`.
-
-    Each sum is handed on as the argument of a `finish` function, so it is computed once however often it is used.
-    """
-
-    def summed(term: Callable[[Column], Column], finish: Callable[[Column], Column]) -> Column:
-        return F.aggregate(counted, F.lit(0.0), lambda total, item: total + item["count"] * term(item["value"]), finish)
-
-    def given_mean(size: Column, mean: Column) -> Column:
-        return summed(
-            lambda value: (value - mean) * (value - mean),
-            lambda squares: use(size, mean, F.sqrt(F.try_divide(squares, size - 1))),
-        )
-
-    return summed(lambda _: 1, lambda size: summed(lambda value: value, lambda total: given_mean(size, total / size)))
-
-
 def _clip_as_arrays(values: DataFrame, keys: list[str]) -> DataFrame:
-    def after(passes: Column, before: Column, left: Column) -> Column:
-        return F.struct(passes.alias("passes"), before.alias("before"), left.alias("left"))
-
-    def has_shrunk(state: Column) -> Column:
-        return F.size(state.left) < state.before
-
-    def one_pass(state: Column, number: Column) -> Column:
-        def discard(_: Column, mean: Column, deviation: Column) -> Column:
-            return F.filter(state.left, lambda item: item["value"].between(*_limits(mean, deviation)))
-
-        clipped = after(number, F.size(state.left), _given_spread(state.left, discard))
-        return F.when(has_shrunk(state), clipped).otherwise(state)
-
-    def baseline(size: Column, mean: Column, deviation: Column) -> Column:
-        rounds = F.col("state.passes") - (~has_shrunk(F.col("state"))).cast("int")
-        parts = {"kept": size.cast("long"), "rounds": rounds, "baseline_mean": mean, "baseline_std": deviation}
-        return F.array(F.struct(*(part.alias(name) for name, part in parts.items())))
-
-    untouched = after(F.lit(0), F.size("counted") + 1, F.col("counted"))
-    return (
-        values.groupBy(*keys)
-        .agg(F.collect_list(F.struct("value", "count")).alias("counted"), F.sum("count").alias("readings"))
-        .withColumn("state", F.aggregate(F.sequence(F.lit(1), F.lit(MOST_PASSES)), untouched, one_pass))
-        .select(*keys, "readings", F.inline(_given_spread(F.col("state.left"), baseline)))
-    )
+    """Each group becomes one array of bounded size, and all arrays of a batch are clipped together."""
+
+    @F.pandas_udf("kept long, rounds int, baseline_mean double, baseline_std double")
+    def clip(arrays: pd.Series) -> pd.DataFrame:
+        value, count = np.concatenate(arrays.to_list()).reshape(-1, 2).T
+        group = np.repeat(np.arange(len(arrays)), arrays.map(len) // 2)
+        passes = np.zeros(len(arrays), int)
+        for number in range(MOST_PASSES + 1):
+            kept = np.bincount(group, count)
+            mean = np.bincount(group, count * value) / kept
+            distance = np.abs(value - mean[group])
+            deviation = np.sqrt(np.bincount(group, count * distance**2) / np.where(kept > 1, kept - 1, np.nan))
+            outlier = distance > SIGMAS * deviation[group] + _SLACK
+            if number == MOST_PASSES or not outlier.any():
+                break
+            passes[group[outlier]] = number + 1
+            value, count, group = value[~outlier], count[~outlier], group[~outlier]
+        return pd.DataFrame(dict(kept=kept.astype(int), rounds=passes, baseline_mean=mean, baseline_std=deviation))
+
+    pairs = F.flatten(F.collect_list(F.array("value", "count")))
+    groups = values.groupBy(*keys).agg(F.sum("count").alias("readings"), pairs.alias("pairs"))
+    return groups.withColumn("clipped", clip("pairs")).select(*keys, "readings", "clipped.*")
 
 
 def _clip_by_passes(values: DataFrame, keys: list[str]) -> DataFrame:
@@ -100,7 +75,8 @@ def _clip_by_passes(values: DataFrame, keys: list[str]) -> DataFrame:
         F.min("value").alias("least"),
         F.max("value").alias("greatest"),
     )
-    low, high = _limits(F.col("baseline_mean"), F.col("baseline_std"))
+    reach = F.coalesce(F.col("baseline_std") * SIGMAS + _SLACK, F.lit(float("inf")))
+    low, high = F.col("baseline_mean") - reach, F.col("baseline_mean") + reach
     shrinks = (F.col("least") < low) | (F.col("greatest") > high)
     interval = F.greatest(low, "least").alias("low"), F.least(high, "greatest").alias("high")
 

@@ -14,12 +14,18 @@ def pairwise_correlations(rows: DataFrame, keys: Sequence[str], pairs: Sequence[
     It is null where either column is constant. The pairs are stacked into one narrow aggregation, which is combined
     before the shuffle; side by side they would be too wide for Spark to compile.
     """
-    values = ", ".join(f"{place}, double({a}), double({b})" for place, (a, b) in enumerate(pairs))
-    stacked = rows.selectExpr(*keys, f"stack({len(pairs)}, {values}) AS (pair, x, y)")
+    sides = dict(zip("ab", zip(*pairs)))
+
+    def value_of(side: str) -> str:
+        cases = " ".join(f"WHEN {place} THEN double({name})" for place, name in enumerate(sides[side]))
+        return f"CASE pair {cases} END"
+
+    numbered = rows.selectExpr("*", f"explode(sequence(0, {len(pairs) - 1})) AS pair")
+    stacked = numbered.selectExpr(*keys, "pair", f"{value_of('a')} AS x", f"{value_of('b')} AS y")
     complete = stacked.selectExpr(*keys, "pair", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y")
     coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     found = complete.groupBy(*keys, "pair").agg(
         F.count("x").alias("n"), F.when(varies("x") & varies("y"), clip(coefficient, -1.0, 1.0)).alias("correlation")
     )
-    names = (F.get(F.lit(list(side)), "pair").alias(name) for name, side in zip("ab", zip(*pairs)))
+    names = (F.get(F.lit(list(columns)), "pair").alias(side) for side, columns in sides.items())
     return found.select(*keys, *names, "n", "correlation")

@@ -2,15 +2,16 @@
 
 Every minute is described by its load profile: time per speed band and road surface, and the statistics behind the wear
 indices. The drive is built greedily (kernel herding; Chen, Welling and Smola, 2010): each step appends the minute that
-brings the drive's mean profile closest to the archetype's. A step is one scan of all minutes and returns one row per
-archetype.
+brings the drive's mean profile closest to the archetype's. All minutes are dealt at random into piles of bounded size,
+each pile yields a drive, and the closest drive wins.
 """
 
 from functools import reduce
 from operator import and_
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from treadline.functions.clock import distinct_seconds, time_slot
@@ -25,15 +26,16 @@ from treadline.sources.workspace import materialize
 
 _SPEED_BAND_KMH = 30
 _SPEED_BANDS = 5
+_TIME_BINS = (*(f"band_{band}" for band in range(_SPEED_BANDS)), *ROAD_SURFACES)
 _KEY = ["archetype", "vehicle_id", "minute"]
 # A minute can be driven again only if nearly all its seconds were recorded soundly.
 _LEAST_SOUND_SECONDS = 50
 
 
-def _time_bins() -> dict[str, Column]:
+def _in_time_bins() -> list[Column]:
     speed_band = F.least(F.floor(F.col("speed_kmh") / _SPEED_BAND_KMH), F.lit(_SPEED_BANDS - 1))
-    bins = {f"band_{band}": in_range("speed_kmh") & (speed_band == band) for band in range(_SPEED_BANDS)}
-    return bins | {surface: F.col("road_surface") == surface for surface in ROAD_SURFACES}
+    in_bands = [in_range("speed_kmh") & (speed_band == band) for band in range(_SPEED_BANDS)]
+    return in_bands + [F.col("road_surface") == surface for surface in ROAD_SURFACES]
 
 
 def _minutes(readings: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -43,75 +45,83 @@ def _minutes(readings: DataFrame, thresholds: Thresholds) -> DataFrame:
         .withColumn("minute", time_slot("ts", 60))
         .groupBy(*_KEY)
         .agg(
-            F.min("ts").alias("start_ts"),
-            F.max("ts").alias("end_ts"),
+            F.unix_micros(F.min("ts")).alias("start_micros"),
+            F.unix_micros(F.max("ts")).alias("end_micros"),
             distinct_seconds(F.when(sound, F.col("ts"))).alias("sound_seconds"),
             *wear_totals(thresholds),
-            *(F.count_if(inside).alias(name) for name, inside in _time_bins().items()),
+            *(F.count_if(inside).alias(name) for name, inside in zip(_TIME_BINS, _in_time_bins())),
         )
     )
 
 
 def _profile() -> list[Column]:
-    shares = [F.col(name) / F.col("total_seconds") for name in _time_bins()]
+    shares = [F.col(name) / F.col("total_seconds") for name in _TIME_BINS]
     return [*shares, *statistics_from_totals().values()]
 
 
-def _herd(candidates: DataFrame, dimensions: int, steps: int) -> list[Row]:
-    """Pick, per archetype, the minutes whose `offset` vectors add up as nearly to zero as a greedy choice gets."""
-    picks: list[Row] = []
-    for _ in range(steps):
-        drift = F.lit([0.0] * dimensions)
-        for archetype in {pick.archetype for pick in picks}:
-            total = np.sum([pick.offset for pick in picks if pick.archetype == archetype], axis=0)
-            drift = F.when(F.col("archetype") == archetype, F.lit(total)).otherwise(drift)
-        moved = F.zip_with("offset", drift, lambda a, b: a + b)
-        miss = F.aggregate(moved, F.lit(0.0), lambda squares, x: squares + x * x)
-        unused = candidates.where(~F.col("stretch").isin([pick.stretch for pick in picks]))
-        best = unused.groupBy("archetype").agg(F.min(F.struct(miss, "stretch", "offset")).alias("best"))
-        picks += best.select("archetype", "best.stretch", "best.offset").collect()
-    return picks
+def _best_drives(candidates: DataFrame, minutes: int) -> DataFrame:
+    """Per archetype, the candidates whose `offset` vectors add up most nearly to zero, with their `position`."""
 
+    def herd(pile: pa.Table) -> pa.Table:
+        pile = pile.sort_by([(name, "ascending") for name in _KEY])
+        offsets = pile["offset"].combine_chunks().flatten().to_numpy().reshape(len(pile), -1)
+        picked: list[int] = []
+        for _ in range(min(minutes, len(pile))):
+            misses = np.linalg.norm(offsets + offsets[picked].sum(axis=0), axis=1)
+            misses[picked] = np.inf
+            picked.append(misses.argmin())
+        drive, miss = pile.take(picked).drop_columns("offset"), np.linalg.norm(offsets[picked].mean(axis=0))
+        positions = pa.array(range(1, len(picked) + 1), pa.int32())
+        return drive.append_column("position", positions).append_column("miss", pa.repeat(miss, len(drive)))
 
-def assemble_cycles(readings: DataFrame, thresholds: Thresholds = Thresholds(), minutes: int = 12) -> DataFrame:
+    dealt = candidates.withColumn("pile", F.pmod(F.xxhash64(*_KEY), "piles"))
+    columns = dealt.drop("offset").schema.add("position", "integer").add("miss", "double")
+    drives = dealt.groupBy("archetype", "pile").applyInArrow(herd, columns)
+    rank = F.rank().over(Window.partitionBy("archetype").orderBy("miss", "pile"))
+    return drives.withColumn("rank", rank).where(F.col("rank") == 1)
+
+
+def assemble_cycles(
+    readings: DataFrame, thresholds: Thresholds = Thresholds(), minutes: int = 12, pile_minutes: int = 50_000
+) -> DataFrame:
     """Up to `minutes` real stretches per known archetype, in driving order; the first few make a fair shorter drive.
 
     Each row also gives the wear indices of the whole drive (`cycle_`) and of all the archetype's readings (`target_`),
     and `profile_error`: the greatest difference between the two in the share of time in a speed band or on a surface.
     """
-    additive = [*WEAR_TOTALS, *_time_bins()]
+    additive = [*WEAR_TOTALS, *_TIME_BINS]
     driven = materialize(_minutes(readings, thresholds))
     usable = F.col("sound_seconds") >= _LEAST_SOUND_SECONDS
-    profile = _profile()
+    profile, indices = _profile(), wear_from_totals()
     spread = F.array(*(F.stddev_pop(F.when(usable, part)) for part in profile)).alias("spread")
+    piles = F.ceil(F.count_if(usable) / pile_minutes).alias("piles")
     targets = materialize(
         driven.groupBy("archetype")
-        .agg(spread, *(F.sum(name).alias(name) for name in additive))
-        .select("archetype", "spread", F.array(*profile).alias("target"), F.struct(*wear_from_totals()).alias("wear"))
+        .agg(spread, piles, *(F.sum(name).alias(name) for name in additive))
+        .withColumns({"target": F.array(*profile), "wear": F.struct(*indices)})
+        .drop(*additive)
     )
     offsets = (
         F.when(F.col("spread")[axis] > 1e-9, (part - F.col("target")[axis]) / F.col("spread")[axis]).otherwise(0.0)
         for axis, part in enumerate(profile)
     )
-    candidates = driven.where(usable).join(targets, "archetype").withColumn("stretch", F.to_json(F.struct(*_KEY)))
-    described = materialize(candidates.select("archetype", "stretch", F.array(*offsets).alias("offset")))
-    picked = [pick.stretch for pick in _herd(described, len(profile), minutes)]
+    candidates = driven.where(usable).join(targets, "archetype").withColumn("offset", F.array(*offsets))
 
     cycle = Window.partitionBy("archetype")
-    turn = F.array_position(F.lit(picked).cast("array<string>"), F.col("stretch"))
-    errors = (F.abs(profile[axis] - F.col("target")[axis]) for axis in range(len(_time_bins())))
+    errors = (F.abs(profile[axis] - F.col("target")[axis]) for axis in range(len(_TIME_BINS)))
     return (
-        candidates.where(F.col("stretch").isin(picked))
-        .withColumns({"position": F.row_number().over(cycle.orderBy(turn)), "readings": F.col("total_seconds")})
+        _best_drives(candidates.select(*driven.columns, "piles", "offset"), minutes)
+        .join(targets, "archetype")
+        .withColumn("readings", F.col("total_seconds"))
         .withColumns({name: F.sum(name).over(cycle) for name in additive})
         .select(
             "archetype",
             "position",
             "vehicle_id",
-            "start_ts",
-            "end_ts",
+            F.timestamp_micros("start_micros").alias("start_ts"),
+            F.timestamp_micros("end_micros").alias("end_ts"),
             "readings",
-            *(index.alias(f"cycle_{name}") for name, index in zip(WEAR_INDICES, wear_from_totals())),
+            *(index.alias(f"cycle_{name}") for name, index in zip(WEAR_INDICES, indices)),
             *(F.col("wear")[name].alias(f"target_{name}") for name in WEAR_INDICES),
             F.greatest(*errors).alias("profile_error"),
         )

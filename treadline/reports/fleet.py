@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from treadline.functions.events import is_event
-from treadline.functions.labels import is_known
 from treadline.functions.ranges import in_range
 from treadline.operators.voting import majority
 from treadline.schema import KNOWN_VALUES, LABELS, SEGMENT
@@ -181,7 +180,9 @@ def usage_mix(readings: DataFrame) -> DataFrame:
         for label in ("road_surface", "driving_style")
         for value in KNOWN_VALUES[label]
     ]
-    return tidy.where(is_known("archetype")).groupBy("archetype").agg(F.sum("count").alias("readings"), *shares)
+    # Spark would move a filter on the tidied archetype into the scan, and tidy every reading after all.
+    known = seconds("archetype", *KNOWN_VALUES["archetype"]).alias("readings")
+    return tidy.groupBy("archetype").agg(known, *shares).where(F.col("readings") > 0)
 
 
 def usage_mix_by_archetype(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import combinations, combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from treadline.functions.labels import is_known
+from treadline.functions.labels import decode, encode, is_known
 from treadline.functions.stats import clip, nan_to_null, varies
 from treadline.operators.correlation import pairwise_correlations
 from treadline.operators.features import VEHICLE_FEATURES_SQL, vehicle_features
@@ -69,7 +69,9 @@ FROM cells
 def correlate_signals(readings: DataFrame) -> DataFrame:
     """Pearson's coefficient of every pair of signals per known surface, each over the readings that have both."""
     pairs = list(combinations(sorted(SIGNALS), 2))
-    found = pairwise_correlations(readings.where(is_known("road_surface")), ["road_surface"], pairs)
+    # The key is looked up once per pair, and a number is far cheaper to look up than text.
+    coded = readings.where(is_known("road_surface")).withColumn("code", encode("road_surface"))
+    found = pairwise_correlations(coded, ["code"], pairs).withColumn("code", decode("road_surface", F.col("code")))
     return found.toDF("road_surface", "signal_a", "signal_b", "pairs", "correlation")
 
 
