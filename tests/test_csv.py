@@ -73,6 +73,18 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.mark.parametrize("block_bytes", [500, 10**9])
+def test_only_first_lines_are_dropped_however_files_are_cut_or_packed(spark, tmp_path, block_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    uploads = {file_id: lines for file_id, lines in odd_files().items() if max(map(len, lines)) < 500} | {9: []}
+    from_files = read_readings(session, write_files(tmp_path / "in", uploads), "csv")
+    assert_same_rows(from_files, csv_files.parse_readings(csv_files.body_lines(archive(spark, uploads))))
+    assert from_files.where("vehicle_id = 'A'").count() == rows_of(from_files, "vehicle_id").count(("A",))
+
+
 def test_compressed_files_are_loaded_by_date_and_counted(spark, tmp_path):
     lines = [HEADER, csv_line(ts="2025-03-01 23:59:59"), csv_line(), csv_line()]
     (tmp_path / "in.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))

@@ -139,6 +139,16 @@ def test_backfills_rewrite_only_their_dates_and_build_on_each_other(spark, tmp_p
     assert {path.parent.name for path in written[0] ^ written[2]} == {"date=2025-03-02"}
 
 
+def test_a_backfill_that_crashed_adds_its_readings_once(spark, tmp_path, monkeypatch):
+    history, late = frame(spark, [reading(1)]), frame(spark, [message(1, 2, speed_kmh=70)], FEED)
+    with monkeypatch.context() as patched, pytest.raises(Crash):
+        patched.setattr(MergeTable, "rewrite", crash)
+        merges.backfill_summary(history, late, "first", str(tmp_path))
+    for change in ("first", "same-again"):
+        summary = merges.backfill_summary(history, late, change, str(tmp_path))
+        assert rows_of(summary, "readings", "added", "mean_speed") == [(2, 1, 60)]
+
+
 def test_a_refresh_survives_a_crash_and_leaves_other_vehicles_alone(spark, tmp_path, monkeypatch):
     history = [reading(-HOUR, acceleration=1), reading(HOUR, acceleration=2, driving_style="moderate")]
     history += [reading(0, vehicle_id="VH2")]

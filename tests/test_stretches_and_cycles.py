@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from tests.compare import assert_same_rows, rows_of, run_sql, to_pandas
-from tests.fleet import HOUR, SMALL_MODELS, at, frame, reading
+from tests.fleet import HOUR, SMALL_MODELS, at, frame, reading, write_tables
 from treadline.models.per_second import smoothed_surface_stretches
 from treadline.operators.stretches import surface_stretches
 from treadline.operators.wear import WEAR_OF_SQL
@@ -53,6 +53,13 @@ def test_stretches_tile_every_trip(spark, odd_dir):
     assert (along.cumcount() + 1 == stretches["stretch_no"]).all()
 
 
+def test_stretches_come_from_the_saved_model_even_without_labels(spark, tmp_path):
+    for name, surface in (("labelled", "rural"), ("unlabelled", None)):
+        data_dir = write_tables(tmp_path / name, telemetry=[reading(n, road_surface=surface) for n in range(30)])
+        stretches = smoothed_surface_stretches(spark, data_dir, str(tmp_path), SMALL_MODELS)
+        assert rows_of(stretches, "road_surface", "seconds") == [("rural", 30)]
+
+
 def test_a_test_drive_mixes_its_minutes_as_the_archetype_does(spark):
     fast = {"speed_kmh": 130, "road_surface": "highway", "vibration_g": 0.25}
     rows = [reading(second, **(fast if second % 240 < 60 else {})) for second in range(2_400)]

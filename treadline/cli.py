@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from treadline.catalog import QUERIES, STREAMS
 from treadline.errors import IntegrityError, MissingInputError
+from treadline.models.classifier import Classifier
+from treadline.models.specs import ROAD_SURFACE
 from treadline.plans.durability import build_targets
 from treadline.plans.full_run import STAGES, Run
 from treadline.plans.ingest import INPUT_FORMATS, load_readings, screen_uploads
@@ -32,7 +34,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("treadline").setLevel(logging.INFO)
     try:
-        options.command(spark or build_session(), options)
+        options.command(spark or build_session({"spark.log.level": options.spark_log}), options)
     except (MissingInputError, IntegrityError) as error:
         print(f"treadline: {error}", file=sys.stderr)
         return 1
@@ -78,7 +80,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.name == "csv_ingest":
         inputs = [options.archived]
     elif options.name == "surface_scoring":
-        inputs = [options.models or job.path("models")]
+        inputs = [Classifier.load(spark, options.models or job.path("models"), ROAD_SURFACE)]
     elif options.name == "event_enrichment":
         inputs = [read_parquet(spark, options.targets or job.path("durability_targets"), TARGETS)]
     await_all(STREAMS[options.name](job, *inputs))
@@ -100,6 +102,7 @@ def _settings(path: str) -> Settings:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("treadline", description="Fleet telemetry analytics on Spark.")
+    parser.add_argument("--spark-log", choices=("ERROR", "WARN", "INFO"), default="WARN", help="Spark's own log level")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
 

@@ -1,6 +1,6 @@
 """Labelling every reading with a road surface or driving style, and turning those labels into stretches of road."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treadline.models.classifier import Classifier
@@ -20,14 +20,17 @@ def label_readings(spec: ModelSpec, readings: DataFrame, models_dir: str, settin
     return saved.predict_in_bulk(marked)
 
 
+def _surface_chances() -> list[Column]:
+    return [F.col("probabilities")[code].alias(surface) for code, surface in enumerate(ROAD_SURFACES)]
+
+
 def road_surface_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """The likeliest road surface of every reading, with the probability of each surface."""
     models_dir = f"{output_folder(spark, output_dir, 'road-surface')}/models"
     labelled = label_readings(ROAD_SURFACE, read_telemetry(spark, data_dir), models_dir, settings)
-    chances = (F.col("probabilities")[code].alias(surface) for code, surface in enumerate(ROAD_SURFACES))
-    return labelled.select(*READING_KEY, "road_surface", "held_out", "predicted_surface", *chances)
+    return labelled.select(*READING_KEY, "road_surface", "held_out", "predicted_surface", *_surface_chances())
 
 
 def driving_style_predictions(
@@ -42,5 +45,14 @@ def driving_style_predictions(
 def smoothed_surface_stretches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Each trip as a few stable stretches of one predicted road surface."""
-    return surface_stretches(road_surface_predictions(spark, data_dir, output_dir, settings))
+    """Each trip as a few stable stretches of one predicted road surface.
+
+    The output folder's road surface model is used; if there is none, it is first trained on all labelled readings.
+    """
+    readings, models_dir = read_telemetry(spark, data_dir), f"{output_folder(spark, output_dir, 'stretches')}/models"
+    if Classifier.is_saved(spark, models_dir, ROAD_SURFACE):
+        model = Classifier.load(spark, models_dir, ROAD_SURFACE)
+    else:
+        model = Classifier.fit(ROAD_SURFACE, readings, settings)
+        model.save(spark, models_dir)
+    return surface_stretches(model.predict_in_bulk(readings).select(*READING_KEY, *_surface_chances()))

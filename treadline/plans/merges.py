@@ -68,7 +68,9 @@ class TelemetryTable:
         self.quarantine = f"{output_dir}/telemetry_quarantine"
 
     def seed(self, readings: DataFrame) -> None:
-        """Start from a copy of the readings, keeping the greatest of those that share a key."""
+        """Start from a copy of the readings, keeping the greatest of those that share a key, unless that is done."""
+        if self.table.exists():
+            return
         no_message = {"message_id": F.lit(None).cast("long"), "received_at": F.lit(None).cast("timestamp")}
         self._set_aside(readings.withColumns(no_message), _FIRST_LOAD)
         rows = greatest_per_key(readings.where(has_key())).withColumns(no_message)

@@ -119,9 +119,9 @@ FROM ({FIRST_MESSAGES_SQL})
 """
 
 
-def start_surface_scoring(job: StreamJob, models_dir: str) -> list[StreamingQuery]:
-    """Load the road surface model and append one prediction per message to `surfaces`, stored by date of arrival."""
-    model, surfaces = Classifier.load(job.spark, models_dir, ROAD_SURFACE), job.log("surfaces")
+def start_surface_scoring(job: StreamJob, model: Classifier) -> list[StreamingQuery]:
+    """Append the road surface model's prediction for each message to `surfaces`, stored by date of arrival."""
+    surfaces = job.log("surfaces")
 
     def handle(delivered: DataFrame, batch: int) -> None:
         scored = model.predict(surfaces.unseen(batch, delivered))
@@ -140,6 +140,7 @@ def stream_surface_scoring(
     # A resumed stream goes on with the model that it began with.
     if not Classifier.is_saved(spark, models_dir, ROAD_SURFACE):
         Classifier.fit(ROAD_SURFACE, read_telemetry(spark, data_dir), settings).save(spark, models_dir)
-    replay_feed(job, partial(start_surface_scoring, models_dir=models_dir), read_feed(spark, data_dir), batches)
+    start = partial(start_surface_scoring, model=Classifier.load(spark, models_dir, ROAD_SURFACE))
+    replay_feed(job, start, read_feed(spark, data_dir), batches)
     columns = "message_id long, vehicle_id string, ts timestamp, road_surface string, predicted_surface string"
     return job.log("surfaces").rows(columns)

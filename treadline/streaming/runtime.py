@@ -1,6 +1,6 @@
 """What all streaming jobs share: their folders, their exactly-once sinks, and replaying a recording through them."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -28,9 +28,8 @@ _STATE_DEFAULTS = {
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _session_defaults(spark: SparkSession, defaults: dict[str, str | int | bool]) -> Iterator[None]:
     """Fill in settings that the session leaves unset while a query starts; the query keeps its own copy."""
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
@@ -79,7 +78,8 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _state_defaults(self.spark):
+        cores = self.spark.sparkContext.defaultParallelism
+        with _session_defaults(self.spark, {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": cores}):
             return writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).trigger(**trigger).start()
 
 
@@ -104,7 +104,7 @@ def await_all(queries: list[StreamingQuery]) -> None:
             query.stop()
 
 
-def replay(job: StreamJob, start: Starter, deliveries: Iterable[DataFrame]) -> None:
+def replay(job: StreamJob, start: Starter, deliveries: Sequence[DataFrame]) -> None:
     """Land each delivery as a folder of Parquet files, and after each one run the job until it is idle.
 
     The job stops and resumes between deliveries, and a replay that is run again lands nothing twice.
@@ -115,4 +115,8 @@ def replay(job: StreamJob, start: Starter, deliveries: Iterable[DataFrame]) -> N
             delivery.write.parquet(folder, mode="overwrite")
         elif files.exists(job.spark, f"{job.landing}/delivery-{number + 1:05d}"):
             continue
-        await_all(start(job))
+        # What a delivery closes is published by the next one's batch, so only the last needs a batch without data.
+        is_last = number == len(deliveries) - 1
+        with _session_defaults(job.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": is_last}):
+            queries = start(job)
+        await_all(queries)

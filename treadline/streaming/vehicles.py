@@ -75,20 +75,22 @@ def start_wear_tracking(job: StreamJob) -> list[StreamingQuery]:
     residue behind, and then adds up the days of its vehicles.
     """
     versions, days, wear = job.log("reading_versions"), job.vehicle_table("daily_totals"), job.vehicle_table("wear")
+    keyed = messages(job).where(has_key()).select(*READING_KEY, *ARRIVAL, *WEAR_SIGNALS, utc_date("ts").alias("date"))
 
     def handle(delivered: DataFrame, batch: int) -> None:
-        change, touched = f"batch-{batch}", delivered.select("vehicle_id", "date")
-        if wear.has_applied(change):
-            return
-        versions.append(batch, delivered)
-        on_dates = versions.read(delivered.schema, partitions_of(touched, "date")).drop("batch")
+        if not wear.has_applied(f"batch-{batch}"):
+            versions.append(batch, delivered)
+            with materialized(delivered.select("vehicle_id", "date").distinct()) as touched:
+                rescore(touched, f"batch-{batch}")
+
+    def rescore(touched: DataFrame, change: str) -> None:
+        on_dates = versions.read(keyed.schema, partitions_of(touched, "date")).drop("batch")
         in_force = latest_per_key(matching(on_dates, touched, touched.columns))
         days.replace(change, touched, in_force.groupBy(*touched.columns).agg(*wear_totals(job.thresholds)))
         totals = days.rows_of(touched).groupBy("vehicle_id").agg(*(F.sum(name).alias(name) for name in WEAR_TOTALS))
         scores = totals.select("vehicle_id", "total_seconds", *wear_from_totals())
         wear.replace(change, touched.select("vehicle_id"), scores)
 
-    keyed = messages(job).where(has_key()).select(*READING_KEY, *ARRIVAL, *WEAR_SIGNALS, utc_date("ts").alias("date"))
     return [job.each_batch(keyed, "wear", handle)]
 
 
