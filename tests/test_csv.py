@@ -82,6 +82,7 @@ def test_only_first_lines_are_dropped_however_files_are_cut_or_packed(spark, tmp
     uploads = {file_id: lines for file_id, lines in odd_files().items() if max(map(len, lines)) < 500} | {9: []}
     from_files = read_readings(session, write_files(tmp_path / "in", uploads), "csv")
     assert_same_rows(from_files, csv_files.parse_readings(csv_files.body_lines(archive(spark, uploads))))
+    # A filter that ran ahead of the search for first lines would cost each file a further line.
     assert from_files.where("vehicle_id = 'A'").count() == rows_of(from_files, "vehicle_id").count(("A",))
 
 

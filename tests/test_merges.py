@@ -16,6 +16,7 @@ from treadline.plans.durability import require_features
 from treadline.plans.refresh import FeatureRefresher
 from treadline.plans.warehouse import TABLES, create_and_load_tables
 from treadline.schema import FEATURES, FEED, READING_COLUMNS, TARGETS
+from treadline.settings import Settings, Thresholds
 from treadline.sources import merge_table
 from treadline.sources.batch_log import BatchLog
 from treadline.sources.merge_table import MergeTable, VehicleTable
@@ -127,6 +128,13 @@ def test_a_second_run_changes_nothing(spark, odd_dir, tmp_path, job):
     assert_same_rows(job(spark, odd_dir, str(tmp_path)), first)
 
 
+def test_other_thresholds_make_a_new_change(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", telemetry=[reading(0, braking_force=1)])
+    for limit, expected in ((3.0, (1.5, "inserted")), (0.5, (9.5, "updated"))):
+        targets = merges.durability_targets_upsert(spark, data_dir, str(tmp_path), Settings(Thresholds(limit)))
+        assert rows_of(targets, "brake_wear_idx", "outcome") == [expected]
+
+
 def test_backfills_rewrite_only_their_dates_and_build_on_each_other(spark, tmp_path):
     history = [reading(-1), reading(1), reading(DAY)]
     feeds = [[], [message(1, -1, speed_kmh=99), message(2, 2, speed_kmh=70)], [message(3, 3, speed_kmh=90)]]

@@ -21,6 +21,7 @@ def label_codes(rows: DataFrame, label: str) -> DataFrame:
     """
     values = rows.select(label).dropna().distinct()
     ranges = materialize(values.repartitionByRange(label).withColumn("range", F.spark_partition_id()))
+    # This window sees one row per shuffle partition.
     earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
     offsets = ranges.groupBy("range").count().select("range", earlier.alias("offset"))
     code = F.col("offset") + F.row_number().over(Window.partitionBy("range").orderBy(label)) - 1

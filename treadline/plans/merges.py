@@ -4,6 +4,7 @@ Tables that report an `outcome` also store the `change` that last wrote each row
 """
 
 from collections.abc import Sequence
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +53,10 @@ def _as_of(rows: DataFrame, change: str, columns: Sequence[str]) -> DataFrame:
     return rows.select(*columns, F.when(F.col("change") == change, F.col("outcome")).otherwise("kept").alias("outcome"))
 
 
-def _change_from(spark: SparkSession, data_dir: str, table: str) -> str:
-    """A name for merging an input table, which stays the same for as long as that table does."""
-    return f"{table}-{files.version(spark, table_path(data_dir, table))}"
+def _change_from(spark: SparkSession, data_dir: str, table: str, thresholds: Thresholds | None = None) -> str:
+    """A name for merging an input table, which stays the same for as long as that table and any thresholds do."""
+    limits = astuple(thresholds) if thresholds else ()
+    return "-".join(map(str, (table, files.version(spark, table_path(data_dir, table)), *limits)))
 
 
 class TelemetryTable:
@@ -200,7 +202,7 @@ def feature_table_merge(
     table = VehicleTable(spark, f"{output_folder(spark, output_dir, 'feature-merge')}/vehicle_features")
     table.seed(_stamped(_storable(read_stored_features(spark, data_dir)), _FIRST_LOAD))
     fresh = vehicle_features(read_telemetry(spark, data_dir), settings.thresholds)
-    return merge_features(table, _change_from(spark, data_dir, "telemetry"), fresh)
+    return merge_features(table, _change_from(spark, data_dir, "telemetry", settings.thresholds), fresh)
 
 
 _WITHOUT_NAN_SQL = ", ".join(
@@ -236,7 +238,7 @@ def durability_targets_upsert(
     table = VehicleTable(spark, f"{output_folder(spark, output_dir, 'targets-upsert')}/durability_targets")
     table.seed(_stamped(read_stored_targets(spark, data_dir), _FIRST_LOAD))
     fresh = vehicle_wear(read_telemetry(spark, data_dir), settings.thresholds)
-    return upsert_wear(table, _change_from(spark, data_dir, "telemetry"), fresh)
+    return upsert_wear(table, _change_from(spark, data_dir, "telemetry", settings.thresholds), fresh)
 
 
 DURABILITY_TARGETS_UPSERT_SQL = f"""
