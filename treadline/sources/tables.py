@@ -28,7 +28,8 @@ def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFr
 def write_parquet(frame: DataFrame, path: str, *partitions: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as read back."""
     frame.write.parquet(path, mode="overwrite", partitionBy=partitions or None)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return stored.select(*frame.columns) if partitions else stored
 
 
 def small_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
