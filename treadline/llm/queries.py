@@ -1,14 +1,23 @@
 """Each operator on a folder of tables, with digests in place of its bulky outputs, so that runs can be compared."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treadline.llm import bpe, sharding, simhash, token_counts
+from treadline.llm import bpe, decontamination, repeats, sharding, simhash, token_counts
+from treadline.llm.context_tree import ContextTreeModel
+from treadline.llm.language import LanguageIdentifier
+from treadline.llm.scoring import score_texts
 from treadline.llm.tasks import utf8
+from treadline.llm.unigram import UnigramModel
+from treadline.llm.vector_search import VectorIndex
 from treadline.sources.tables import table_path
 from treadline.sources.workspace import output_folder
 
 CONTEXT_TOKENS = 512
+NEIGHBOURS = 20
+QUERY_SPACING = 20
 SHARDS = 40
 
 
@@ -21,6 +30,17 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the checksum of a document's id leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(embeddings, NEIGHBOURS).search(embeddings.where(F.col("vec_id") % QUERY_SPACING == 0))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes decoded from them."""
     encoded = bpe.encode(_texts(spark, data_dir), ranks_file, packed=True, round_trip=True)
@@ -56,3 +76,46 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document overlaps a benchmark item, and if so which and where."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(_texts(spark, data_dir), benchmark).drop("text")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language. A quarter is held out of training, to show how far it can be trusted."""
+    held_out = _in_fold(2, 4)
+    identifier = LanguageIdentifier.fit(read_table(spark, data_dir, "documents").where(~held_out))
+    predicted = identifier.predict(_texts(spark, data_dir))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a context tree and a unigram baseline, with a tenth held out."""
+    documents, held_out = _texts(spark, data_dir), _in_fold(0, 10)
+    baseline, tree = UnigramModel.fit(documents.where(~held_out)), ContextTreeModel.fit(documents.where(~held_out))
+    return score_texts(documents, [baseline, tree], keep=["doc_id"]).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("n_tokens").cast("long"),
+        F.col("n_known").cast("long"),
+        F.lit(baseline.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        (-math.log10(2) * F.col("code_bits")).alias("score"),
+        (F.col("code_bits") / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes or more, with a digest of the rest."""
+    spans = F.col("repeated_spans")
+    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return repeats.add_repeated_spans(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.length(utf8("text")).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(repeats.bytes_outside(utf8("text"), spans), 256).alias("kept_sha256"),
+    )
