@@ -27,16 +27,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_fleet(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", returncode=4)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """About twenty vehicles."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_fleet("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """About two hundred vehicles: enough to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_fleet("sf0.01")
 
 
 @pytest.fixture(scope="session")

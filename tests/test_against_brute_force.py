@@ -22,6 +22,7 @@ from treadline.reports.vibration import (
     fatigue_damage,
     load_spectrum,
     vibration_baseline_clipped,
+    vibration_fatigue_damage,
     vibration_rainflow_cycles,
 )
 from treadline.schema import ARCHETYPES, LABELS, READING_COLUMNS, READING_KEY, ROAD_SURFACES, SIGNALS
@@ -51,7 +52,7 @@ def cycle_ranges(series: list[float]) -> list[float]:
     while place + 3 < len(points):
         a, b, c, d = points[place : place + 4]
         if min(a, d) <= min(b, c) and max(b, c) <= max(a, d):
-            ranges.append(round(abs(b - c), 4))
+            ranges.append(abs(b - c))
             del points[place + 1 : place + 3]
             place = 0
         else:
@@ -62,7 +63,7 @@ def cycle_ranges(series: list[float]) -> list[float]:
 def spectrum(readings: pd.DataFrame) -> list[tuple]:
     rows = []
     for vehicle_id, own in readings.dropna(subset=["ts", "vibration_g"]).groupby("vehicle_id"):
-        ranges = cycle_ranges(own.groupby("ts")["vibration_g"].max().tolist())
+        ranges = [round(size, 4) for size in cycle_ranges(own.groupby("ts")["vibration_g"].max().tolist())]
         for start, cycles in Counter(size // 0.25 * 0.25 for size in ranges).items():
             rows.append((vehicle_id, start, cycles, max(size for size in ranges if size < start + 0.25)))
     return rows
@@ -84,7 +85,7 @@ def test_rainflow_cycles_with_ties_across_periods_and_arrow_batches(spark):
     rows += [reading(n * 600, vehicle_id="spiral", vibration_g=(-1) ** n * size) for n, size in enumerate(swings)]
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        assert_rows_are(load_spectrum(frame(spark, rows)), spectrum(pd.DataFrame(rows)))
+        assert_rows_are(load_spectrum(frame(spark, rows)).drop("damage"), spectrum(pd.DataFrame(rows)))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
@@ -93,7 +94,15 @@ def test_one_cycle_of_twice_the_range_does_as_much_damage_as_thirty_two(spark):
     series = {"few": [0, 3, 1, 4], "many": [0, *[2, 1] * 32, 4], "flat": [1, 1, None]}
     rows = [reading(n, vehicle_id=name, vibration_g=x) for name, values in series.items() for n, x in enumerate(values)]
     damage = rows_of(fatigue_damage(frame(spark, rows)).orderBy("vehicle_id"))
-    assert damage == [("few", 1, 2, pytest.approx(32, rel=0.04)), ("many", 32, 1, pytest.approx(32, rel=0.04))]
+    assert damage == [("few", 1, 2, 32), ("many", 32, 1, 32)]
+
+
+def test_damage_is_the_exact_sum_over_all_cycles(spark, tiny_dir):
+    measured = telemetry(tiny_dir).dropna(subset=["ts", "vibration_g"])
+    series = measured.groupby(["vehicle_id", "ts"])["vibration_g"].max().groupby("vehicle_id")
+    exact = {name: sum(size**5 for size in cycle_ranges(values.tolist())) for name, values in series}
+    found = dict(rows_of(vibration_fatigue_damage(spark, tiny_dir), "vehicle_id", "equivalent_cycles"))
+    assert found == pytest.approx({name: damage for name, damage in exact.items() if damage}, rel=1e-9)
 
 
 def clipped(values: np.ndarray) -> tuple:
@@ -199,7 +208,8 @@ def test_similar_vehicles(spark, data_dir):
 
 
 @pytest.mark.parametrize("count", [1, 3, 400])
-def test_neighbours_are_exact_across_cells_with_ties_and_twins(spark, count):
+def test_neighbours_are_exact_across_cells_with_ties_and_twins(spark, count, monkeypatch):
+    monkeypatch.setattr("treadline.operators.neighbours._SEEKERS_PER_TASK", 10)
     random = Random(8)
     places = [[0.0] * 3 if n % 3 == 0 else [float(random.randint(-9, 9)) for _ in range(3)] for n in range(count)]
     points = {f"V{number}": place for number, place in enumerate(places)}

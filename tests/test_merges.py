@@ -6,20 +6,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, physical_plan, rows_of, run_sql
 from tests.fleet import DAY, HOUR, frame, message, reading, write_tables
 from treadline.errors import IntegrityError
 from treadline.operators.features import vehicle_features
 from treadline.operators.messages import split_by_arrival
+from treadline.operators.timeline import during, slices_of
 from treadline.plans import merges
 from treadline.plans.durability import require_features
-from treadline.plans.refresh import FeatureRefresher
+from treadline.plans.refresh import REFRESHED_FEATURES_SQL, FeatureRefresher
 from treadline.plans.warehouse import TABLES, create_and_load_tables
 from treadline.schema import FEATURES, FEED, READING_COLUMNS, TARGETS
 from treadline.settings import Settings, Thresholds
-from treadline.sources import merge_table
+from treadline.sources import files, merge_table
 from treadline.sources.batch_log import BatchLog
 from treadline.sources.merge_table import MergeTable, VehicleTable
+from treadline.sources.revised_table import RevisedTable
 from treadline.sources.tables import read_feed, read_telemetry
 
 
@@ -91,7 +93,7 @@ def test_a_vehicle_table_keeps_the_buckets_that_it_began_with(spark, tmp_path):
 
     VehicleTable(spark, str(tmp_path), buckets=3).seed(vehicles(1))
     reopened = VehicleTable(spark, str(tmp_path), buckets=50)
-    reopened.replace("again", vehicles(2).select("vehicle_id"), vehicles(2))
+    reopened.merge("again", vehicles(2), lambda _, incoming: incoming)
     assert_same_rows(reopened.rows(), vehicles(2))
 
 
@@ -163,20 +165,72 @@ def test_a_refresh_survives_a_crash_and_leaves_other_vehicles_alone(spark, tmp_p
     late = [message(1, 5, delay=DAY, acceleration=7)] * 2 + [message(2, None, vehicle_id=None, acceleration=3)]
 
     def restart():
-        refresher = FeatureRefresher(frame(spark, history), str(tmp_path), buckets=64)
+        refresher = FeatureRefresher(frame(spark, history), str(tmp_path))
         refresher.seed()
         return refresher
 
     refresher = restart()
-    (other_vehicle,) = refresher.features.rows().where("vehicle_id = 'VH2'").select(F.input_file_name()).first()
-    monkeypatch.setattr(refresher.features, "replace", crash)
+    seeded = data_files(tmp_path)
+    monkeypatch.setattr(refresher.features, "revise", crash)
     with pytest.raises(Crash):
         refresher.apply(0, frame(spark, late, FEED))
     refresher = restart()
     for batch in (0, 0, 1):
         refresher.apply(batch, frame(spark, late, FEED))
     assert_same_rows(refresher.features.rows(), vehicle_features(frame(spark, history + late[1:])))
-    assert other_vehicle in refresher.features.rows().inputFiles()
+    assert seeded < data_files(tmp_path)
+    appended = spark.read.schema("vehicle_id string").parquet(*map(str, data_files(tmp_path) - seeded))
+    assert set(rows_of(appended, "vehicle_id")) == {("VH1",), (None,)}
+
+
+def test_a_refresh_finishes_a_stopped_batch_and_scans_only_its_hours(spark, tmp_path, monkeypatch):
+    feed = [message(1, 5), message(2, 3 * HOUR), message(3, 9 * HOUR)]
+    data_dir = write_tables(tmp_path / "data", telemetry=[reading(0), reading(DAY)], telemetry_feed=feed)
+    refresher = FeatureRefresher(read_telemetry(spark, data_dir), str(tmp_path))
+    refresher.seed()
+    with monkeypatch.context() as patched, pytest.raises(Crash):
+        patched.setattr(refresher.features, "revise", crash)
+        refresher.catch_up(read_feed(spark, data_dir), 2)
+    refresher.catch_up(read_feed(spark, data_dir), 1)
+    assert_same_rows(refresher.features.rows(), run_sql(REFRESHED_FEATURES_SQL, data_dir))
+    plan = physical_plan(refresher.readings_in(slices_of(frame(spark, feed[:1], FEED)), 1))
+    assert plan.count("PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts,") == 2
+
+
+def test_many_hours_are_covered_by_few_ranges(spark):
+    wanted = [reading(None), *(reading(n * n * HOUR + HOUR - 1) for n in range(50))]
+    others = [reading(2 * HOUR), reading(2_400 * HOUR), reading(-1), reading(2_402 * HOUR)]
+    covered = frame(spark, wanted + others).where(during(slices_of(frame(spark, wanted))))
+    assert_same_rows(covered, frame(spark, wanted + others[:1]))
+
+
+def test_revisions_are_folded_without_touching_a_large_base(spark, tmp_path, monkeypatch):
+    def rows(names, n):
+        return frame(spark, [{"vehicle_id": name, "n": n} for name in names], "vehicle_id string, n long")
+
+    table, others = RevisedTable(spark, str(tmp_path), most_parts=3), [f"V{number}" for number in range(5_000)]
+    table.revise(0, rows([None, "a", "a", *others], 0))
+    base = data_files(tmp_path)
+    for batch, names in enumerate((["a", None], ["a", "b", "b"], ["c"], ["b"]), 1):
+        with monkeypatch.context() as patched, pytest.raises(Crash):
+            patched.setattr(files, "write_note", crash)
+            table.revise(batch, rows(["lost"], batch))
+        for n in (batch, 99):
+            table.revise(batch, rows(names, n))
+    current = [(None, 1), ("a", 2), ("b", 4), ("c", 3)]
+    assert rows_of(table.rows().where("n > 0").orderBy("vehicle_id")) == current and table.rows().count() == 5_004
+    assert rows_of(table.rows_of(rows([None, "a"], 0)).orderBy("vehicle_id")) == current[:2]
+    assert table.rows_of(rows([None, *others], 0)).count() == 5_001
+    assert base < data_files(tmp_path) and len(list(tmp_path.glob("part-*"))) <= 5
+
+
+def test_an_upsert_shuffles_only_the_stored_hours_that_it_touches(spark, odd_dir, tmp_path):
+    table = merges.TelemetryTable(spark, str(tmp_path))
+    table.seed(read_telemetry(spark, odd_dir))
+    stored = table.table.read()
+    tree = physical_plan(merges.merge_readings(stored, stored.limit(1))).split("\n\n")[0]
+    untouched = tree[: tree.index("\n   +- ")]
+    assert "LeftAnti" in untouched and "- Exchange" not in untouched
 
 
 def test_a_recording_is_cut_into_batches_without_gaps_or_overlap(spark):

@@ -1,5 +1,6 @@
 """The classifiers: how well they do on rows they have not seen, and what they promise about their output."""
 
+import re
 from dataclasses import replace
 from random import Random
 
@@ -8,27 +9,21 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of, to_pandas
+from tests.compare import assert_same_rows, gain_over_guessing, physical_plan, rows_of, to_pandas
 from tests.fleet import SMALL_MODELS, frame, reading, write_tables
 from treadline.errors import MissingInputError
 from treadline.models import archetype, explanations, inputs, per_second
 from treadline.models.classifier import Classifier
+from treadline.models.ensembles import Examples
 from treadline.models.evaluation import classification_report
-from treadline.models.grid import Grid
 from treadline.models.specs import ARCHETYPE, DRIVING_STYLE, MODELS, ROAD_SURFACE, ModelSpec
 from treadline.schema import ARCHETYPES, MODEL_FEATURES, READING_KEY, ROAD_SURFACES, SEGMENT
+from treadline.settings import Settings
 from treadline.sources.tables import read_stored_features, read_telemetry
 
 EVERY_MODEL = pytest.mark.parametrize("spec", MODELS, ids=lambda spec: spec.label)
 
 
-def gain_over_guessing(rows: pd.DataFrame, spec: ModelSpec) -> float:
-    """Accuracy on the labelled rows, less that of always guessing their commonest label."""
-    labelled = rows[rows[spec.label].isin(spec.classes)]
-    accuracy = (labelled[spec.label] == labelled[spec.prediction]).mean()
-    return accuracy - labelled[spec.label].value_counts(normalize=True).max()
-
-
 def flat(predicted, spec: ModelSpec):
     chances = {name: F.col("probabilities")[code] for code, name in enumerate(spec.classes)}
     return predicted.withColumns(chances).drop("probabilities")
@@ -69,11 +64,12 @@ def test_archetypes_of_a_period_that_the_model_has_not_seen(spark, small_dir):
 
 
 @EVERY_MODEL
-def test_a_reloaded_model_predicts_in_bulk_what_the_fitted_one_does_row_by_row(spark, odd_dir, tmp_path, spec):
+def test_a_reloaded_model_predicts_what_the_fitted_one_does_without_a_shuffle(spark, odd_dir, tmp_path, spec):
     rows = (read_telemetry if spec.per_second else read_stored_features)(spark, odd_dir)
     model = Classifier.fit(spec, rows, SMALL_MODELS)
     reloaded = model.saved_and_reloaded(spark, str(tmp_path))
-    assert_same_rows(flat(reloaded.predict_in_bulk(rows), spec), flat(model.predict(rows), spec))
+    assert_same_rows(flat(reloaded.predict(rows), spec), flat(model.predict(rows), spec))
+    assert not re.search("Exchange|Join|Python", physical_plan(reloaded.predict(rows)))
     counted = model.predict(rows).groupBy(spec.label, spec.prediction).count()
     assert_same_rows(reloaded.count_predictions(rows, spec.label), counted)
 
@@ -107,18 +103,21 @@ def test_training_needs_a_known_label_and_loading_a_finished_model(spark, tmp_pa
         Classifier.load(spark, str(tmp_path), ARCHETYPE)
 
 
-def test_a_grid_cell_stands_for_the_nearest_levels(spark):
-    random = Random(10)
-    rows = [{"x": random.gauss(0, 50), "y": random.choice((None, 0.0, 0.0, 3.0))} for _ in range(800)]
-    values = frame(spark, rows, "x double, y double")
-    grid = Grid.fit(values, ["x", "y"], 8)
-    centres = {f"{name}_level": centre for name, centre in grid.centre(F.col("cell")).items()}
-    placed = to_pandas(grid.place(values).fillna(0).withColumns(centres))
-    assert [len(grid.levels[name]) for name in "xy"] == [8, 2]
-    assert placed["x_level"].value_counts().between(50, 150).all()
-    for name, levels in grid.levels.items():
-        nearest = [min(levels, key=lambda level: abs(level - value)) for value in placed[name]]
-        assert placed[f"{name}_level"].tolist() == nearest
+@pytest.mark.parametrize("spec", [ROAD_SURFACE, DRIVING_STYLE], ids=lambda spec: spec.label)
+def test_a_model_sees_a_limit_that_one_reading_in_thirty_exceeds(spark, spec):
+    usual, rare = spec.classes[:2]
+    rows = [reading(n, braking_force=n % 30 / 9.5, **{spec.label: rare if n % 30 == 29 else usual}) for n in range(900)]
+    size = replace(spec.size(Settings()), trees=10)
+    model = Classifier.fit(spec, frame(spark, rows), replace(Settings(), **{spec.label: size}))
+    chances = to_pandas(flat(model.predict(frame(spark, rows[28:30])), spec))[rare]
+    assert chances[1] > chances[0] + 0.1
+
+
+def test_every_copy_of_a_reading_is_an_example_and_copies_are_dealt_out(spark):
+    copies = frame(spark, [reading(0)]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(95_000))))
+    examples = Examples.of(DRIVING_STYLE, copies, Settings())
+    tasks = examples.laid_out().groupBy(F.spark_partition_id()).count().collect()
+    assert examples.class_rows == (0, 95_000, 0) and sum(count for _, count in tasks) == 95_000 and len(tasks) > 2
 
 
 def test_a_model_of_constant_signals_predicts_the_commonest_label(spark):
@@ -154,7 +153,7 @@ def test_importances_find_the_one_feature_that_matters(spark, tmp_path):
     assert ranks == tuple(range(1, 20))
 
 
-def test_folds_keep_vehicles_whole_and_are_equally_large(spark, small_dir):
+def test_folds_keep_vehicles_whole_and_are_equally_large(spark, small_dir, uncoalesced):
     dealt = to_pandas(archetype.deal_folds(read_stored_features(spark, small_dir), folds=3, seed=42))
     folds = dealt.groupby("vehicle_id", dropna=False)["fold"]
     sizes = folds.first().value_counts()

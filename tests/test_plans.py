@@ -8,7 +8,15 @@ import pytest
 
 from tests.compare import physical_plan, rows_of
 from treadline.catalog import QUERIES
-from treadline.sources.workspace import checkpoint, materialize, materialized, shared_folder
+from treadline.sources.tables import register_views
+from treadline.sources.workspace import (
+    OUTPUT_SETTING,
+    checkpoint,
+    materialize,
+    materialized,
+    output_folder,
+    shared_folder,
+)
 
 
 def plan_of(spark, data_dir: str, name: str) -> str:
@@ -54,7 +62,7 @@ def test_filters_reach_the_scan(spark, tiny_dir, name, pushed):
         ("fuel_rate_regression", 1),
         ("duplicate_key_report", 1),
         ("per_trip_features", 2),
-        ("segment_trip_features", 3),
+        ("segment_trip_features", 2),
     ],
 )
 def test_the_number_of_shuffles_and_that_there_is_no_join(spark, tiny_dir, name, shuffles):
@@ -97,6 +105,27 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert not folder.exists()
 
 
+def test_results_lie_apart_from_the_checkpoints(spark):
+    session = spark.newSession()
+    assert output_folder(session, None, "job").startswith(session.conf.get("spark.sql.warehouse.dir"))
+    session.conf.set(OUTPUT_SETTING, "hdfs:///results/")
+    assert output_folder(session, None, "job").startswith("hdfs:///results/job-")
+
+
+def test_sql_on_some_dates_reads_only_those(spark, tiny_dir, tmp_path):
+    def assert_pruned(session) -> None:
+        plan = physical_plan(session.sql("SELECT count(*) FROM telemetry WHERE date = DATE '2025-09-10'"))
+        assert re.search(r"PartitionFilters: .*2025-09-10", plan)
+
+    session = spark.newSession()
+    QUERIES["weekly_fleet_report_job"].run(session, tiny_dir, str(tmp_path))
+    assert_pruned(session)
+    (tmp_path / "telemetry.parquet").symlink_to(tmp_path / "readings")
+    for offer in (register_views, QUERIES["vehicle_features_job"].run):
+        offer(session := spark.newSession(), str(tmp_path))
+        assert_pruned(session)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

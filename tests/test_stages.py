@@ -8,11 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of, run_sql, to_pandas
-from tests.fleet import SMALL_MODELS
+from tests.compare import assert_same_rows, gain_over_guessing, rows_of, run_sql, to_pandas
+from tests.fleet import SMALL_MODELS, csv_line
 from treadline.errors import MissingInputError
 from treadline.models.classifier import Classifier
-from treadline.models.specs import MODELS
+from treadline.models.specs import ARCHETYPE, MODELS
 from treadline.operators.wear import VEHICLE_WEAR_SQL
 from treadline.plans import full_run, score_stage
 from treadline.plans.durability import durability_targets_job
@@ -22,6 +22,7 @@ from treadline.plans.train_stage import train_models_job
 from treadline.reports.wear import SEGMENT_WEAR_SQL
 from treadline.schema import ARCHETYPES, PREDICTIONS, WEAR_INDICES
 from treadline.settings import Thresholds
+from treadline.sources.csv_files import HEADER
 
 SCORED = ["vehicle_id", "archetype", *WEAR_INDICES]
 
@@ -41,7 +42,7 @@ def test_training_saves_three_models_and_reports_on_held_out_rows(spark, small_d
         assert lines["support"].sum() == lines["predicted"].sum()
         assert lines["support"].sum() / lines["labelled_rows"].sum() == pytest.approx(0.2, abs=0.04)
         assert lines["recall"].tolist() == pytest.approx((lines["correct"] / lines["support"]).tolist())
-        assert lines["correct"].sum() > lines["support"].max()
+        assert lines["correct"].sum() >= lines["support"].max() + 0.1 * lines["support"].sum()
         assert Classifier.is_saved(spark, f"{tmp_path}/models", spec)
         assert f"{spec.label} model, macro_avg" in caplog.text
     assert "Most important archetype features" in caplog.text
@@ -61,6 +62,11 @@ def test_scoring_trains_only_when_there_is_no_model(spark, odd_dir, tmp_path, mo
     assert_same_rows(score_stage.predict_and_score_job(spark, odd_dir, str(tmp_path)), first)
 
 
+def test_scored_archetypes_beat_guessing(spark, small_dir):
+    assert gain_over_guessing(to_pandas(score_stage.predict_and_score_job(spark, small_dir)), ARCHETYPE) >= 0.15
+    assert gain_over_guessing(to_pandas(full_run_job(spark, small_dir, settings=SMALL_MODELS)), ARCHETYPE) >= 0.1
+
+
 def test_the_durability_table_has_each_vehicles_wear_and_likeliest_labels(spark, small_dir, tmp_path):
     targets = durability_targets_job(spark, small_dir, str(tmp_path), SMALL_MODELS)
     wear = run_sql(VEHICLE_WEAR_SQL, small_dir).drop_columns("total_seconds")
@@ -99,6 +105,16 @@ def test_a_resumed_run_redoes_only_what_is_unfinished_or_out_of_date(spark, tiny
         stricter.execute(["score"])
 
 
+def test_an_edit_of_equal_length_in_a_nested_file_is_noticed(spark, tmp_path):
+    nested = tmp_path / "in/2025/03/fleet.csv"
+    nested.parent.mkdir(parents=True)
+    run = Run(spark, str(tmp_path / "out"), str(tmp_path / "in"))
+    for speed in (1.0, 9.0):
+        nested.write_text(f"{HEADER}\n{csv_line(speed_kmh=speed)}\n")
+        assert (run.execute(["features"]), run.execute(["features"])) == (["features"], [])
+        assert spark.read.csv(f"{run.output_dir}/vehicle_features", header=True).first().mean_speed == str(speed)
+
+
 def test_a_stage_without_its_input_says_what_is_missing(run, tmp_path):
     with pytest.raises(MissingInputError, match="output of the features stage"):
         run.execute(["train"])

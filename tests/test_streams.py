@@ -5,19 +5,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.fleet import SMALL_MODELS, at, csv_line, frame, message, write_tables
+from tests.compare import assert_same_rows, gain_over_guessing, rows_of, run_sql, to_pandas
+from tests.fleet import DAY, SMALL_MODELS, at, csv_line, frame, message, write_tables
+from tests.statements import STATEMENTS
 from treadline.catalog import QUERIES
+from treadline.errors import ClosedReplayError
 from treadline.models.classifier import Classifier
 from treadline.models.specs import ROAD_SURFACE
 from treadline.schema import FEED
 from treadline.sources.csv_files import HEADER
 from treadline.sources.tables import read_feed
-from treadline.streaming import readings, windows
+from treadline.streaming import readings, vehicles, windows
 from treadline.streaming.runtime import StreamJob, await_all, replay
 
-FEED_STREAMS = [name for name, query in QUERIES.items() if name.startswith("stream_") and query.sql]
-FEED_STREAMS.remove("stream_csv_ingest")
+FEED_STREAMS = [name for name in STATEMENTS if name.startswith("stream_") and name != "stream_csv_ingest"]
+NEVER_CLOSED = ["stream_event_features", "stream_wear_upsert", "stream_event_enrichment", "incremental_feature_refresh"]
 
 # Three batches cut this feed at about 400 and 800 seconds of arrival, so each case straddles a cut.
 STRADDLING = [
@@ -60,19 +62,52 @@ def crashing(monkeypatch):
 def test_a_stream_is_exact_across_batches_and_crashes(spark, tmp_path, crashing, name):
     targets = [{"vehicle_id": "VH1", "predicted_archetype": "mixed_use", "brake_wear_idx": 7.0}]
     data_dir = write_tables(tmp_path / "data", telemetry_feed=STRADDLING, stored_targets=targets)
-    expected = run_sql(QUERIES[name].sql, data_dir)
+    expected = run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows
     for _ in range(2):
         assert_same_rows(QUERIES[name].run(spark, data_dir, str(tmp_path / "out"), batches=3), expected)
 
 
+@pytest.mark.parametrize("name", [*FEED_STREAMS, "incremental_feature_refresh"])
+def test_a_rerun_takes_in_what_the_feed_has_gained_or_refuses_to(spark, tmp_path, name):
+    def run(feed: list[dict]) -> None:
+        data_dir = write_tables(tmp_path / "data", telemetry_feed=feed)
+        result = QUERIES[name].run(spark, data_dir, str(tmp_path / "out"), batches=1)
+        assert_same_rows(result, run_sql(STATEMENTS[name], data_dir))
+
+    next_day = [message(50 + n, DAY + n, acceleration=3, braking_force=5) for n in range(6)]
+    run(STRADDLING[::2])
+    if name in NEVER_CLOSED:
+        run(STRADDLING + next_day)
+    else:
+        with pytest.raises(ClosedReplayError, match="new folder"):
+            run(STRADDLING)
+        run(STRADDLING[::2] + next_day)
+
+
+def test_a_rerun_ingests_the_files_that_were_uploaded_since(spark, tmp_path):
+    lines = [{"file_id": n // 2, "line_no": n % 2 + 1, "line_text": (HEADER, csv_line())[n % 2]} for n in range(12)]
+    for uploaded in (lines[:4], lines):
+        data_dir = write_tables(tmp_path / "data", telemetry_csv=uploaded)
+        days = readings.stream_csv_ingest(spark, data_dir, str(tmp_path / "out"))
+        assert rows_of(days, "readings", "files") == [(len(uploaded) // 2,) * 2]
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
+    job = StreamJob(spark, str(tmp_path / "landing"), str(tmp_path), batch_bytes=1)
+    frame(spark, [message(n, n) for n in range(3)], FEED).repartition(3).write.parquet(job.landing)
+    await_all(vehicles.start_event_counting(job))
+    counts = job.vehicle_table("event_features")
+    assert counts.last_batch() > 0 and rows_of(counts.rows(), "total_seconds") == [(3,)]
+
+
 def test_a_trip_is_published_once_it_is_over_and_not_before(spark, tmp_path):
     job = StreamJob(spark, str(tmp_path / "landing"), str(tmp_path))
     arrivals = [[message(1, 0), message(2, 10)], [message(3, 1_000, vehicle_id="VH2")]]
     deliveries = [frame(spark, batch, FEED) for batch in arrivals]
     replay(job, windows.start_trip_detection, deliveries[:1])
     assert spark.read.parquet(job.path("trips")).isEmpty()
-    replay(job, windows.start_trip_detection, deliveries)
+    replay(job, windows.start_trip_detection, deliveries[1:])
     assert rows_of(spark.read.parquet(job.path("trips")), "vehicle_id", "trip_end") == [("VH1", at(10))]
 
 
@@ -97,7 +132,12 @@ def test_each_landed_csv_file_is_loaded_once(spark, tmp_path, crashing):
 def test_live_surfaces_equal_those_of_the_saved_model(spark, odd_dir, tmp_path, crashing):
     live = readings.stream_surface_scoring(spark, odd_dir, str(tmp_path), SMALL_MODELS, batches=3)
     model = Classifier.load(spark, f"{tmp_path}/models", ROAD_SURFACE)
-    assert_same_rows(live, model.predict_in_bulk(read_feed(spark, odd_dir).distinct()).select(*live.columns))
+    assert_same_rows(live, model.predict(read_feed(spark, odd_dir).distinct()).select(*live.columns))
+
+
+def test_live_surfaces_beat_guessing(spark, small_dir):
+    live = to_pandas(readings.stream_surface_scoring(spark, small_dir, settings=SMALL_MODELS, batches=1))
+    assert gain_over_guessing(live, ROAD_SURFACE) >= 0.25
 
 
 def test_a_failing_query_stops_its_companions_and_leaves_the_session_as_it_was(spark, tmp_path):

@@ -2,6 +2,8 @@
 
 from random import Random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tests.compare import assert_same_rows, rows_of, run_sql, to_pandas
@@ -53,6 +55,15 @@ def test_stretches_tile_every_trip(spark, odd_dir):
     assert (along.cumcount() + 1 == stretches["stretch_no"]).all()
 
 
+def test_stretches_agree_with_the_labelled_surfaces(spark, small_dir):
+    stretches = to_pandas(smoothed_surface_stretches(spark, small_dir, settings=SMALL_MODELS)).sort_values("start_ts")
+    readings = pd.read_parquet(f"{small_dir}/telemetry.parquet").dropna(subset=["vehicle_id", "ts"])
+    labelled = readings[readings["road_surface"].isin(ROAD_SURFACES)].sort_values("ts")
+    both = pd.merge_asof(labelled, stretches, left_on="ts", right_on="start_ts", by="vehicle_id")
+    assert (both["road_surface_x"] == both["road_surface_y"]).mean() > 0.85
+    assert len(stretches) < len(readings) / 30
+
+
 def test_stretches_come_from_the_saved_model_even_without_labels(spark, tmp_path):
     for name, surface in (("labelled", "rural"), ("unlabelled", None)):
         data_dir = write_tables(tmp_path / name, telemetry=[reading(n, road_surface=surface) for n in range(30)])
@@ -69,10 +80,20 @@ def test_a_test_drive_mixes_its_minutes_as_the_archetype_does(spark):
     assert cycle["profile_error"].max() == pytest.approx(0)
 
 
-def test_the_closest_drive_of_all_piles_wins(spark):
-    rows = [reading(60 * minute + second, throttle_pct=minute) for minute in range(41) for second in range(60)]
-    drive = assemble_cycles(frame(spark, rows), minutes=1, pile_minutes=8)
-    assert rows_of(drive, "position", "start_ts", "end_ts") == [(1, at(1_200), at(1_259))]
+def test_the_drive_is_that_of_a_greedy_search_over_all_minutes(spark):
+    random = Random(13)
+    loads = np.array([(random.uniform(0, 100), random.uniform(0, 3)) for _ in range(40)])
+    rows = [
+        reading(60 * minute + second, throttle_pct=throttle, braking_force=braking)
+        for minute, (throttle, braking) in enumerate(loads)
+        for second in range(60)
+    ]
+    offsets, picked = (loads - loads.mean(axis=0)) / loads.std(axis=0), []
+    for _ in range(6):
+        unused = set(range(len(loads))) - set(picked)
+        picked.append(min(unused, key=lambda minute: np.linalg.norm(offsets[[*picked, minute]].sum(axis=0))))
+    drive = assemble_cycles(frame(spark, rows).repartition(5), minutes=6).orderBy("position")
+    assert rows_of(drive, "start_ts", "end_ts") == [(at(60 * minute), at(60 * minute + 59)) for minute in picked]
 
 
 def test_test_drives_wear_a_vehicle_as_their_archetype_does(spark, small_dir):

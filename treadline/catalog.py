@@ -7,28 +7,28 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from treadline.models import archetype, evaluation, explanations, inputs, peers, per_second
-from treadline.operators import features
 from treadline.plans import (
     durability,
     feature_stage,
     full_run,
     ingest,
     merges,
+    new_telemetry,
+    promotion,
     refresh,
     score_stage,
     train_stage,
     warehouse,
+    weekly_report,
 )
 from treadline.reports import drive_cycle, driving, fleet, quality, relations, sketches, vibration, wear
-from treadline.sources import csv_files
 from treadline.streaming import readings, vehicles, windows
 
 
 class Query(NamedTuple):
-    """A function of `(spark, data_dir)` and, where SQL can state its result, that statement for DuckDB."""
+    """A function of `(spark, data_dir)` and perhaps of some options."""
 
     run: Callable[..., DataFrame]
-    sql: str | None = None
 
     @property
     def purpose(self) -> str:
@@ -41,94 +41,97 @@ class Query(NamedTuple):
 
 
 _QUERIES = (
-    Query(ingest.telemetry_csv_load, csv_files.UPLOADED_READINGS_SQL),
-    Query(ingest.csv_quarantine, ingest.CSV_QUARANTINE_SQL),
-    Query(feature_stage.vehicle_features_job, features.VEHICLE_FEATURES_SQL),
-    Query(feature_stage.feature_job_from_csv, feature_stage.UPLOADED_FEATURES_SQL),
-    Query(feature_stage.surface_style_summary, feature_stage.SURFACE_STYLE_SUMMARY_SQL),
-    Query(train_stage.train_models_job),
-    Query(score_stage.predict_and_score_job),
-    Query(full_run.full_run_job),
-    Query(durability.durability_targets_job),
-    Query(warehouse.create_and_load_tables, warehouse.LOAD_OUTCOMES_SQL),
-    Query(merges.telemetry_upsert, merges.TELEMETRY_UPSERT_SQL),
-    Query(merges.late_data_backfill, merges.LATE_DATA_BACKFILL_SQL),
-    Query(merges.feature_table_merge, merges.FEATURE_TABLE_MERGE_SQL),
-    Query(merges.durability_targets_upsert, merges.DURABILITY_TARGETS_UPSERT_SQL),
-    Query(refresh.incremental_feature_refresh, refresh.REFRESHED_FEATURES_SQL),
-    Query(fleet.surface_style_signals, fleet.SURFACE_STYLE_SIGNALS_SQL),
-    Query(fleet.hard_brake_by_archetype, fleet.HARD_BRAKE_BY_ARCHETYPE_SQL),
-    Query(fleet.event_rates_by_threshold_set, fleet.EVENT_RATES_BY_THRESHOLD_SET_SQL),
-    Query(fleet.fleet_usage_cube, fleet.FLEET_USAGE_CUBE_SQL),
-    Query(fleet.usage_mix_by_archetype, fleet.USAGE_MIX_BY_ARCHETYPE_SQL),
-    Query(fleet.speed_rpm_load_histogram, fleet.SPEED_RPM_LOAD_HISTOGRAM_SQL),
-    Query(fleet.fuel_economy, fleet.FUEL_ECONOMY_SQL),
-    Query(fleet.vehicle_majority_labels, fleet.VEHICLE_MAJORITY_LABELS_SQL),
-    Query(wear.vehicle_wear_scores, wear.VEHICLE_WEAR_SQL),
-    Query(wear.segment_wear_scores, wear.SEGMENT_WEAR_SQL),
-    Query(wear.top_suspension_wear, wear.TOP_SUSPENSION_WEAR_SQL),
-    Query(wear.top_brake_wear, wear.TOP_BRAKE_WEAR_SQL),
-    Query(wear.wear_by_predicted_archetype, wear.WEAR_BY_PREDICTED_ARCHETYPE_SQL),
-    Query(wear.top_wear_per_archetype, wear.TOP_WEAR_PER_ARCHETYPE_SQL),
-    Query(wear.wear_percentile_targets, wear.WEAR_PERCENTILE_TARGETS_SQL),
-    Query(wear.daily_wear_trend, wear.DAILY_WEAR_TREND_SQL),
-    Query(driving.jerk_and_event_flags, driving.JERK_AND_EVENT_FLAGS_SQL),
-    Query(driving.segment_trip_features, driving.SEGMENT_TRIP_FEATURES_SQL),
-    Query(driving.vehicle_event_features, driving.VEHICLE_EVENT_FEATURES_SQL),
-    Query(driving.per_trip_features, driving.PER_TRIP_FEATURES_SQL),
-    Query(driving.drive_event_episodes, driving.DRIVE_EVENT_EPISODES_SQL),
-    Query(driving.hard_brake_context, driving.HARD_BRAKE_CONTEXT_SQL),
-    Query(driving.surface_transitions, driving.SURFACE_TRANSITIONS_SQL),
-    Query(vibration.vibration_by_surface, vibration.VIBRATION_BY_SURFACE_SQL),
-    Query(vibration.roughest_minute, vibration.ROUGHEST_MINUTE_SQL),
-    Query(vibration.peer_vibration_outliers, vibration.PEER_VIBRATION_OUTLIERS_SQL),
-    Query(vibration.vibration_baseline_clipped),
-    Query(vibration.vibration_rainflow_cycles),
-    Query(vibration.vibration_fatigue_damage),
-    Query(quality.constraint_audit, quality.CONSTRAINT_AUDIT_SQL),
-    Query(quality.duplicate_key_report, quality.DUPLICATE_KEY_REPORT_SQL),
-    Query(quality.daily_recording_volume, quality.DAILY_RECORDING_VOLUME_SQL),
-    Query(quality.daily_signal_quality, quality.DAILY_SIGNAL_QUALITY_SQL),
-    Query(quality.stuck_sensor_runs, quality.STUCK_SENSOR_RUNS_SQL),
-    Query(quality.resample_to_one_hertz, quality.RESAMPLE_TO_ONE_HERTZ_SQL),
-    Query(relations.surface_style_association, relations.SURFACE_STYLE_ASSOCIATION_SQL),
-    Query(relations.signal_correlations, relations.SIGNAL_CORRELATIONS_SQL),
-    Query(relations.wear_exposure_correlations, relations.WEAR_EXPOSURE_CORRELATIONS_SQL),
-    Query(relations.feature_drift, relations.FEATURE_DRIFT_SQL),
-    Query(relations.fuel_rate_regression),
-    Query(sketches.approx_active_vehicles),
-    Query(sketches.approx_signal_quantiles),
-    Query(sketches.approx_frequent_event_vehicles),
-    Query(drive_cycle.durability_test_cycle),
-    Query(inputs.archetype_model_input, inputs.ARCHETYPE_MODEL_INPUT_SQL),
-    Query(inputs.standardize_signals, inputs.STANDARDIZE_SIGNALS_SQL),
-    Query(inputs.holdout_split),
-    Query(inputs.training_prefix_sample, inputs.TRAINING_PREFIX_SAMPLE_SQL),
-    Query(evaluation.archetype_classification_report, evaluation.ARCHETYPE_CLASSIFICATION_REPORT_SQL),
-    Query(evaluation.prediction_confusion_matrix, evaluation.PREDICTION_CONFUSION_MATRIX_SQL),
-    Query(archetype.archetype_feature_importances),
-    Query(archetype.archetype_for_new_period),
-    Query(archetype.archetype_cross_validation),
-    Query(explanations.archetype_prediction_explanations),
-    Query(per_second.road_surface_predictions),
-    Query(per_second.driving_style_predictions),
-    Query(per_second.smoothed_surface_stretches),
-    Query(peers.approx_similar_vehicles),
-    Query(peers.usage_clusters),
-    Query(readings.stream_csv_ingest, readings.INGESTED_DAYS_SQL),
-    Query(readings.stream_dedup_readings, readings.FIRST_MESSAGES_SQL),
-    Query(readings.stream_jerk, readings.LIVE_JERK_SQL),
-    Query(readings.stream_surface_scoring),
-    Query(windows.stream_surface_style_windows, windows.SURFACE_STYLE_WINDOWS_SQL),
-    Query(windows.stream_hard_brake_alerts, windows.HARD_BRAKE_ALERTS_SQL),
-    Query(windows.stream_trip_sessions, windows.TRIP_SESSIONS_SQL),
-    Query(windows.stream_accel_then_brake, windows.ACCEL_THEN_BRAKE_SQL),
-    Query(vehicles.stream_event_features, vehicles.LIVE_EVENT_FEATURES_SQL),
-    Query(vehicles.stream_wear_upsert, vehicles.LIVE_WEAR_SQL),
-    Query(vehicles.stream_event_enrichment, vehicles.ENRICHED_EVENTS_SQL),
+    ingest.telemetry_csv_load,
+    ingest.csv_quarantine,
+    feature_stage.vehicle_features_job,
+    feature_stage.feature_job_from_csv,
+    feature_stage.surface_style_summary,
+    train_stage.train_models_job,
+    score_stage.predict_and_score_job,
+    full_run.full_run_job,
+    durability.durability_targets_job,
+    new_telemetry.score_new_telemetry_job,
+    promotion.retrain_and_promote_job,
+    weekly_report.weekly_fleet_report_job,
+    warehouse.create_and_load_tables,
+    merges.telemetry_upsert,
+    merges.late_data_backfill,
+    merges.feature_table_merge,
+    merges.durability_targets_upsert,
+    refresh.incremental_feature_refresh,
+    fleet.surface_style_signals,
+    fleet.hard_brake_by_archetype,
+    fleet.event_rates_by_threshold_set,
+    fleet.fleet_usage_cube,
+    fleet.usage_mix_by_archetype,
+    fleet.speed_rpm_load_histogram,
+    fleet.fuel_economy,
+    fleet.vehicle_majority_labels,
+    wear.vehicle_wear_scores,
+    wear.segment_wear_scores,
+    wear.top_suspension_wear,
+    wear.top_brake_wear,
+    wear.wear_by_predicted_archetype,
+    wear.top_wear_per_archetype,
+    wear.wear_percentile_targets,
+    wear.daily_wear_trend,
+    driving.jerk_and_event_flags,
+    driving.segment_trip_features,
+    driving.vehicle_event_features,
+    driving.per_trip_features,
+    driving.drive_event_episodes,
+    driving.hard_brake_context,
+    driving.surface_transitions,
+    vibration.vibration_by_surface,
+    vibration.roughest_minute,
+    vibration.peer_vibration_outliers,
+    vibration.vibration_baseline_clipped,
+    vibration.vibration_rainflow_cycles,
+    vibration.vibration_fatigue_damage,
+    quality.constraint_audit,
+    quality.duplicate_key_report,
+    quality.daily_recording_volume,
+    quality.daily_signal_quality,
+    quality.stuck_sensor_runs,
+    quality.resample_to_one_hertz,
+    relations.surface_style_association,
+    relations.signal_correlations,
+    relations.wear_exposure_correlations,
+    relations.feature_drift,
+    relations.fuel_rate_regression,
+    sketches.approx_active_vehicles,
+    sketches.approx_signal_quantiles,
+    sketches.approx_frequent_event_vehicles,
+    drive_cycle.durability_test_cycle,
+    inputs.archetype_model_input,
+    inputs.standardize_signals,
+    inputs.holdout_split,
+    inputs.training_prefix_sample,
+    evaluation.archetype_classification_report,
+    evaluation.prediction_confusion_matrix,
+    archetype.archetype_feature_importances,
+    archetype.archetype_for_new_period,
+    archetype.archetype_cross_validation,
+    explanations.archetype_prediction_explanations,
+    per_second.road_surface_predictions,
+    per_second.driving_style_predictions,
+    per_second.smoothed_surface_stretches,
+    peers.approx_similar_vehicles,
+    peers.usage_clusters,
+    readings.stream_csv_ingest,
+    readings.stream_dedup_readings,
+    readings.stream_jerk,
+    readings.stream_surface_scoring,
+    windows.stream_surface_style_windows,
+    windows.stream_hard_brake_alerts,
+    windows.stream_trip_sessions,
+    windows.stream_accel_then_brake,
+    vehicles.stream_event_features,
+    vehicles.stream_wear_upsert,
+    vehicles.stream_event_enrichment,
 )
 
-QUERIES = {query.run.__name__: query for query in _QUERIES}
+QUERIES = {run.__name__: Query(run) for run in _QUERIES}
 
 STREAMS = {
     "csv_ingest": readings.start_csv_ingest,

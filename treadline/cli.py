@@ -14,6 +14,8 @@ from treadline.models.specs import ROAD_SURFACE
 from treadline.plans.durability import build_targets
 from treadline.plans.full_run import STAGES, Run
 from treadline.plans.ingest import INPUT_FORMATS, load_readings, screen_uploads
+from treadline.plans.new_telemetry import score_telemetry
+from treadline.plans.promotion import retrain_and_promote, sound_readings
 from treadline.schema import TARGETS
 from treadline.session import build_session
 from treadline.settings import Settings
@@ -43,12 +45,25 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build features, train the models and score, skipping stages that are up to date."""
-    Run(spark, options.output, options.input, options.format, options.settings).execute(options.stages, options.resume)
+    run = Run(spark, options.output, options.input, options.format, options.settings, options.models)
+    run.execute(options.stages, options.resume)
 
 
 def _targets(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fill the durability table from raw telemetry."""
-    build_targets(load_readings(spark, options.input, options.output, options.format), options.output, options.settings)
+    readings = load_readings(spark, options.input, options.output, options.format)
+    build_targets(readings, options.output, options.settings, options.models)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Classify and score new, unlabelled telemetry with saved models."""
+    score_telemetry(spark, options.input, options.models, options.output, options.format, options.settings.thresholds)
+
+
+def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Retrain on the sound lines of CSV files, and promote each model that beats the saved one."""
+    readings = sound_readings(read_numbered_lines(spark, options.input))
+    retrain_and_promote(readings, options.models, options.output, options.settings)
 
 
 def _screen(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -59,7 +74,7 @@ def _screen(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a folder of tables."""
     query = QUERIES[options.name]
-    offered = {"output_dir": options.output, "settings": options.settings}
+    offered = {"output_dir": options.output, "settings": options.settings, "models_dir": options.models}
     taken = {name: value for name, value in offered.items() if query.takes(name)}
     _deliver(query.run(spark, options.data, **taken), options)
 
@@ -113,15 +128,17 @@ def _parser() -> argparse.ArgumentParser:
 
     run, targets, screen = add("run", _run), add("targets", _targets), add("screen", _screen)
     query, sql, stream = add("query", _query), add("sql", _sql), add("stream", _stream)
+    score, retrain = add("score", _score), add("retrain", _retrain)
 
-    for each in (run, targets, screen):
+    for each in (run, targets, score, retrain, screen):
         each.add_argument("--input", required=each is not run, help="a file or folder of telemetry")
-    for each in (run, targets):
+    for each in (run, targets, score):
         each.add_argument("--format", choices=INPUT_FORMATS, default="csv", help="of the input (default: csv)")
-    for each in (run, targets, screen, query, stream):
+    for each in (run, targets, score, retrain, screen, query, stream):
         each.add_argument("--output", required=each is not query, help="the folder for what the job writes")
-    for each in (run, targets, query, stream):
+    for each in (run, targets, score, retrain, query, stream):
         each.add_argument("--settings", type=_settings, default=Settings(), help="a TOML file of settings")
+        each.add_argument("--models", required=each in (score, retrain), help="a folder of models saved earlier")
     for each in (query, sql):
         each.add_argument("--data", required=each is query, help="a folder of Parquet tables")
         each.add_argument("--save", help="write the whole result to this new Parquet folder")
@@ -138,6 +155,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="the folder in which files arrive")
     stream.add_argument("--every", help='keep running at an interval such as "30 seconds"; else stop when idle')
     stream.add_argument("--archived", action="store_true", help="uploads land as Parquet of lines, for csv_ingest")
-    stream.add_argument("--models", help="the models folder, for surface_scoring")
     stream.add_argument("--targets", help="the durability table, for event_enrichment")
     return parser

@@ -7,3 +7,7 @@ class MissingInputError(RuntimeError):
 
 class IntegrityError(RuntimeError):
     """Written tables contradict each other."""
+
+
+class ClosedReplayError(IntegrityError):
+    """A recording has gained messages for a time whose results a replay has already published."""

@@ -21,14 +21,6 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
-def magnitude_band(value: Column | str, steps: int) -> Column:
-    """An order-preserving whole number for any finite value: linear near zero and logarithmic far from it.
-
-    There are fewer than 1,422 times `steps` bands, whatever the data.
-    """
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * steps)
-
-
 def uniform_draw(seed: int, *columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the seed and the columns' values."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)

@@ -5,11 +5,12 @@ from dataclasses import replace
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from treadline.functions.labels import is_known
 from treadline.models.classifier import Classifier
+from treadline.models.inputs import label_codes
 from treadline.models.specs import ARCHETYPE
 from treadline.operators.features import features_from_summaries, slice_summaries
 from treadline.parallel import side_by_side
@@ -21,7 +22,6 @@ from treadline.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 _REPORTED_FEATURES = 8
-_ROWS_PER_PILE = 100_000
 _TRIALS = (
     "trees int, fold int, labelled_rows long, test_rows long, accuracy double, mean_accuracy double, chosen boolean"
 )
@@ -57,11 +57,10 @@ def archetype_for_new_period(spark: SparkSession, data_dir: str, settings: Setti
 
 
 def deal_folds(features: DataFrame, folds: int, seed: int) -> DataFrame:
-    """Add `fold`, from 1: vehicles are shuffled into piles of bounded size, and each pile is dealt out in turn."""
-    shuffled = F.xxhash64(F.lit(seed), "vehicle_id")
-    pile = F.pmod(shuffled, F.lit(features.count() // _ROWS_PER_PILE + 1))
-    turn = F.dense_rank().over(Window.partitionBy(pile).orderBy(shuffled, "vehicle_id"))
-    return features.withColumn("fold", (turn - 1) % folds + 1)
+    """Add `fold`, from 1: all vehicles are put in the order of a seeded hash and dealt out in turn."""
+    shuffled = features.withColumn("draw", F.struct(F.xxhash64(F.lit(seed), "vehicle_id").alias("hash"), "vehicle_id"))
+    fold = (F.col("label_code") % folds + 1).alias("fold")
+    return shuffled.join(label_codes(shuffled, "draw"), "draw").select(*features.columns, fold)
 
 
 def cross_validate(

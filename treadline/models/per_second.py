@@ -12,47 +12,74 @@ from treadline.sources.tables import read_telemetry
 from treadline.sources.workspace import output_folder
 
 
-def label_readings(spec: ModelSpec, readings: DataFrame, models_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Train on the labelled readings that are not `held_out`, save the model, and label all with the saved one."""
+def label_readings(
+    spec: ModelSpec,
+    readings: DataFrame,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Add a model's prediction and its `chances` by class to every reading.
+
+    The model is the one saved in `models_dir`, and then the readings need no labels. Without that folder it is trained
+    on the labelled readings that are not `held_out`, saved in the output folder and reloaded.
+    """
+    spark = readings.sparkSession
     marked = readings.withColumn("held_out", spec.held_out(settings))
-    model = Classifier.fit(spec, marked.where(~F.col("held_out")), settings)
-    saved = model.saved_and_reloaded(readings.sparkSession, models_dir)
-    return saved.predict_in_bulk(marked)
+    if models_dir is None:
+        models_dir = f"{output_folder(spark, output_dir, spec.label)}/models"
+        Classifier.fit(spec, marked.where(~F.col("held_out")), settings).save(spark, models_dir)
+    return _with_chances(Classifier.load(spark, models_dir, spec), marked)
+
+
+def _with_chances(model: Classifier, readings: DataFrame) -> DataFrame:
+    chances = F.map_from_arrays(F.lit(list(model.spec.classes)), "probabilities")
+    return model.predict(readings).withColumn("chances", chances)
 
 
 def _surface_chances() -> list[Column]:
-    return [F.col("probabilities")[code].alias(surface) for code, surface in enumerate(ROAD_SURFACES)]
+    return [F.coalesce(F.col("chances")[surface], F.lit(0.0)).alias(surface) for surface in ROAD_SURFACES]
 
 
 def road_surface_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+    models_dir: str | None = None,
 ) -> DataFrame:
     """The likeliest road surface of every reading, with the probability of each surface."""
-    models_dir = f"{output_folder(spark, output_dir, 'road-surface')}/models"
-    labelled = label_readings(ROAD_SURFACE, read_telemetry(spark, data_dir), models_dir, settings)
+    labelled = label_readings(ROAD_SURFACE, read_telemetry(spark, data_dir), output_dir, settings, models_dir)
     return labelled.select(*READING_KEY, "road_surface", "held_out", "predicted_surface", *_surface_chances())
 
 
 def driving_style_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+    models_dir: str | None = None,
 ) -> DataFrame:
     """The likeliest driving style of every reading, labelled or not."""
-    models_dir = f"{output_folder(spark, output_dir, 'driving-style')}/models"
-    labelled = label_readings(DRIVING_STYLE, read_telemetry(spark, data_dir), models_dir, settings)
+    labelled = label_readings(DRIVING_STYLE, read_telemetry(spark, data_dir), output_dir, settings, models_dir)
     return labelled.select(*READING_KEY, "driving_style", "held_out", "predicted_style")
 
 
 def smoothed_surface_stretches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Each trip as a few stable stretches of one predicted road surface.
 
-    The output folder's road surface model is used; if there is none, it is first trained on all labelled readings.
+    Without `models_dir` the output folder's model is used, which is first trained on all labelled readings if absent.
     """
-    readings, models_dir = read_telemetry(spark, data_dir), f"{output_folder(spark, output_dir, 'stretches')}/models"
-    if Classifier.is_saved(spark, models_dir, ROAD_SURFACE):
-        model = Classifier.load(spark, models_dir, ROAD_SURFACE)
-    else:
-        model = Classifier.fit(ROAD_SURFACE, readings, settings)
-        model.save(spark, models_dir)
-    return surface_stretches(model.predict_in_bulk(readings).select(*READING_KEY, *_surface_chances()))
+    readings = read_telemetry(spark, data_dir)
+    if models_dir is None:
+        models_dir = f"{output_folder(spark, output_dir, 'stretches')}/models"
+        if not Classifier.is_saved(spark, models_dir, ROAD_SURFACE):
+            Classifier.fit(ROAD_SURFACE, readings, settings).save(spark, models_dir)
+    labelled = _with_chances(Classifier.load(spark, models_dir, ROAD_SURFACE), readings)
+    return surface_stretches(labelled.select(*READING_KEY, *_surface_chances()))

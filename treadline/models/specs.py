@@ -1,15 +1,17 @@
 """What each of the three classifiers predicts, and from what."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treadline.functions.labels import is_known
 from treadline.functions.stats import nan_to_null, uniform_draw
 from treadline.schema import KNOWN_VALUES, MODEL_FEATURES, PREDICTION_OF, READING_KEY, SEGMENT, SIGNALS
 from treadline.settings import Ensemble, Settings
 
+MOST_CLASSES = 1_000
+
 
 def filled(name: str) -> Column:
     """A model input as a double, with 0 in place of null and NaN."""
@@ -18,18 +20,41 @@ def filled(name: str) -> Column:
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A classifier, named after the label that it predicts: a random forest, or gradient boosting if `boosted`."""
+    """A classifier, named after the label that it predicts: a random forest, or gradient boosting if `boosted`.
+
+    Its `classes`, in the order of its probabilities, are the label's known values unless others are given or learnt.
+    """
 
     label: str
     inputs: tuple[str, ...]
     per_second: bool
     boosted: bool = False
     standardized: bool = False
+    classes: tuple[str, ...] | None = None
+
+    def __post_init__(self) -> None:
+        if self.classes is None:
+            object.__setattr__(self, "classes", KNOWN_VALUES[self.label])
+
+    def with_classes_of(self, rows: DataFrame) -> "ModelSpec":
+        """The same model for all non-null values that the label has in the rows, in code point order."""
+        values = rows.select(self.label).dropna().distinct().head(MOST_CLASSES + 1)
+        if len(values) > MOST_CLASSES:
+            raise ValueError(f"{self.label} has over {MOST_CLASSES} different values, so it is no class label.")
+        return replace(self, classes=tuple(sorted(value for (value,) in values)))
+
+    def is_labelled(self) -> Column:
+        """Whether a row's label is exactly one of the classes; never null."""
+        return F.coalesce(F.col(self.label).isin(list(self.classes)), F.lit(False))
+
+    def input_vector(self) -> Column:
+        """A row's inputs as Spark ML takes them."""
+        return array_to_vector(F.array(*map(filled, self.inputs)))
 
     @property
-    def classes(self) -> tuple[str, ...]:
-        """The values that the model can predict, in the order of its probabilities."""
-        return KNOWN_VALUES[self.label]
+    def identity(self) -> tuple[str, ...]:
+        """The columns that tell one example from another."""
+        return (*READING_KEY, *self.inputs) if self.per_second else SEGMENT
 
     @property
     def prediction(self) -> str:
@@ -37,14 +62,12 @@ class ModelSpec:
         return PREDICTION_OF[self.label]
 
     def size(self, settings: Settings) -> Ensemble:
-        """Its trees, depth and levels."""
+        """Its trees, depth, levels and seed."""
         return getattr(settings, self.label)
 
     def held_out(self, settings: Settings) -> Column:
         """Whether a labelled row is kept from training. It depends on the row alone, and copies stay together."""
-        identity = (*READING_KEY, *self.inputs) if self.per_second else SEGMENT
-        drawn = uniform_draw(settings.seed, *identity) < settings.holdout_share
-        return F.coalesce(is_known(self.label), F.lit(False)) & drawn
+        return self.is_labelled() & (uniform_draw(settings.seed, *self.identity) < settings.holdout_share)
 
 
 def _signals_except(left_out: str) -> tuple[str, ...]:

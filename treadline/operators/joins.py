@@ -1,10 +1,12 @@
-"""Semi and anti joins in which a null key is a value like any other."""
+"""Semi and anti joins in which a null key is a value like any other, and a lookup that splits busy keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_LANES = 256
+
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs among the others."""
@@ -16,6 +18,16 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _join(rows, others, keys, "left_anti")
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
+    """A left join to a table with one row per key, which deals the rows of a key over many tasks by `spread`.
+
+    A row of the table is copied only to the lanes that ask for it, so ordinary keys cost nothing extra.
+    """
+    dealt = rows.withColumn("lane", F.pmod(F.xxhash64(spread), F.lit(_LANES)))
+    answers = dealt.select(key, "lane").distinct().join(table, key)
+    return dealt.join(answers, [key, "lane"], "left").drop("lane")
+
+
 def _join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = others.select(*(F.col(key).alias(f"wanted_{key}") for key in keys)).distinct()
     return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys], how)

@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treadline.functions.stats import varies
+from treadline.operators.joins import look_up
 from treadline.sources.workspace import materialize
 
 CELL_POINTS = 1_024
 
 _FOUND = "vehicle_id string, peer_id string, distance double"
 _SEEKERS_AT_ONCE = 256
+_SEEKERS_PER_TASK = 20_000
+_CUTS_PER_PASS = 4
 
 
 def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_points: int = CELL_POINTS) -> DataFrame:
@@ -35,7 +38,7 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_points:
         radius = F.when(F.count("*") > k, F.max("distance")).otherwise(float("inf"))
         radii = found.groupBy("vehicle_id").agg(radius.alias("radius"))
         visits = _cells_in_reach(seekers.join(radii, "vehicle_id"), levels, dimensions)
-        found = found.unionByName(_search_cells(visits, placed, k + 1))
+        found = found.unionByName(_search_cells(*_split_busy_cells(materialize(visits), placed), k + 1))
 
     place = F.row_number().over(Window.partitionBy("vehicle_id").orderBy("distance", "peer_id"))
     nearest = (
@@ -46,7 +49,7 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_points:
     )
     others = F.slice(F.filter("nearest", lambda peer: peer["peer_id"] != F.col("vehicle_id")), 1, k)
     return (
-        points.join(seekers.join(nearest, "vehicle_id").select("point", "nearest"), "point")
+        look_up(points, seekers.join(nearest, "vehicle_id").select("point", "nearest"), "point", "vehicle_id")
         .select("vehicle_id", F.posexplode(others).alias("place", "peer"))
         .select("vehicle_id", (F.col("place") + 1).alias("peer_rank"), "peer.peer_id", "peer.distance")
     )
@@ -63,22 +66,25 @@ def _cut_along(axis: int) -> Column:
 
 
 def _partition(points: DataFrame, dimensions: int, cell_points: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Halve every overfull cell along its widest axis until none is left; returns the points and each level's cuts.
+    """Cut every overfull cell until none is left; returns the points and each pass's cuts.
 
-    A cell is named by its path from the root: 0 for at or below a cut, 1 for above.
+    One pass halves a cell along up to four of its widest axes at once. A cell is named by its path from the root: 0
+    for at or below a cut, 1 for above.
     """
-    widest = F.array_max(F.array(*map(_cut_along, range(dimensions)))).alias("widest")
-    side = (F.get("point", "axis") > F.col("cut")).cast("int")
+    proposals = F.sort_array(F.array(*map(_cut_along, range(dimensions))), asc=False).alias("proposals")
+    needed = F.least(F.ceil(F.log2(F.col("size") / cell_points)), F.lit(_CUTS_PER_PASS)).cast("int")
+    chosen = F.slice(F.filter("proposals", lambda cut: cut["varies"]), 1, needed).alias("cuts")
+    sides = F.transform("cuts", lambda cut: (F.get("point", cut["axis"]) > cut["cut"]).cast("int").cast("string"))
 
     placed, levels = materialize(points.withColumn("cell", F.lit(""))), []
     while True:
-        cells = placed.groupBy("cell").agg(F.count("*").alias("size"), widest)
-        cuts = materialize(cells.where(F.col("size") > cell_points).select("cell", "widest.axis", "widest.cut"))
+        cells = placed.groupBy("cell").agg(F.count("*").alias("size"), proposals)
+        cuts = materialize(cells.where(F.col("size") > cell_points).select("cell", chosen))
         if cuts.isEmpty():
             return placed, levels
         levels.append(cuts)
-        moved = placed.join(cuts, "cell", "left").withColumn("cell", F.concat_ws("", "cell", side))
-        placed = materialize(moved.drop("axis", "cut"))
+        moved = placed.join(cuts, "cell", "left").withColumn("cell", F.concat_ws("", "cell", sides))
+        placed = materialize(moved.drop("cuts"))
 
 
 def _cells_in_reach(seekers: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
@@ -86,25 +92,39 @@ def _cells_in_reach(seekers: DataFrame, levels: list[DataFrame], dimensions: int
 
     `gaps` holds, per axis, how far the point lies outside the box that it has reached.
     """
-    offset = F.get("point", "axis") - F.col("cut")
-    far_gaps = F.transform("gaps", lambda gap, axis: F.when(axis == F.col("axis"), offset).otherwise(gap))
+    offset = F.get("point", "at.axis") - F.col("at.cut")
+    far_gaps = F.transform("gaps", lambda gap, axis: F.when(axis == F.col("at.axis"), offset).otherwise(gap))
     box_distance = F.sqrt(F.aggregate("far_gaps", F.lit(0.0), lambda total, gap: total + gap * gap))
     near = F.struct(F.concat_ws("", "cell", (offset > 0).cast("int")).alias("cell"), "gaps")
     far = F.struct(F.concat_ws("", "cell", (offset <= 0).cast("int")).alias("cell"), F.col("far_gaps").alias("gaps"))
-    crosses = F.col("cut").isNotNull() & (box_distance <= F.col("radius"))
+    crosses = F.col("at").isNotNull() & (box_distance <= F.col("radius"))
     next_cells = F.inline(F.when(crosses, F.array(near, far)).otherwise(F.array(near)))
 
     visits = seekers.withColumns({"home": F.col("cell"), "cell": F.lit(""), "gaps": F.lit([0.0] * dimensions)})
     for cuts in levels:
-        at_cut = visits.join(cuts, "cell", "left").withColumn("far_gaps", far_gaps)
-        visits = at_cut.select("vehicle_id", "point", "radius", "home", next_cells)
+        visits = visits.join(cuts, "cell", "left")
+        for step in range(min(_CUTS_PER_PASS, dimensions)):
+            at_cut = visits.withColumn("at", F.get("cuts", step)).withColumn("far_gaps", far_gaps)
+            visits = at_cut.select("vehicle_id", "point", "radius", "home", "cuts", next_cells)
+        visits = visits.drop("cuts")
     return visits.where(F.col("cell") != F.col("home")).drop("home", "gaps")
 
 
+def _split_busy_cells(visits: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal a cell's visitors over as many copies of the cell as keep each group small."""
+    lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / _SEEKERS_PER_TASK).alias("lanes"))
+    visitors = visits.join(lanes, "cell").withColumn("lane", F.pmod(F.xxhash64("vehicle_id"), "lanes"))
+    residents = placed.join(lanes, "cell").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    copy = F.concat_ws("/", "cell", "lane")
+    return visitors.withColumn("cell", copy), residents.withColumn("cell", copy)
+
+
 def _search_cells(seekers: DataFrame, placed: DataFrame, k: int) -> DataFrame:
     """Each seeker's `k` nearest points of its `cell`, with all that tie, leaving out those beyond its `radius`."""
 
     def search(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
+        if residents.empty:
+            return pd.DataFrame()
         axes = np.stack(residents["peer_point"]).T.copy()
         last = min(k, len(residents)) - 1
         found = []

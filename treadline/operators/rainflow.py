@@ -9,7 +9,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treadline.functions.clock import time_slot
@@ -22,21 +22,21 @@ _REDUCED = "vehicle_id string, micros long, value double, cycle_range double"
 Batches = Iterator[pa.RecordBatch]
 
 
-def rainflow_histogram(points: DataFrame, bin_width: float, decimals: int = 4) -> DataFrame:
+def rainflow_histogram(points: DataFrame, bin_width: float, exponent: float, decimals: int = 4) -> DataFrame:
     """Count the closed cycles of `value`, given once per `vehicle_id` and `ts`, by their range.
 
-    Returns `cycles` and `max_range` per vehicle and `range_from`. Ranges are rounded before they are binned.
+    Returns `cycles` and `max_range` per vehicle and `range_from`, of ranges that are rounded before they are binned,
+    and as `damage` the sum of the exact ranges to the power of `exponent`.
     """
     cycle_range = F.col("cycle_range")
     in_residue = cycle_range.isNull()
     histograms = []
     for seconds in _PERIOD_SECONDS:
-        period = ["vehicle_id", time_slot("ts", seconds)] if seconds else ["vehicle_id"]
-        # The window hands each task its periods one after the other and in time order.
-        starts_period = F.lag("ts").over(Window.partitionBy(*period).orderBy("ts")).isNull()
+        period = time_slot("ts", seconds) if seconds else F.lit(0)
         reduced = materialize(
-            points.select("vehicle_id", F.unix_micros("ts").alias("micros"), "value", starts_period.alias("starts"))
+            _turning_points(points, period)
             .mapInArrow(_reducer(), _REDUCED)
+            .withColumn("damage", cycle_range**exponent)
             .withColumn("cycle_range", F.round(cycle_range, decimals))
             .groupBy(
                 "vehicle_id",
@@ -44,14 +44,28 @@ def rainflow_histogram(points: DataFrame, bin_width: float, decimals: int = 4) -
                 F.when(in_residue, F.col("value")).alias("value"),
                 (cycle_range - cycle_range % bin_width).alias("range_from"),
             )
-            .agg(F.count("*").alias("cycles"), F.max(cycle_range).alias("max_range"))
+            .agg(F.count("*").alias("cycles"), F.max(cycle_range).alias("max_range"), F.sum("damage").alias("damage"))
         )
         histograms.append(reduced.where(F.col("ts").isNull()))
         points = reduced.where(F.col("ts").isNotNull())
     return (
         reduce(DataFrame.unionByName, histograms)
         .groupBy("vehicle_id", "range_from")
-        .agg(F.sum("cycles").alias("cycles"), F.max("max_range").alias("max_range"))
+        .agg(F.sum("cycles").alias("cycles"), F.max("max_range").alias("max_range"), F.sum("damage").alias("damage"))
+    )
+
+
+def _turning_points(points: DataFrame, period: Column) -> DataFrame:
+    """Each period's first and last value and its peaks and valleys. A task gets its periods in turn, in time order."""
+    in_order, value = Window.partitionBy("vehicle_id", "period").orderBy("ts"), F.col("value")
+    before, after = F.col("before"), F.col("after")
+    return (
+        points.withColumn("period", period)
+        .withColumn("before", F.lag(value).over(in_order))
+        .where(~value.eqNullSafe(before))
+        .withColumn("after", F.lead(value).over(in_order))
+        .where(F.coalesce((before < value) != (value < after), F.lit(True)))
+        .select("vehicle_id", F.unix_micros("ts").alias("micros"), value, before.isNull().alias("starts"))
     )
 
 
@@ -61,39 +75,35 @@ def _reducer() -> Callable[[Batches], Batches]:
     It returns one point of each closed cycle with the `cycle_range`, and the points of the residue without one.
     """
 
-    def close_cycles(values: list[float], starts: list[bool]) -> tuple[dict[int, float], list[int], list[int]]:
-        """By position: the ranges of closed cycles, the residue of finished periods, and that of the last period."""
-        ranges, finished, stack = {}, [], []
-        for position, (d, starts_period) in enumerate(zip(values, starts)):
-            if starts_period:
-                finished += stack
-                stack = []
-            elif values[stack[-1]] == d:
-                continue
-            elif len(stack) > 1 and (values[stack[-2]] < values[stack[-1]]) == (values[stack[-1]] < d):
-                stack.pop()
-            while len(stack) > 2:
-                a, b, c = values[stack[-3]], values[stack[-2]], values[stack[-1]]
-                if not (a <= c < b <= d or a >= c > b >= d):
-                    break
-                ranges[stack[-1]] = abs(b - c)
-                del stack[-2:]
-            stack.append(position)
-        return ranges, finished, stack
-
-    def rows(points: pa.RecordBatch, ranges: dict[int, float | None]) -> pa.RecordBatch:
-        chosen = points.drop_columns("starts").take(np.fromiter(ranges, np.int64))
-        return chosen.append_column("cycle_range", pa.array(ranges.values(), pa.float64()))
+    def close_cycles(values: np.ndarray, periods: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's closed range or NaN, and whether it is left over. Every pass closes all cycles that it can."""
+        ranges, is_left, busy = np.full(len(values), np.nan), np.ones(len(values), bool), np.arange(len(values))
+        while len(busy) > 3:
+            series = values[busy]
+            a, b, c, d = series[:-3], series[1:-2], series[2:-1], series[3:]
+            enclosed = (np.minimum(a, d) <= np.minimum(b, c)) & (np.maximum(b, c) <= np.maximum(a, d))
+            found = np.flatnonzero(enclosed & (periods[busy[:-3]] == periods[busy[3:]]))
+            # Cycles at neighbouring places share a point, so of a row of them every other one is taken.
+            row_starts = np.maximum.accumulate(np.where(np.diff(found, prepend=-2) > 1, found, 0))
+            found = found[(found - row_starts) % 2 == 0]
+            ranges[busy[found + 1]] = np.abs(b - c)[found]
+            is_left[busy[found + 1]] = is_left[busy[found + 2]] = False
+            busy = busy[is_left[busy] & np.isin(periods[busy], periods[busy[found]])]
+        return ranges, is_left
+
+    def rows(points: pa.RecordBatch, ranges: np.ndarray) -> pa.RecordBatch:
+        return points.drop_columns("starts").append_column("cycle_range", pa.array(ranges, from_pandas=True))
 
     def reduce_periods(batches: Batches) -> Batches:
         unfinished = []
-        for batch in batches:
+        for batch in filter(len, batches):
             points = pa.concat_batches([*unfinished, batch])
-            values, starts = (np.asarray(points[name]).tolist() for name in ("value", "starts"))
-            ranges, finished, stack = close_cycles(values, starts)
-            unfinished = [points.take(stack)]
-            yield rows(points, ranges | dict.fromkeys(finished))
+            periods = np.cumsum(np.asarray(points["starts"]))
+            ranges, is_left = close_cycles(np.asarray(points["value"]), periods)
+            goes_on = is_left & (periods == periods[-1])
+            unfinished = [points.filter(goes_on)]
+            yield rows(points, ranges).filter((is_left & ~goes_on) | ~np.isnan(ranges))
         for points in unfinished:
-            yield rows(points, dict.fromkeys(range(len(points))))
+            yield rows(points, np.full(len(points), np.nan))
 
     return reduce_periods

@@ -5,12 +5,14 @@ of two ways: readings near the border are repeated in the neighbouring slice (`s
 first and the few results are stitched together (`merge_runs`, `number_trips`).
 """
 
+import heapq
 from collections.abc import Callable, Sequence
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from treadline.functions.clock import SECOND, micros_between, time_slot, utc_date
+from treadline.functions.clock import DAY_SECONDS, SECOND, micros_between, time_slot, utc_date
 from treadline.operators.joins import matching
 from treadline.schema import READING_KEY
 
@@ -20,6 +22,8 @@ TRIP_GAP_SECONDS = 300
 # A slice number below that of any timestamp.
 _UNTIMED_SLICE = -(2**32)
 
+_MOST_TIME_RANGES = 32
+
 
 def has_key() -> Column:
     """Whether a reading says which vehicle and time it belongs to."""
@@ -36,6 +40,29 @@ def slices_of(readings: DataFrame) -> DataFrame:
     return readings.select("vehicle_id", slice_number().alias("slice"), utc_date("ts").alias("date")).distinct()
 
 
+def slices_on(dated: DataFrame) -> DataFrame:
+    """Every `slice` of the dates that occur in a frame."""
+    first, last = F.unix_date("date") * (DAY_SECONDS // SLICE_SECONDS), DAY_SECONDS // SLICE_SECONDS - 1
+    return dated.select("date").distinct().select(F.explode(F.sequence(first, first + last)).alias("slice"))
+
+
+def during(slices: DataFrame) -> Column:
+    """A few ranges of `ts` that cover the slices, which unlike a filter on a derived date reach the Parquet scan.
+
+    The hours that it fetches are bounded by the calendar. Ranges with the smallest gaps between them are joined.
+    """
+    hours = sorted(number for (number,) in slices.select("slice").distinct().collect())
+    timed = [number for number in hours if number != _UNTIMED_SLICE]
+    gaps = [(end, start) for end, start in pairwise(timed) if start > end + 1]
+    widest = sorted(heapq.nlargest(_MOST_TIME_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [*timed[:1], *(edge for gap in widest for edge in gap), *timed[-1:]]
+    ranges = [
+        f"ts >= timestamp_seconds({first * SLICE_SECONDS}) AND ts < timestamp_seconds({(last + 1) * SLICE_SECONDS})"
+        for first, last in batched(edges, 2)
+    ]
+    return F.expr(" OR ".join([*ranges, "ts IS NULL" if len(timed) < len(hours) else "false"]))
+
+
 def within_slices(readings: DataFrame, slices: DataFrame) -> DataFrame:
     """The readings in the given slices. If those are stored and few, Spark picks the readings without a shuffle."""
     return matching(readings.withColumn("slice", slice_number()), slices, ["vehicle_id", "slice"]).drop("slice")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from treadline.operators.features import FEATURES_OF_SQL, vehicle_features
 from treadline.parallel import side_by_side
-from treadline.plans.ingest import load_readings, report_row_count
+from treadline.plans.ingest import counting, load_readings
 from treadline.reports.fleet import SURFACE_STYLE_SIGNALS_SQL, mean_signals_by_surface_and_style
 from treadline.settings import Settings, Thresholds
 from treadline.sources.csv_files import UPLOADED_READINGS_SQL, write_csv
@@ -36,11 +36,13 @@ FROM ({SURFACE_STYLE_SIGNALS_SQL})
 """
 
 
-def _write_features(readings: DataFrame, output_dir: str, thresholds: Thresholds, write: Writer) -> DataFrame:
+def _write_features(
+    readings: DataFrame, summarised: DataFrame, output_dir: str, thresholds: Thresholds, write: Writer
+) -> DataFrame:
     readings.createOrReplaceTempView("telemetry")
     steps = (
         lambda: write(vehicle_features(readings, thresholds), f"{output_dir}/vehicle_features"),
-        lambda: write_summary(readings, output_dir),
+        lambda: write_summary(summarised, output_dir),
     )
     features, _ = side_by_side(readings.sparkSession, call, steps)
     return features
@@ -51,8 +53,8 @@ def features_from_parquet(
 ) -> DataFrame:
     """Write `vehicle_features` as Parquet and the summary, and offer the readings to SQL as the view `telemetry`."""
     readings = read_telemetry_parquet(spark, input_path)
-    report_row_count(readings, input_path, output_dir)
-    return _write_features(readings, output_dir, thresholds, write_parquet)
+    with counting(readings, input_path, output_dir) as counted:
+        return _write_features(readings, counted, output_dir, thresholds, write_parquet)
 
 
 def features_from_csv(
@@ -64,7 +66,7 @@ def features_from_csv(
 ) -> DataFrame:
     """Like `features_from_parquet`, but raw files are first parsed into `readings`, and the features go out as CSV."""
     readings = load_readings(spark, input_path, output_dir, input_format)
-    return _write_features(readings, output_dir, thresholds, write_csv)
+    return _write_features(readings, readings, output_dir, thresholds, write_csv)
 
 
 def vehicle_features_job(

@@ -33,18 +33,21 @@ _TABLES = {
     "score": ("predictions", "wear_by_archetype"),
 }
 STAGES = tuple(_TABLES)
-_PREVIOUS = dict(zip(STAGES[1:], STAGES))
 
 
 @dataclass(frozen=True)
 class Run:
-    """One output folder with the input and settings that fill it. Only the feature stage needs the input."""
+    """One output folder with the input and settings that fill it. Only the feature stage needs the input.
+
+    With a `models_dir`, the models saved there do the scoring and there is no train stage.
+    """
 
     spark: SparkSession
     output_dir: str
     input_path: str | None = None
     input_format: str = "csv"
     settings: Settings = Settings()
+    models_dir: str | None = None
 
     def execute(self, stages: Iterable[str] = STAGES, resume: bool = True) -> list[str]:
         """Run the chosen stages in order and return those that ran; with `resume`, up-to-date ones are skipped."""
@@ -52,7 +55,7 @@ class Run:
         if unknown := chosen - set(STAGES):
             raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}. Choose from {', '.join(STAGES)}.")
         ran = []
-        for stage in sorted(chosen, key=STAGES.index):
+        for stage in filter(chosen.__contains__, self._stages):
             origin, receipt = self._origin(stage), self._receipt(stage)
             if resume and receipt and receipt["origin"] == origin:
                 log.info("The %s stage is up to date", stage)
@@ -67,6 +70,17 @@ class Run:
         """What the scoring stage wrote."""
         return read_csv(self.spark, self._path("predictions"), PREDICTIONS)
 
+    @property
+    def _stages(self) -> list[str]:
+        return [stage for stage in STAGES if stage != "train" or self.models_dir is None]
+
+    @property
+    def _models(self) -> str:
+        return self.models_dir or self._path("models")
+
+    def _before(self, stage: str) -> str:
+        return self._stages[self._stages.index(stage) - 1]
+
     def _run(self, stage: str) -> None:
         if stage == "features":
             features_from_csv(self.spark, self.input_path, self.output_dir, self.settings.thresholds, self.input_format)
@@ -76,7 +90,7 @@ class Run:
             readings = read_parquet(self.spark, self._path("readings"), DATED_TELEMETRY)
             train_models(features, readings, self.output_dir, self.settings)
         else:
-            score_features(features, self.output_dir)
+            score_features(features, self.output_dir, self._models)
 
     def _origin(self, stage: str) -> dict:
         """Everything that the stage's output would now be made from."""
@@ -86,13 +100,15 @@ class Run:
                 raise MissingInputError(f"The features stage needs telemetry, but there is none at {self.input_path}.")
             source = {"path": self.input_path, "format": self.input_format, "version": version}
             return {"input": source, "thresholds": asdict(self.settings.thresholds)}
-        previous = self._receipt(_PREVIOUS[stage])
+        previous = self._receipt(self._before(stage))
         if previous is None:
             raise MissingInputError(
-                f"The {stage} stage needs finished, current output of the {_PREVIOUS[stage]} stage"
+                f"The {stage} stage needs finished, current output of the {self._before(stage)} stage"
                 f" in {self.output_dir}. Run that stage first."
             )
-        return {"previous": previous["id"], "settings": asdict(self.settings) if stage == "train" else None}
+        if stage == "train":
+            return {"previous": previous["id"], "settings": asdict(self.settings)}
+        return {"previous": previous["id"], "models": files.version(self.spark, self._models)}
 
     def _receipt(self, stage: str) -> dict | None:
         """The stage's receipt, if its output is all there and no earlier stage has run since."""
@@ -101,9 +117,10 @@ class Run:
             return None
         if stage == "train" and not all(Classifier.is_saved(self.spark, self._path("models"), spec) for spec in MODELS):
             return None
-        if stage in _PREVIOUS and receipt["origin"]["previous"] != (self._receipt(_PREVIOUS[stage]) or {}).get("id"):
-            return None
-        return receipt
+        if stage == "features":
+            return receipt
+        previous = self._receipt(self._before(stage)) or {}
+        return receipt if receipt["origin"]["previous"] == previous.get("id") else None
 
     def _write_receipt(self, stage: str, receipt: dict) -> None:
         files.write_note(self.spark, self._path(f"_stages/{stage}.json"), receipt)

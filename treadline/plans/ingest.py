@@ -1,8 +1,10 @@
 """Getting uploaded CSV into Parquet, either leniently or with a quarantine for what is malformed."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from treadline.functions.clock import utc_date
@@ -24,20 +26,23 @@ def read_readings(spark: SparkSession, path: str, input_format: str) -> DataFram
     if input_format == "archive":
         return csv_files.parse_readings(csv_files.body_lines(read_parquet(spark, path, UPLOAD_LINES)))
     if input_format == "parquet":
-        return read_telemetry_parquet(spark, path).withColumn("date", utc_date("ts"))
+        return read_telemetry_parquet(spark, path)
     raise ValueError(f"Unknown input format {input_format!r}; choose one of {', '.join(INPUT_FORMATS)}.")
 
 
 def load_readings(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "csv") -> DataFrame:
     """Parse the input once into the table `readings`, stored by date, and return that table. No line is refused."""
-    loaded = write_parquet(read_readings(spark, input_path, input_format), f"{output_dir}/readings", "date")
-    report_row_count(loaded, input_path, output_dir)
-    return loaded
+    with counting(read_readings(spark, input_path, input_format), input_path, output_dir) as readings:
+        return write_parquet(readings, f"{output_dir}/readings", "date")
 
 
-def report_row_count(readings: DataFrame, input_path: str, output_dir: str) -> None:
-    """Log how many readings a job took in, and leave the figure in `load_report.json`."""
-    rows = readings.count()
+@contextmanager
+def counting(readings: DataFrame, input_path: str, output_dir: str) -> Iterator[DataFrame]:
+    """Count the readings during the block's one pass over them, log the figure and leave it in `load_report.json`."""
+    observation = Observation()
+    yield readings.observe(observation, F.count("*").alias("rows"))
+    # Spark drops an empty input from the plan, and its count with it.
+    rows = 0 if readings.isEmpty() else observation.get["rows"]
     log.info("Loaded %d readings from %s", rows, input_path)
     files.write_note(readings.sparkSession, f"{output_dir}/load_report.json", {"input": input_path, "rows": rows})
 

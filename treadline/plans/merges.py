@@ -16,7 +16,7 @@ from treadline.functions.stats import nan_to_null
 from treadline.operators.features import VEHICLE_FEATURES_SQL, vehicle_features
 from treadline.operators.joins import not_matching
 from treadline.operators.messages import ARRIVAL, earliest_per_key, greatest_per_key, latest_per_key
-from treadline.operators.timeline import has_key, slices_of, within_slices
+from treadline.operators.timeline import during, has_key, slice_number, slices_of, slices_on, within_slices
 from treadline.operators.wear import VEHICLE_WEAR_SQL, vehicle_wear
 from treadline.schema import (
     FEATURES,
@@ -82,13 +82,20 @@ class TelemetryTable:
         """Let each key's latest message replace its whole reading, and return the table with this change's outcomes."""
         self._set_aside(messages, change)
         latest = _stamped(latest_per_key(messages.where(has_key())), change)
-        self.table.merge(change, latest.withColumn("date", utc_date("ts")), _latest_wins)
+        self.table.merge(change, latest.withColumn("date", utc_date("ts")), merge_readings)
         return _as_of(self.table.read(), change, READING_COLUMNS)
 
     def _set_aside(self, rows: DataFrame, change: str) -> None:
         overwrite_partitions(rows.where(~has_key()).withColumn("change", F.lit(change)), self.quarantine, "change")
 
 
+def merge_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Let the later arrival of each key win. Only the stored rows of the vehicle-hours that are touched are joined."""
+    touched = materialize(slices_of(incoming).select("vehicle_id", "slice"))
+    untouched = stored.withColumn("slice", slice_number()).join(touched, touched.columns, "left_anti").drop("slice")
+    return untouched.unionByName(_latest_wins(within_slices(stored, touched), incoming).hint("rebalance", "date"))
+
+
 def _latest_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     values = [name for name in stored.columns if name not in (*READING_KEY, *ARRIVAL)]
     old, new = (
@@ -150,11 +157,12 @@ def backfill_summary(
         known = recorded.unionByName(added.where(F.col("change") != change).drop("change"))
         offered = earliest_per_key(messages.where(has_key()).select(*columns, *ARRIVAL)).drop(*ARRIVAL)
         # Only keys in the hours that the messages fall into can match, so no others are shuffled.
-        nearby = within_slices(known.select(*READING_KEY), materialize(slices_of(messages))).distinct()
+        hours = materialize(slices_of(messages))
+        nearby = within_slices(known.select(*READING_KEY).where(during(hours)), hours).distinct()
         missing = offered.join(nearby, list(READING_KEY), "left_anti").withColumn("is_late", F.lit(True))
         late = write_parquet(missing, f"{late_dir}/change={change}")
         dates = partitions_of(late, "date")
-        affected = known.where(in_partitions("date", dates)).unionByName(late)
+        affected = known.where(during(slices_on(late)) & in_partitions("date", dates)).unionByName(late)
         table.rewrite(change, dates, lambda _: daily_summary(affected, thresholds))
     return table.read().select(*first_summary.columns)
 

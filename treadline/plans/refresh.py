@@ -6,68 +6,81 @@ from pyspark.sql import functions as F
 from treadline.functions.clock import utc_date
 from treadline.operators.features import FEATURES_OF_SQL, features_from_summaries, slice_summaries
 from treadline.operators.messages import split_by_arrival
-from treadline.operators.timeline import slices_of, within_slices
+from treadline.operators.timeline import during, slices_of, within_slices
 from treadline.schema import DATED_TELEMETRY
 from treadline.settings import Settings, Thresholds
 from treadline.sources.batch_log import BatchLog
-from treadline.sources.merge_table import VehicleTable
 from treadline.sources.partitions import in_partitions, partitions_of
+from treadline.sources.revised_table import RevisedTable
 from treadline.sources.tables import read_feed, read_telemetry
 from treadline.sources.workspace import materialized, output_folder
 
+# The batch number under which the history itself is stored.
+_HISTORY = -1
+
 
 class FeatureRefresher:
     """The feature table over a fixed history of readings plus all messages applied since.
 
     Beside the features it keeps their summaries per vehicle and hour. A batch recomputes only the hours that its
     readings fall into, and rebuilds its vehicles' rows from the summaries, so no vehicle's history is sorted again.
-    If the history is stored by `date`, as loaded CSV is, only the batch's dates are read.
+    It appends the rows that change, and reads only the history's dates or row groups that overlap those hours.
     """
 
-    def __init__(
-        self, history: DataFrame, output_dir: str, thresholds: Thresholds = Thresholds(), buckets: int | None = None
-    ):
+    def __init__(self, history: DataFrame, output_dir: str, thresholds: Thresholds = Thresholds()):
         spark = history.sparkSession
         self.history = history if "date" in history.columns else history.withColumn("date", utc_date("ts"))
         self.thresholds = thresholds
         self.messages = BatchLog(spark, f"{output_dir}/applied_messages")
-        self.summaries = VehicleTable(spark, f"{output_dir}/slice_summaries", buckets)
-        self.features = VehicleTable(spark, f"{output_dir}/vehicle_features", buckets)
+        self.summaries = RevisedTable(spark, f"{output_dir}/slice_summaries", ("vehicle_id", "slice"))
+        self.features = RevisedTable(spark, f"{output_dir}/vehicle_features")
 
     def seed(self) -> None:
         """Write the features of the history, unless that has been done."""
-        if not self.features.exists():
-            self.summaries.seed(slice_summaries(self.history, self.thresholds))
-            self.features.seed(features_from_summaries(self.summaries.rows()).drop("readings"))
+        if not self.features.has_applied(_HISTORY):
+            self.summaries.revise(_HISTORY, slice_summaries(self.history, self.thresholds))
+            self.features.revise(_HISTORY, features_from_summaries(self.summaries.rows()).drop("readings"))
 
     def apply(self, batch: int, messages: DataFrame) -> None:
         """Add one reading per message that no earlier batch had. Batches count from 0; a repeat changes nothing."""
-        change = f"batch-{batch}"
-        if self.features.has_applied(change):
-            return
-        self.messages.append(batch, self.messages.unseen(batch, messages.withColumn("date", utc_date("ts"))))
-        with materialized(slices_of(messages)) as touched, materialized(self._readings_in(touched, batch)) as readings:
-            revised = slice_summaries(readings, self.thresholds)
-            self.summaries.replace(change, touched.select("vehicle_id", "slice"), revised)
-            features = features_from_summaries(self.summaries.rows_of(touched)).drop("readings")
-            self.features.replace(change, touched.select("vehicle_id"), features)
-
-    def _readings_in(self, slices: DataFrame, batch: int) -> DataFrame:
+        if not self.features.has_applied(batch):
+            self.messages.append(batch, self.messages.unseen(batch, messages.withColumn("date", utc_date("ts"))))
+            self._refresh(batch, messages)
+
+    def catch_up(self, recording: DataFrame, batches: int) -> None:
+        """Finish a batch that stopped halfway, then apply all messages of a recording that no batch has had yet."""
+        logged = self.messages.last_batch()
+        if not self.features.has_applied(logged):
+            self._refresh(logged, self.messages.read(DATED_TELEMETRY).where(F.col("batch") == logged))
+        new = recording.join(self.messages.rows("message_id long"), "message_id", "left_anti")
+        if not new.isEmpty():
+            for batch, messages in enumerate(split_by_arrival(new, batches), self.features.last_batch() + 1):
+                self.apply(batch, messages)
+
+    def readings_in(self, slices: DataFrame, batch: int) -> DataFrame:
+        """What the history and the batches up to the given one hold in some stored slices."""
         dates = partitions_of(slices, "date")
         logged = self.messages.read(DATED_TELEMETRY, dates).where(F.col("batch") <= batch).drop("batch")
         known = self.history.where(in_partitions("date", dates)).select(*logged.columns)
-        return within_slices(known.unionByName(logged), slices)
+        return within_slices(known.unionByName(logged).where(during(slices)), slices)
+
+    def _refresh(self, batch: int, messages: DataFrame) -> None:
+        with materialized(slices_of(messages)) as touched, materialized(self.readings_in(touched, batch)) as readings:
+            self.summaries.revise(batch, slice_summaries(readings, self.thresholds))
+            self.features.revise(batch, features_from_summaries(self.summaries.rows_of(touched)).drop("readings"))
 
 
 def incremental_feature_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings(), batches: int = 2
 ) -> DataFrame:
-    """The feature table of the telemetry after the feed has been applied to it batch by batch."""
+    """The feature table of the telemetry after the feed has been applied to it batch by batch.
+
+    Run again into the same folder, it applies just the messages that the feed has gained since.
+    """
     folder = output_folder(spark, output_dir, "feature-refresh")
     refresher = FeatureRefresher(read_telemetry(spark, data_dir), folder, settings.thresholds)
     refresher.seed()
-    for batch, messages in enumerate(split_by_arrival(read_feed(spark, data_dir), batches)):
-        refresher.apply(batch, messages)
+    refresher.catch_up(read_feed(spark, data_dir), batches)
     return refresher.features.rows()
 
 

@@ -17,9 +17,9 @@ from treadline.sources.workspace import output_folder
 log = logging.getLogger(__name__)
 
 
-def score_features(features: DataFrame, output_dir: str) -> DataFrame:
+def score_features(features: DataFrame, output_dir: str, models_dir: str) -> DataFrame:
     """Apply the saved archetype model, write `predictions` and `wear_by_archetype` as CSV, and return the former."""
-    model = Classifier.load(features.sparkSession, f"{output_dir}/models", ARCHETYPE)
+    model = Classifier.load(features.sparkSession, models_dir, ARCHETYPE)
     scored = model.predict(features).select("vehicle_id", "archetype", ARCHETYPE.prediction, *segment_wear_indices())
     predictions = write_csv(scored, f"{output_dir}/predictions")
     # The model predicts four archetypes, so the report has at most four rows.
@@ -29,10 +29,17 @@ def score_features(features: DataFrame, output_dir: str) -> DataFrame:
 
 
 def predict_and_score_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+    models_dir: str | None = None,
 ) -> DataFrame:
-    """Score the stored features with the output folder's archetype model, which is trained first if there is none."""
+    """Score the stored features with a saved archetype model.
+
+    Without `models_dir` that is the output folder's model, which is trained first if there is none.
+    """
     features, folder = read_stored_features(spark, data_dir), output_folder(spark, output_dir, "scoring")
-    if not Classifier.is_saved(spark, f"{folder}/models", ARCHETYPE):
-        train_model(ARCHETYPE, features, folder, settings)
-    return score_features(features, folder)
+    if models_dir is None and not Classifier.is_saved(spark, f"{folder}/models", ARCHETYPE):
+        train_model(ARCHETYPE, features, f"{folder}/models", settings)
+    return score_features(features, folder, models_dir or f"{folder}/models")

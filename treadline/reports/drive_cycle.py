@@ -2,15 +2,13 @@
 
 Every minute is described by its load profile: time per speed band and road surface, and the statistics behind the wear
 indices. The drive is built greedily (kernel herding; Chen, Welling and Smola, 2010): each step appends the minute that
-brings the drive's mean profile closest to the archetype's. All minutes are dealt at random into piles of bounded size,
-each pile yields a drive, and the closest drive wins.
+brings the drive's mean profile closest to the archetype's. A step is one aggregation over the minutes of all
+archetypes, which returns one row for each.
 """
 
 from functools import reduce
 from operator import and_
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +17,9 @@ from treadline.functions.labels import is_known
 from treadline.functions.ranges import in_range
 from treadline.operators.timeline import has_key
 from treadline.operators.wear import WEAR_SIGNALS, WEAR_TOTALS, statistics_from_totals, wear_from_totals, wear_totals
-from treadline.schema import ROAD_SURFACES, WEAR_INDICES
+from treadline.schema import ARCHETYPES, ROAD_SURFACES, WEAR_INDICES
 from treadline.settings import Settings, Thresholds
-from treadline.sources.tables import read_telemetry
+from treadline.sources.tables import read_telemetry, small_table
 from treadline.sources.workspace import materialize
 
 _SPEED_BAND_KMH = 30
@@ -59,31 +57,24 @@ def _profile() -> list[Column]:
     return [*shares, *statistics_from_totals().values()]
 
 
-def _best_drives(candidates: DataFrame, minutes: int) -> DataFrame:
+def _best_drives(candidates: DataFrame, minutes: int, axes: int) -> DataFrame:
     """Per archetype, the candidates whose `offset` vectors add up most nearly to zero, with their `position`."""
-
-    def herd(pile: pa.Table) -> pa.Table:
-        pile = pile.sort_by([(name, "ascending") for name in _KEY])
-        offsets = pile["offset"].combine_chunks().flatten().to_numpy().reshape(len(pile), -1)
-        picked: list[int] = []
-        for _ in range(min(minutes, len(pile))):
-            misses = np.linalg.norm(offsets + offsets[picked].sum(axis=0), axis=1)
-            misses[picked] = np.inf
-            picked.append(misses.argmin())
-        drive, miss = pile.take(picked).drop_columns("offset"), np.linalg.norm(offsets[picked].mean(axis=0))
-        positions = pa.array(range(1, len(picked) + 1), pa.int32())
-        return drive.append_column("position", positions).append_column("miss", pa.repeat(miss, len(drive)))
-
-    dealt = candidates.withColumn("pile", F.pmod(F.xxhash64(*_KEY), "piles"))
-    columns = dealt.drop("offset").schema.add("position", "integer").add("miss", "double")
-    drives = dealt.groupBy("archetype", "pile").applyInArrow(herd, columns)
-    rank = F.rank().over(Window.partitionBy("archetype").orderBy("miss", "pile"))
-    return drives.withColumn("rank", rank).where(F.col("rank") == 1)
-
-
-def assemble_cycles(
-    readings: DataFrame, thresholds: Thresholds = Thresholds(), minutes: int = 12, pile_minutes: int = 50_000
-) -> DataFrame:
+    left, picked = materialize(candidates.withColumn("number", F.monotonically_increasing_id())), []
+    sums = dict.fromkeys(ARCHETYPES, [0.0] * axes)
+    for position in range(1, minutes + 1):
+        so_far = F.create_map(*(F.lit(part) for item in sums.items() for part in item))[F.col("archetype")]
+        gaps = F.zip_with("offset", so_far, lambda offset, total: offset + total)
+        miss = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+        unused = left.where(~F.col("number").isin([row.number for _, row in picked]))
+        for _, best in unused.groupBy("archetype").agg(F.min_by(F.struct("*"), F.struct(miss, *_KEY))).collect():
+            sums[best.archetype] = [total + offset for total, offset in zip(sums[best.archetype], best.offset)]
+            picked.append((position, best))
+    columns = candidates.drop("offset").schema
+    rows = [(position, *(row[name] for name in columns.names)) for position, row in picked]
+    return small_table(candidates.sparkSession, rows, f"position int, {columns.toNullable().toDDL()}")
+
+
+def assemble_cycles(readings: DataFrame, thresholds: Thresholds = Thresholds(), minutes: int = 12) -> DataFrame:
     """Up to `minutes` real stretches per known archetype, in driving order; the first few make a fair shorter drive.
 
     Each row also gives the wear indices of the whole drive (`cycle_`) and of all the archetype's readings (`target_`),
@@ -94,10 +85,9 @@ def assemble_cycles(
     usable = F.col("sound_seconds") >= _LEAST_SOUND_SECONDS
     profile, indices = _profile(), wear_from_totals()
     spread = F.array(*(F.stddev_pop(F.when(usable, part)) for part in profile)).alias("spread")
-    piles = F.ceil(F.count_if(usable) / pile_minutes).alias("piles")
     targets = materialize(
         driven.groupBy("archetype")
-        .agg(spread, piles, *(F.sum(name).alias(name) for name in additive))
+        .agg(spread, *(F.sum(name).alias(name) for name in additive))
         .withColumns({"target": F.array(*profile), "wear": F.struct(*indices)})
         .drop(*additive)
     )
@@ -110,7 +100,7 @@ def assemble_cycles(
     cycle = Window.partitionBy("archetype")
     errors = (F.abs(profile[axis] - F.col("target")[axis]) for axis in range(len(_TIME_BINS)))
     return (
-        _best_drives(candidates.select(*driven.columns, "piles", "offset"), minutes)
+        _best_drives(candidates.select(*driven.columns, "offset"), minutes, len(profile))
         .join(targets, "archetype")
         .withColumn("readings", F.col("total_seconds"))
         .withColumns({name: F.sum(name).over(cycle) for name in additive})

@@ -22,6 +22,7 @@ _RATE_OF = {
     "high_speed": "high_speed_rate",
 }
 _SETS_PER_SCAN = 20
+_MOST_SETS = 10_000
 
 
 def mean_signals_by_surface_and_style(readings: DataFrame) -> DataFrame:
@@ -85,8 +86,10 @@ def rates_under_threshold_sets(
 
     The sets are configuration: they become constants of the aggregation, so no reading is copied once per set.
     """
-    named = []
-    for row in threshold_sets.toLocalIterator():
+    rows, named = threshold_sets.head(_MOST_SETS + 1), []
+    if len(rows) > _MOST_SETS:
+        raise ValueError(f"There are over {_MOST_SETS} threshold sets, and every {_SETS_PER_SCAN} take a scan.")
+    for row in rows:
         limits = {name: limit for name, limit in row.asDict().items() if name != "set_name" and limit is not None}
         named.append((row.set_name, replace(defaults, **limits)))
     if not named:

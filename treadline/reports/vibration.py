@@ -142,27 +142,26 @@ def vibration_baseline_clipped(spark: SparkSession, data_dir: str) -> DataFrame:
     return sigma_clip(readings, ["vehicle_id", "road_surface"], "vibration_g")
 
 
-def load_spectrum(readings: DataFrame, bin_width: float = 0.25) -> DataFrame:
-    """Each vehicle's closed vibration cycles by range. Of several values at one time, the greatest counts."""
+def load_spectrum(readings: DataFrame, bin_width: float = 0.25, exponent: float = 5.0) -> DataFrame:
+    """Each vehicle's closed vibration cycles and their damage by range. Of values at one time, the greatest counts."""
     measured = readings.where(F.col("vibration_g").isNotNull())
-    return rainflow_histogram(per_instant(measured, F.max("vibration_g").alias("value")), bin_width)
+    return rainflow_histogram(per_instant(measured, F.max("vibration_g").alias("value")), bin_width, exponent)
 
 
 def vibration_rainflow_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's load spectrum for fatigue analysis: closed vibration cycles in bins of a quarter g."""
-    return load_spectrum(read_telemetry(spark, data_dir))
+    return load_spectrum(read_telemetry(spark, data_dir)).drop("damage")
 
 
-def fatigue_damage(readings: DataFrame, exponent: float = 5.0, bin_width: float = 1 / 64) -> DataFrame:
+def fatigue_damage(readings: DataFrame, exponent: float = 5.0) -> DataFrame:
     """Each vehicle's vibration as a number of equally damaging 1 g cycles, by the Palmgren-Miner rule.
 
-    A cycle's damage grows with its range, taken as the middle of its bin, to the power of `exponent`; 5 is customary
-    for steel. Vehicles without a closed cycle have no row.
+    A cycle's damage is its range to the power of `exponent`; 5 is customary for steel. Vehicles without a closed
+    cycle have no row.
     """
-    damage = F.col("cycles") * (F.col("range_from") + bin_width / 2) ** exponent
     totals = F.sum("cycles").alias("cycles"), F.max("max_range").alias("max_range")
-    per_vehicle = load_spectrum(readings, bin_width).groupBy("vehicle_id")
-    return per_vehicle.agg(*totals, F.sum(damage).alias("equivalent_cycles"))
+    per_vehicle = load_spectrum(readings, exponent=exponent).groupBy("vehicle_id")
+    return per_vehicle.agg(*totals, F.sum("damage").alias("equivalent_cycles"))
 
 
 def vibration_fatigue_damage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,12 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class Ensemble:
-    """The size of a tree ensemble; `levels` is the number of values of an input that its trees can tell apart."""
+    """The size and seed of a tree ensemble; its trees choose their splits among `levels` quantiles of an input."""
 
     trees: int
     depth: int
     levels: int
+    seed: int = 42
 
     def __post_init__(self) -> None:
         if self.trees < 1 or not 1 <= self.depth <= 30 or not 2 <= self.levels <= 1024:
@@ -36,10 +37,12 @@ class Settings:
 
     thresholds: Thresholds = Thresholds()
     archetype: Ensemble = Ensemble(trees=100, depth=10, levels=32)
-    road_surface: Ensemble = Ensemble(trees=80, depth=3, levels=16)
-    driving_style: Ensemble = Ensemble(trees=100, depth=8, levels=16)
+    road_surface: Ensemble = Ensemble(trees=80, depth=3, levels=64)
+    driving_style: Ensemble = Ensemble(trees=100, depth=8, levels=64)
     seed: int = 42
     holdout_share: float = 0.2
+    # If positive, a model trains on a repeatable sample of about this many labelled rows instead of on all.
+    training_rows: int = 0
 
     def __post_init__(self) -> None:
         if not 0 <= self.holdout_share < 1:

@@ -29,6 +29,10 @@ class BatchLog:
         """The stored rows, in columns given as names with types."""
         return self.read(StructType.fromDDL(columns)).drop("batch")
 
+    def last_batch(self) -> int:
+        """The highest batch number that has rows; -1 if there is none."""
+        return self.read(StructType().add("date", "date")).agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+
     def unseen(self, batch: int, messages: DataFrame) -> DataFrame:
         """One copy of each message whose id no earlier batch stored.
 

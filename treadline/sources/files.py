@@ -4,6 +4,7 @@ import json
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -35,13 +36,22 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    system, location = resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def version(spark: SparkSession, pattern: str) -> str | None:
-    """A fingerprint of the files under a path or glob that changes when they do, or None if there are none."""
+    """A fingerprint of the path, length and time of every data file under a path or glob; None if there are none."""
     system, location = resolve(spark, pattern)
-    matches = list(system.globStatus(location) or [])
-    summaries = [system.getContentSummary(match.getPath()) for match in matches]
-    count, size = sum(each.getFileCount() for each in summaries), sum(each.getLength() for each in summaries)
-    return f"{count}-{size}-{max(match.getModificationTime() for match in matches)}" if count else None
+    if not system.globStatus(location):
+        return None
+    # Without the column `content`, this source only lists the files.
+    listing = spark.read.load(pattern, format="binaryFile", recursiveFileLookup=True)
+    digests = F.xxhash64("path", "length", "modificationTime")
+    count, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(digests))).first()
+    return f"{count}-{digest}" if count else None
 
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:

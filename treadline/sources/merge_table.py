@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from treadline.operators.joins import matching, not_matching
 from treadline.sources import files
 from treadline.sources.partitions import overwrite_partitions, partitions_of, read_partitions
 from treadline.sources.workspace import Scratch, materialized
@@ -66,7 +65,7 @@ class MergeTable:
         if self.has_applied(change) or not partitions:
             return
         staging = Scratch(self.spark, self._journal)
-        revise(self.read(partitions)).hint("rebalance", self.partition).write.parquet(staging.path)
+        self.gathered(revise(self.read(partitions))).write.parquet(staging.path)
         self._write_note("pending", {"change": change, "staged": staging.path})
         self._publish(change, staging.path)
         staging.discard()
@@ -75,6 +74,10 @@ class MergeTable:
         """The rows with their partition column, which here they bring along."""
         return rows
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Revised rows as they are to be staged. Here they stay where they are, so untouched ones are not shuffled."""
+        return rows
+
     def _publish(self, change: str, staged: str) -> None:
         overwrite_partitions(self.spark.read.schema(self._schema()).parquet(staged), self.path, self.partition)
         self._write_note(f"applied/{change}", {"change": change})
@@ -106,23 +109,10 @@ class VehicleTable(MergeTable):
         """The table's rows without the partition column."""
         return self.read().drop("bucket")
 
-    def buckets_of(self, vehicles: DataFrame) -> list[int]:
-        """The buckets of the vehicles that occur in a frame."""
-        return partitions_of(self.placed(vehicles), "bucket")
-
-    def rows_of(self, vehicles: DataFrame) -> DataFrame:
-        """The rows of the vehicles that occur in a frame, read from their buckets only."""
-        return matching(self.read(self.buckets_of(vehicles)).drop("bucket"), vehicles, ["vehicle_id"])
-
-    def replace(self, change: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Put the rows in place of all stored ones that match a row of `keys`, whose columns include `vehicle_id`."""
-
-        def revise(stored: DataFrame) -> DataFrame:
-            return not_matching(stored, keys, keys.columns).unionByName(self.placed(rows))
-
-        self.create(rows)
-        self.rewrite(change, self.buckets_of(keys), revise)
-
     def placed(self, rows: DataFrame) -> DataFrame:
         """The rows with their `bucket`."""
         return rows.withColumn("bucket", self._bucket)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Joins by vehicle scatter every bucket over all tasks, which would each write a file for it."""
+        return rows.hint("rebalance", "bucket")

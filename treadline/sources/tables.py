@@ -1,11 +1,14 @@
 """Parquet tables. A data folder holds each input table as a file or folder named `<table>.parquet`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from treadline import schema
 from treadline.errors import MissingInputError
+from treadline.functions.clock import utc_date
 from treadline.sources import files
 
 
@@ -35,16 +38,21 @@ def write_parquet(frame: DataFrame, path: str, *partitions: str) -> DataFrame:
 def small_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
     """A few rows of results as a frame of constants, which, unlike `createDataFrame`, starts no Python workers."""
     constants = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{columns}>") for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(constants))
+    return spark.range(1, numPartitions=1).select(F.inline(constants.cast(f"array<struct<{columns}>>")))
 
 
 def read_telemetry_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet readings from any writer. The time may be called `ts` or, as in CSV headers, `timestamp`."""
+    """Dated Parquet readings from any writer. The time may be called `ts` or, as in CSV headers, `timestamp`.
+
+    A `date` that the table is stored by is kept, so that a filter on it reads only those dates. It must be in UTC.
+    """
     _require(spark, path)
     stored = spark.read.parquet(path).withColumnRenamed("timestamp", "ts")
     if dict(stored.dtypes)["ts"] == "timestamp_ntz":
         stored = stored.withColumn("ts", F.concat(F.col("ts").cast("string"), F.lit("Z")))
-    return stored.select(*(F.col(field.name).cast(field.dataType) for field in schema.TELEMETRY))
+    if "date" not in stored.columns:
+        stored = stored.withColumn("date", utc_date(F.col("ts").cast("timestamp")))
+    return stored.select(*(F.col(field.name).cast(field.dataType) for field in schema.DATED_TELEMETRY))
 
 
 def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +88,10 @@ def read_threshold_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Offer those tables that a data folder has to SQL, under the names that they have in the warehouse."""
     views = {
-        "telemetry": ("telemetry", read_telemetry),
-        "vehicle_features": ("stored_features", read_stored_features),
-        "durability_targets": ("stored_targets", read_stored_targets),
+        "telemetry": ("telemetry", read_telemetry_parquet),
+        "vehicle_features": ("stored_features", partial(read_parquet, declared=schema.FEATURES)),
+        "durability_targets": ("stored_targets", partial(read_parquet, declared=schema.TARGETS)),
     }
     for view, (table, read) in views.items():
         if files.exists(spark, table_path(data_dir, table)):
-            read(spark, data_dir).createOrReplaceTempView(view)
+            read(spark, table_path(data_dir, table)).createOrReplaceTempView(view)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from treadline.sources.files import resolve
 from treadline.sources.tables import write_parquet
 
+OUTPUT_SETTING = "spark.treadline.output.dir"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one falls back to a temporary folder."""
@@ -26,8 +28,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
-    """The folder that the caller chose for a job's output, or else a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    """The folder that the caller chose for a job's output, or else a new one under `spark.treadline.output.dir`.
+
+    That setting defaults to the warehouse, so expiring old checkpoints never takes a model or a result with them. A
+    session on one machine that has not chosen a warehouse either gets a temporary folder.
+    """
+    if chosen:
+        return chosen
+    parent = spark.conf.get(OUTPUT_SETTING, None)
+    if not parent:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        is_casual = spark.sparkContext.master.partition("[")[0] == "local" and warehouse.endswith("/spark-warehouse")
+        parent = tempfile.mkdtemp(prefix="treadline-") if is_casual else f"{warehouse}/treadline-outputs"
+    return f"{parent.rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
 class Scratch:

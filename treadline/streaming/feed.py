@@ -8,16 +8,17 @@ last results do not wait for the next vehicle, a gateway may send a heartbeat: a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from treadline.errors import ClosedReplayError
 from treadline.functions.clock import SECOND, micros_between
 from treadline.operators.messages import split_by_arrival
 from treadline.schema import FEED
-from treadline.streaming.runtime import LANDING_OPTIONS, Starter, StreamJob, replay
+from treadline.streaming.runtime import Starter, StreamJob, delivered, replay_rest
 
 ON_TIME_SECONDS = 600
 
 
 def _landed(job: StreamJob) -> DataFrame:
-    return job.spark.readStream.schema(FEED).options(**LANDING_OPTIONS).parquet(job.landing)
+    return job.reader().schema(FEED).parquet(job.landing)
 
 
 def messages(job: StreamJob) -> DataFrame:
@@ -51,9 +52,27 @@ def heartbeat_after(recording: DataFrame) -> DataFrame:
 
 
 def replay_feed(job: StreamJob, start: Starter, recording: DataFrame, batches: int) -> None:
-    """Run a job over a recorded feed, delivered in order of arrival in the given number of batches."""
-    *earlier, last = split_by_arrival(recording, batches)
-    replay(job, start, [*earlier, last.unionByName(heartbeat_after(recording))])
+    """Run a job that takes `messages` over those of a recorded feed that it has not had, in batches by arrival."""
+    replay_rest(job, start, recording, ["message_id"], lambda new: split_by_arrival(new, batches))
+
+
+def replay_feed_and_close(job: StreamJob, start: Starter, recording: DataFrame, batches: int) -> None:
+    """`replay_feed` for a job that takes `on_time_messages`, with a heartbeat at the end that publishes all results.
+
+    Published results cannot be taken back, so a later replay refuses new messages from before that heartbeat.
+    """
+
+    def cut(new: DataFrame) -> list[DataFrame]:
+        (reached,) = delivered(job, recording).agg(F.max(F.unix_micros("received_at"))).first()
+        if reached is not None and not new.where(F.unix_micros("received_at") < reached).isEmpty():
+            raise ClosedReplayError(
+                f"The feed has new messages for a time whose results in {job.output_dir} are final."
+                " Replay it into a new folder, or run the job as a live stream."
+            )
+        *earlier, last = split_by_arrival(new, batches)
+        return [*earlier, last.unionByName(heartbeat_after(new))]
+
+    replay_rest(job, start, recording, ["message_id"], cut)
 
 
 ON_TIME_MESSAGES_SQL = """(

@@ -17,8 +17,15 @@ from treadline.settings import Settings
 from treadline.sources import csv_files
 from treadline.sources.tables import read_feed, read_parquet, read_telemetry, read_uploads
 from treadline.sources.workspace import materialized
-from treadline.streaming.feed import ON_TIME_MESSAGES_SQL, is_on_time, messages, on_time_messages, replay_feed
-from treadline.streaming.runtime import LANDING_OPTIONS, StreamJob, replay, replay_job
+from treadline.streaming.feed import (
+    ON_TIME_MESSAGES_SQL,
+    is_on_time,
+    messages,
+    on_time_messages,
+    replay_feed,
+    replay_feed_and_close,
+)
+from treadline.streaming.runtime import StreamJob, replay_job, replay_rest
 
 
 def start_csv_ingest(job: StreamJob, archived: bool = False) -> list[StreamingQuery]:
@@ -27,7 +34,7 @@ def start_csv_ingest(job: StreamJob, archived: bool = False) -> list[StreamingQu
     Millions of small uploads are slow to list, so they can also land `archived`: bundled into Parquet files of
     numbered lines, which bring their own `file_id`.
     """
-    reader = job.spark.readStream.options(**LANDING_OPTIONS)
+    reader = job.reader()
     if archived:
         lines = csv_files.body_lines(reader.schema(UPLOAD_LINES).parquet(job.landing))
     else:
@@ -40,7 +47,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     """Ingest the uploaded files, landing whole and in no particular order, and sum up the resulting table per date."""
     job, lines = replay_job(spark, output_dir, "csv-ingest"), read_uploads(spark, data_dir)
     turn = F.pmod(F.xxhash64("file_id"), F.lit(batches))
-    replay(job, partial(start_csv_ingest, archived=True), [lines.where(turn == batch) for batch in range(batches)])
+    start, key = partial(start_csv_ingest, archived=True), ["file_id", "line_no"]
+    replay_rest(job, start, lines, key, lambda new: [new.where(turn == batch) for batch in range(batches)])
     readings = read_parquet(spark, job.path("readings"), StructType(list(DATED_TELEMETRY)).add("file_id", "string"))
     return readings.groupBy("date").agg(
         F.count("*").alias("readings"),
@@ -70,7 +78,7 @@ def stream_dedup_readings(
 ) -> DataFrame:
     """The at-least-once feed as exactly one reading per vehicle and time."""
     job = replay_job(spark, output_dir, "deduplication")
-    replay_feed(job, start_deduplication, read_feed(spark, data_dir), batches)
+    replay_feed_and_close(job, start_deduplication, read_feed(spark, data_dir), batches)
     return read_parquet(spark, job.path("readings"), FEED).select(*FEED.names)
 
 
@@ -90,17 +98,16 @@ def start_jerk(job: StreamJob) -> list[StreamingQuery]:
     def handle(settled: DataFrame, batch: int) -> None:
         # Running a stateful batch commits its state, so it must run once and in full.
         with materialized(settled) as readings:
-            if not last_readings.has_applied(f"batch-{batch}") and not readings.isEmpty():
+            if not last_readings.has_applied(batch) and not readings.isEmpty():
                 publish(readings, batch)
 
     def publish(readings: DataFrame, batch: int) -> None:
-        last_readings.create(readings)
-        earlier = last_readings.rows_of(readings).withColumn("published", F.lit(True))
+        earlier = readings.limit(0) if last_readings.last_batch() is None else last_readings.rows_of(readings)
+        earlier = earlier.withColumn("published", F.lit(True))
         continued = with_jerk_per_instant(readings.unionByName(earlier, allowMissingColumns=True))
         jerks.append(batch, continued.where(F.isnull("published")).drop("published").withColumn("date", utc_date("ts")))
         latest = F.max("ts").alias("ts"), F.max_by("acceleration", "ts").alias("acceleration")
-        lasts = readings.groupBy("vehicle_id").agg(*latest)
-        last_readings.replace(f"batch-{batch}", readings.select("vehicle_id"), lasts)
+        last_readings.revise(batch, readings.groupBy("vehicle_id").agg(*latest))
 
     firsts = earliest_per_key(on_time_messages(job).select(*READING_KEY, *ARRIVAL, "acceleration")).drop(*ARRIVAL)
     return [job.each_batch(firsts, "jerk", handle)]
@@ -109,7 +116,7 @@ def start_jerk(job: StreamJob) -> list[StreamingQuery]:
 def stream_jerk(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2) -> DataFrame:
     """Jerk on the live feed, in the order of the readings rather than of their arrival."""
     job = replay_job(spark, output_dir, "jerk")
-    replay_feed(job, start_jerk, read_feed(spark, data_dir), batches)
+    replay_feed_and_close(job, start_jerk, read_feed(spark, data_dir), batches)
     return job.log("jerk").rows("vehicle_id string, ts timestamp, acceleration double, jerk double")
 
 

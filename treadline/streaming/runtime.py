@@ -3,18 +3,20 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from treadline.settings import Thresholds
 from treadline.sources import files
 from treadline.sources.batch_log import BatchLog
-from treadline.sources.merge_table import VehicleTable
+from treadline.sources.revised_table import RevisedTable
 from treadline.sources.workspace import output_folder
 
 # By default Spark would silently skip a file whose modification time is a week older than the newest one's.
-LANDING_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "3650d"}
+_LANDING_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "3650d"}
 
 _STATE_DEFAULTS = {
     # Keeps state off the heap, and uploads only its changes after a batch.
@@ -45,7 +47,7 @@ class StreamJob:
     """Where a streaming job reads and writes, what it takes for an event, and how often it runs.
 
     With `every` set, as in "30 seconds", it keeps running. Without, it works off what has landed and stops. Either
-    way it resumes from the checkpoints under `output_dir`.
+    way it resumes from the checkpoints under `output_dir`, and takes a backlog in batches of `batch_bytes`.
     """
 
     spark: SparkSession
@@ -53,15 +55,20 @@ class StreamJob:
     output_dir: str
     thresholds: Thresholds = Thresholds()
     every: str | None = None
-    buckets: int | None = None
+    batch_bytes: int | None = 8 << 30
+
+    def reader(self) -> DataStreamReader:
+        """A reader for the landing folder, which takes files in the order of their modification times."""
+        limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
+        return self.spark.readStream.options(**_LANDING_OPTIONS, **limit)
 
     def path(self, table: str) -> str:
         """The folder of one of the job's tables."""
         return f"{self.output_dir}/{table}"
 
-    def vehicle_table(self, table: str) -> VehicleTable:
-        """A table of the job that is updated vehicle by vehicle."""
-        return VehicleTable(self.spark, self.path(table), self.buckets)
+    def vehicle_table(self, table: str, *finer_key: str) -> RevisedTable:
+        """A table of the job that is updated vehicle by vehicle, or by a finer key."""
+        return RevisedTable(self.spark, self.path(table), ("vehicle_id", *finer_key))
 
     def log(self, table: str) -> BatchLog:
         """A table of the job that grows batch by batch."""
@@ -89,9 +96,12 @@ Starter = Callable[[StreamJob], list[StreamingQuery]]
 def replay_job(
     spark: SparkSession, output_dir: str | None, name: str, thresholds: Thresholds = Thresholds()
 ) -> StreamJob:
-    """A job whose landing folder lies in its output folder, for `replay` to fill."""
+    """A job whose landing folder lies in its output folder, for `replay` to fill.
+
+    The files of one delivery have no order among them, so each delivery is taken as one batch.
+    """
     folder = output_folder(spark, output_dir, name)
-    return StreamJob(spark, f"{folder}/landing", folder, thresholds)
+    return StreamJob(spark, f"{folder}/landing", folder, thresholds, batch_bytes=None)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
@@ -104,19 +114,40 @@ def await_all(queries: list[StreamingQuery]) -> None:
             query.stop()
 
 
+def _delivered_folders(job: StreamJob) -> list[str]:
+    folders = (f"{job.landing}/delivery-{number:05d}" for number in count())
+    return list(takewhile(partial(files.is_complete, job.spark), folders))
+
+
+def delivered(job: StreamJob, recording: DataFrame) -> DataFrame:
+    """All that earlier replays of a recording have landed."""
+    folders = _delivered_folders(job)
+    return job.spark.read.schema(recording.schema).parquet(*folders) if folders else recording.limit(0)
+
+
 def replay(job: StreamJob, start: Starter, deliveries: Sequence[DataFrame]) -> None:
-    """Land each delivery as a folder of Parquet files, and after each one run the job until it is idle.
+    """Land each delivery as a further folder of Parquet files, and after each one run the job until it is idle.
 
-    The job stops and resumes between deliveries, and a replay that is run again lands nothing twice.
+    The job stops and resumes between deliveries. Without any, it just works off what has landed before.
     """
-    for number, delivery in enumerate(deliveries):
-        folder = f"{job.landing}/delivery-{number:05d}"
-        if not files.is_complete(job.spark, folder):
-            delivery.write.parquet(folder, mode="overwrite")
-        elif files.exists(job.spark, f"{job.landing}/delivery-{number + 1:05d}"):
-            continue
+
+    def run(is_last: bool) -> None:
         # What a delivery closes is published by the next one's batch, so only the last needs a batch without data.
-        is_last = number == len(deliveries) - 1
         with _session_defaults(job.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": is_last}):
             queries = start(job)
         await_all(queries)
+
+    landed = len(_delivered_folders(job))
+    for number, delivery in enumerate(deliveries):
+        if number:
+            run(is_last=False)
+        delivery.write.parquet(f"{job.landing}/delivery-{landed + number:05d}", mode="overwrite")
+    run(is_last=True)
+
+
+def replay_rest(
+    job: StreamJob, start: Starter, recording: DataFrame, key: list[str], cut: Callable[[DataFrame], list[DataFrame]]
+) -> None:
+    """Replay the rows of a recording that have not landed yet, so that a second run adds just what it has gained."""
+    new = recording.join(delivered(job, recording).select(*key), key, "left_anti").select(*recording.columns)
+    replay(job, start, [] if _delivered_folders(job) and new.isEmpty() else cut(new))

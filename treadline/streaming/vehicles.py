@@ -1,7 +1,7 @@
 """Streams about vehicles for which no message is too late: event rates, wear, and events with the wear they add to.
 
 Nothing here can expire, so what must be remembered lies in Parquet tables stored by date rather than in ever-growing
-stream state. A batch reads only the dates and the buckets of vehicles that it touches.
+stream state. A batch reads only the hours and vehicles that it touches, and appends only the rows that change.
 """
 
 from functools import partial
@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from treadline.functions.clock import utc_date
 from treadline.functions.events import STRAIN_EVENTS, event_rates, explode_events, is_any_event
 from treadline.operators.features import EVENT_FEATURES_OF_SQL, event_features
-from treadline.operators.joins import matching
+from treadline.operators.joins import look_up
 from treadline.operators.messages import ARRIVAL, latest_per_key
-from treadline.operators.timeline import has_key
+from treadline.operators.timeline import during, has_key, slice_number, slices_of, within_slices
 from treadline.operators.wear import WEAR_OF_SQL, WEAR_SIGNALS, WEAR_TOTALS, wear_from_totals, wear_totals
 from treadline.schema import EVENT_COUNTS, READING_KEY
 from treadline.settings import Settings
@@ -42,14 +42,16 @@ def start_event_counting(job: StreamJob) -> list[StreamingQuery]:
     """Keep one row of event counts and rates per vehicle in `event_features`; each message counts once."""
     counted, features = job.log("counted_messages"), job.vehicle_table("event_features")
 
-    def add_up(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in (*EVENT_COUNTS, "total_seconds"))
-        return stored.unionByName(incoming).groupBy("bucket", "vehicle_id").agg(*totals).select("*", *event_rates())
-
     def handle(delivered: DataFrame, batch: int) -> None:
+        if features.has_applied(batch):
+            return
         with materialized(counted.unseen(batch, delivered)) as fresh:
             counted.append(batch, fresh.select("message_id", "date"))
-            features.merge(f"batch-{batch}", event_features(fresh, job.thresholds), add_up)
+            counts = event_features(fresh, job.thresholds)
+            if features.last_batch() is not None:
+                counts = counts.unionByName(features.rows_of(fresh))
+            totals = (F.sum(name).alias(name) for name in (*EVENT_COUNTS, "total_seconds"))
+            features.revise(batch, counts.groupBy("vehicle_id").agg(*totals).select("*", *event_rates()))
 
     return [job.each_batch(_by_arrival_date(job).where(F.col("vehicle_id").isNotNull()), "event_features", handle)]
 
@@ -71,25 +73,25 @@ LIVE_EVENT_FEATURES_SQL = EVENT_FEATURES_OF_SQL.format(
 def start_wear_tracking(job: StreamJob) -> list[StreamingQuery]:
     """Keep each vehicle's wear indices in `wear`, over the latest message for each of its times.
 
-    A batch recomputes the totals of the vehicle-days that it touches, so a corrected reading leaves no rounding
-    residue behind, and then adds up the days of its vehicles.
+    A batch recomputes the totals of the vehicle-hours that it touches, so a corrected reading leaves no rounding
+    residue behind, and then adds up the hours of its vehicles.
     """
-    versions, days, wear = job.log("reading_versions"), job.vehicle_table("daily_totals"), job.vehicle_table("wear")
+    versions, wear = job.log("reading_versions"), job.vehicle_table("wear")
+    hours = job.vehicle_table("hourly_totals", "slice")
     keyed = messages(job).where(has_key()).select(*READING_KEY, *ARRIVAL, *WEAR_SIGNALS, utc_date("ts").alias("date"))
 
     def handle(delivered: DataFrame, batch: int) -> None:
-        if not wear.has_applied(f"batch-{batch}"):
+        if not wear.has_applied(batch):
             versions.append(batch, delivered)
-            with materialized(delivered.select("vehicle_id", "date").distinct()) as touched:
-                rescore(touched, f"batch-{batch}")
+            with materialized(slices_of(delivered)) as touched:
+                rescore(touched, batch)
 
-    def rescore(touched: DataFrame, change: str) -> None:
-        on_dates = versions.read(keyed.schema, partitions_of(touched, "date")).drop("batch")
-        in_force = latest_per_key(matching(on_dates, touched, touched.columns))
-        days.replace(change, touched, in_force.groupBy(*touched.columns).agg(*wear_totals(job.thresholds)))
-        totals = days.rows_of(touched).groupBy("vehicle_id").agg(*(F.sum(name).alias(name) for name in WEAR_TOTALS))
-        scores = totals.select("vehicle_id", "total_seconds", *wear_from_totals())
-        wear.replace(change, touched.select("vehicle_id"), scores)
+    def rescore(touched: DataFrame, batch: int) -> None:
+        nearby = versions.read(keyed.schema, partitions_of(touched, "date")).where(during(touched)).drop("batch")
+        in_force = latest_per_key(within_slices(nearby, touched)).withColumn("slice", slice_number())
+        hours.revise(batch, in_force.groupBy(*hours.key).agg(*wear_totals(job.thresholds)))
+        totals = hours.rows_of(touched).groupBy("vehicle_id").agg(*(F.sum(name).alias(name) for name in WEAR_TOTALS))
+        wear.revise(batch, totals.select("vehicle_id", "total_seconds", *wear_from_totals()))
 
     return [job.each_batch(keyed, "wear", handle)]
 
@@ -119,7 +121,7 @@ def start_event_enrichment(job: StreamJob, targets: DataFrame) -> list[Streaming
     def handle(delivered: DataFrame, batch: int) -> None:
         fresh = published.unseen(batch, delivered)
         events = fresh.select("message_id", *READING_KEY, "date", explode_events(STRAIN_EVENTS, job.thresholds))
-        enriched = events.join(targets, "vehicle_id", "left")
+        enriched = look_up(events, targets, "vehicle_id", "message_id")
         published.append(batch, enriched.select(*events.columns, "predicted_archetype", stored_wear))
 
     return [job.each_batch(_by_arrival_date(job).where(is_any_event(STRAIN_EVENTS, job.thresholds)), "events", handle)]

@@ -14,7 +14,7 @@ from treadline.reports.driving import NUMBERED_TRIPS_OF_SQL
 from treadline.schema import READING_KEY
 from treadline.settings import Settings
 from treadline.sources.tables import read_feed
-from treadline.streaming.feed import ON_TIME_MESSAGES_SQL, on_time_messages, replay_feed
+from treadline.streaming.feed import ON_TIME_MESSAGES_SQL, on_time_messages, replay_feed_and_close
 from treadline.streaming.runtime import StreamJob, replay_job
 
 
@@ -61,7 +61,7 @@ def stream_surface_style_windows(
 ) -> DataFrame:
     """The surface and style summary for every five minutes of driving."""
     job = replay_job(spark, output_dir, "surface-style-windows")
-    replay_feed(job, start_surface_style_windows, read_feed(spark, data_dir), batches)
+    replay_feed_and_close(job, start_surface_style_windows, read_feed(spark, data_dir), batches)
     return spark.read.parquet(job.path("surface_style_windows"))
 
 
@@ -90,7 +90,7 @@ def stream_hard_brake_alerts(
 ) -> DataFrame:
     """Alerts for vehicles that brake hard in five or more seconds of one minute."""
     job = replay_job(spark, output_dir, "alerts", settings.thresholds)
-    replay_feed(job, start_brake_alerts, read_feed(spark, data_dir), batches)
+    replay_feed_and_close(job, start_brake_alerts, read_feed(spark, data_dir), batches)
     return spark.read.parquet(job.path("alerts"))
 
 
@@ -124,7 +124,7 @@ def stream_trip_sessions(
 ) -> DataFrame:
     """The live logbook: one summary per trip, published when the trip is over."""
     job = replay_job(spark, output_dir, "trips", settings.thresholds)
-    replay_feed(job, start_trip_detection, read_feed(spark, data_dir), batches)
+    replay_feed_and_close(job, start_trip_detection, read_feed(spark, data_dir), batches)
     return spark.read.parquet(job.path("trips"))
 
 
@@ -163,7 +163,7 @@ def stream_accel_then_brake(
 ) -> DataFrame:
     """Aggressive driving as it happens: flooring it and then braking hard within ten seconds."""
     job = replay_job(spark, output_dir, "manoeuvres", settings.thresholds)
-    replay_feed(job, start_manoeuvre_detection, read_feed(spark, data_dir), batches)
+    replay_feed_and_close(job, start_manoeuvre_detection, read_feed(spark, data_dir), batches)
     return spark.read.parquet(job.path("manoeuvres"))
 
 
