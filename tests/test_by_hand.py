@@ -123,7 +123,8 @@ def test_model_inputs(expect):
     scores = [(gap / math.sqrt(1944), 0) for gap in (-36, -36, 0, 72)]
     expect("standardize_signals", scores, columns=("z_speed_kmh", "z_throttle_pct"))
     labels = {"V1": MIXED, "V2": "", "V3": None, "V4": "Zebra"}
-    features = [{"vehicle_id": v, "archetype": label, "std_speed": math.nan, "secs_idle": 7} for v, label in labels.items()]
+    values = {"std_speed": math.nan, "secs_idle": 7}
+    features = [{"vehicle_id": name, "archetype": label, **values} for name, label in labels.items()]
     coded = [("V1", 2, 0, 7), ("V2", 0, 0, 7), ("V3", None, 0, 7), ("V4", 1, 0, 7)]
     columns = ("vehicle_id", "label_code", "std_speed", "secs_idle")
     expect("archetype_model_input", coded, columns=columns, stored_features=features)
@@ -134,5 +135,6 @@ def test_confusion_of_stored_predictions(expect):
         {"vehicle_id": "VH1", "predicted_style": "eco", "predicted_archetype": "unknown"},
         {"vehicle_id": "VH2", "predicted_style": "moderate", "predicted_archetype": MIXED},
     ]
-    cells = [("archetype", CITY, MIXED, 1, 1), *(("driving_style", "eco", guess, 1, 0.5) for guess in ("eco", "moderate"))]
+    cells = [("archetype", CITY, MIXED, 1, 1)]
+    cells += [("driving_style", "eco", guess, 1, 0.5) for guess in ("eco", "moderate")]
     expect("prediction_confusion_matrix", cells, "vehicles > 0", stored_targets=targets)

@@ -79,7 +79,7 @@ def retrain_and_promote_job(
     settings: Settings = Settings(),
     models_dir: str | None = None,
 ) -> DataFrame:
-    """Retrain the three models on the sound lines of the uploaded files, and tell per class which version did better."""
+    """Retrain the models on the sound lines of the uploaded files, and tell per class which version did better."""
     folder = output_folder(spark, output_dir, "promotion")
     models_dir = models_dir or f"{folder}/models"
     train_absent_models(spark, data_dir, models_dir, settings)

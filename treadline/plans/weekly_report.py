@@ -57,7 +57,9 @@ def weekly_fleet_report_job(
 
 
 WEEKLY_REPORT_SQL = """
-WITH dated AS (SELECT *, ts::DATE AS date, date_trunc('week', date)::DATE AS week_start FROM telemetry WHERE ts NOTNULL),
+WITH dated AS (
+    SELECT *, ts::DATE AS date, date_trunc('week', date)::DATE AS week_start FROM telemetry WHERE ts IS NOT NULL
+),
 earlier AS (SELECT DISTINCT vehicle_id, week_start + 7 AS week_start, true AS drove_before FROM dated),
 weeks AS (
     SELECT week_start, archetype, count(*) AS readings, count(DISTINCT vehicle_id) AS vehicles,

@@ -1,5 +1,8 @@
 """A Spark session for the command line and for local work. The library itself runs on any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -27,3 +30,16 @@ def local_session(cores: int = 8, memory: str = "8g", options: dict[str, str] |
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(options or {})})
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: dict[str, str | int | bool]) -> Iterator[None]:
+    """Fill in settings that the session leaves unset for the length of a block. A stream started there keeps them."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -1,7 +1,6 @@
 """What all streaming jobs share: their folders, their exactly-once sinks, and replaying a recording through them."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, takewhile
@@ -9,6 +8,7 @@ from itertools import count, takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from treadline.session import session_defaults
 from treadline.settings import Thresholds
 from treadline.sources import files
 from treadline.sources.batch_log import BatchLog
@@ -29,19 +29,6 @@ _STATE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str | int | bool]) -> Iterator[None]:
-    """Fill in settings that the session leaves unset while a query starts; the query keeps its own copy."""
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """Where a streaming job reads and writes, what it takes for an event, and how often it runs.
@@ -86,7 +73,7 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         cores = self.spark.sparkContext.defaultParallelism
-        with _session_defaults(self.spark, {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": cores}):
+        with session_defaults(self.spark, {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": cores}):
             return writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).trigger(**trigger).start()
 
 
@@ -133,7 +120,7 @@ def replay(job: StreamJob, start: Starter, deliveries: Sequence[DataFrame]) -> N
 
     def run(is_last: bool) -> None:
         # What a delivery closes is published by the next one's batch, so only the last needs a batch without data.
-        with _session_defaults(job.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": is_last}):
+        with session_defaults(job.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": is_last}):
             queries = start(job)
         await_all(queries)
 
