@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before has kept, and t
 return the columns that they were given, extra ones included. An empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from treadline.llm.language import LanguageIdentifier
 from treadline.llm.queries import read_table
 from treadline.llm.relations import store
 from treadline.llm.tasks import valid_utf8
+from treadline.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
