@@ -19,7 +19,7 @@ def write_tables(spark, folder, texts, leak=None) -> str:
 
 
 def test_every_stage_does_its_part(spark, tmp_path):
-    clean, long, passage, leak, left, right = (prose(size, seed) for seed, size in enumerate((90, 3000, 60, 15, 70, 80)))
+    clean, long, passage, leak, left, right = map(prose, (90, 3000, 60, 15, 70, 80), range(6))
     texts = [clean, None, "1 2 3", long, long + " more", f"{left}.{passage}", f"{passage}!{right}", f"so {leak} on"]
     folder = write_tables(spark, tmp_path, [*enumerate(texts), (0, clean), (8, passage)], leak)
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -64,6 +64,6 @@ def test_one_language_or_none(spark):
 
 
 def test_held_out_accuracy(spark, small_dir):
-    predicted = queries.document_languages(spark, small_dir).join(queries.read_table(spark, small_dir, "documents"), "doc_id")
-    rows = predicted.where("held_out").collect()
+    documents = queries.read_table(spark, small_dir, "documents")
+    rows = queries.document_languages(spark, small_dir).join(documents, "doc_id").where("held_out").collect()
     assert 200 < len(rows) < 300 and np.mean([row.lang == row.lang_pred for row in rows]) > 0.97
