@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +114,13 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.R
         yield pa.concat_batches(held)
 
 
+def split_at_keys(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by numeric keys, also cut wherever a key changes."""
+    for batch in filter(len, batches):
+        starts = run_starts(*(batch[key].to_numpy() for key in keys))
+        yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
+
 def count_values(values: pa.Array) -> pa.Table:
     """The distinct values as `key`, with their `count`."""
     return pa.table(pc.value_counts(values).flatten(), ["key", "count"])

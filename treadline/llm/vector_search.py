@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product: a forest names the leaves to look in, and Spark reranks them.
 
-The forest is grown on a bounded sample and broadcast; every row is then indexed. Leaves are packed into blocks of
-bounded size, and a leaf larger than a block is dealt over several. A query travels only to the blocks whose leaves it
-visits, where its candidates are scored exactly. Equal vectors are indexed once and searched for once.
+The forest is grown on a bounded sample and broadcast; every row is then indexed. Rows are packed into blocks of bounded
+size by their region in the first tree, so a vector is shuffled once however many trees there are. A query travels only
+to the blocks that hold rows of the leaves it visits, and those rows are scored exactly. Equal vectors are indexed once
+and searched for once.
 
 How many leaves to visit is measured, not guessed: a few queries are answered by brute force, and all queries visit as
 many leaves as those needed to reach the wanted recall.
@@ -11,8 +12,9 @@ many leaves as those needed to reach the wanted recall.
 import itertools
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from treadline.llm.arrays import lists, offsets_of, ranges, run_starts, whole_groups
+from treadline.llm.arrays import lists, offsets_of, ranges, run_starts, split_at_keys, whole_groups
+from treadline.llm.bit_slices import bits_of
 from treadline.llm.forest import Forest
 from treadline.llm.relations import spread_join, store
 from treadline.llm.tasks import Batches, map_batches
@@ -34,9 +37,15 @@ TRIAL_QUERIES = 256
 
 _SAMPLE_VALUES = 1 << 24
 _SAMPLE_ROWS_PER_LEAF = 4
-_BLOCK_VALUES = 1 << 20
+_BLOCK_VALUES = 1 << 22
+_MOST_REGIONS = 1024
 _ROWS_AT_ONCE = 1024
+
+# A distinct query vector goes by a 128-bit digest.
 _QUERY = ["high", "low"]
+_HIT_LISTS = "high long, low long, ids array<long>, scores array<double>"
+
+Hits = tuple[np.ndarray, np.ndarray]
 
 
 def _usable(frame: DataFrame, id_column: str, vector: str) -> DataFrame:
@@ -58,17 +67,22 @@ def _in_steps(batches: Batches) -> Batches:
     return (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
 
 
-def _groups(batches: Batches, *keys: str) -> Batches:
-    """Sorted batches, cut wherever a key changes."""
-    for batch in filter(len, batches):
-        starts = run_starts(*(batch[key].to_numpy() for key in keys))
-        yield from (batch[start:stop] for start, stop in itertools.pairwise([*starts, len(batch)]))
+def _leaves_per_region(forest: Forest) -> int:
+    return max(1, forest.width // _MOST_REGIONS)
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
-    """The positions of the highest scores, ties to the smaller id, each id once."""
+def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> Hits:
+    """The highest scores in order, ties to the smaller id, each id once."""
     order = np.lexsort((ids, -scores))
-    return order[np.sort(np.unique(ids[order], return_index=True)[1])[:count]]
+    best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:count]]
+    return ids[best], scores[best]
+
+
+def _hit_lists(queries: pa.RecordBatch, hits: Iterable[Hits]) -> pa.RecordBatch:
+    ids, scores = zip(*hits)
+    offsets = offsets_of([len(some) for some in ids])
+    columns = {"ids": lists(np.concatenate(ids), offsets), "scores": lists(np.concatenate(scores), offsets)}
+    return pa.record_batch({name: queries[name] for name in _QUERY} | columns)
 
 
 class _Block:
@@ -88,14 +102,63 @@ class _Block:
         return rows.repeat(counts), self._ids[ranges(self._firsts[rows], counts)], scores.repeat(counts)
 
 
+def _rerank_block(dimensions: int, leaf_count: int, count: int, batches: Batches) -> Batches:
+    """Load a block's rows, which come first, and stream its queries past them."""
+    parts, held = split_at_keys(batches, "is_query"), []
+    while (part := next(parts, None)) is not None and not part["is_query"][0].as_py():
+        held.append(part)
+    if part is None or not held:
+        return
+    rows = pa.concat_batches(held)
+    block, leaves = _Block(rows, dimensions), rows["leaves"].flatten().to_numpy()
+    members = pc.list_parent_indices(rows["leaves"]).to_numpy()[np.argsort(leaves)]
+    starts = offsets_of(np.bincount(leaves, minlength=leaf_count))
+
+    def rerank(query: np.ndarray, visited: np.ndarray) -> Hits:
+        candidates = np.unique(members[ranges(starts[visited], starts[visited + 1] - starts[visited])])
+        scores = np.einsum("ij,j->i", block.matrix[candidates], query)
+        return _best(*block.shortlist(candidates, scores, count)[1:], count)
+
+    for queries in itertools.chain([part], parts):
+        visits = queries["leaves"].to_numpy(zero_copy_only=False)
+        yield _hit_lists(queries, map(rerank, _matrix(queries["vector"], dimensions), visits))
+
+
+def _merge_blocks(count: int, batches: Batches) -> Batches:
+    for batch in whole_groups(batches, *_QUERY):
+        starts = run_starts(*(batch[half].to_numpy() for half in _QUERY))
+        cuts = offsets_of(batch["ids"].value_lengths().to_numpy())[starts[1:]]
+        ids, scores = (np.split(batch[name].flatten().to_numpy(), cuts) for name in ("ids", "scores"))
+        yield _hit_lists(batch.take(starts), map(_best, ids, scores, itertools.repeat(count)))
+
+
 class _Layout(NamedTuple):
-    """The forest and, by leaf, its rows, its first block and the number of blocks that it is dealt over."""
+    """By leaf, its rows and the bits of the regions that they lie in. By region, the blocks that it is dealt over."""
 
     forest: Forest
     sizes: np.ndarray
+    regions: np.ndarray
     first_blocks: np.ndarray
     block_counts: np.ndarray
 
+    @classmethod
+    def of(cls, forest: Forest, entries: DataFrame, block_rows: int) -> "_Layout":
+        """What it collects is bounded by the number of leaves."""
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("region") % 64)
+        members = entries.select(F.explode("leaves").alias("leaf"), F.shiftright("region", 6).alias("word"), "region")
+        filled = members.groupBy("leaf", "word").agg(F.bit_or(bit), F.count("*")).toArrow()
+        leaves, words, bits, counts = (column.to_numpy() for column in filled.columns)
+        sizes = np.bincount(leaves, counts, forest.trees * forest.width).astype(np.int64)
+        regions = np.zeros((len(sizes), _MOST_REGIONS // 64), "<i8")
+        regions[leaves, words] = bits
+        rows = sizes[: forest.width].reshape(-1, _leaves_per_region(forest)).sum(axis=1)
+        return cls(forest, sizes, regions, offsets_of(rows)[:-1] // block_rows, -(-rows // block_rows))
+
+    def blocks_of(self, leaves: np.ndarray) -> np.ndarray:
+        """The blocks that may hold rows of the leaves."""
+        reached = np.flatnonzero(bits_of(np.bitwise_or.reduce(self.regions[leaves])))
+        return np.unique(ranges(self.first_blocks[reached], self.block_counts[reached]))
+
     def leaves_to_visit(self, query: np.ndarray, visits: int, count: int) -> np.ndarray:
         """The first `visits` leaves, and more until one tree alone has offered `count` rows."""
         leaves, offered = [], Counter()
@@ -104,7 +167,7 @@ class _Layout(NamedTuple):
             offered[leaf // self.forest.width] += self.sizes[leaf]
             if len(leaves) >= visits and max(offered.values()) >= count:
                 break
-        return np.sort(leaves)
+        return np.array(leaves, np.int32)
 
 
 @dataclass(frozen=True)
@@ -152,13 +215,13 @@ class VectorIndex:
         def descend(batches: Batches) -> Batches:
             for batch in _in_steps(batches):
                 leaves = shared.value.leaves_of(_matrix(batch["vector"], dimensions))
-                yield batch.append_column("leaves", lists(leaves.ravel(), trees * np.arange(len(batch) + 1)))
+                batch = batch.append_column("leaves", lists(leaves.ravel(), trees * np.arange(len(batch) + 1)))
+                yield batch.append_column("region", pa.array(leaves[:, 0] // _leaves_per_region(shared.value)))
 
-        entries = store(map_batches(distinct, descend, f"{distinct.schema.toDDL()}, leaves array<int>"))
-        filled = entries.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
-        sizes, block_rows = np.zeros(trees * forest.width, np.int64), max(1, block_values // dimensions)
-        sizes[filled["leaf"].to_numpy()] = filled["count"].to_numpy()
-        return cls(entries, _Layout(forest, sizes, offsets_of(sizes)[:-1] // block_rows, -(-sizes // block_rows)), k)
+        entries = store(map_batches(distinct, descend, f"{distinct.schema.toDDL()}, leaves array<int>, region int"))
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        block_rows = max(1, min(block_values // dimensions, math.ceil(count / cores)))
+        return cls(entries, _Layout.of(forest, entries, block_rows), k)
 
     def search(
         self, queries: DataFrame, id_column: str = "vec_id", vector: str = "embedding", recall: float = RECALL
@@ -210,80 +273,35 @@ class VectorIndex:
         return best.withColumn("place", place).where(F.col("place") <= count).select("trial", "leaves").toArrow()
 
     def _route(self, distinct: DataFrame, visits: int) -> DataFrame:
-        """Each `block` with its indexed rows, in the order of their leaves, and then the queries that visit it."""
+        """Each `block` with its indexed rows and then the queries that visit it."""
         context = distinct.sparkSession.sparkContext
         shared, count = context.broadcast(self.layout), self.k + 1
 
         def place_rows(batches: Batches) -> Batches:
             layout = shared.value
-            for batch in _in_steps(batches):
-                leaves, rows = batch["leaves"].flatten().to_numpy(), pc.list_parent_indices(batch["leaves"])
-                blocks = layout.first_blocks[leaves] + batch["draw"].take(rows).to_numpy() % layout.block_counts[leaves]
-                columns = {name: batch[name].take(rows) for name in ("ids", "vector")}
-                yield pa.record_batch({"block": blocks, "leaf": leaves, **columns})
+            for batch in batches:
+                regions = batch["region"].to_numpy()
+                blocks = layout.first_blocks[regions] + batch["draw"].to_numpy() % layout.block_counts[regions]
+                yield batch.drop_columns(["region", "draw"]).append_column("block", pa.array(blocks))
 
         def place_queries(batches: Batches) -> Batches:
             layout = shared.value
             for batch in batches:
                 for row, query in enumerate(_matrix(batch["vector"], layout.forest.dimensions)):
                     leaves = layout.leaves_to_visit(query, visits, count)
-                    blocks = ranges(layout.first_blocks[leaves], layout.block_counts[leaves])
-                    starts = run_starts(blocks)
-                    visited = lists(leaves.repeat(layout.block_counts[leaves]), np.append(starts, len(blocks)))
-                    copies = batch.take(np.full(len(starts), row))
-                    yield copies.append_column("block", pa.array(blocks[starts])).append_column("visited", visited)
+                    visitor, blocks = batch[row : row + 1].append_column("leaves", [leaves]), layout.blocks_of(leaves)
+                    yield visitor.take(np.zeros_like(blocks)).append_column("block", pa.array(blocks))
 
-        vector = f"vector {self.entries.schema['vector'].dataType.simpleString()}"
         drawn = self.entries.withColumn("draw", F.xxhash64("vector"))
-        rows = map_batches(drawn, place_rows, f"block long, leaf int, ids array<long>, {vector}")
-        queries = distinct.repartition(max(context.defaultParallelism, 1), *_QUERY)
-        visitors = map_batches(queries, place_queries, f"{queries.schema.toDDL()}, block long, visited array<long>")
+        rows = map_batches(drawn, place_rows, f"{self.entries.drop('region').schema.toDDL()}, block long")
+        queries = distinct.repartition(context.defaultParallelism, *_QUERY)
+        visitors = map_batches(queries, place_queries, f"{queries.schema.toDDL()}, leaves array<int>, block long")
         both = rows.withColumn("is_query", F.lit(0)).unionByName(visitors.withColumn("is_query", F.lit(1)), True)
         blocks = int((self.layout.first_blocks + self.layout.block_counts).max())
-        return both.repartitionById(blocks, F.col("block").cast("int")).sortWithinPartitions("is_query", "leaf")
+        return both.repartitionById(blocks, F.col("block").cast("int")).sortWithinPartitions("is_query")
 
     def _rerank(self, routed: DataFrame) -> DataFrame:
         """The `ids` and `scores` of the best candidates of each distinct query."""
-        dimensions, count = self.layout.forest.dimensions, self.k + 1
-
-        def hit_lists(queries: pa.RecordBatch, hits: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-            ids, scores = zip(*hits)
-            offsets = offsets_of([len(some) for some in ids])
-            columns = {"ids": lists(np.concatenate(ids), offsets), "scores": lists(np.concatenate(scores), offsets)}
-            return pa.record_batch({name: queries[name] for name in _QUERY} | columns)
-
-        def top(ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            best = _best(ids, scores, count)
-            return ids[best], scores[best]
-
-        def score_block(batches: Batches) -> Batches:
-            def candidates(query: np.ndarray, visited: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                starts = leaves.searchsorted(visited)
-                rows = ranges(starts, leaves.searchsorted(visited, "right") - starts)
-                rows = np.unique(originals[rows])
-                hits = block.shortlist(rows, np.einsum("ij,j->i", block.matrix[rows], query), count)[1:]
-                return top(*hits) if len(hits[0]) > count else hits
-
-            for is_query, parts in itertools.groupby(_groups(batches, "is_query"), lambda part: part["is_query"][0]):
-                if not is_query.as_py():
-                    held = pa.concat_batches(list(parts))
-                    block, leaves = _Block(held, dimensions), held["leaf"].to_numpy().astype(np.int64)
-                    # A vector may lie here once for each tree.
-                    whole_rows = np.ascontiguousarray(block.matrix).view(f"V{8 * dimensions}").ravel()
-                    _, firsts, kinds = np.unique(whole_rows, return_index=True, return_inverse=True)
-                    originals = firsts[kinds]
-                    continue
-                for part in parts:
-                    visits = part["visited"].to_numpy(False)
-                    yield hit_lists(part, map(candidates, _matrix(part["vector"], dimensions), visits))
-
-        def merge(batches: Batches) -> Batches:
-            for batch in whole_groups(batches, *_QUERY):
-                starts = run_starts(*(batch[half].to_numpy() for half in _QUERY))
-                cuts = offsets_of(batch["ids"].value_lengths().to_numpy())[starts[1:]]
-                columns = (np.split(batch[name].flatten().to_numpy(), cuts) for name in ("ids", "scores"))
-                yield hit_lists(batch.take(starts), map(top, *columns))
-
-        schema = "high long, low long, ids array<long>, scores array<double>"
-        partial = map_batches(routed, score_block, schema)
-        return map_batches(partial.repartition(*_QUERY).sortWithinPartitions(*_QUERY), merge, schema)
+        rerank = partial(_rerank_block, self.layout.forest.dimensions, len(self.layout.sizes), self.k + 1)
+        by_query = map_batches(routed, rerank, _HIT_LISTS).repartition(*_QUERY).sortWithinPartitions(*_QUERY)
+        return map_batches(by_query, partial(_merge_blocks, self.k + 1), _HIT_LISTS)
