@@ -5,8 +5,8 @@ hold Krichevsky-Trofimov estimates. A node's weighted probability is half its ow
 its children's, which mixes all depths. These probabilities depend only on counts, not on their order. So the corpus is
 reduced to counts of grams, a byte with its context, and the code length of a gram is a function of those.
 
-Contexts that share their last two bytes form a subtree, and each task weighs its own subtrees. Only the two levels
-above them, 65,535 nodes whatever the corpus, are collected and broadcast.
+Contexts that share their last two bytes form a subtree. The trees of different bits are independent, so a task weighs
+a subtree for two bits only. Just the two levels above, 65,535 nodes whatever the corpus, are collected and broadcast.
 """
 
 import math
@@ -21,7 +21,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treadline.llm.arrays import BATCH_BYTES, count_values, flat, lists, run_starts, small_batches, sums, whole_groups
+from treadline.llm.arrays import (
+    BATCH_BYTES,
+    count_values,
+    flat,
+    lists,
+    run_starts,
+    small_batches,
+    split_at_keys,
+    sums,
+    whole_groups,
+)
 from treadline.llm.characters import lower_ascii
 from treadline.llm.hash_table import HashTable, words_at
 from treadline.llm.relations import spread_join, store
@@ -34,6 +44,7 @@ DEPTH = 4
 EDGE = 0xFF
 
 _SUBTREE_DEPTH = 2
+_BITS_PER_TASK = 2
 _HALVES = np.array([math.inf, *(math.lgamma(twice / 2) for twice in range(1, 4096))])
 
 
@@ -106,15 +117,24 @@ def _weigh_subtrees(batch: pa.RecordBatch, depth: int, bit: int) -> tuple[np.nda
 
 def _by_subtree(counts: DataFrame, depth: int) -> DataFrame:
     subtree = F.shiftright("key", 8 * (depth - _SUBTREE_DEPTH)).bitwiseAND((1 << 8 * _SUBTREE_DEPTH) - 1)
-    return counts.withColumn("subtree", subtree).repartition("subtree").sortWithinPartitions("subtree")
+    first_bits = F.explode(F.lit(list(range(0, 8, _BITS_PER_TASK))))
+    rows = counts.select("*", first_bits.alias("first_bit"), subtree.alias("subtree"))
+    return rows.repartition("first_bit", "subtree").sortWithinPartitions("first_bit", "subtree")
+
+
+def _whole_subtrees(batches: Batches) -> Iterator[tuple[pa.RecordBatch, range]]:
+    """The rows of `_by_subtree` in batches of whole subtrees, with the bits to weigh them for."""
+    for batch in split_at_keys(whole_groups(batches, "first_bit", "subtree"), "first_bit"):
+        first_bit = batch["first_bit"][0].as_py()
+        yield batch, range(first_bit, first_bit + _BITS_PER_TASK)
 
 
 def _weigh_top(counts: DataFrame, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """By decision and last byte: what depths 0 and 1 add to the chance of a one, and the share left to the subtree."""
 
     def sum_roots(batches: Batches) -> Batches:
-        for batch in whole_groups(batches, "subtree"):
-            for bit in range(8):
+        for batch, bits in _whole_subtrees(batches):
+            for bit in bits:
                 keys, roots, _, _ = _weigh_subtrees(batch, depth, bit)
                 starts = run_starts(keys >> 8)
                 totals = (np.add.reduceat(values, starts) for values in roots[:3])
@@ -168,10 +188,10 @@ class ContextTreeModel:
 
         def encode(batches: Batches) -> Batches:
             from_top, subtree_share = top.value
-            for batch in whole_groups(batches, "subtree"):
+            for batch, bits in _whole_subtrees(batches):
                 asked = np.flatnonzero(batch["count"].to_numpy() == 0)
                 wanted, probability = batch["key"].to_numpy()[asked], np.ones(len(asked))
-                for bit in range(8):
+                for bit in bits:
                     keys, _, places, chance = _weigh_subtrees(batch, depth, bit)
                     above = keys[places[asked]] >> 8
                     chance = from_top[above] + subtree_share[above] * chance[asked]
@@ -179,7 +199,8 @@ class ContextTreeModel:
                 yield pa.record_batch({"key": wanted, "code_bits": -np.log2(probability)})
 
         rows = self.counts.unionByName(grams.select("key", F.lit(0).cast("long").alias("count")))
-        return map_batches(_by_subtree(rows, depth), encode, "key long, code_bits double")
+        parts = map_batches(_by_subtree(rows, depth), encode, "key long, code_bits double")
+        return parts.groupBy("key").agg(F.sum("code_bits").alias("code_bits"))
 
     def local_scorer(self, frequent_keys: int) -> LocalScorer:
         grams = most_frequent(self.counts, frequent_keys)
