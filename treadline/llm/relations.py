@@ -3,23 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from treadline.session import session_defaults
 from treadline.sources.workspace import materialize
 
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 500
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # Nothing will read a stored frame's shuffle files again, but Spark would keep them until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the executor and its Python worker hold a few batches, which for texts would be 64 MB each.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def store(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared folder and free the shuffle files that it needed, which nothing will read again."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    """Compute a frame once, with little memory and disk, into a table in the shared folder."""
+    with session_defaults(frame.sparkSession, _LEAN_SETTINGS):
         return materialize(frame)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def document_key(id_column: str, text: str) -> Column:
