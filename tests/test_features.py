@@ -14,7 +14,7 @@ from treadline.operators.features import (
 from treadline.operators.jerk import with_jerk
 from treadline.plans.feature_stage import features_from_parquet, vehicle_features_job
 from treadline.reports.driving import JERK_AND_EVENT_FLAGS_SQL, flag_readings
-from treadline.schema import EVENT_COUNTS, FEATURES
+from treadline.schema import DATED_TELEMETRY, EVENT_COUNTS, FEATURES
 from treadline.settings import Settings, Thresholds
 from treadline.sources import files
 
@@ -106,4 +106,5 @@ def test_parquet_from_other_writers_is_understood(spark, tmp_path):
     foreign["timestamp"] = foreign["timestamp"].dt.tz_localize(None)
     foreign.astype({"engine_rpm": "int64"}).to_parquet(tmp_path / "in.parquet")
     features_from_parquet(spark, str(tmp_path / "in.parquet"), str(tmp_path / "out"))
-    assert_same_rows(spark.table("telemetry"), frame(spark, rows))
+    dated = [{**row, "date": row["ts"] and row["ts"].date()} for row in rows]
+    assert_same_rows(spark.table("telemetry"), frame(spark, dated, DATED_TELEMETRY))
