@@ -167,13 +167,11 @@ def _repeated_runs(texts: DataFrame, length: int, anchor_bytes: int, shard_bytes
         (F.max("windows") + length - 1).alias("size"),
         F.min(F.struct("document", "start")).alias("source"),
     )
+    distinct = store(distinct.select(*_FRAGMENT, "is_copied", "size", "source.*"))
+    is_crowded = ((F.sum("size") > shard_bytes) & F.lit(anchor_bytes < length)).alias("is_crowded")
+    anchors = distinct.groupBy("anchor").agg(F.bool_and("is_copied").alias("is_settled"), is_crowded)
     # Where every fragment of an anchor has a copy, sorting could find nothing more.
-    same_anchor = Window.partitionBy("anchor")
-    is_open = ~F.bool_and("is_copied").over(same_anchor)
-    is_crowded = (F.sum("size").over(same_anchor) > shard_bytes) & F.lit(anchor_bytes < length)
-    flags = is_open.alias("is_open"), is_crowded.alias("is_crowded")
-    distinct = store(distinct.select(*_FRAGMENT, "is_copied", "size", "source.*", *flags))
-    wanted = distinct.where("is_open")
+    wanted = store(spread_join(distinct, anchors.where("NOT is_settled"), ["anchor"], "digest"))
     total, any_crowded = wanted.agg(F.sum(F.when(~F.col("is_crowded"), F.col("size"))), F.bool_or("is_crowded")).first()
 
     whole = F.lit(0).alias("offset"), (F.col("size") - length + 1).alias("run")
