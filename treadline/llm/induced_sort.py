@@ -169,6 +169,24 @@ class _Level:
                 by_position.push(rows.take(stable_order(rows[:, 0]), axis=0))
         return self._storage.collect(names - rows[:, 1] for rows in by_position.drain()), names
 
+    def _name_in_memory(self, seeds: np.ndarray) -> tuple[np.ndarray, int]:
+        """`_name_substrings` for few seeds: ties are broken by as many further buckets as fit into a sort key."""
+        bits = self._top.bit_length()
+        per_key = (63 - len(seeds).bit_length()) // bits
+        lengths, ranks = np.diff(seeds, append=seeds[-1]) + 1, np.zeros(len(seeds), np.int64)
+        tied, depth = np.arange(len(seeds)), 0
+        while len(tied):
+            keys, starts, ends = ranks[tied], seeds[tied], lengths[tied]
+            for offset in range(depth, depth + per_key):
+                keys = keys << bits | self._buckets.take(starts + offset, mode="clip") * (offset < ends)
+            order, depth = keys.argsort(), depth + per_key
+            keys, tied = keys[order], tied[order]
+            firsts = keys.searchsorted(keys)
+            ranks[tied] += firsts - ranks[tied].searchsorted(ranks[tied])
+            tied = tied[(keys.searchsorted(keys, "right") > firsts + 1) & (lengths[tied] > depth)]
+        names = np.cumsum(np.bincount(ranks) > 0, dtype=self._dtype)
+        return names[ranks] - 1, int(names[-1])
+
     def _in_blocks(self, parts: Suffixes) -> Suffixes:
         held, count = [], 0
         for part in parts:
@@ -182,10 +200,10 @@ class _Level:
     def _sorted_seeds(self, cap: int) -> Suffixes:
         blocks = (np.arange(at.start, at.stop, dtype=self._dtype) for at in self._storage.blocks(len(self._text)))
         seeds = self._storage.collect(positions[self._is_seed(positions)] for positions in blocks)
-        # A name stands for two symbols at least. Equal names give most of a common prefix, comparison the rest.
-        reduced, name_cap = _Level(*self._name_substrings(seeds), self._storage), (cap + 1) // 2
         fits = (len(seeds) - 1) * _DOUBLING_BYTES <= self._storage.array_bytes
-        previous = 0
+        name = self._name_in_memory if fits else self._name_substrings
+        # A name stands for two symbols at least. Equal names give most of a common prefix, comparison the rest.
+        reduced, name_cap, previous = _Level(*name(seeds), self._storage), (cap + 1) // 2, 0
         for block in reduced.rising_in_memory(name_cap) if fits else self._reverse(reduced.falling(name_cap)):
             ours, theirs, equal = block[:, 0], np.append(previous, block[:-1, 0]), block[:, 1]
             known = seeds[ours + equal] - seeds[ours]
