@@ -1,5 +1,8 @@
 """Each stage takes effect and leaves clean documents alone."""
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -10,7 +13,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_tables(spark, folder, texts, leak=None) -> str:
-    rows = [(doc_id, text, text and "en", None, text and len(text)) for doc_id, text in texts]
+    rows = [(doc_id, text, "en" if text else None, None, len(text) if text else None) for doc_id, text in texts]
     clashing = ("row", "others", "document", "score", "repeated_spans", "ids", "a.b")
     documents = spark.createDataFrame(rows, DOCUMENTS).withColumns({name: F.lit(name) for name in clashing})
     documents.write.parquet(f"{folder}/documents.parquet")
@@ -35,6 +38,23 @@ def test_every_stage_does_its_part(spark, tmp_path):
     assert decoded == [text.encode() for text in kept]
 
 
+@pytest.mark.parametrize("number", range(len(corpus_pipeline.STAGES)))
+def test_each_stage_on_odd_rows(spark, tmp_path, number):
+    twice, unbroken = prose(60, 1), prose(30_000, 2).replace(" ", "")
+    texts = [(None, None), (None, prose(40, 3)), (1, ""), (2, twice), (2, twice), (2, "tie"), (3, unbroken)]
+    folder = write_tables(spark, tmp_path, [*texts, (4, prose(200_000, 4))], twice)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    expected = [
+        [None, 2, 2, 2, 3, 4],
+        [None, 1, 2, 2, 3, 4],
+        [None, None, 1, 2, 3, 4],
+        [None, None, 1, 2, 3, 4],
+        [None, None, 1, 2, 2, 2, 3, 4],
+    ]
+    kept = corpus_pipeline.STAGES[number][1](spark, docs, folder).toArrow()
+    assert Counter(kept["doc_id"].to_pylist()) == Counter(expected[number])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
 

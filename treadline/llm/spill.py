@@ -1,6 +1,6 @@
 """Arrays and priority queues that move to a task's scratch disk when they outgrow a memory budget.
 
-Like Spark's own spill files, these belong to one task attempt. They have no name and vanish with the last reference.
+Like Spark's own spill files, these belong to one task attempt. They have no name and vanish when it lets go of them.
 """
 
 import os

@@ -48,6 +48,7 @@ class Encoder:
             and splitter.get("use_regex", True)
             and not (splitter["add_prefix_space"] or parts["normalizer"] or parts["model"].get("dropout"))
             and not any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip"))
+            and not any(re.search(r"\S\s", token["content"]) for token in added)
         )
         if not is_plain:
             raise ValueError("Counting needs a byte-level tokenizer that splits unchanged texts by the usual pattern.")
