@@ -91,6 +91,13 @@ def test_spans_equal_counting_every_window(spark, options):
     assert [list(map(tuple, spans)) for spans in found] == counted_spans(texts, options.get("length", 200))
 
 
+def test_copies_under_a_crowded_anchor_keep_their_whole_span(spark):
+    passage = prose(40, 1).encode("ascii", "ignore").decode()[:203]
+    texts = [f"{number:02d}{passage}{number:02d}" for number in (*range(30), 0)]
+    found = column(repeats.add_repeated_spans(numbered(spark, texts), shard_bytes=1000), "repeated_spans")
+    assert [list(map(tuple, spans)) for spans in found] == counted_spans(texts)
+
+
 def test_removal_keeps_whole_characters_and_odd_rows(spark):
     shared, twice = "q" + prose(40, 1), prose(40, 2)
     rows = [(1, f"one {shared}é end"), (1, f"two_{shared}è!"), (None, twice), (None, twice), (2, None), (3, "short")]

@@ -160,7 +160,7 @@ def repeats_in_shard(fragments: Batches, length: int, storage: Storage) -> Batch
 
 
 def _repeated_runs(texts: DataFrame, length: int, anchor_bytes: int, shard_bytes: int, storage: Storage) -> DataFrame:
-    """For rows of `document` and `bytes`, the `start` of each run of repeated windows and the number in that `run`."""
+    """For rows of `document` and `bytes`, disjoint runs of repeated windows: their `start` and number in the `run`."""
     candidates = store(_candidates(texts, length, anchor_bytes))
     distinct = candidates.groupBy(*_FRAGMENT).agg(
         (F.count("*") > 1).alias("is_copied"),
@@ -175,9 +175,8 @@ def _repeated_runs(texts: DataFrame, length: int, anchor_bytes: int, shard_bytes
     total, any_crowded = wanted.agg(F.sum(F.when(~F.col("is_crowded"), F.col("size"))), F.bool_or("is_crowded")).first()
 
     whole = F.lit(0).alias("offset"), (F.col("size") - length + 1).alias("run")
-    runs, fragments = distinct.where("is_copied").select(*_FRAGMENT, *whole), None
-    if total or any_crowded:
-        fragments = store(_fetch(texts, wanted))
+    runs = distinct.where("is_copied").select(*_FRAGMENT, *whole)
+    fragments = store(_fetch(texts, wanted))
     if total:
         cores = texts.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(total / shard_bytes), min(cores, math.ceil(total / _BLOCK_BYTES)))
@@ -186,9 +185,10 @@ def _repeated_runs(texts: DataFrame, length: int, anchor_bytes: int, shard_bytes
         schema = "anchor long, digest long, offset long, run long"
         runs = runs.unionByName(map_batches(shards, lambda rows: repeats_in_shard(rows, length, storage), schema))
     if any_crowded:
-        crowded = fragments.where("is_crowded").select(F.struct(*_FRAGMENT).alias("document"), "bytes")
+        crowded = fragments.where("is_crowded").select(F.struct(*_FRAGMENT, "is_copied").alias("document"), "bytes")
         inner = _repeated_runs(crowded.repartition("document"), length, length, shard_bytes, storage)
-        runs = runs.unionByName(inner.select("document.*", F.col("start").alias("offset"), "run"))
+        inner = inner.select("document.*", F.col("start").alias("offset"), "run")
+        runs = runs.unionByName(inner.where("NOT is_copied").drop("is_copied"))
     found = spread_join(candidates.drop("windows"), store(runs), _FRAGMENT, "document")
     return found.select("document", (F.col("start") + F.col("offset")).alias("start"), "run")
 
