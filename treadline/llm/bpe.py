@@ -22,7 +22,7 @@ from treadline.llm.vocabulary import read_ranks
 # The query takes one step per merge, so its cost is the square of a word's length. Longer words go through a heap.
 LONG_WORD_BYTES = 256
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 _QUERY_ROWS = 1 << 17
 _KNOWN_WORDS_BYTES = 32 << 20
 

@@ -9,17 +9,12 @@ from treadline.sources.workspace import materialize
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 500
 
-_LEAN_SETTINGS = {
-    # Nothing will read a stored frame's shuffle files again, but Spark would keep them until a garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Both the executor and its Python worker hold a few batches, which for texts would be 64 MB each.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def store(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, with little memory and disk, into a table in the shared folder."""
-    with session_defaults(frame.sparkSession, _LEAN_SETTINGS):
+    """Write a frame to the shared folder and free its shuffle files, which would wait for a garbage collection."""
+    with session_defaults(frame.sparkSession, _FREE_SHUFFLE_FILES):
         return materialize(frame)
 
 

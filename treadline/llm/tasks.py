@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import SparkContext, SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,8 @@ from treadline.llm.arrays import BATCH_BYTES, pieces, small_batches
 Batches = Iterator[pa.RecordBatch]
 Arrays = Iterator[pa.Array]
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @cache
 def _ship_library(context: SparkContext) -> None:
@@ -30,6 +32,23 @@ def _ship_library(context: SparkContext) -> None:
         context.addPyFile(str(archive))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has chosen a size, make Arrow batches small.
+
+    Both an executor and its Python workers hold a few batches, which for texts would be 64 MB each. Frames run later,
+    so the setting has to stay.
+    """
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
+
+def _then_release_memory(results: Iterable) -> Iterator:
+    """Workers outlive their tasks, and would each keep the most memory that any operator ever needed."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
 def utf8(column: str) -> Column:
     """The bytes of a text column; none for a null."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
@@ -42,8 +61,8 @@ def valid_utf8(column: str) -> Column:
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """`mapInArrow` for functions of this library."""
-    _ship_library(frame.sparkSession.sparkContext)
-    return frame.mapInArrow(work, schema)
+    _prepare(frame.sparkSession)
+    return frame.mapInArrow(lambda batches: _then_release_memory(work(batches)), schema)
 
 
 def text_pieces(batches: Iterable[pa.RecordBatch]) -> Arrays:
@@ -65,12 +84,13 @@ def add_columns(
 
     Only `source` travels to Python, and Spark can still prune the columns that a later step does not need.
     """
-    _ship_library(frame.sparkSession.sparkContext)
+    _prepare(frame.sparkSession)
     added = StructType.fromDDL(columns)
 
     @F.arrow_udf(added)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from work(batch[rows] for batch in batches for rows in small_batches(batch, batch_bytes, row_bytes))
+        small = (batch[rows] for batch in batches for rows in small_batches(batch, batch_bytes, row_bytes))
+        yield from _then_release_memory(work(small))
 
     result = compute(source)
     return frame.withColumns({name: result[name] for name in added.names})
