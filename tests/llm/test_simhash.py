@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpus import ODD_TEXTS, TEXTS, column, numbered, prose
+from tests.llm.corpus import ODD_TEXTS, TEXTS, column, numbered, plan, prose
 from treadline.llm import queries, simhash
 from treadline.llm.bit_slices import close_pairs
 from treadline.llm.components import smallest_reachable
@@ -102,5 +102,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_dropping_shuffles_the_texts_once(spark, tiny_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = simhash.drop_near_duplicates(queries.read_table(session, tiny_dir, "documents"))
+    assert plan(kept).count("Exchange") == 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], TEXTS)).collect() == []

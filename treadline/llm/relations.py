@@ -19,8 +19,12 @@ def store(frame: DataFrame) -> DataFrame:
 
 
 def document_key(id_column: str, text: str) -> Column:
-    """What a decision about a text is joined back on. It is never null, and tells apart texts that share an id."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("digest"))
+    """What a decision about a text is joined back on. It is never null, and tells apart texts that share an id.
+
+    Its fields are nullable like those of a stored key, since a cast between the two would cost another shuffle.
+    """
+    digest = F.when(F.col(text).isNotNull(), F.xxhash64(text))
+    return F.struct(F.col(id_column).alias("id"), digest.alias("digest"))
 
 
 def keyed_rows(documents: DataFrame, id_column: str, text: str) -> DataFrame:
