@@ -48,7 +48,8 @@ class RevisedTable:
         ids = [vehicle_id for (vehicle_id,) in vehicles.select("vehicle_id").distinct().head(_LISTED_VEHICLES + 1)]
         if len(ids) > _LISTED_VEHICLES:
             return matching(self._in_force(parts), vehicles, ["vehicle_id"])
-        return self._in_force([part.where(in_partitions("vehicle_id", ids)) for part in parts])
+        is_wanted = in_partitions("vehicle_id", ids)
+        return self._in_force([part.where(is_wanted) for part in parts])
 
     def revise(self, batch: int, rows: DataFrame) -> None:
         """Put the rows in place of all stored ones with the same keys, unless the batch has been applied."""
