@@ -55,6 +55,11 @@ def test_from_a_csv_file_to_predictions_stage_by_stage(spark, treadline, csv_fil
     assert json.loads((tmp_path / "out/load_report.json").read_text())["rows"] == 61
     assert spark.read.csv(f"{tmp_path}/out/predictions", header=True).count() == 13
 
+    later = ("--input", csv_file, "--models", tmp_path / "out/models", "--output", tmp_path / "later")
+    assert treadline("score", *later) == 0 and treadline("retrain", *later, "--settings", settings_file) == 0
+    assert spark.read.parquet(f"{tmp_path}/later/vehicle_predictions").count() == 12
+    assert spark.read.parquet(f"{tmp_path}/later/promotion_report").count() == 11
+
 
 def test_the_durability_table_can_be_built_and_queried(treadline, csv_file, settings_file, tmp_path, capsys):
     assert treadline("targets", "--input", csv_file, "--output", tmp_path, "--settings", settings_file) == 0
