@@ -3,6 +3,9 @@
 A seed is the hash of the words under a mask's ones. The masks are chosen so that every overlap with few enough
 substitutions leaves a seed intact. Training seeds pass a broadcast Bloom filter of bounded size, so that only likely
 hits are shuffled. They are joined to the benchmark's seeds, and the words around each hit are compared in the join.
+
+A stock phrase can open a third of all items, and each of its hits would meet them all. Such a crowded seed is instead
+extended on both sides, in every way that makes it a whole overlap. An extended seed has one row to meet at most.
 """
 
 import itertools
@@ -22,6 +25,8 @@ from treadline.llm.relations import document_key, keyed_rows, spread_join, store
 from treadline.llm.rolling import stretch_hashes
 from treadline.llm.tasks import Batches, map_batches, valid_utf8
 
+CROWDED_CONTEXTS = 128
+
 _BATCH_BYTES = 1 << 18
 _BLOCK_WORDS = 1 << 16
 
@@ -62,6 +67,17 @@ class Overlap:
         """How many words before a seed its window can start."""
         return self.window - min(map(len, self.masks))
 
+    def extensions(self, mask: int) -> list[tuple[int, tuple[int, ...]]]:
+        """The ways in which a mask's seed grows into an overlap: its equal words, and the context places to add."""
+        seed, needed = {self.lead + one for one in self.kept[mask]}, self.window - self.substitutions
+        spans = {length: length for length in range(self.shortest_item, needed)} | {needed: self.window}
+        ways = set()
+        for (equal, span), start in itertools.product(spans.items(), range(self.lead + 1)):
+            if equal == needed or start + span > max(seed):
+                free = [place for place in range(start, start + span) if place not in seed]
+                ways |= {(equal, added) for added in itertools.combinations(free, max(len(free) - span + equal, 0))}
+        return sorted(ways)
+
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in a row, and the offsets at which each text's begin."""
@@ -100,8 +116,8 @@ def _bloom_filter(seeds: DataFrame) -> np.ndarray:
 def _seed_rows(keys: pa.Array, texts: pa.Array, overlap: Overlap, bloom: np.ndarray | None) -> Batches:
     words, offsets = _word_hashes(texts)
     padded, around = np.pad(words, (0, overlap.window)), np.arange(-overlap.lead, overlap.window)
-    for begin, (number, ones) in itertools.product(range(0, len(words), _BLOCK_WORDS), enumerate(overlap.kept, 1)):
-        seeds = np.full(min(_BLOCK_WORDS, len(words) - begin), number, np.uint64)
+    for begin, (mask, ones) in itertools.product(range(0, len(words), _BLOCK_WORDS), enumerate(overlap.kept)):
+        seeds = np.full(min(_BLOCK_WORDS, len(words) - begin), mask + 1, np.uint64)
         for one in ones:
             seeds += padded[begin + one : begin + one + len(seeds)]
             seeds *= GOLDEN
@@ -118,6 +134,7 @@ def _seed_rows(keys: pa.Array, texts: pa.Array, overlap: Overlap, bloom: np.ndar
                 {
                     "key": keys.take(rows),
                     "seed": seeds[hits - begin],
+                    "mask": np.full(len(hits), mask, np.int32),
                     "position": hits - offsets[rows],
                     "n_words": np.diff(offsets)[rows],
                     "context": lists(context, len(around) * np.arange(len(hits) + 1)),
@@ -132,32 +149,82 @@ def _seeds(frame: DataFrame, key: Column, text: str, overlap: Overlap, bloom: Br
                 yield from _seed_rows(*batch[rows].columns, overlap, bloom and bloom.value)
 
     texts = frame.select(key.alias("key"), valid_utf8(text).alias("bytes"))
-    added = StructType.fromDDL("seed long, position long, n_words long, context array<int>")
+    added = StructType.fromDDL("seed long, mask int, position long, n_words long, context array<int>")
     return map_batches(texts, work, StructType([texts.schema["key"], *added]))
 
 
+def _extended(seeds: DataFrame, overlap: Overlap, bloom: Broadcast | None = None) -> DataFrame:
+    """Each row under every `seed` that extends its own to an overlap, with the `equal` words that a match proves."""
+    width, extensions = overlap.lead + overlap.window, list(map(overlap.extensions, range(len(overlap.masks))))
+
+    def extend(batch: pa.RecordBatch, mask: int) -> Batches:
+        context, own = batch["context"].flatten(), batch["seed"].to_numpy().view(np.uint64)
+        words = context.fill_null(0).to_numpy().view(np.uint32).reshape(-1, width)
+        is_word, others = context.is_valid().to_numpy(False).reshape(-1, width), batch.drop_columns(["seed", "context"])
+        for number, (equal, places) in enumerate(extensions[mask]):
+            rows = np.flatnonzero(is_word[:, list(places)].all(axis=1))
+            longer = (own[rows] + np.uint64(number)) * GOLDEN
+            for place in places:
+                longer = (longer + words[rows, place]) * GOLDEN
+            longer = longer.view(np.int64)
+            kept = np.arange(len(rows)) if bloom is None else _passing(longer, bloom.value)
+            found = others.take(rows[kept]).append_column("seed", pa.array(longer[kept]))
+            yield found.append_column("equal", pa.array(np.full(len(kept), equal)))
+
+    def work(batches: Batches) -> Batches:
+        for batch in batches:
+            for mask in range(len(extensions)):
+                yield from filter(len, extend(batch.filter(batch["mask"].to_numpy() == mask), mask))
+
+    added = StructType.fromDDL("seed long, equal long")
+    return map_batches(seeds, work, StructType([*seeds.drop("seed", "context").schema, *added]))
+
+
+def _compare_contexts(hits: DataFrame, tests: DataFrame, overlap: Overlap) -> DataFrame:
+    """Verify hits by counting the equal words in each window around the seed."""
+    places = range(overlap.lead + overlap.window)
+    equal = [F.when(F.col("context")[at] == F.col("expected")[at], 1).otherwise(0) for at in places]
+    windows = (sum(equal[start : start + overlap.window]) for start in range(overlap.lead + 1))
+    expected = tests.select("seed", F.col("context").alias("expected"), "needed", "item_id")
+    return spread_join(hits, expected, ["seed"], "document").where(F.array_max(F.array(*windows)) >= F.col("needed"))
+
+
+def _match_extensions(hits: DataFrame, tests: DataFrame, overlap: Overlap) -> DataFrame:
+    """The verdicts of `_compare_contexts`, at a cost that grows with the sum of both sides and not their product."""
+    proofs = _extended(tests, overlap).where(F.col("equal") == F.col("needed"))
+    proofs = store(proofs.groupBy("seed").agg(F.min("item_id").alias("item_id")))
+    bloom = hits.sparkSession.sparkContext.broadcast(_bloom_filter(proofs))
+    return spread_join(store(_extended(hits, overlap, bloom).drop("mask", "equal")), proofs, ["seed"], "document")
+
+
 def find_overlaps(
     documents: DataFrame,
     benchmark: DataFrame,
     id_column: str = "doc_id",
     text: str = "text",
     overlap: Overlap = Overlap(),
+    crowded_contexts: int = CROWDED_CONTEXTS,
 ) -> DataFrame:
-    """The verified hits: a `document` key, the word `position` of the seed, and the `item_id` that it matches.
+    """The verified hits: a `document` key, the word `position` of the seed, and an `item_id` that it matches.
 
-    The benchmark has the columns `item_id` and `text`. Of items that share a passage, the smallest id is named.
+    The benchmark has the columns `item_id` and `text`. Of items that share a passage, the smallest id is always named.
+    A seed is crowded if the benchmark has it in over `crowded_contexts` surroundings, which changes only the cost.
     """
     needed = F.least("n_words", F.lit(overlap.window - overlap.substitutions)).alias("needed")
     tests = _seeds(benchmark, F.col("item_id"), "text", overlap).where(F.col("n_words") >= overlap.shortest_item)
-    tests = store(tests.groupBy("seed", F.col("context").alias("expected"), needed).agg(F.min("key").alias("item_id")))
+    tests = store(tests.groupBy("seed", "mask", "context", needed).agg(F.min("key").alias("item_id")))
     bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(tests))
-    hits = store(_seeds(documents, document_key(id_column, text), text, overlap, bloom).drop("n_words"))
-
-    places = range(overlap.lead + overlap.window)
-    equal = [F.when(F.col("context")[at] == F.col("expected")[at], 1).otherwise(0) for at in places]
-    windows = (sum(equal[start : start + overlap.window]) for start in range(overlap.lead + 1))
-    verified = spread_join(hits, tests, ["seed"], "key").where(F.array_max(F.array(*windows)) >= F.col("needed"))
-    return verified.select(F.col("key").alias("document"), "position", "item_id")
+    hits = _seeds(documents, document_key(id_column, text), text, overlap, bloom)
+    hits = store(hits.drop("n_words").withColumnRenamed("key", "document"))
+
+    columns = ["document", "position", "item_id"]
+    crowded = tests.groupBy("seed").count().where(F.col("count") > crowded_contexts).select("seed")
+    if crowded.isEmpty():
+        return _compare_contexts(hits, tests, overlap).select(columns)
+    crowded = store(crowded)
+    few, many = (store(spread_join(tests, crowded, ["seed"], "context", how)) for how in ("left_anti", "left_semi"))
+    matched = _match_extensions(spread_join(hits, crowded, ["seed"], "document", "left_semi"), many, overlap)
+    return _compare_contexts(hits, few, overlap).select(columns).unionByName(matched.select(columns))
 
 
 def flag_contaminated(
