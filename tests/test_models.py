@@ -1,5 +1,6 @@
 """The classifiers: how well they do on rows they have not seen, and what they promise about their output."""
 
+import math
 import re
 from dataclasses import replace
 from random import Random
@@ -14,7 +15,7 @@ from tests.fleet import SMALL_MODELS, frame, reading, write_tables
 from treadline.errors import MissingInputError
 from treadline.models import archetype, explanations, inputs, per_second
 from treadline.models.classifier import Classifier
-from treadline.models.ensembles import Examples
+from treadline.models.ensembles import Examples, contests
 from treadline.models.evaluation import classification_report
 from treadline.models.specs import ARCHETYPE, DRIVING_STYLE, MODELS, ROAD_SURFACE, ModelSpec
 from treadline.schema import ARCHETYPES, MODEL_FEATURES, READING_KEY, ROAD_SURFACES, SEGMENT
@@ -96,6 +97,33 @@ def test_classes_that_training_lacks_are_never_predicted(spark, spec, codes):
     assert len(predicted["probabilities"][0]) == len(spec.classes)
 
 
+@pytest.mark.parametrize(("rare", "models"), [(0, 1), (1, 2), (2, 3), (3, 4), (5, 5), (11, 6), (997, 12)])
+def test_rare_classes_take_few_models_whose_chances_add_up(rare, models):
+    class_rows, draw = [70_000, 0, 90_000] + [1] * rare, Random(rare)
+    odds = [(draw.random(), ayes, noes) for ayes, noes in contests(class_rows).values()]
+    chances = [
+        math.prod(share if code in ayes else 1 - share for share, ayes, noes in odds if code in ayes + noes)
+        for code, rows in enumerate(class_rows)
+        if rows
+    ]
+    assert len(odds) == models and sum(chances) == pytest.approx(1) and len(set(chances)) == 2 + rare
+
+
+def test_a_reloaded_model_tells_every_rare_class_from_the_others(spark, tmp_path):
+    sizes = {"urban": 1500, "rural": 1000, **{f"track {number}": 4 for number in range(5)}}
+    rows = [
+        reading(n, road_surface=name, speed_kmh=20.0 * level)
+        for level, (name, size) in enumerate(sizes.items())
+        for n in range(size)
+    ]
+    readings = frame(spark, rows)
+    settings = replace(Settings(), road_surface=replace(Settings().road_surface, trees=5))
+    model = Classifier.fit(ROAD_SURFACE.with_classes_of(readings), readings, settings)
+    predicted = to_pandas(model.saved_and_reloaded(spark, str(tmp_path)).predict(readings))
+    assert len(model.stages.stages) == 5 and (predicted["predicted_surface"] == predicted["road_surface"]).all()
+    assert np.stack(predicted["probabilities"]).sum(axis=1) == pytest.approx(1)
+
+
 def test_training_needs_a_known_label_and_loading_a_finished_model(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no training row has a known road_surface"):
         Classifier.fit(ROAD_SURFACE, frame(spark, [reading(0, road_surface="Urban")]))
