@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from treadline.llm.arrays import code_points, lists, pieces, small_batches
 from treadline.llm.characters import folding
 from treadline.llm.hash_table import GOLDEN
-from treadline.llm.relations import document_key, keyed_rows, spread_join, store
+from treadline.llm.relations import KeyedDocuments, document_key, spread_join, store
 from treadline.llm.rolling import stretch_hashes
 from treadline.llm.tasks import Batches, map_batches, valid_utf8
 
@@ -239,12 +239,12 @@ def flag_contaminated(
     Words are runs of letters and digits, whatever their case. A null or empty text is clean, and so is every text if
     the benchmark is empty.
     """
-    hits = find_overlaps(documents, benchmark, id_column, text, overlap)
+    keyed = KeyedDocuments(documents, id_column, text)
+    hits = find_overlaps(keyed.texts(copies=1), benchmark, id_column, text, overlap)
     found = store(hits.groupBy("document").agg(F.min("item_id").alias("item_id"), F.min("position").alias("first")))
     row = F.col("row").withField("contaminated", F.col("first").isNotNull())
     row = row.withField("item_id", F.col("item_id")).withField("first_word", F.col("first"))
-    marked = keyed_rows(documents, id_column, text).join(found, "document", "left")
-    return marked.select(row.alias("row")).select("row.*")
+    return keyed.join(found, "left").select(row.alias("row")).select("row.*")
 
 
 def drop_contaminated(
@@ -255,5 +255,6 @@ def drop_contaminated(
     overlap: Overlap = Overlap(),
 ) -> DataFrame:
     """The documents that `flag_contaminated` finds clean, unchanged."""
-    found = store(find_overlaps(documents, benchmark, id_column, text, overlap).select("document").distinct())
-    return keyed_rows(documents, id_column, text).join(found, "document", "left_anti").select("row.*")
+    keyed = KeyedDocuments(documents, id_column, text)
+    hits = find_overlaps(keyed.texts(copies=1), benchmark, id_column, text, overlap)
+    return keyed.join(store(hits.select("document").distinct()), "left_anti").select("row.*")

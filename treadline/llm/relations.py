@@ -50,3 +50,31 @@ def spread_join(rows: DataFrame, table: DataFrame, keys: list[str], spread: str,
     dealt = salted(rows, F.pmod(F.xxhash64(spread), salts).cast("int"))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+class KeyedDocuments:
+    """The way from documents to one decision per text and back, on which a much repeated row is no hot key.
+
+    Only the ids are read to find out whether there can be such a row, so other tables pay for no shuffle of texts.
+    """
+
+    def __init__(self, documents: DataFrame, id_column: str, text: str):
+        self._documents, self._names = documents, (id_column, text)
+        sizes = documents.groupBy(id_column).agg(F.count("*").alias("_rows"))
+        self._has_hot_id = not sizes.where(F.col("_rows") > ROWS_PER_SALT).isEmpty()
+
+    def texts(self, copies: int) -> DataFrame:
+        """The ids and texts, for a decision that is the same for `copies` equal rows as for any greater number."""
+        texts = self._documents.select(*self._names)
+        if not self._has_hot_id:
+            return texts
+        counted = texts.groupBy(*self._names).agg(F.least(F.count("*"), F.lit(copies)).alias("_copies"))
+        return store(counted.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies"))
+
+    def join(self, decisions: DataFrame, how: str) -> DataFrame:
+        """All `keyed_rows` with their decisions. Equal rows are dealt out by the partition that they come from."""
+        rows = keyed_rows(self._documents, *self._names)
+        if not self._has_hot_id:
+            return rows.join(decisions, "document", how)
+        located = rows.withColumn("origin", F.spark_partition_id())
+        return spread_join(located, decisions, ["document"], "origin", how).drop("origin")

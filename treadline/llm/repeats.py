@@ -26,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 
 from treadline.llm.arrays import flat, from_flat, offsets_of, portions, ranges, run_starts, small_batches
 from treadline.llm.induced_sort import falling_suffixes
-from treadline.llm.relations import document_key, keyed_rows, spread_join, store
+from treadline.llm.relations import KeyedDocuments, document_key, spread_join, store
 from treadline.llm.rolling import stretch_hashes
 from treadline.llm.spill import GrowingArray, Storage
 from treadline.llm.tasks import Batches, map_batches, utf8
@@ -232,12 +232,13 @@ def add_repeated_spans(
     """
     if length < 2:
         raise ValueError("A repeat must be at least two bytes long.")
-    texts = documents.select(document_key(id_column, text).alias("document"), utf8(text).alias("bytes"))
+    keyed = KeyedDocuments(documents, id_column, text)
+    texts = keyed.texts(copies=2).select(document_key(id_column, text).alias("document"), utf8(text).alias("bytes"))
     runs = _repeated_runs(texts, length, length // 2, shard_bytes, storage)
     covered = F.struct("start", (F.col("start") + F.col("run") + length - 1).alias("end"))
     spans = runs.groupBy("document").agg(F.sort_array(F.collect_set(covered)).alias("runs"))
     spans = spans.select("document", _merged(F.col("runs")).cast("array<struct<start: int, end: int>>").alias("spans"))
-    marked = keyed_rows(documents, id_column, text).join(store(spans), "document", "left")
+    marked = keyed.join(store(spans), "left")
     row = F.col("row").withField("repeated_spans", F.coalesce("spans", F.array()))
     return marked.select(row.alias("row")).select("row.*")
 
