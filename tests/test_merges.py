@@ -1,5 +1,6 @@
 """Updating stored tables: in any order, more than once, and after a crash at any step."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -256,3 +257,27 @@ def test_a_target_without_features_is_an_error(spark):
     targets = frame(spark, [{"vehicle_id": "VH1"}, {"vehicle_id": "VH2"}], TARGETS)
     with pytest.raises(IntegrityError, match="1 vehicles"):
         require_features(targets, frame(spark, [{"vehicle_id": "VH1"}], FEATURES))
+
+
+def without_broadcasts(spark):
+    """A session in which, as with a large feed, no table is small enough to be broadcast unasked."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def test_a_large_upsert_shuffles_touched_rows_once_and_others_never(spark, odd_dir, tmp_path):
+    session = without_broadcasts(spark)
+    table = merges.TelemetryTable(session, str(tmp_path))
+    table.seed(read_telemetry(session, odd_dir))
+    stored = table.table.read()
+    plan = physical_plan(merges.merge_readings(stored, stored.where("speed_kmh > 50")))
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput (.*)", plan)
+    assert sum("fuel_rate_lph" in columns for columns in shuffled) == 1 and "SortMergeJoin" not in plan
+
+
+def test_a_pile_of_readings_with_one_key_is_seeded_as_its_greatest(spark, tmp_path):
+    pile = frame(spark, [reading(0)]).withColumn("engine_rpm", F.explode(F.sequence(F.lit(1), F.lit(100_001))))
+    table = merges.TelemetryTable(spark, str(tmp_path))
+    table.seed(pile.unionByName(frame(spark, [reading(1), reading(DAY), reading(DAY, engine_rpm=None)])))
+    assert rows_of(table.table.read().orderBy("ts"), "engine_rpm") == [(100_001,), (2_000,), (2_000,)]

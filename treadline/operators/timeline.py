@@ -23,6 +23,7 @@ TRIP_GAP_SECONDS = 300
 _UNTIMED_SLICE = -(2**32)
 
 _MOST_TIME_RANGES = 32
+_SIEVE_LANES = 2**22
 
 
 def has_key() -> Column:
@@ -63,6 +64,21 @@ def during(slices: DataFrame) -> Column:
     return F.expr(" OR ".join([*ranges, "ts IS NULL" if len(timed) < len(hours) else "false"]))
 
 
+def lanes_of(slices: DataFrame) -> DataFrame:
+    """The lanes that the slices hash into. Their number is bounded however many slices there are."""
+    return slices.select(_lane(F.col("slice")).alias("wanted_lane")).distinct()
+
+
+def sift_by_lanes(readings: DataFrame, lanes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings that may lie in the slices behind some lanes and those that surely do not, without a shuffle."""
+    lanes, is_wanted = F.broadcast(lanes), _lane(slice_number()) == F.col("wanted_lane")
+    return readings.join(lanes, is_wanted, "left_semi"), readings.join(lanes, is_wanted, "left_anti")
+
+
+def _lane(slice_no: Column) -> Column:
+    return F.pmod(F.xxhash64("vehicle_id", slice_no), F.lit(_SIEVE_LANES))
+
+
 def within_slices(readings: DataFrame, slices: DataFrame) -> DataFrame:
     """The readings in the given slices. If those are stored and few, Spark picks the readings without a shuffle."""
     return matching(readings.withColumn("slice", slice_number()), slices, ["vehicle_id", "slice"]).drop("slice")

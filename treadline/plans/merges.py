@@ -16,7 +16,8 @@ from treadline.functions.stats import nan_to_null
 from treadline.operators.features import VEHICLE_FEATURES_SQL, vehicle_features
 from treadline.operators.joins import not_matching
 from treadline.operators.messages import ARRIVAL, earliest_per_key, greatest_per_key, latest_per_key
-from treadline.operators.timeline import during, has_key, slice_number, slices_of, slices_on, within_slices
+from treadline.operators.skew import crowded_filter
+from treadline.operators.timeline import during, has_key, lanes_of, sift_by_lanes, slices_of, slices_on, within_slices
 from treadline.operators.wear import VEHICLE_WEAR_SQL, vehicle_wear
 from treadline.schema import (
     FEATURES,
@@ -75,8 +76,13 @@ class TelemetryTable:
             return
         no_message = {"message_id": F.lit(None).cast("long"), "received_at": F.lit(None).cast("timestamp")}
         self._set_aside(readings.withColumns(no_message), _FIRST_LOAD)
-        rows = greatest_per_key(readings.where(has_key())).withColumns(no_message)
-        self.table.seed(_stamped(rows, _FIRST_LOAD).withColumn("date", utc_date("ts")))
+        keyed = readings.where(has_key())
+        # A range cannot divide the copies of one key, so where readings pile up they are thinned out beforehand.
+        if (crowded := crowded_filter(keyed)) is not None:
+            keyed = keyed.where(~crowded).unionByName(greatest_per_key(keyed.where(crowded)))
+        rows = _greatest_by_date(keyed.withColumn("date", utc_date("ts"))).withColumns(no_message)
+        columns = dict.fromkeys([*readings.columns, *no_message, "outcome", "change", "date"])
+        self.table.seed(_stamped(rows, _FIRST_LOAD).select(*columns), is_gathered=True)
 
     def upsert(self, change: str, messages: DataFrame) -> DataFrame:
         """Let each key's latest message replace its whole reading, and return the table with this change's outcomes."""
@@ -90,25 +96,20 @@ class TelemetryTable:
 
 
 def merge_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Let the later arrival of each key win. Only the stored rows of the vehicle-hours that are touched are joined."""
-    touched = materialize(slices_of(incoming).select("vehicle_id", "slice"))
-    untouched = stored.withColumn("slice", slice_number()).join(touched, touched.columns, "left_anti").drop("slice")
-    return untouched.unionByName(_latest_wins(within_slices(stored, touched), incoming).hint("rebalance", "date"))
-
-
-def _latest_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    values = [name for name in stored.columns if name not in (*READING_KEY, *ARRIVAL)]
-    old, new = (
-        rows.select(*READING_KEY, F.struct(F.struct(*ARRIVAL).alias("arrival"), *values).alias(side))
-        for side, rows in (("old", stored), ("new", incoming))
-    )
-    winner = (
-        F.when(F.col("old").isNull(), F.col("new"))
-        .when(F.col("new.arrival") >= F.col("old.arrival"), F.col("new").withField("outcome", F.lit("updated")))
-        .otherwise(F.col("old"))
-    )
-    merged = old.join(new, list(READING_KEY), "full").withColumn("winner", winner)
-    return merged.select(*READING_KEY, "winner.*", "winner.arrival.*").drop("arrival")
+    """Let the later arrival of each key win. Stored rows are shuffled only if their vehicle-hour may be touched."""
+    contested, untouched = sift_by_lanes(stored, materialize(lanes_of(slices_of(incoming))))
+    rivals = contested.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
+    outcome = F.when(F.col("is_new") & (F.col("rivals") > 1), "updated").otherwise(F.col("outcome"))
+    winners = _greatest_by_date(rivals, *ARRIVAL, "is_new").withColumn("outcome", outcome)
+    return untouched.unionByName(winners.select(*stored.columns))
+
+
+def _greatest_by_date(rows: DataFrame, *deciding: str) -> DataFrame:
+    """Each key's greatest row and its number of `rivals`, by one shuffle that also leaves them in order of date."""
+    key = ("date", *READING_KEY)
+    values = F.struct(*deciding, *(name for name in rows.columns if name not in (*key, *deciding)))
+    picked = rows.repartitionByRange(*key).groupBy(*key).agg(F.max(values).alias("row"), F.count("*").alias("rivals"))
+    return picked.select(*key, "row.*", "rivals")
 
 
 def telemetry_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from treadline.session import session_defaults
 from treadline.sources import files
 from treadline.sources.partitions import overwrite_partitions, partitions_of, read_partitions
 from treadline.sources.workspace import Scratch, materialized
 
+# A task that publishes sorts its rows by partition, in about ten times the space that they take in Parquet.
+_STAGED_SPLIT_BYTES = 32 * 2**20
+
 
 class MergeTable:
     """A table that named changes are merged into, each exactly once, rewriting only the partitions they touch.
@@ -39,10 +43,11 @@ class MergeTable:
         if not self.exists():
             self._write_note("schema", self.placed(like).schema.toNullable().jsonValue())
 
-    def seed(self, rows: DataFrame) -> None:
-        """Start the table with its first rows, unless it exists."""
+    def seed(self, rows: DataFrame, is_gathered: bool = False) -> None:
+        """Start the table with its first rows, unless it exists. Rows already gathered by partition stay in place."""
         if not self.exists():
-            overwrite_partitions(self.placed(rows).hint("rebalance", self.partition), self.path, self.partition)
+            placed = self.placed(rows) if is_gathered else self.placed(rows).hint("rebalance", self.partition)
+            overwrite_partitions(placed, self.path, self.partition)
             self.create(rows)
 
     def has_applied(self, change: str) -> bool:
@@ -65,7 +70,8 @@ class MergeTable:
         if self.has_applied(change) or not partitions:
             return
         staging = Scratch(self.spark, self._journal)
-        self.gathered(revise(self.read(partitions))).write.parquet(staging.path)
+        revised = self.gathered(revise(self.read(partitions)))
+        revised.write.option("parquet.block.size", _STAGED_SPLIT_BYTES).parquet(staging.path)
         self._write_note("pending", {"change": change, "staged": staging.path})
         self._publish(change, staging.path)
         staging.discard()
@@ -79,7 +85,8 @@ class MergeTable:
         return rows
 
     def _publish(self, change: str, staged: str) -> None:
-        overwrite_partitions(self.spark.read.schema(self._schema()).parquet(staged), self.path, self.partition)
+        with session_defaults(self.spark, {"spark.sql.files.maxPartitionBytes": _STAGED_SPLIT_BYTES}):
+            overwrite_partitions(self.spark.read.schema(self._schema()).parquet(staged), self.path, self.partition)
         self._write_note(f"applied/{change}", {"change": change})
 
     def _schema(self) -> StructType:
