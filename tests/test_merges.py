@@ -281,3 +281,13 @@ def test_a_pile_of_readings_with_one_key_is_seeded_as_its_greatest(spark, tmp_pa
     table = merges.TelemetryTable(spark, str(tmp_path))
     table.seed(pile.unionByName(frame(spark, [reading(1), reading(DAY), reading(DAY, engine_rpm=None)])))
     assert rows_of(table.table.read().orderBy("ts"), "engine_rpm") == [(100_001,), (2_000,), (2_000,)]
+
+
+def test_a_large_batch_drops_other_vehicles_readings_before_it_shuffles_the_history(spark, tmp_path):
+    session, touched = without_broadcasts(spark), [reading(0), reading(None, vehicle_id=None)]
+    data_dir = write_tables(tmp_path / "data", telemetry=[*touched, reading(0, vehicle_id="VH2")])
+    refresher = FeatureRefresher(read_telemetry(session, data_dir), str(tmp_path))
+    readings = refresher.readings_in(slices_of(frame(session, touched)), 0)
+    assert_same_rows(readings.drop("date"), frame(session, touched))
+    tree = physical_plan(readings)
+    assert re.findall(r"Exchange|\w+Join", tree[: tree.index("Scan parquet")])[-1] == "BroadcastHashJoin"

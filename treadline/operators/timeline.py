@@ -22,7 +22,8 @@ TRIP_GAP_SECONDS = 300
 # A slice number below that of any timestamp.
 _UNTIMED_SLICE = -(2**32)
 
-_MOST_TIME_RANGES = 32
+# Every scanned row is compared with every range, and a few dozen of them take several times as long as the scan.
+_MOST_TIME_RANGES = 8
 _SIEVE_LANES = 2**22
 
 

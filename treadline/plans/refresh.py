@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from treadline.functions.clock import utc_date
 from treadline.operators.features import FEATURES_OF_SQL, features_from_summaries, slice_summaries
 from treadline.operators.messages import split_by_arrival
-from treadline.operators.timeline import during, slices_of, within_slices
+from treadline.operators.timeline import during, lanes_of, sift_by_lanes, slices_of, within_slices
 from treadline.schema import DATED_TELEMETRY
 from treadline.settings import Settings, Thresholds
 from treadline.sources.batch_log import BatchLog
@@ -62,7 +62,8 @@ class FeatureRefresher:
         dates = partitions_of(slices, "date")
         logged = self.messages.read(DATED_TELEMETRY, dates).where(F.col("batch") <= batch).drop("batch")
         known = self.history.where(in_partitions("date", dates)).select(*logged.columns)
-        return within_slices(known.unionByName(logged).where(during(slices)), slices)
+        nearby, _ = sift_by_lanes(known.unionByName(logged).where(during(slices)), lanes_of(slices))
+        return within_slices(nearby, slices)
 
     def _refresh(self, batch: int, messages: DataFrame) -> None:
         with materialized(slices_of(messages)) as touched, materialized(self.readings_in(touched, batch)) as readings:
