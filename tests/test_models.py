@@ -237,6 +237,25 @@ def test_the_holdout_keeps_vehicles_whole_and_in_place_as_the_fleet_grows(spark,
     assert {row.vehicle_id for row in spark.read.parquet(f"{tmp_path}/holdout/side=test").collect()} == held_out
 
 
+def test_the_holdout_is_written_without_sorting_the_readings(spark, tmp_path, monkeypatch):
+    session, write, plans = spark.newSession(), inputs.write_parquet, []
+    session.sql("CREATE TABLE sides (id long, side string) USING parquet PARTITIONED BY (side)")
+
+    def plan_of_writing() -> str:
+        return session.sql("EXPLAIN INSERT INTO sides SELECT id, string(id % 2) FROM range(9)").first()[0]
+
+    def explain_and_write(*arguments):
+        plans.append(plan_of_writing())
+        return write(*arguments)
+
+    monkeypatch.setattr(inputs, "write_parquet", explain_and_write)
+    readings = frame(session, [reading(0, vehicle_id=f"V{n}") for n in range(50)])
+    assert_same_rows(inputs.write_holdout(readings, str(tmp_path)).drop("side"), readings)
+    plans.append(plan_of_writing())
+    session.sql("DROP TABLE sides")
+    assert ["Sort" in plan for plan in plans] == [False, True]
+
+
 def test_many_labels_are_numbered_in_order_across_partitions(spark, uncoalesced):
     labels = sorted({"", "Z", "é", "Ａ", "\U0001f697", *(f"label {n}" for n in range(300))})
     rows = frame(spark, [{"label": label} for label in (*reversed(labels), None, "Z")], "label string")

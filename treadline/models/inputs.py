@@ -9,6 +9,7 @@ from treadline.models.specs import ARCHETYPE, DRIVING_STYLE, filled
 from treadline.operators.scaling import z_scores
 from treadline.operators.timeline import SLICE_SECONDS
 from treadline.schema import LABELS, READING_KEY, SEGMENT, SIGNALS
+from treadline.session import session_defaults
 from treadline.settings import Settings
 from treadline.sources.tables import read_stored_features, read_telemetry, write_parquet
 from treadline.sources.workspace import materialize, output_folder
@@ -75,7 +76,9 @@ def vehicle_side(settings: Settings = Settings()) -> Column:
 def write_holdout(readings: DataFrame, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Write identified vehicles' readings to `side=train` and `side=test` in one pass, and return them as written."""
     sided = readings.where(F.col("vehicle_id").isNotNull()).withColumn("side", vehicle_side(settings))
-    return write_parquet(sided, folder, "side")
+    # A task sorts all its rows by side unless it may keep more files open than there are sides.
+    with session_defaults(readings.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 3}):
+        return write_parquet(sided, folder, "side")
 
 
 def holdout_split(
