@@ -147,7 +147,7 @@ def stream_surface_scoring(
     # A resumed stream goes on with the model that it began with.
     if not Classifier.is_saved(spark, models_dir, ROAD_SURFACE):
         Classifier.fit(ROAD_SURFACE, read_telemetry(spark, data_dir), settings).save(spark, models_dir)
-    start = partial(start_surface_scoring, model=Classifier.load(spark, models_dir, ROAD_SURFACE))
+    start = partial(start_surface_scoring, model=Classifier.load(spark, models_dir, ROAD_SURFACE, in_bulk=True))
     replay_feed(job, start, read_feed(spark, data_dir), batches)
     columns = "message_id long, vehicle_id string, ts timestamp, road_surface string, predicted_surface string"
     return job.log("surfaces").rows(columns)
