@@ -30,7 +30,9 @@ def score_telemetry(
     Nothing is trained, and any labels in the input are ignored. Readings without a vehicle are left out. A vehicle's
     surface and style are the commonest predictions over its readings.
     """
-    archetype, surface, style = side_by_side(spark, lambda spec: Classifier.load(spark, models_dir, spec), MODELS)
+    archetype, surface, style = side_by_side(
+        spark, lambda spec: Classifier.load(spark, models_dir, spec, in_bulk=spec.per_second), MODELS
+    )
     identified = read_readings(spark, input_path, input_format).where(F.col("vehicle_id").isNotNull())
     with materialized(identified.withColumns(dict.fromkeys(LABELS, F.lit(None).cast("string")))) as readings:
         chances = F.map_from_arrays(F.lit(list(surface.spec.classes)), "probabilities")

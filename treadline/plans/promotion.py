@@ -33,15 +33,17 @@ def _challenge(spec: ModelSpec, rows: DataFrame, models_dir: str, settings: Sett
     training, trial = labelled.where(~held_out), labelled.where(held_out)
     support = Counter(dict(trial.groupBy(spec.label).count().collect()))
 
-    def correct(model: Classifier) -> Counter:
+    def correct(version: str | None = None) -> Counter:
+        model = Classifier.load(spark, models_dir, spec, version, in_bulk=spec.per_second)
         counts = model.count_predictions(trial, spec.label).collect()
         return Counter({label: count for label, predicted, count in counts if label == predicted})
 
-    old_correct, new_correct, trained = correct(Classifier.load(spark, models_dir, spec)), Counter(), Counter()
+    old_correct, new_correct, trained = correct(), Counter(), Counter()
     version = f"{spec.label}-{uuid.uuid4().hex}"
     if not training.isEmpty():
-        challenger = Classifier.fit(spec, training, settings).saved_and_reloaded(spark, models_dir, version)
-        new_correct, trained = correct(challenger), Counter(dict(zip(spec.classes, challenger.class_rows)))
+        challenger = Classifier.fit(spec, training, settings)
+        challenger.save(spark, models_dir, version)
+        new_correct, trained = correct(version), Counter(dict(zip(spec.classes, challenger.class_rows)))
     if promoted := new_correct.total() > old_correct.total():
         Classifier.promote(spark, models_dir, spec, version)
     log.info("The %s model in use is %s", spec.label, Classifier.version_in_use(spark, models_dir, spec))
