@@ -5,11 +5,12 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of, run_sql, to_pandas
+from tests.compare import assert_same_rows, physical_plan, rows_of, run_sql, to_pandas
 from tests.fleet import HOUR, SMALL_MODELS, at, frame, reading, write_tables
 from treadline.models.per_second import smoothed_surface_stretches
-from treadline.operators.stretches import surface_stretches
+from treadline.operators.stretches import _settled_pieces, surface_stretches
 from treadline.operators.wear import WEAR_OF_SQL
 from treadline.reports.drive_cycle import assemble_cycles, durability_test_cycle
 from treadline.reports.driving import per_trip_features
@@ -45,6 +46,17 @@ def test_a_trip_too_short_to_settle_is_one_stretch(spark):
     ]
 
 
+def test_readings_are_shuffled_once_and_a_stuck_clock_is_combined_before(spark):
+    steady = chances(spark, {second: "urban" for second in range(-20, 20)})
+    stuck = chances(spark, {0: "rural"}).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(199_999))))
+    readings = steady.unionByName(stuck.drop("copy"))
+    plan = physical_plan(_settled_pieces(readings, 7, 10))
+    assert plan.count("hashpartitioning") == 1 and "Window" not in plan
+    (stretch,) = surface_stretches(readings.repartition(3)).collect()
+    assert (stretch.road_surface, stretch.seconds) == ("urban", 40)
+    assert stretch.confidence == pytest.approx((39 + 1 / 200_000) / 40, abs=1e-12)
+
+
 def test_stretches_tile_every_trip(spark, odd_dir):
     stretches = to_pandas(smoothed_surface_stretches(spark, odd_dir, settings=SMALL_MODELS)).sort_values("stretch_no")
     trips = to_pandas(per_trip_features(spark, odd_dir)).set_index(["vehicle_id", "trip_no"]).sort_index()

@@ -29,7 +29,7 @@ def label_readings(
     if models_dir is None:
         models_dir = f"{output_folder(spark, output_dir, spec.label)}/models"
         Classifier.fit(spec, marked.where(~F.col("held_out")), settings).save(spark, models_dir)
-    return _with_chances(Classifier.load(spark, models_dir, spec), marked)
+    return _with_chances(Classifier.load(spark, models_dir, spec, in_bulk=True), marked)
 
 
 def _with_chances(model: Classifier, readings: DataFrame) -> DataFrame:
@@ -81,5 +81,5 @@ def smoothed_surface_stretches(
         models_dir = f"{output_folder(spark, output_dir, 'stretches')}/models"
         if not Classifier.is_saved(spark, models_dir, ROAD_SURFACE):
             Classifier.fit(ROAD_SURFACE, readings, settings).save(spark, models_dir)
-    labelled = _with_chances(Classifier.load(spark, models_dir, ROAD_SURFACE), readings)
+    labelled = _with_chances(Classifier.load(spark, models_dir, ROAD_SURFACE, in_bulk=True), readings)
     return surface_stretches(labelled.select(*READING_KEY, *_surface_chances()))

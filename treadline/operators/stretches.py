@@ -1,13 +1,30 @@
 """From flickering per-second surface probabilities to stable stretches of road."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from treadline.functions.clock import SECOND, time_slot
 from treadline.functions.labels import decode
-from treadline.operators.timeline import TRIP_GAP_SECONDS, in_own_slice, number_trips, per_instant, slice_window, sliced
+from treadline.operators.timeline import SLICE_SECONDS, TRIP_GAP_SECONDS, has_key, number_trips, sliced
+from treadline.parallel import groups, ship_library
 from treadline.schema import ROAD_SURFACES
 
+_ROWS_AT_ONCE = 100_000
+_SLICE_MICROS = SLICE_SECONDS * SECOND
+_UNSETTLED = -1
+# A time in microseconds from the start of its slice, with the number of its readings and their summed probabilities.
+_INSTANT = np.dtype([("time", np.int64), ("readings", np.int64), ("sums", float, (len(ROAD_SURFACES),))])
+_PIECE = {
+    "vehicle_id": "string",
+    **dict.fromkeys(("settled", "start_ts", "end_ts", "seconds"), "long"),
+    **dict.fromkeys(ROAD_SURFACES, "double"),
+}
+
 
 def surface_stretches(chances: DataFrame, smoothing: int = 7, settling: int = 10) -> DataFrame:
     """Cut trips into stretches of one surface, given a probability column per surface for each reading.
@@ -41,30 +58,93 @@ def surface_stretches(chances: DataFrame, smoothing: int = 7, settling: int = 10
 
 
 def _settled_pieces(chances: DataFrame, smoothing: int, settling: int) -> DataFrame:
-    """Reduce each slice to pieces that begin at the slice's start, a trip's start or a change of `settled` surface."""
-    in_order = slice_window()
-    around = in_order.rangeBetween(-smoothing * SECOND, smoothing * SECOND)
-    ahead = in_order.rangeBetween(0, settling * SECOND)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_leg = Window.partitionBy("vehicle_id", "slice", "leg").orderBy("micros")
-    holds = (F.min("leader").over(ahead) == F.max("leader").over(ahead)) & (F.count("*").over(ahead) > settling // 2)
-    instants = per_instant(chances, *(F.avg(surface).alias(surface) for surface in ROAD_SURFACES))
+    """Reduce each slice to pieces that begin at the slice's start, a trip's start or a change of `settled` surface.
+
+    Readings are shuffled once, packed by slice, and those that share a time are combined before that.
+    """
+    ship_library(chances.sparkSession.sparkContext)
+    time = (F.col("micros") - F.col("slice") * _SLICE_MICROS).alias("time")
     return (
-        sliced(instants, look_back=smoothing, look_ahead=smoothing + settling)
-        .withColumn("smooth", F.array(*(F.sum(surface).over(around) for surface in ROAD_SURFACES)))
-        .withColumn("leader", F.array_position("smooth", F.array_max("smooth")) - 1)
-        .withColumn("settled", F.when(holds, F.col("leader")))
-        .where(in_own_slice())
-        .withColumn("resumes", F.col("micros") - F.lag("micros").over(in_order) > TRIP_GAP_SECONDS * SECOND)
-        .withColumn("leg", F.count_if("resumes").over(so_far))
-        .withColumn("settled", F.last("settled", ignorenulls=True).over(in_leg))
-        .withColumn("changes", ~F.col("settled").eqNullSafe(F.lag("settled").over(in_leg)))
-        .withColumn("piece", F.count_if("changes").over(in_leg))
-        .groupBy("vehicle_id", "slice", "leg", "piece", "settled")
-        .agg(
-            F.min("ts").alias("start_ts"),
-            F.max("ts").alias("end_ts"),
-            F.count("*").alias("seconds"),
-            *(F.sum(surface).alias(surface) for surface in ROAD_SURFACES),
-        )
+        sliced(chances.where(has_key()), look_back=smoothing, look_ahead=smoothing + settling)
+        .select("vehicle_id", "slice", time, *(F.coalesce(name, F.lit(0.0)).alias(name) for name in ROAD_SURFACES))
+        .mapInArrow(_packed, "vehicle_id string, slice long, instants binary")
+        .repartition("vehicle_id", "slice")
+        .groupBy("vehicle_id", "slice")
+        .agg(F.collect_list("instants").alias("parts"), F.sum(F.length("instants")).alias("bytes"))
+        .mapInArrow(partial(_pieces, smoothing, settling), ", ".join(map(" ".join, _PIECE.items())))
+        .withColumns({name: F.timestamp_micros(name) for name in ("start_ts", "end_ts")})
     )
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in map(pa.concat_batches, groups(batches, len, _ROWS_AT_ONCE)):
+        instants = np.empty(len(rows), _INSTANT)
+        instants["time"], instants["readings"] = rows["time"].to_numpy(), 1
+        instants["sums"] = np.column_stack([rows[surface].to_numpy() for surface in ROAD_SURFACES])
+        vehicles, slices = rows["vehicle_id"].dictionary_encode().indices.to_numpy(), rows["slice"].to_numpy()
+        order = np.lexsort((instants["time"], slices, vehicles))
+        opens, instants = _changes(vehicles[order]) | _changes(slices[order]), instants.take(order)
+        is_new = opens | _changes(instants["time"])
+        instants = _combined(instants, is_new)
+        borders = np.append(np.flatnonzero(opens[is_new]), len(instants)).astype(np.int32) * _INSTANT.itemsize
+        buffers = [None, pa.py_buffer(borders), pa.py_buffer(instants.tobytes())]
+        parts = pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)
+        yield rows.select(["vehicle_id", "slice"]).take(order[opens]).append_column("instants", parts)
+
+
+def _pieces(smoothing: int, settling: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch["bytes"].to_pylist()
+        for rows in groups(range(len(batch)), sizes.__getitem__, _ROWS_AT_ONCE * _INSTANT.itemsize):
+            yield _pieces_of(batch.slice(rows[0], len(rows)), smoothing, settling)
+
+
+def _pieces_of(slices: pa.RecordBatch, smoothing: int, settling: int) -> pa.RecordBatch:
+    instants = np.frombuffer(b"".join(slices["parts"].flatten().to_pylist()), _INSTANT)
+    owners = np.repeat(np.arange(len(slices)), slices["bytes"].to_numpy() // _INSTANT.itemsize)
+    # The slices are laid on one clock, so far apart that none sees another.
+    clock = owners * (_SLICE_MICROS + 3 * (smoothing + settling) * SECOND) + instants["time"]
+    order = clock.argsort(kind="stable")
+    is_new = _changes(clock[order])
+    instants, clock, owners = _combined(instants.take(order), is_new), clock[order][is_new], owners[is_new]
+    chances = instants["sums"] / instants["readings"][:, None]
+    settled = _settled(clock, chances, smoothing, settling)
+
+    own = np.flatnonzero((instants["time"] >= 0) & (instants["time"] < _SLICE_MICROS))
+    owners, chances, settled = owners[own], chances.take(own, axis=0), settled[own]
+    micros = slices["slice"].to_numpy()[owners] * _SLICE_MICROS + instants["time"][own]
+    resumes = _changes(owners) | (np.diff(micros, prepend=micros[:1]) > TRIP_GAP_SECONDS * SECOND)
+    settled = settled[np.maximum.accumulate(np.arange(len(own)) * (resumes | (settled != _UNSETTLED)))]
+    firsts = np.flatnonzero(resumes | _changes(settled))
+    seconds, surface = np.diff(firsts, append=len(own)), pa.array(settled[firsts], mask=settled[firsts] == _UNSETTLED)
+    columns = slices["vehicle_id"].take(owners[firsts]), surface, micros[firsts], micros[firsts + seconds - 1], seconds
+    return pa.record_batch([*columns, *np.add.reduceat(chances, firsts).T], list(_PIECE))
+
+
+def _settled(clock: np.ndarray, chances: np.ndarray, smoothing: int, settling: int) -> np.ndarray:
+    """At each time, the surface that leads the smoothed probabilities for the next `settling` seconds, if one does."""
+    firsts = np.searchsorted(clock, clock - smoothing * SECOND)
+    widths = np.searchsorted(clock, clock + smoothing * SECOND, "right") - firsts
+    # Differences of a running total would break ties by their rounding, so each window is summed, widest ones first.
+    order = np.argsort(-widths, kind="stable")
+    firsts, smooth = firsts[order], np.zeros_like(chances)
+    for offset, rows in enumerate(len(clock) - np.bincount(widths).cumsum()):
+        smooth[:rows] += chances.take(firsts[:rows] + offset, axis=0)
+    leaders = np.empty_like(order)
+    leaders[order] = smooth.argmax(axis=1)
+    ends, runs = np.searchsorted(clock, clock + settling * SECOND, "right"), _changes(leaders).cumsum()
+    holds = (runs[ends - 1] == runs) & (ends - np.arange(len(clock)) > settling // 2)
+    return np.where(holds, leaders, _UNSETTLED)
+
+
+def _combined(instants: np.ndarray, is_new: np.ndarray) -> np.ndarray:
+    """Add each instant that is not new to the last one that is."""
+    combined, repeats = instants.take(np.flatnonzero(is_new)), np.flatnonzero(~is_new)
+    for name in ("readings", "sums"):
+        np.add.at(combined[name], repeats - np.arange(len(repeats)) - 1, instants[name][repeats])
+    return combined
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first or differs from the one before."""
+    return np.diff(values, prepend=values[:1] - 1) != 0
